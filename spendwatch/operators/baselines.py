@@ -95,15 +95,14 @@ def _with_previous_pane(
     Most panes find their predecessor inside their own block. For the rest it is enough to line up
     the first and the last pane of each of the user's blocks.
     """
-    look_back = F.lag(F.struct("pane", _own_baseline(tallies).alias("baseline")))
-    in_block = Window.partitionBy("user_id", floor_div(F.col("pane"), BLOCK_PANES)).orderBy("pane")
+    previous, own = F.col("_previous"), F.struct("pane", _own_baseline(tallies).alias("baseline"))
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("pane")
     linked = panes.withColumns(
-        {"_previous": look_back.over(in_block), "_next": F.lead("pane").over(in_block)}
-    )
-    previous = F.col("_previous")
+        {"_own": own, "block": floor_div(F.col("pane"), BLOCK_PANES)}
+    ).withColumns({"_previous": F.lag("_own").over(in_block), "_next": F.lead("pane").over(in_block)})
     first_in_block = (
         linked.where(previous.isNull() | F.col("_next").isNull())
-        .withColumn("_across", look_back.over(Window.partitionBy("user_id").orderBy("pane")))
+        .withColumn("_across", F.lag("_own").over(Window.partitionBy("user_id").orderBy("pane")))
         .where(previous.isNull())
         .withColumn("_previous", F.col("_across"))
         .drop("_across")

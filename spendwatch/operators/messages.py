@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions.clock import parse_iso
 from spendwatch.functions.payloads import enclosed_object, parse_enclosed, payload_json
+from spendwatch.operators.columns import with_evaluated
 from spendwatch.operators.validation import accepted, flaw
 
 
-def _once(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
-
-    The optimizer copies an ordinary column's expression into every filter that mentions it. It
-    does not look through a generator.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(expensive)))
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add the transaction in ``msg_value`` as typed columns. No message can make this fail.
 
@@ -27,9 +19,9 @@ def decode(messages: DataFrame) -> DataFrame:
     ``bad_amount``.
     """
     payload, fields = F.col("msg_value"), F.col("_fields")
-    parsed = _once(messages, "_parsed", parse_enclosed(payload))
-    parsed = _once(parsed, "_fields", enclosed_object(F.col("_parsed"), payload))
-    parsed = _once(parsed, "event_time", parse_iso(fields["timestamp"]))
+    parsed = with_evaluated(messages, "_parsed", parse_enclosed(payload))
+    parsed = with_evaluated(parsed, "_fields", enclosed_object(F.col("_parsed"), payload))
+    parsed = with_evaluated(parsed, "event_time", parse_iso(fields["timestamp"]))
     reason = (
         F.when(payload_bytes() == 0, "empty").when(fields.isNull(), "malformed").otherwise(flaw())
     )

@@ -17,10 +17,13 @@ from spendwatch.operators.baselines import (
     common_slide,
     with_baselines,
 )
+from spendwatch.operators.columns import with_evaluated
 from spendwatch.operators.panes import PANE_KEY, pane_summaries, with_pane
 from spendwatch.schemas import TRANSACTION_KEY
 from spendwatch.settings import AMOUNT_LIMIT, THRESHOLD
 
+_EXTREMES = ("low", "high")
+
 
 def score_against(baseline: str, amount: str = "amount") -> Column:
     """The score of an amount column against a baseline column."""
@@ -53,21 +56,37 @@ def holding_outliers(summaries: DataFrame, keys: list[str], threshold: float) ->
 
     No other summary can hold one, so only these few have to be joined back to the events.
     """
-    extreme = [clearly_exceeds(score_against("baseline", end), threshold) for end in ("low", "high")]
-    return summaries.where(extreme[0] | extreme[1]).select(
-        *keys,
-        F.col("baseline.mean").alias("window_mean"),
-        F.col("baseline.stddev").alias("window_stddev"),
+    low, high = (clearly_exceeds(score_against("baseline", end), threshold) for end in _EXTREMES)
+    return (
+        with_evaluated(summaries, "baseline", F.col("baseline"))
+        .where(low | high)
+        .select(
+            *keys,
+            F.col("baseline.mean").alias("window_mean"),
+            F.col("baseline.stddev").alias("window_stddev"),
+        )
     )
 
 
+def outliers_among(
+    events: DataFrame, baselines: DataFrame, keys: list[str], threshold: float
+) -> DataFrame:
+    """The events that are outliers against the baseline that has their ``keys``.
+
+    The join is an outer one, although unmatched events drop out, because Spark may then broadcast
+    only the baselines and never the events.
+    """
+    scored = with_z_score(events.join(baselines, keys, "left"))
+    return scored.where(clearly_exceeds(F.col("z_score"), threshold))
+
+
 def outliers_against(
     events: DataFrame, panes: DataFrame, policy: Policy, threshold: float = THRESHOLD
 ) -> DataFrame:
     """`flag_outliers` with given pane summaries, which must cover the events."""
     suspects = holding_outliers(with_baselines(panes, {"baseline": policy}), PANE_KEY, threshold)
-    scored = with_z_score(with_pane(events, policy.slide).join(suspects, PANE_KEY).drop("pane"))
-    return scored.where(clearly_exceeds(F.col("z_score"), threshold))
+    paned = with_pane(events, policy.slide)
+    return outliers_among(paned, suspects, PANE_KEY, threshold).drop("pane")
 
 
 def flag_outliers(

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions import moments
 from spendwatch.functions.clock import micros
-from spendwatch.functions.scores import clearly_exceeds
 from spendwatch.operators.baselines import ClosedWindow, with_baselines
 from spendwatch.operators.panes import PANE_KEY, pane_summaries, with_pane
-from spendwatch.operators.scoring import holding_outliers, with_z_score
+from spendwatch.operators.scoring import holding_outliers, outliers_among
 from spendwatch.settings import THRESHOLD, Windows
 
 _INSTANT_KEY = ["user_id", "event_time"]
@@ -34,8 +33,7 @@ def flag_trailing_outliers(
     instants = _with_trailing_baseline(_pieces(events, windows))
     counted = instants.withColumn("baseline_count", F.col("baseline.n"))
     suspects = holding_outliers(counted, [*_INSTANT_KEY, "baseline_count"], threshold)
-    scored = with_z_score(events.join(suspects, _INSTANT_KEY))
-    return scored.where(clearly_exceeds(F.col("z_score"), threshold))
+    return outliers_among(events, suspects, _INSTANT_KEY, threshold)
 
 
 def _pieces(events: DataFrame, windows: Windows) -> DataFrame:
