@@ -13,40 +13,31 @@ from spendwatch.schemas import PAYLOAD
 _BARE_NON_FINITE = "(?<!-)NaN|Infinity"
 
 
-def _closing_mark(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
-
-
 def _parse(text: Column, non_finite: bool) -> Column:
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite).lower()}
     return F.from_json(text, ArrayType(PAYLOAD), options)
 
 
-def parse_enclosed(payload: Column) -> Column:
-    """Parse ``[payload, closing mark]``. Pass the result to `enclosed_object`.
+def parse_payload(payload: Column) -> Column:
+    """The `PAYLOAD` fields of some bytes, or null unless those are exactly one UTF-8 JSON object.
 
     ``from_json`` stops after the first value, ignoring any rubbish that follows, and it reports
-    broken syntax and a mistyped field alike. Putting a mark behind the payload settles both in one
-    parse: the mark comes out as the second of two elements only if the payload was one whole value.
+    broken syntax and a mistyped field alike. Parsing ``[payload, mark]`` settles both at once: the
+    mark comes out as the second of two elements only if the payload was one whole value.
 
     Non-finite numbers are allowed only on a second try, which just the few failed payloads reach,
     because that option also lets the quoted text "NaN" pass for a number.
     """
-    text = F.concat(
-        F.lit("["),
-        F.try_validate_utf8(payload.cast("string")),
-        F.lit(',{"user_id":"'),
-        _closing_mark(payload),
-        F.lit('"}]'),
-    )
+    mark, body = F.xxhash64(payload).cast("string"), F.try_validate_utf8(payload.cast("string"))
+    text = F.concat(F.lit("["), body, F.lit(',{"user_id":"'), mark, F.lit('"}]'))
     sound_otherwise = _parse(F.regexp_replace(text, _BARE_NON_FINITE, "0 "), False).isNotNull()
-    return F.coalesce(_parse(text, False), F.when(sound_otherwise, _parse(text, True)))
+    parsed = F.coalesce(_parse(text, False), F.when(sound_otherwise, _parse(text, True)))
 
+    def unwrap(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["user_id"] == mark), F.get(pair, 0))
 
-def enclosed_object(parsed: Column, payload: Column) -> Column:
-    """The payload's fields, or null unless it was exactly one UTF-8 JSON object."""
-    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["user_id"] == _closing_mark(payload))
-    return F.when(whole, F.get(parsed, 0))
+    # As the argument of a lambda, the text is parsed once however often the result is used.
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def payload_json() -> Column:

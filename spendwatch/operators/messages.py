@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.functions.clock import parse_iso
-from spendwatch.functions.payloads import enclosed_object, parse_enclosed, payload_json
+from spendwatch.functions.payloads import parse_payload, payload_json
 from spendwatch.operators.columns import with_evaluated
 from spendwatch.operators.validation import accepted, flaw
 
@@ -18,9 +18,8 @@ def decode(messages: DataFrame) -> DataFrame:
     otherwise the first that applies of ``empty``, ``malformed``, ``no_user``, ``bad_time`` and
     ``bad_amount``.
     """
-    payload, fields = F.col("msg_value"), F.col("_fields")
-    parsed = with_evaluated(messages, "_parsed", parse_enclosed(payload))
-    parsed = with_evaluated(parsed, "_fields", enclosed_object(F.col("_parsed"), payload))
+    fields = F.col("_fields")
+    parsed = with_evaluated(messages, "_fields", parse_payload(F.col("msg_value")))
     parsed = with_evaluated(parsed, "event_time", parse_iso(fields["timestamp"]))
     reason = (
         F.when(payload_bytes() == 0, "empty").when(fields.isNull(), "malformed").otherwise(flaw())
@@ -29,7 +28,7 @@ def decode(messages: DataFrame) -> DataFrame:
         parsed.select("*", "_fields.*")
         .withColumnRenamed("timestamp", "timestamp_text")
         .withColumn("reason", reason)
-        .drop("_parsed", "_fields")
+        .drop("_fields")
     )
 
 

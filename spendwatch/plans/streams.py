@@ -7,7 +7,9 @@ recording's position all lie in ``output``, so a job that is given the same fold
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +58,9 @@ def _topic_by_period(data_dir: str, period: timedelta, folder: Folder) -> Replay
     return Replay.by_period(messages, "broker_time", period, folder / "replay")
 
 
-def _play(replay: Replay, *starters: Callable[[DataFrame], StreamingQuery]) -> Running:
-    """Start a query on the recording for each starter, play it to its end, and stop them."""
-    stream = replay.stream()
-    with Running(*(lambda start=start: start(stream) for start in starters)) as running:
+def _play(replay: Replay, *starters: Callable[[DataFrame], StreamingQuery | Running]) -> Running:
+    """Start each starter's queries on the recording, play it to its end, and stop them."""
+    with Running(*(partial(start, replay.stream()) for start in starters)) as running:
         replay.play(running.drain)
     return running
 
@@ -116,8 +117,8 @@ def stream_window_metrics(
     folder = job_folder(spark, output, "metrics")
     tables = ResultTables.in_folder(folder)
     messages = Dataset(spark, data_dir).stream("topic_messages", schemas.MESSAGES)
-    settings = _settings(folder, trigger=None)
-    metrics.start_metrics(messages, tables.metrics, tables.rejects, settings).awaitTermination()
+    with processor.start_logging(messages, tables, _settings(folder, trigger=None)) as running:
+        running.wait()
     return current_revisions(tables.metrics.read()).select(*schemas.METRIC_COLUMNS)
 
 
@@ -150,11 +151,9 @@ def stream_late_data(
 
     def drain() -> None:
         running.drain()
-        report.update(*running.queries)
+        report.update(running.queries[0])
 
-    with Running(
-        lambda: metrics.start_metrics(replay.stream(), tables.metrics, tables.rejects, settings)
-    ) as running:
+    with processor.start_logging(replay.stream(), tables, settings) as running:
         replay.play(drain)
     log = _with_batch_start(tables.metrics.read(), period)
     return log.select("batch_start", *schemas.METRIC_COLUMNS)
@@ -174,14 +173,11 @@ def stream_restart_recovery(
     """
     folder = job_folder(spark, output, "recovery")
     replay, tables = _topic_by_period(data_dir, period, folder), ResultTables.in_folder(folder)
-    log = CrashingSink(tables.metrics, crash_after)
-
-    def start(messages: DataFrame) -> StreamingQuery:
-        return metrics.start_metrics(messages, log, tables.rejects, _settings(folder))
-
+    fragile = replace(tables, metrics=CrashingSink(tables.metrics, crash_after))
+    start = partial(processor.start_logging, tables=fragile, settings=_settings(folder))
     with_restarts(lambda: _play(replay, start), restarts=1)
     return (
-        _with_batch_start(log.read(), period)
+        _with_batch_start(tables.metrics.read(), period)
         .groupBy("batch_start", "user_id")
         .agg(F.count("*").alias("revision_count"), F.sum("event_count").alias("event_count_sum"))
     )
@@ -295,7 +291,7 @@ def replay_end_to_end(
     published = encode(archived_events(spark, data_dir))
     _play(
         Replay.in_parts(published, "broker_time", batches, folder / "topic"),
-        lambda messages: metrics.start_metrics(messages, tables.metrics, tables.rejects, settings),
+        lambda messages: processor.start_logging(messages, tables, settings),
         lambda messages: stateful.start_stateful_scoring(
             message_events(messages), tables.anomalies, NewestWindow(), settings, flags_only=True
         ),

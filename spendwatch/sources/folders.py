@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch.session import is_single_process, session_settings
@@ -13,7 +16,7 @@ from spendwatch.session import is_single_process, session_settings
 # Spark's default timestamp encoding has no min/max statistics, so time filters would skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -69,9 +72,9 @@ class Folder:
         finally:
             stream.close()
 
-    def write_rows(self, rows: DataFrame, *partition_by: str) -> None:
+    def write_rows(self, rows: DataFrame, *partition_by: str, **options: object) -> None:
         """Write Parquet files into this folder, which must not exist, and mark it complete."""
-        writer = rows.write.option(_SUCCESS_OPTION, "true").partitionBy(*partition_by)
+        writer = rows.write.options(**options, **_MARK_SUCCESS).partitionBy(*partition_by)
         with session_settings(rows.sparkSession, PARQUET_SETTINGS):
             writer.parquet(self.path)
 
@@ -138,3 +141,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder.write_rows(rows)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes side by side, and wait for all of them."""
+    # The settings are applied here, once, so that no write takes them back under another one.
+    with session_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()

@@ -12,6 +12,14 @@ from spendwatch.functions.clock import interval_of
 from spendwatch.sources.folders import Folder, OwnFolder
 
 _SLICE = "slice"
+_FILES_PER_CORE = 8
+_FEWEST_ROWS_PER_FILE = 5_000
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """A file size at which a slice keeps all cores busy, even if a few tasks wrote all of it."""
+    files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return max(rows.count() // files, _FEWEST_ROWS_PER_FILE)
 
 
 class Replay:
@@ -27,7 +35,8 @@ class Replay:
         self._held, self._inbox = folder / "held", folder / "inbox"
         if not self._held.exists():
             draft = OwnFolder(folder, "_draft")
-            draft.write_rows(rows.withColumn(_SLICE, slice_number), _SLICE)
+            sliced = rows.withColumn(_SLICE, slice_number)
+            draft.write_rows(sliced, _SLICE, maxRecordsPerFile=_rows_per_file(rows))
             draft.move_to(self._held)
         self._inbox.create()
 

@@ -57,8 +57,8 @@ def start_counters(
     """Append the changed minutes after each batch. A dashboard can follow that log as a stream."""
     return start_query(
         "counters",
-        {"minutes": minute_counters(anomalies, horizon)},
-        lambda batch: changes.append(batch["minutes"], batch.label),
+        minute_counters(anomalies, horizon),
+        lambda batch: changes.append(batch.rows, batch.label),
         settings,
     )
 

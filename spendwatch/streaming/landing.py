@@ -1,4 +1,4 @@
-"""Land the topic as a table of transactions, without the copies that resending leaves."""
+"""Land the topic as tables: its transactions, without resent copies, and its rejects."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from spendwatch.operators.messages import decode, decoded_events
 from spendwatch.operators.validation import reject_also, rejected
 from spendwatch.schemas import TRANSACTION_KEY
 from spendwatch.sources.tables import Sink
-from spendwatch.streaming.runtime import Batch, StreamSettings, duration, start_query
+from spendwatch.streaming.runtime import Batch, Running, StreamSettings, duration, start_query
 
 # A message that reaches the broker later than this after its event is set aside as too old.
 RESEND_HORIZON = timedelta(minutes=10)
@@ -49,29 +49,35 @@ def first_sightings(events: DataFrame, remember: timedelta) -> DataFrame:
     )
 
 
+def start_quarantine(decoded: DataFrame, rejects: Sink, settings: StreamSettings) -> StreamingQuery:
+    """Append the decoded messages that have a ``reason`` against them, with their bytes."""
+    return start_query(
+        "quarantine",
+        rejected(decoded),
+        lambda batch: rejects.append(batch.rows, batch.label),
+        settings,
+    )
+
+
 def start_landing(
     messages: DataFrame,
     transactions: Sink,
     rejects: Sink,
     settings: StreamSettings,
     horizon: timedelta = RESEND_HORIZON,
-) -> StreamingQuery:
+) -> Running:
     """Append each transaction once, and set invalid and too old messages aside.
 
     Messages may be read up to ``settings.lateness`` out of broker order.
     """
     too_old = more_than_apart("event_time", "broker_time", horizon)
     judged = reject_also(decode(messages), too_old, "too_old")
-    remember = horizon + settings.lateness + MILLISECOND
-    streams = {
-        "transactions": first_sightings(decoded_events(judged), remember),
-        "rejects": rejected(judged),
-    }
+    unique = first_sightings(decoded_events(judged), horizon + settings.lateness + MILLISECOND)
 
     def store(batch: Batch) -> None:
-        batch.together(
-            lambda: transactions.append(batch["transactions"], batch.label),
-            lambda: rejects.append(batch["rejects"], batch.label),
-        )
+        transactions.append(batch.rows, batch.label)
 
-    return start_query("landing", streams, store, settings)
+    return Running(
+        lambda: start_query("landing", unique, store, settings),
+        lambda: start_quarantine(judged, rejects, settings),
+    )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions import moments
-from spendwatch.operators.messages import decode, decoded_events
-from spendwatch.operators.validation import rejected
+from spendwatch.operators.messages import message_events
 from spendwatch.sources.tables import Sink, stamped
-from spendwatch.streaming.runtime import Batch, StreamSettings, duration, start_query
+from spendwatch.streaming.runtime import StreamSettings, duration, start_query
 
 
 def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -> DataFrame:
@@ -33,26 +32,14 @@ def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -
     )
 
 
-def start_metrics(
-    messages: DataFrame, metrics: Sink, rejects: Sink | None, settings: StreamSettings
-) -> StreamingQuery:
-    """Append a revision of every window that a batch changes.
-
-    Invalid messages go to ``rejects``. Pass ``None`` if another query on the topic keeps them.
-    """
-    decoded = decode(messages)
-    streams = {"windows": running_windows(decoded_events(decoded), "broker_time", settings)}
-    if rejects is not None:
-        streams["rejects"] = rejected(decoded)
-
-    def store(batch: Batch) -> None:
-        writes = {
-            "windows": lambda: metrics.append(stamped(batch["windows"]), batch.label),
-            "rejects": lambda: rejects.append(batch["rejects"], batch.label),
-        }
-        batch.together(*(write for part, write in writes.items() if batch.has(part)))
-
-    return start_query("metrics", streams, store, settings)
+def start_metrics(messages: DataFrame, metrics: Sink, settings: StreamSettings) -> StreamingQuery:
+    """Append a revision of every window that a batch changes. Invalid messages change none."""
+    return start_query(
+        "metrics",
+        running_windows(message_events(messages), "broker_time", settings),
+        lambda batch: metrics.append(stamped(batch.rows), batch.label),
+        settings,
+    )
 
 
 def start_final_metrics(
@@ -61,8 +48,8 @@ def start_final_metrics(
     """Append each window once, when it closes. The table gets no revisions, but lags behind."""
     return start_query(
         "final_metrics",
-        {"windows": running_windows(events, arrival, settings)},
-        lambda batch: metrics.append(stamped(batch["windows"]), batch.label),
+        running_windows(events, arrival, settings),
+        lambda batch: metrics.append(stamped(batch.rows), batch.label),
         settings,
         output_mode="append",
         idle_batches=True,

@@ -5,10 +5,10 @@ The module imports nothing from the library and is sent to workers by value.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,9 +18,12 @@ from pyspark.sql.streaming.state import GroupState
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTIALS = "user_id string, pane long, n long, mean double, m2 double"
-STATE = "panes array<long>, counts array<long>, means array<double>, m2s array<double>"
 BASELINES = "user_id string, pane long, window_mean double, window_stddev double"
 
+# The state of a bucket of users is a table of `PARTIALS`, in Arrow's stream format.
+STATE = "panes binary"
+
+_COLUMNS = ["user_id", "pane", "n", "mean", "m2"]
 _ROWS_PER_SUMMARY = 1_000_000
 
 
@@ -51,42 +54,59 @@ def _summarize(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return pa.table({"user_id": table["user_id"], "pane": table["pane"], **summary}).to_batches()
 
 
-def _merge(one: tuple, other: tuple) -> tuple[int, float, float]:
-    (count, centre, spread), (n, mean, m2) = one, other
-    gap, share = mean - centre, n / (count + n)
-    return count + n, centre + gap * share, spread + m2 + gap * gap * count * share
+def _merge(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row per user and pane, in that order. ``owner`` numbers the users."""
+    owner = pa.array(parts["user_id"]).dictionary_encode().indices.to_numpy()
+    parts = parts.assign(owner=owner).sort_values(["owner", "pane"])
+    opens = ~parts.duplicated(["owner", "pane"]).to_numpy()
+    slot = opens.cumsum() - 1
+    n, centre, m2 = (parts[name].to_numpy() for name in ("n", "mean", "m2"))
+    count = np.bincount(slot, n)
+    # Measuring from one of the pane's own parts keeps equal amounts exact.
+    mean = centre[opens] + np.bincount(slot, n * (centre - centre[opens][slot])) / count
+    return parts[opens].assign(
+        n=count.astype(np.int64),
+        mean=mean,
+        m2=np.bincount(slot, m2 + n * (centre - mean[slot]) ** 2),
+        arrived=np.bincount(slot, parts["arrived"]) > 0,
+    )
+
+
+def _baselines(panes: pd.DataFrame, max_gap: int | None) -> pd.DataFrame:
+    """The statistics of the user's pane before, for each pane in which something has arrived."""
+    before = panes[["owner", "pane", "n", "mean", "m2"]].shift()
+    linked = panes["arrived"] & (panes["owner"] == before["owner"])
+    if max_gap is not None:
+        linked &= panes["pane"] - before["pane"] <= max_gap
+    stddev = np.sqrt(before["m2"] / (before["n"] - 1))
+    found = panes[["user_id", "pane"]].assign(window_mean=before["mean"], window_stddev=stddev)
+    return found[linked]
 
 
 def pane_linker(slide_ms: int, remembered: int, max_gap: int | None) -> Callable:
     """A state function that gives each pane of a batch the statistics of its user's pane before.
 
-    It keeps the ``remembered`` newest panes, and forgets a user after ``max_gap`` idle panes.
+    It keeps each user's ``remembered`` newest panes, and forgets them after ``max_gap`` idle panes.
     """
 
-    def link(key: tuple, partials: Iterable[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = {pane: summary for pane, *summary in zip(*state.get)} if state.exists else {}
-        touched = set()
-        for frame in partials:
-            columns = [frame[name].tolist() for name in ("pane", "n", "mean", "m2")]
-            for pane, *summary in zip(*columns):
-                known[pane] = _merge(known[pane], summary) if pane in known else summary
-                touched.add(pane)
-
-        panes = sorted(known)
-        newest = [(pane, *known[pane]) for pane in panes[-remembered:]]
-        state.update(tuple(map(list, zip(*newest))))
+    def link(_: tuple, partials: Iterable[pd.DataFrame], state: GroupState):
+        parts = [frame[_COLUMNS].assign(arrived=True) for frame in partials if len(frame)]
+        if state.exists:
+            parts.append(pa.ipc.deserialize_pandas(state.get[0]).assign(arrived=False))
+        panes = _merge(pd.concat(parts, ignore_index=True))
+
+        kept = panes.groupby("owner").tail(remembered)
         if max_gap is not None:
-            state.setTimeoutTimestamp((panes[-1] + max_gap + 1) * slide_ms)
-
-        rows = []
-        for previous, pane in zip(panes, panes[1:]):
-            if pane in touched and (max_gap is None or pane - previous <= max_gap):
-                n, mean, m2 = known[previous]
-                rows.append((key[0], pane, mean, math.sqrt(m2 / (n - 1)) if n > 1 else math.nan))
-        if rows:
-            yield pd.DataFrame(rows, columns=["user_id", "pane", "window_mean", "window_stddev"])
+            expiry = (kept.groupby("owner")["pane"].transform("max") + max_gap + 1) * slide_ms
+            alive = expiry > state.getCurrentWatermarkMs()
+            kept = kept[alive]
+            if len(kept):
+                state.setTimeoutTimestamp(int(expiry[alive].min()))
+        if len(kept):
+            stored = pa.ipc.serialize_pandas(kept[_COLUMNS], nthreads=1, preserve_index=False)
+            state.update((stored.to_pybytes(),))
+        else:
+            state.remove()
+        yield _baselines(panes, max_gap)
 
     return link

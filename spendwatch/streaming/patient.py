@@ -21,10 +21,11 @@ from spendwatch.operators.panes import PANE_KEY, pane_summaries
 from spendwatch.operators.scoring import outliers_against
 from spendwatch.operators.validation import accepted, reject_also, rejected
 from spendwatch.schemas import ADDRESS, DOUBLE, LONG, TEXT, TIME, optional
+from spendwatch.sources.folders import write_together
 from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import conform, stamped
 from spendwatch.streaming.results import ResultTables
-from spendwatch.streaming.runtime import Batch, StreamSettings, start_query
+from spendwatch.streaming.runtime import Batch, StreamSettings, start_joint_query
 
 _NAME = "patient_scoring"
 
@@ -48,8 +49,8 @@ class PatientScorer:
         self.panes = Snapshots(settings.checkpoints / _NAME / "panes", _PANES)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        streams = {"messages": decode(messages)}
-        return start_query(_NAME, streams, self._process, self._settings, output_mode="append")
+        decoded = decode(messages).drop("timestamp_text")
+        return start_joint_query(_NAME, [decoded], self._process, self._settings)
 
     def flush(self, query: StreamingQuery) -> None:
         """Score the events that still wait. Call it when the query has taken all input and stopped.
@@ -62,8 +63,8 @@ class PatientScorer:
             self._store_flags(waiting, self.panes.read(), f"{query.id}-flush-{version:09d}")
             self.waiting.write(waiting.limit(0), version + 1)
 
-    def _process(self, batch: Batch) -> None:
-        version, messages = 2 * batch.number, batch["messages"]
+    def _process(self, batch: Batch, messages: DataFrame) -> None:
+        version = 2 * batch.number
         history = self.panes.read(before=version)
         watermark, next_watermark = self._watermarks(history, accepted(messages))
         time = F.unix_micros("event_time")
@@ -87,7 +88,8 @@ class PatientScorer:
         first_waiting_pane = next_watermark // micros(slide) + 1
         must_wait = time >= first_waiting_pane * micros(slide)
         still_needed = F.col("pane") >= first_waiting_pane - self._policy.panes - 1
-        batch.together(
+        write_together(
+            messages.sparkSession,
             store_rejects,
             lambda: self._store_flags(events.where(~must_wait), panes, batch.label),
             lambda: self.waiting.write(events.where(must_wait), version),

@@ -19,11 +19,19 @@ from spendwatch.operators.revisions import current_baselines, newest_window_rows
 from spendwatch.operators.stored_scoring import flag_against_stored, score_against_stored
 from spendwatch.operators.validation import rejected
 from spendwatch.schemas import BASELINES
+from spendwatch.sources.folders import write_together
 from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import conform, stamped
+from spendwatch.streaming.landing import start_quarantine
 from spendwatch.streaming.metrics import running_windows, start_metrics
 from spendwatch.streaming.results import ResultTables
-from spendwatch.streaming.runtime import Batch, Running, StreamSettings, start_query
+from spendwatch.streaming.runtime import (
+    Batch,
+    Running,
+    StreamSettings,
+    start_joint_query,
+    start_query,
+)
 
 
 def _updated(baselines: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -41,28 +49,34 @@ def start_engine(
     meets the same baselines as the first time.
     """
     decoded = decode(messages)
-    streams = {
-        "windows": running_windows(decoded_events(decoded), "broker_time", settings),
-        "messages": without_accepted_bytes(decoded),
-    }
+    windows = running_windows(decoded_events(decoded), "broker_time", settings)
     snapshots = Snapshots(settings.checkpoints / "engine" / "baselines", BASELINES)
 
-    def process(batch: Batch) -> None:
-        baselines, revisions = snapshots.read(before=batch.number), stamped(batch["windows"])
+    def process(batch: Batch, changed: DataFrame, arrived: DataFrame) -> None:
+        baselines, revisions = snapshots.read(before=batch.number), stamped(changed)
 
         def store_flags() -> None:
-            events, threshold = decoded_events(batch["messages"]), settings.threshold * MERGE_MARGIN
+            events, threshold = decoded_events(arrived), settings.threshold * MERGE_MARGIN
             flags = score_against_stored(events, baselines, threshold).where("flagged")
             tables.anomalies.append(stamped(flags), batch.label)
 
-        batch.together(
+        write_together(
+            arrived.sparkSession,
             store_flags,
             lambda: tables.metrics.append(revisions, batch.label),
-            lambda: tables.rejects.append(rejected(batch["messages"]), batch.label),
+            lambda: tables.rejects.append(rejected(arrived), batch.label),
             lambda: snapshots.write(_updated(baselines, revisions), batch.number),
         )
 
-    return start_query("engine", streams, process, settings)
+    return start_joint_query("engine", [windows, without_accepted_bytes(decoded)], process, settings)
+
+
+def start_logging(messages: DataFrame, tables: ResultTables, settings: StreamSettings) -> Running:
+    """The metrics side alone: log the changed windows, and set invalid messages aside."""
+    return Running(
+        lambda: start_metrics(messages, tables.metrics, settings),
+        lambda: start_quarantine(decode(messages), tables.rejects, settings),
+    )
 
 
 def start_scoring(
@@ -82,18 +96,20 @@ def start_scoring(
     """
     pick_baselines = newest_window_rows if every_revision else current_baselines
 
-    def process(batch: Batch) -> None:
+    def process(batch: Batch, arrived: DataFrame) -> None:
         def store_flags() -> None:
-            events, baselines = decoded_events(batch["messages"]), pick_baselines(stored_metrics())
+            events, baselines = decoded_events(arrived), pick_baselines(stored_metrics())
             flags = flag_against_stored(events, baselines, settings.threshold, max_age=max_age)
             tables.anomalies.append(stamped(flags), batch.label)
 
-        batch.together(
-            store_flags, lambda: tables.rejects.append(rejected(batch["messages"]), batch.label)
+        write_together(
+            arrived.sparkSession,
+            store_flags,
+            lambda: tables.rejects.append(rejected(arrived), batch.label),
         )
 
-    streams = {"messages": without_accepted_bytes(decode(messages))}
-    return start_query("scoring", streams, process, settings, output_mode="append")
+    decoded = without_accepted_bytes(decode(messages))
+    return start_joint_query("scoring", [decoded], process, settings)
 
 
 def start_side_by_side(
@@ -108,7 +124,7 @@ def start_side_by_side(
     Whether a batch is scored before or after its own metrics are stored is left to chance.
     """
     return Running(
-        lambda: start_metrics(messages, tables.metrics, None, settings),
+        lambda: start_metrics(messages, tables.metrics, settings),
         lambda: start_scoring(
             messages, tables.metrics.read, tables, settings, every_revision=every_revision
         ),
@@ -121,8 +137,7 @@ def start_baseline_upsert(
     """Keep a table of one current baseline per user from a stream of metric revisions."""
     return start_query(
         "baseline_upsert",
-        {"revisions": conform(revisions, BASELINES)},
-        lambda batch: baselines.write(_updated(baselines.read(), batch["revisions"])),
+        conform(revisions, BASELINES),
+        lambda batch: baselines.write(_updated(baselines.read(), batch.rows)),
         settings,
-        output_mode="append",
     )

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions.clock import MILLISECOND
-from spendwatch.session import session_settings
+from spendwatch.session import cached, session_settings
 from spendwatch.settings import LATENESS, THRESHOLD, TRIGGER_INTERVAL, Windows
 from spendwatch.sources.folders import PARQUET_SETTINGS, Folder
 
@@ -26,20 +24,26 @@ log = logging.getLogger(__name__)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Unless the session says otherwise, state lives off the heap and only its changes are uploaded.
+# Unless the session says otherwise, state lives off the heap, only its changes are uploaded, and
+# its rows are not counted, which would cost a lookup per write.
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # By default Spark drops late rows by the watermark of the batch before, so what is late would
 # depend on whether an idle batch happened to run in between.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# Spark turns adaptive execution off for stateful queries. Work on a finished batch may use it.
-_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+# Spark turns adaptive execution off for stateful queries, but work on a finished batch may use it.
+# A batch is cached for seconds only, so compressing it does not pay.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 _PART = "_part"
 _POLL_SECONDS = 0.05
@@ -66,76 +70,44 @@ def duration(span: timedelta) -> str:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. ``batch[name]`` is the cached output of the stream of that name."""
+    """One micro-batch of a query."""
 
-    spark: SparkSession
+    rows: DataFrame
     query_id: str
     number: int
-    parts: Mapping[str, DataFrame]
-    sizes: Mapping[str, int]
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.parts[name]
-
-    def has(self, name: str) -> bool:
-        """Whether the named part has any rows."""
-        return name in self.sizes
 
     @property
     def label(self) -> str:
         """Names the batch in a sink. It is the same on a retry, and never that of another query."""
         return f"{self.query_id}-{self.number:09d}"
 
-    def together(self, *writes: Callable[[], None]) -> None:
-        """Run independent writes side by side, and wait for all of them."""
-        inherit = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            running = [pool.submit(inherit(write)) for write in writes]
-        for write in running:
-            write.result()
-
 
 def start_query(
     name: str,
-    streams: Mapping[str, DataFrame],
+    stream: DataFrame,
     handle: Callable[[Batch], None],
     settings: StreamSettings,
     *,
     output_mode: str = "update",
     idle_batches: bool = False,
 ) -> StreamingQuery:
-    """Run several streams over one source as one query, calling ``handle`` for non-empty batches.
+    """Call ``handle`` for each batch of the stream, with a checkpoint folder named ``name``.
 
-    The streams share their offsets and their checkpoint, so a batch's outputs always describe the
-    same input. ``idle_batches`` lets a moved watermark trigger a batch without new input.
+    ``idle_batches`` lets a moved watermark trigger a batch without new input.
     """
-    tagged = [stream.withColumn(_PART, F.lit(part)) for part, stream in streams.items()]
-    merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
-    columns = {part: stream.columns for part, stream in streams.items()}
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        session = rows.sparkSession
-        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            sizes = dict(rows.groupBy(_PART).count().collect())
-            parts = {
-                part: rows.where(F.col(_PART) == part).select(*names)
-                for part, names in columns.items()
-            }
-            if sizes:
-                with session_settings(session, _ADAPTIVE):
-                    handle(Batch(session, query_id, number, parts, sizes))
-        finally:
-            rows.unpersist()
-
-    writer = merged.writeStream.outputMode(output_mode).foreachBatch(run_batch)
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with session_settings(rows.sparkSession, _BATCH_SETTINGS):
+            handle(Batch(rows, query_id, number))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
     if settings.trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration(settings.trigger))
 
-    spark = merged.sparkSession
+    spark = stream.sparkSession
     query_settings = {
         **{key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()},
         **_ONE_WATERMARK,
@@ -146,15 +118,39 @@ def start_query(
         return writer.start(checkpointLocation=(settings.checkpoints / name).path)
 
 
+def start_joint_query(
+    name: str, streams: Sequence[DataFrame], handle: Callable[..., None], settings: StreamSettings
+) -> StreamingQuery:
+    """Run streams over one source as one query, so that their outputs describe the same input.
+
+    ``handle`` is called for non-empty batches, with the `Batch` and then each stream's rows. Those
+    are cached, and may be read any number of times.
+    """
+    tagged = [stream.withColumn(_PART, F.lit(part)) for part, stream in enumerate(streams)]
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+    def split(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            parts = [
+                rows.where(F.col(_PART) == part).select(*stream.columns)
+                for part, stream in enumerate(streams)
+            ]
+            if rows.count():
+                handle(batch, *parts)
+
+    return start_query(name, merged, split, settings)
+
+
 class Running:
     """Queries that stand and fall together. Leaving a ``with`` block stops them all."""
 
-    def __init__(self, *starters: Callable[[], StreamingQuery]) -> None:
+    def __init__(self, *starters: Callable[[], StreamingQuery | Running]) -> None:
         self.queries: list[StreamingQuery] = []
         with ExitStack() as on_failure:
             on_failure.callback(self.stop)
             for start in starters:
-                self.queries.append(start())
+                started = start()
+                self.queries += started.queries if isinstance(started, Running) else [started]
             on_failure.pop_all()
 
     def __enter__(self) -> Running:

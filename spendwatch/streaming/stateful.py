@@ -14,9 +14,10 @@ from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.panes import PANE_KEY, with_pane
 from spendwatch.operators.scoring import with_z_score
 from spendwatch.schemas import BOOLEAN, DOUBLE, TEXT, TIME, optional, required
+from spendwatch.session import shuffle_partitions
 from spendwatch.sources.tables import Sink, stamped
 from spendwatch.streaming import pane_state
-from spendwatch.streaming.runtime import Batch, StreamSettings, duration, start_query
+from spendwatch.streaming.runtime import Batch, StreamSettings, duration, start_joint_query
 
 SCORES = StructType(
     required(user_id=TEXT, event_time=TIME, amount=DOUBLE, window_mean=DOUBLE)
@@ -24,13 +25,26 @@ SCORES = StructType(
     + required(z_score=DOUBLE, flagged=BOOLEAN)
 )
 
+_NAME = "stateful_scoring"
+_BUCKETS_PER_PARTITION = 16
+
+
+def _bucket_count(settings: StreamSettings) -> int:
+    """How many buckets the users are in. Like the partitions, it is fixed by the first start."""
+    record = settings.checkpoints / _NAME / "buckets"
+    if not record.exists():
+        record.write_text(str(_BUCKETS_PER_PARTITION * shuffle_partitions(record.spark)))
+    return int(record.read_text())
+
 
 def pane_baselines(events: DataFrame, policy: NewestWindow, settings: StreamSettings) -> DataFrame:
     """A stream with the baseline of every user and pane that a batch touches.
 
     Events do not go through the state function: each task first reduces its own to pane summaries,
-    so a busy user's group stays small. The state is the user's panes within the allowed lateness,
-    plus the one before, and it expires when the user has been idle for the policy's ``max_age``.
+    so a busy user adds few rows. The state is each user's panes within the allowed lateness, plus
+    the one before, and it expires when the user has been idle for the policy's ``max_age``.
+
+    A call of the state function costs milliseconds, so it gets a hash bucket of users at a time.
     """
     lateness = settings.lateness + policy.slide
     max_gap = None if policy.max_age is None else policy.max_age // policy.slide
@@ -46,7 +60,8 @@ def pane_baselines(events: DataFrame, policy: NewestWindow, settings: StreamSett
         .mapInArrow(pane_state.summarize_panes, pane_state.PARTIALS)
         .withColumn("pane_start", interval_start(F.col("pane"), policy.slide))
         .withWatermark("pane_start", duration(lateness))
-        .groupBy("user_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(_bucket_count(settings))))
+        .groupBy("bucket")
         .applyInPandasWithState(link, pane_state.BASELINES, pane_state.STATE, "update", timeout)
     )
 
@@ -65,12 +80,12 @@ def start_stateful_scoring(
     Events that come more than ``settings.lateness`` out of order may get no score.
     """
 
-    def store(batch: Batch) -> None:
-        paired = with_pane(batch["events"], policy.slide).join(batch["baselines"], PANE_KEY)
+    def store(batch: Batch, baselines: DataFrame, arrived: DataFrame) -> None:
+        paired = with_pane(arrived, policy.slide).join(baselines, PANE_KEY)
         scored = with_z_score(paired).withColumn(
             "flagged", clearly_exceeds(F.col("z_score"), settings.threshold)
         )
         scores.append(stamped(scored.where("flagged") if flags_only else scored), batch.label)
 
-    streams = {"baselines": pane_baselines(events, policy, settings), "events": events}
-    return start_query("stateful_scoring", streams, store, settings)
+    streams = [pane_baselines(events, policy, settings), events]
+    return start_joint_query(_NAME, streams, store, settings)
