@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet`` or ``<name>``."""
 
 from __future__ import annotations
 
@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendwatch import schemas
+from spendwatch.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads tables with their declared schemas. A table may be one file or a folder of files."""
+    """Reads tables with their declared schemas.
+
+    A table may be one file, a folder of files, or a date-partitioned table that a job or the live
+    processor wrote. So one job's output folder can be the next one's data folder.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        written = Folder(self.spark, self.folder) / name
+        return written.path if written.exists() else f"{written.path}.parquet"
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Any table of the folder. Without ``schema``, the files' own is used."""
@@ -28,7 +34,9 @@ class Dataset:
     def stream(self, name: str, schema: StructType) -> DataFrame:
         """A table as a stream whose first batch is everything that is there at the start."""
         # The file source refuses a plain file, but takes a pattern that matches just that file.
-        return self.spark.readStream.schema(schema).parquet(self.path(f"{{{name}}}"))
+        parent, _, entry = self.path(name).rpartition("/")
+        reader = self.spark.readStream.schema(schema)
+        return reader.parquet(f"{parent}/{{{entry}}}", recursiveFileLookup=True)
 
     def transactions(self) -> DataFrame:
         """The archive of decoded, unvalidated transactions."""

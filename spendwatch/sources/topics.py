@@ -50,12 +50,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def stream(self) -> DataFrame:
-        options = self._options({"subscribe": self.name, **KAFKA_READ_OPTIONS})
+        # Messages are keyed by user, so a busy user's partition has to be read by many tasks.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        options = self._options(dict(KAFKA_READ_OPTIONS, subscribe=self.name, minPartitions=tasks))
         records = self.spark.readStream.load(format="kafka", **options)
         return conform(records.withColumnsRenamed(_FROM_KAFKA), MESSAGES)
 
     def publish(self, messages: DataFrame) -> None:
-        options = self._options({"topic": self.name, **KAFKA_WRITE_OPTIONS})
+        options = self._options(dict(KAFKA_WRITE_OPTIONS, topic=self.name))
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.save(format="kafka", mode="append", **options)
 

@@ -30,6 +30,11 @@ def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """One column's values, in the result's order."""
+    return result.toArrow()[column].to_pylist()
+
+
 def _close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)
@@ -45,7 +50,8 @@ def assert_same_rows(actual, expected) -> None:
     surplus = []
     for row in rows_of(actual):
         candidates = waiting.get(_exact_part(row), [])
-        match = next((i for i, other in enumerate(candidates) if all(map(_close, row, other))), None)
+        matches = (i for i, other in enumerate(candidates) if all(map(_close, row, other)))
+        match = next(matches, None)
         if match is None:
             surplus.append(row)
         else:

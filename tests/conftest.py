@@ -5,6 +5,7 @@ import pytest
 
 from spendwatch.session import build_session
 from spendwatch.sources.folders import Folder
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,13 @@ def small_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    path = tmp_path_factory.mktemp("odd")
+    write_odd_tables(path)
+    return str(path)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
