@@ -1,18 +1,27 @@
-"""Health checks of the topic and the metrics log, and what-ifs for sizing the processor."""
+"""Health checks of the topic and the result tables, and what-ifs for sizing the processor."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendwatch.functions.clock import floor_div, interval_of, interval_start, micros, utc_date
+from spendwatch.functions.clock import (
+    SECOND,
+    floor_div,
+    in_utc,
+    interval_of,
+    interval_start,
+    micros,
+    more_than_apart,
+    utc_date,
+)
 from spendwatch.operators.messages import payload_bytes
 from spendwatch.operators.ordered import Scan
 from spendwatch.operators.panes import with_pane
-from spendwatch.schemas import DATE_COLUMN, METRIC_COLUMNS, WINDOW_KEY
+from spendwatch.schemas import DATE_COLUMN, METRIC_COLUMNS, TRANSACTION_KEY, WINDOW_KEY
 from spendwatch.settings import LATENESS, TRIGGER_INTERVAL, Windows
 from spendwatch.sources.folders import materialize
 
@@ -54,6 +63,37 @@ def audit_revisions(log: DataFrame) -> DataFrame:
     )
 
 
+def table_health(
+    rows: DataFrame, time_column: str, now: datetime, max_silence: timedelta, keep: timedelta
+) -> DataFrame:
+    """One row that says whether a result table is being written to, and being expired."""
+    moment, last_write = F.lit(in_utc(now)), F.max("inserted_at")
+    status = (
+        F.when(last_write.isNull(), "empty")
+        .when(more_than_apart(last_write, moment, max_silence), "stale")
+        .otherwise("ok")
+    )
+    return rows.agg(
+        status.alias("status"),
+        last_write.alias("last_write"),
+        F.max(time_column).alias("newest_time"),
+        F.count("*").alias("row_count"),
+        F.count_if(more_than_apart(time_column, moment, keep)).alias("expired_rows"),
+    )
+
+
+def flag_delays(anomalies: DataFrame, deadlines: Mapping[str, timedelta]) -> DataFrame:
+    """Per date: how long transactions waited for their first flag, and how many met a deadline."""
+    firsts = anomalies.groupBy(*TRANSACTION_KEY).agg(F.min("inserted_at").alias("flagged_at"))
+    delay = F.unix_micros("flagged_at") - F.unix_micros("event_time")
+    return firsts.groupBy(utc_date("event_time").alias(DATE_COLUMN)).agg(
+        F.count("*").alias("transaction_count"),
+        *(F.count_if(delay <= micros(limit)).alias(name) for name, limit in deadlines.items()),
+        F.avg(delay / micros(SECOND)).alias("mean_seconds"),
+        F.max(delay / micros(SECOND)).alias("max_seconds"),
+    )
+
+
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Per topic partition: its load, its missing offsets and how skewed its keys are."""
     keyed = F.col("msg_key").isNotNull()

@@ -20,7 +20,7 @@ from spendwatch.functions.scores import MERGE_MARGIN, clearly_exceeds, score_siz
 from spendwatch.operators.baselines import ClosedWindow, Policy, with_baselines
 from spendwatch.operators.ordered import Scan
 from spendwatch.operators.panes import PANE_KEY, pane_summaries, with_pane
-from spendwatch.operators.scoring import over_limit, score_against, score_events
+from spendwatch.operators.scoring import attach_baselines, over_limit, score_against, score_events
 from spendwatch.schemas import TRANSACTION_KEY
 from spendwatch.sources.folders import materialize
 
@@ -138,6 +138,19 @@ def by_window_length(
     return _with_rates(_per_candidate(score_events(events, policies), "window_seconds", figures))
 
 
+def by_baseline_size(
+    events: DataFrame, policy: Policy, sizes: Sequence[int], threshold: float
+) -> DataFrame:
+    """Precision, recall and scored events if a baseline had to hold each number of amounts."""
+    outlier = clearly_exceeds(score_against("baseline"), threshold)
+    figures = {}
+    for size in sizes:
+        enough = F.col("baseline.n") >= size
+        figures[size] = [F.count_if(enough).alias("scored_count"), *_outcomes(outlier & enough)]
+    with_baseline = attach_baselines(events, {"baseline": policy})
+    return _with_rates(_per_candidate(with_baseline, "min_baseline_count", figures))
+
+
 def curve(scored: DataFrame, decimals: int) -> DataFrame:
     """Precision, recall and false-alarm rate when flagging each rounded score size and above."""
     # The margin sends a score that lies exactly halfway up, whatever its last bit is.

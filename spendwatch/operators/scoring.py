@@ -36,19 +36,21 @@ def with_z_score(rows: DataFrame) -> DataFrame:
     return rows.withColumn("z_score", score)
 
 
-def score_events(events: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
-    """Add one score column per named policy; null where the event has no baseline.
+def attach_baselines(events: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
+    """Add one baseline column per named policy; null where the event has none.
 
     However many policies there are, the events are summarised once and joined once. The join is on
     user *and pane*, which spreads a busy user over time.
     """
     slide = common_slide(policies)
     baselines = with_baselines(pane_summaries(events, slide), policies).select(*PANE_KEY, *policies)
-    return (
-        with_pane(events, slide)
-        .join(baselines, PANE_KEY, "left")
-        .select(*events.columns, *(score_against(name).alias(name) for name in policies))
-    )
+    return with_pane(events, slide).join(baselines, PANE_KEY, "left").drop("pane")
+
+
+def score_events(events: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
+    """Add one score column per named policy; null where the event has no baseline."""
+    scores = [score_against(name).alias(name) for name in policies]
+    return attach_baselines(events, policies).select(*events.columns, *scores)
 
 
 def holding_outliers(summaries: DataFrame, keys: list[str], threshold: float) -> DataFrame:
@@ -96,6 +98,18 @@ def flag_outliers(
     return outliers_against(events, pane_summaries(events, policy.slide), policy, threshold)
 
 
+def flag_log_outliers(events: DataFrame, policy: Policy, threshold: float = THRESHOLD) -> DataFrame:
+    """`flag_outliers` on the logarithms of the positive amounts, so that ratios are what counts.
+
+    Adds ``z_score`` and ``usual_amount``, the baseline's geometric mean.
+    """
+    logs = events.where(F.col("amount") > 0).withColumns(
+        {"_paid": F.col("amount"), "amount": F.log("amount")}
+    )
+    flags = flag_outliers(logs, policy, threshold).withColumn("amount", F.col("_paid"))
+    return flags.select(*events.columns, "z_score", F.exp("window_mean").alias("usual_amount"))
+
+
 def over_limit(limit: float = AMOUNT_LIMIT) -> Column:
     """The fixed-amount rule, which knows nothing about the user."""
     return F.col("amount") > limit

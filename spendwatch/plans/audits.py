@@ -1,13 +1,20 @@
-"""Jobs that check the topic and the metrics log, and help to size the processor."""
+"""Jobs that check the topic and the result tables, and help to size the processor."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendwatch.functions.clock import HOUR, MINUTE
 from spendwatch.operators import audits
+from spendwatch.plans.defaults import NOW
 from spendwatch.plans.inputs import archived_events, topic_events
+from spendwatch.schemas import RESULT_TABLES
+from spendwatch.settings import RETENTION, TRIGGER_INTERVAL, WINDOW_LENGTH
 from spendwatch.sources.datasets import Dataset
 
 
@@ -16,6 +23,29 @@ def revision_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_revisions(Dataset(spark, data_dir).metrics())
 
 
+def result_table_health(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = NOW,
+    max_silence: timedelta = WINDOW_LENGTH,
+    keep: timedelta = RETENTION,
+) -> DataFrame:
+    """Whether each result table is still written to, and how many rows are overdue to expire."""
+    data = Dataset(spark, data_dir)
+    reports = []
+    for name, (schema, time_column) in RESULT_TABLES.items():
+        health = audits.table_health(data.table(name, schema), time_column, now, max_silence, keep)
+        reports.append(health.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long it took from an outlier to its first stored flag."""
+    deadlines = {"within_trigger": TRIGGER_INTERVAL, "within_minute": MINUTE, "within_hour": HOUR}
+    return audits.flag_delays(Dataset(spark, data_dir).anomalies(), deadlines)
+
+
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: lost offsets, which the processor skips silently, load and key skew."""
     return audits.audit_partitions(Dataset(spark, data_dir).messages())

@@ -1,6 +1,6 @@
 """The results of the audit jobs, in DuckDB SQL."""
 
-from spendwatch.plans.inputs_sql import EVENTS, TOPIC_EVENTS, in_batches, in_windows, utc_date
+from spendwatch.plans.inputs_sql import EVENTS, NOW, TOPIC_EVENTS, in_batches, in_windows, utc_date
 
 REVISIONS_BY_DATE = f"""
 SELECT {utc_date("window_start")} AS utc_date, sum(revisions)::BIGINT AS row_count,
@@ -18,6 +18,34 @@ FROM (
 ) GROUP BY 1
 """
 
+
+def _health(table: str, time: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name,
+        CASE WHEN count(*) = 0 THEN 'empty'
+             WHEN max(inserted_at) < {NOW} - INTERVAL 5 MINUTES THEN 'stale'
+             ELSE 'ok' END AS status,
+        max(inserted_at) AS last_write, max({time}) AS newest_time, count(*) AS row_count,
+        count(*) FILTER ({time} < {NOW} - INTERVAL 168 HOURS) AS expired_rows
+    FROM {table}
+    """
+
+
+HEALTH_BY_TABLE = f"""
+{_health("window_metrics", "window_start")} UNION ALL {_health("anomalies", "event_time")}
+"""
+
+FLAG_DELAYS_BY_DATE = f"""
+SELECT {utc_date("event_time")} AS utc_date, count(*) AS transaction_count,
+    count(*) FILTER (delay <= 10) AS within_trigger, count(*) FILTER (delay <= 60) AS within_minute,
+    count(*) FILTER (delay <= 3600) AS within_hour,
+    avg(delay) AS mean_seconds, max(delay) AS max_seconds
+FROM (
+    SELECT event_time, min(epoch_us(inserted_at) - epoch_us(event_time)) / 1e6 AS delay
+    FROM anomalies GROUP BY user_id, event_time, amount
+) GROUP BY 1
+"""
+
 PARTITION_HEALTH = """
 SELECT partition_id, count(*) AS message_count, min(msg_offset) AS first_offset,
     max(msg_offset) AS last_offset, coalesce(sum(step - 1), 0)::BIGINT AS missing_offsets,

@@ -13,7 +13,7 @@ from spendwatch.operators.self_cleaning import flag_with_clean_baselines
 from spendwatch.operators.trailing import flag_trailing_outliers
 from spendwatch.operators.validation import as_transactions, events_of
 from spendwatch.plans.inputs import archived_events
-from spendwatch.schemas import ANOMALY_COLUMNS
+from spendwatch.schemas import ANOMALY_COLUMNS, TRANSACTION_KEY
 from spendwatch.settings import AMOUNT_LIMIT, THRESHOLD, WINDOW_SLIDE
 from spendwatch.sources.datasets import Dataset
 
@@ -59,6 +59,17 @@ def self_cleaning_anomalies(
     return flags.select(*ANOMALY_COLUMNS)
 
 
+def anomalies_log_scale(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Outliers by their ratio to the user's last five minutes of spending.
+
+    Amounts are log-normal, so this is as alert to a tiny test charge as to a huge one.
+    """
+    flags = scoring.flag_log_outliers(archived_events(spark, data_dir), ClosedWindow(), threshold)
+    return flags.select(*TRANSACTION_KEY, "z_score", "usual_amount", "location", "device_id")
+
+
 def anomalies_fixed_amount(
     spark: SparkSession, data_dir: str, *, limit: float = AMOUNT_LIMIT
 ) -> DataFrame:

@@ -15,6 +15,16 @@ TRAILING_WINDOW_FLAGS = f"""
 SELECT {ANOMALY_COLUMNS}, baseline_count FROM {scored(sql.TRAILING_WINDOW)} WHERE {flagged()}
 """
 
+_LOG_EVENTS = f"""(
+    SELECT * REPLACE (ln(amount) AS amount), amount AS paid FROM {sql.EVENTS} WHERE amount > 0
+)"""
+
+LOG_SCALE_FLAGS = f"""
+SELECT user_id, event_time, paid AS amount, z_score, exp(window_mean) AS usual_amount,
+       location, device_id
+FROM {scored(sql.CLOSED_WINDOW, _LOG_EVENTS)} WHERE {flagged()}
+"""
+
 FIXED_AMOUNT_FLAGS = f"""
 SELECT event_time, user_id, amount, location, device_id FROM {sql.EVENTS} WHERE amount > 500
 """

@@ -63,6 +63,21 @@ def window_length_sweep(
     return evaluation.by_window_length(events, seconds, WINDOW_SLIDE, threshold)
 
 
+def baseline_size_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sizes: Sequence[int] = (2, 3, 5, 10, 20, 50),
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Precision and recall if scoring waited until a baseline held enough amounts.
+
+    The deviation of two or three amounts is often tiny by chance, which causes false alarms.
+    """
+    events = archived_events(spark, data_dir)
+    return evaluation.by_baseline_size(events, ClosedWindow(), sizes, threshold)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str, *, decimals: int = 3) -> DataFrame:
     """Precision, recall and false-alarm rate at every cutoff that the scores allow."""
     return evaluation.curve(closed_window_scores(spark, data_dir), decimals)

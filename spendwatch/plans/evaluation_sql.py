@@ -52,6 +52,13 @@ def _quality_of_length(seconds: int) -> str:
 
 QUALITY_BY_WINDOW_LENGTH = "UNION ALL".join(map(_quality_of_length, (10, 60, 300, 900, 3600)))
 
+QUALITY_BY_BASELINE_SIZE = f"""
+SELECT size AS min_baseline_count, count(*) FILTER (enough) AS scored_count, {_QUALITY} FROM (
+    SELECT *, baseline_count >= size AS enough, enough AND {flagged()} AS flag
+    FROM (SELECT *, unnest([2, 3, 5, 10, 20, 50]) AS size FROM {_CLOSED})
+) GROUP BY size
+"""
+
 CURVE = f"""
 WITH levels AS (
     SELECT round(coalesce(abs(z_score), 0), 3) AS score_level,
