@@ -77,6 +77,6 @@ def _clip(histogram: DataFrame, threshold: float) -> DataFrame:
     return (
         histogram.select("user_id", *moments.SUMMARY)
         .repartition("user_id")
-        .sortWithinPartitions("user_id", "low")
+        .sortWithinPartitions(F.xxhash64("user_id"), "user_id", "low")
         .mapInArrow(clip, schema)
     )

@@ -6,12 +6,8 @@ imports nothing from the library and is sent to workers by value, so they need n
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +16,51 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_CHUNK = 200_000
+
+
+def pool(slot: np.ndarray, parts: np.ndarray, slots: int) -> np.ndarray:
+    """Merge the summaries that share a slot. Summaries are columns of count, mean and m2."""
+    n, centre, m2 = parts
+    count, mean = np.bincount(slot, n, slots), np.zeros(slots)
+    # Measuring from one of the slot's own parts keeps equal amounts exact.
+    mean[slot] = centre
+    mean += np.bincount(slot, n * (centre - mean[slot]), slots) / np.maximum(count, 1)
+    return np.array([count, mean, np.bincount(slot, m2 + n * (centre - mean[slot]) ** 2, slots)])
+
+
+def _limits(summaries: np.ndarray, threshold: float) -> np.ndarray:
+    """Each summary's mean and deviation, and the floor and ceiling of what is no outlier."""
+    count, mean, m2 = summaries
+    stddev = np.sqrt(m2 / np.maximum(count - 1, 1))
+    reach = np.where(stddev > 0, threshold * stddev, np.inf)
+    return np.array([mean, stddev, mean - reach, mean + reach])
+
+
+def _numbers(rows: pa.RecordBatch, *names: str) -> np.ndarray:
+    return np.array([rows[name].to_numpy(zero_copy_only=False) for name in names])
+
+
+def _opens_group(rows: pa.RecordBatch, *keys: str) -> np.ndarray:
+    """Marks the first of each run of rows with equal keys."""
+    changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys]
+    return np.concatenate([[True], np.any(changes, axis=0)])
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches into large chunks that do not end in the middle of a group."""
+    held, fresh = [], 0
+    for batch in batches:
+        held.append(batch)
+        fresh += batch.num_rows
+        if fresh >= _ROWS_PER_CHUNK:
+            rows = pa.concat_batches(held)
+            last = np.flatnonzero(_opens_group(rows, *keys))[-1]
+            if last:
+                yield rows[:last]
+            held, fresh = [rows[last:]], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def walk_panes(
@@ -28,125 +68,94 @@ def walk_panes(
 ) -> Iterator[pa.RecordBatch]:
     """Judge each pane against what was kept of the ``width`` panes before it, block by block.
 
-    Takes sorted rows of user, block, pane, borrowed, floor, ceiling and a bin's summary. A floor
-    and ceiling that are given are used instead of the computed ones. Gives a verdict for each of a
-    block's own panes, and for the borrowed panes on which those depend.
+    Takes bin summaries sorted by user, block and pane. A floor and ceiling that are given are used
+    instead of the computed ones. Gives a verdict for each of a block's own panes, and for the
+    borrowed panes on which those depend.
     """
-    bins = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-    verdicts = (
-        (user, *verdict)
-        for (user, _), block in groupby(bins, itemgetter(0, 1))
-        for verdict in _walk_block(block, width, threshold)
-    )
-    while rows := list(islice(verdicts, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-
-def _values(column: pa.Array) -> list:
-    return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
-
-
-def _walk_block(block: Iterable[tuple], width: int, threshold: float) -> Iterator[tuple]:
-    history, assumptions = deque(), []
-    for (pane, borrowed, floor, ceiling), bins in groupby(block, itemgetter(2, 3, 4, 5)):
-        while history and history[0][0] < pane - width:
-            history.popleft()
-        count, mean, m2 = _merge([summary for _, summary in history])
-        stddev = math.sqrt(m2 / (count - 1)) if m2 > 0 else 0.0
-        if floor is None:
-            reach = threshold * stddev if stddev > 0 else math.inf
-            floor, ceiling = mean - reach, mean + reach
-
-        kept, lowest, flags, unsure = [], math.inf, False, False
-        for *_, n, centre, spread, low, high in bins:
-            if low < floor or high > ceiling:
-                flags = True
-                unsure |= high >= floor and low <= ceiling
-            if not (centre < floor or centre > ceiling):
-                kept.append((n, centre, spread))
-                lowest = min(lowest, low)
-        summary = _merge(kept)
-        if kept:
-            history.append((pane, summary))
-
-        verdict = (pane, borrowed, mean, stddev, floor, ceiling, summary[0], lowest, flags, unsure)
-        if borrowed:
-            assumptions.append(verdict)
-            continue
-        yield from (assumed for assumed in assumptions if assumed[0] >= pane - width)
-        assumptions.clear()
-        yield verdict
-
-
-def _merge(parts: list[tuple[int, float, float]]) -> tuple[int, float, float]:
-    count, mean, m2 = parts[0] if parts else (0, 0.0, 0.0)
-    for n, centre, spread in parts[1:]:
-        gap, share = centre - mean, n / (count + n)
-        m2 += spread + gap * gap * count * share
-        mean += gap * share
-        count += n
-    return count, mean, m2
+    for bins in _whole_groups(batches, "user_id", "block"):
+        yield _walk(bins, schema, width, threshold)
+
+
+def _walk(bins: pa.RecordBatch, schema: pa.Schema, width: int, threshold: float) -> pa.RecordBatch:
+    """All blocks advance together: step k judges the k-th pane of each."""
+    opens_pane = _opens_group(bins, "user_id", "block", "pane")
+    panes, home = bins.filter(opens_pane), opens_pane.cumsum() - 1
+    opens_block, number = _opens_group(panes, "user_id", "block"), panes["pane"].to_numpy()
+    block_starts, block = np.flatnonzero(opens_block), opens_block.cumsum() - 1
+    step_of_bin = home - block_starts[block[home]]
+    steps = np.split(np.argsort(step_of_bin, stable=True), np.bincount(step_of_bin).cumsum()[:-1])
+
+    parts, given = _numbers(bins, "n", "mean", "m2"), _numbers(panes, "floor", "ceiling")
+    kept, limits = np.zeros((3, len(panes))), np.zeros((4, len(panes)))
+    is_kept = np.zeros(len(bins), bool)
+    for step, members in enumerate(steps):
+        judged, slot = np.unique(home[members], return_inverse=True)
+        earlier = judged[:, None] - np.arange(1, min(step, width) + 1)
+        counts = (number[earlier] >= number[judged, None] - width) & (kept[0, earlier] > 0)
+        baselines = pool(counts.nonzero()[0], kept[:, earlier[counts]], len(judged))
+        found = _limits(baselines, threshold)
+        found[2:] = np.where(np.isnan(given[:, judged]), found[2:], given[:, judged])
+        centre = parts[1, members]
+        inside = ~((centre < found[2, slot]) | (centre > found[3, slot]))
+        kept[:, judged] = pool(slot[inside], parts[:, members[inside]], len(judged))
+        limits[:, judged], is_kept[members] = found, inside
+
+    (low, high), (floor, ceiling) = _numbers(bins, "low", "high"), limits[2:, home]
+    flags, pane_starts = (low < floor) | (high > ceiling), np.flatnonzero(opens_pane)
+    verdicts = [
+        *panes.select(["user_id", "pane", "borrowed"]).columns,
+        *limits,
+        kept[0].astype(np.int64),
+        np.minimum.reduceat(np.where(is_kept, low, np.inf), pane_starts),
+        np.logical_or.reduceat(flags, pane_starts),
+        np.logical_or.reduceat(flags & (high >= floor) & (low <= ceiling), pane_starts),
+    ]
+    first_own = np.minimum.reduceat(np.where(panes["borrowed"], np.inf, number), block_starts)
+    return pa.record_batch(verdicts, schema=schema).filter(number >= first_own[block] - width)
 
 
 def clip_users(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Clip each user's bins until none falls out. All users of a batch are clipped at once.
+    """Clip each user's bins until none falls out. All users of a chunk are clipped at once.
 
     Takes bin summaries sorted by user. Gives one row per user, which ends with their cuts if one
     of those fell inside a bin.
     """
-    unfinished = []
-    for batch in batches:
-        last_user = batch["user_id"][-1]
-        start = pc.index(batch["user_id"], last_user).as_py()
-        if start or (unfinished and unfinished[-1]["user_id"][-1] != last_user):
-            yield _clip(pa.concat_batches([*unfinished, batch[:start]]), schema, threshold)
-            unfinished = []
-        unfinished.append(batch[start:])
-    if unfinished:
-        yield _clip(pa.concat_batches(unfinished), schema, threshold)
+    for bins in _whole_groups(batches, "user_id"):
+        yield _clip(bins, schema, threshold)
 
 
 def _clip(bins: pa.RecordBatch, schema: pa.Schema, threshold: float) -> pa.RecordBatch:
-    encoded = bins["user_id"].dictionary_encode()
-    users, owner = len(encoded.dictionary), encoded.indices.to_numpy()
-    live = np.array([bins[name].to_numpy() for name in ("n", "mean", "m2", "low", "high")])
-    total = np.bincount(owner, live[0], users)
-    count, mean, stddev = np.zeros((3, users))
-    removals, unsure = np.zeros(users, np.int32), np.zeros(users, bool)
-    cuts = []
+    opens_user = _opens_group(bins, "user_id")
+    users, owner = bins["user_id"].filter(opens_user), opens_user.cumsum() - 1
+    live = _numbers(bins, "n", "mean", "m2", "low", "high")
+    total = np.bincount(owner, live[0])
+    count, mean, stddev = np.zeros((3, len(users)))
+    removals, unsure = np.zeros(len(users), np.int32), np.zeros(len(users), bool)
+    history = []
 
     while owner.size:
-        n, centre, m2, low, high = live
-        active, first, slot = np.unique(owner, return_index=True, return_inverse=True)
-        count[active] = size = np.bincount(slot, n)
-        # Measuring from one of the user's own amounts keeps equal amounts exact.
-        mean[active] = centre[first] + np.bincount(slot, n * (centre - centre[first][slot])) / size
-        squares = np.bincount(slot, m2 + n * (centre - mean[owner]) ** 2)
-        stddev[active] = np.sqrt(squares / np.maximum(size - 1, 1))
-
-        reach = np.where(stddev > 0, threshold * stddev, np.inf)
-        cuts += [mean - reach, mean + reach]
-        floor, ceiling = cuts[-2][owner], cuts[-1][owner]
+        active, slot = np.unique(owner, return_inverse=True)
+        summaries = pool(slot, live[:3], len(active))
+        limits = _limits(summaries, threshold)
+        count[active], mean[active], stddev[active] = summaries[0], *limits[:2]
+        history.append((active, limits[2:].T))
+
+        (_, centre, _, low, high), (floor, ceiling) = live, limits[2:, slot]
         split = ((low < floor) | (high > ceiling)) & (high >= floor) & (low <= ceiling)
         unsure[owner[split]] = True
         outside = (centre < floor) | (centre > ceiling)
-        changed = np.bincount(owner[outside], minlength=users) > 0
+        changed = np.bincount(owner[outside], minlength=len(users)) > 0
         removals += changed
         goes_on = changed[owner] & ~outside
         owner, live = owner[goes_on], live[:, goes_on]
 
-    by_user = np.array(cuts).T
+    cuts = [[] if doubt else None for doubt in unsure]
+    for active, pairs in history:
+        for user, pair in zip(active[unsure[active]], pairs[unsure[active]]):
+            cuts[user].extend(pair)
+    sizes = [count.astype(np.int64), (total - count).astype(np.int64)]
     return pa.record_batch(
-        [
-            encoded.dictionary,
-            removals,
-            count.astype(np.int64),
-            (total - count).astype(np.int64),
-            mean,
-            pa.array(stddev, mask=count < 2),
-            [np.unique(by_user[user]) if unsure[user] else None for user in range(users)],
-        ],
-        schema=schema,
+        [users, removals, *sizes, mean, pa.array(stddev, mask=count < 2), cuts], schema=schema
     )

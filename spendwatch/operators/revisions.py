@@ -49,10 +49,17 @@ def baseline_rank() -> Column:
 def newest_window_rows(log: DataFrame) -> DataFrame:
     """Every revision of each user's last-ending window, repeats included.
 
-    Spark applies a rank filter on both sides of the shuffle, so older windows are not sent.
+    Spark applies a rank filter before the shuffle, so each task sends on only its own newest rows.
+    They are ranked apart from other tasks' rows, because there is no limit to the number of ties.
     """
-    rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("window_end")))
-    return log.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    newest_first = Window.partitionBy("user_id", "_task").orderBy(F.desc("window_end"))
+    candidates = (
+        log.withColumn("_task", F.spark_partition_id())
+        .withColumn("_rank", F.rank().over(newest_first))
+        .where(F.col("_rank") == 1)
+    )
+    newest = log.groupBy("user_id").agg(F.max("window_end").alias("window_end"))
+    return candidates.join(newest, newest.columns, "left_semi").select(*log.columns)
 
 
 def rolled_up(

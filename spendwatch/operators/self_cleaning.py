@@ -100,7 +100,7 @@ def _walk(pending: DataFrame, windows: Windows, threshold: float) -> DataFrame:
         in_blocks(bins, reach, block_size(reach))
         .select(*BLOCK_KEY, "pane", "borrowed", *moments.named(imposed), *moments.SUMMARY)
         .repartition(*BLOCK_KEY)
-        .sortWithinPartitions(*BLOCK_KEY, "pane", "low")
+        .sortWithinPartitions(F.xxhash64(*BLOCK_KEY), *BLOCK_KEY, "pane", "low")
         .mapInArrow(walk, schema)
     )
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.functions.clock import HOUR, interval_of, more_than_apart
+from spendwatch.functions.clock import MINUTE, interval_of, more_than_apart
 from spendwatch.functions.scores import exceeds, z_score
 from spendwatch.operators.ordered import Scan
 from spendwatch.operators.revisions import baseline_rank
@@ -103,7 +103,7 @@ def rescore(anomalies: DataFrame, log: DataFrame, threshold: float = THRESHOLD)
         .groupBy(*write)
         .agg(F.max("written").alias("written"))
     )
-    by_write_time = Scan(["user_id"], F.col("inserted_at"), interval_of("inserted_at", HOUR))
+    by_write_time = Scan(["user_id"], F.col("inserted_at"), interval_of("inserted_at", MINUTE))
     as_of = by_write_time.maxima(timeline, {"current": F.col("written")}).drop("written")
 
     current = F.col("current")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch import schemas
-from spendwatch.operators.messages import decode, encode, payload_bytes, without_accepted_bytes
+from spendwatch.operators.messages import encode, payload_bytes, without_accepted_bytes
 from spendwatch.operators.validation import accepted, events_of, non_events, rejected
+from spendwatch.plans.inputs import decoded_topic
 from spendwatch.session import cached
 from spendwatch.sources.datasets import Dataset
 from spendwatch.sources.folders import job_folder
@@ -17,7 +18,7 @@ from spendwatch.sources.topics import FolderTopic
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message as typed columns, with nulls wherever the payload is unusable."""
-    return decode(Dataset(spark, data_dir).messages()).select(
+    return decoded_topic(spark, data_dir).select(
         *schemas.ADDRESS_COLUMNS,
         "user_id",
         "timestamp_text",
@@ -36,7 +37,7 @@ def quarantine_bad_messages(
     folder = job_folder(spark, output, "quarantine")
     valid = DatedTable(folder / "transactions", schemas.TRANSACTIONS, "event_time")
     rejects = DatedTable(folder / "rejects", schemas.REJECTED_MESSAGES, "broker_time")
-    with cached(without_accepted_bytes(decode(Dataset(spark, data_dir).messages()))) as decoded:
+    with cached(without_accepted_bytes(decoded_topic(spark, data_dir))) as decoded:
         valid.write(accepted(decoded).withColumnRenamed("broker_time", "received_at"))
         rejects.write(rejected(decoded))
     return rejects.read().select(

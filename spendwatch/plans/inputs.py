@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.operators.baselines import ClosedWindow
-from spendwatch.operators.messages import message_events
+from spendwatch.operators.messages import decode, decoded_events
 from spendwatch.operators.scoring import score_events
 from spendwatch.operators.skew import heavy_users
 from spendwatch.operators.validation import events_of
+from spendwatch.session import on_all_cores
 from spendwatch.sources.datasets import Dataset
 
 
@@ -23,9 +24,14 @@ def closed_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_events(archived_events(spark, data_dir), {"z_score": ClosedWindow()})
 
 
+def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic, decoded. Parsing costs far more than the small files let Spark expect."""
+    return decode(on_all_cores(Dataset(spark, data_dir).messages()))
+
+
 def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the recorded topic."""
-    return message_events(Dataset(spark, data_dir).messages())
+    return decoded_events(decoded_topic(spark, data_dir))
 
 
 def heavy_senders(spark: SparkSession, data_dir: str) -> list[str]:

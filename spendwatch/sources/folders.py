@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch.session import is_single_process, session_settings
 
+log = logging.getLogger(__name__)
+
 # Spark's default timestamp encoding has no min/max statistics, so time filters would skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -127,7 +130,9 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def job_folder(spark: SparkSession, output: str | None, label: str) -> Folder:
     """Where a job keeps its tables and checkpoints: ``output``, or else a fresh shared folder."""
-    return Folder(spark, output) if output else new_folder(spark, label)
+    folder = Folder(spark, output) if output else new_folder(spark, label)
+    log.info("writing to %s", folder.path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

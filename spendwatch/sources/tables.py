@@ -113,12 +113,16 @@ class DatedTable(PartitionedTable):
         """Make ``rows`` the content of the dates that they fall on. Other dates stay as they are.
 
         With ``cluster``, rows are first spread over tasks by ranges of date, user and time. Each
-        file then covers a narrow run of users, and a busy date or user is split over many files.
-        Results that come straight out of a shuffle are already spread and can skip that.
+        file then covers a narrow run of users, and a busy date, user or instant is split over many
+        files. Results that come straight out of a shuffle are already spread and can skip that.
         """
         dated = self._dated(rows)
         if cluster:
-            dated = dated.repartitionByRange(DATE_COLUMN, *self._row_order())
+            dated = (
+                dated.withColumn("_task", F.spark_partition_id())
+                .repartitionByRange(DATE_COLUMN, *self._row_order(), "_task")
+                .drop("_task")
+            )
         self._write(dated, DATE_COLUMN)
 
 

@@ -1,6 +1,6 @@
 """The Python side of stateful scoring: summarise panes in each task, then remember them per user.
 
-The module imports nothing from the library and is sent to workers by value.
+The module is sent to workers by value, so they need no copy of the library.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
+from spendwatch.operators.kernels import pool
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTIALS = "user_id string, pane long, n long, mean double, m2 double"
@@ -60,16 +62,9 @@ def _merge(parts: pd.DataFrame) -> pd.DataFrame:
     parts = parts.assign(owner=owner).sort_values(["owner", "pane"])
     opens = ~parts.duplicated(["owner", "pane"]).to_numpy()
     slot = opens.cumsum() - 1
-    n, centre, m2 = (parts[name].to_numpy() for name in ("n", "mean", "m2"))
-    count = np.bincount(slot, n)
-    # Measuring from one of the pane's own parts keeps equal amounts exact.
-    mean = centre[opens] + np.bincount(slot, n * (centre - centre[opens][slot])) / count
-    return parts[opens].assign(
-        n=count.astype(np.int64),
-        mean=mean,
-        m2=np.bincount(slot, m2 + n * (centre - mean[slot]) ** 2),
-        arrived=np.bincount(slot, parts["arrived"]) > 0,
-    )
+    n, mean, m2 = pool(slot, parts[["n", "mean", "m2"]].to_numpy().T, opens.sum())
+    arrived = np.bincount(slot, parts["arrived"]) > 0
+    return parts[opens].assign(n=n.astype(np.int64), mean=mean, m2=m2, arrived=arrived)
 
 
 def _baselines(panes: pd.DataFrame, max_gap: int | None) -> pd.DataFrame:

@@ -9,7 +9,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from spendwatch.operators.baselines import ClosedWindow
 from spendwatch.operators.ordered import Scan, first_per_group
+from spendwatch.operators.scoring import score_events
 from spendwatch.operators.skew import heavy_users, join_by_user
 from spendwatch.plans import baselines, detection, evaluation, maintenance, serving, statistics
 from spendwatch.session import session_settings
@@ -86,6 +88,21 @@ def test_a_salted_join_spreads_a_heavy_user_over_tasks(spark, skewed):
     assert max(load.values()) < load.total() / 2
 
 
+def test_spark_splits_the_join_of_a_pane_that_holds_a_third_of_the_events(spark, skewed):
+    second = F.when(F.col("user_id") == "busy", 0).otherwise(F.col("id"))
+    events = skewed.withColumns({"event_time": F.timestamp_seconds(second), "amount": F.sin("id")})
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_limits):
+        scored = score_events(events, {"z_score": ClosedWindow()})
+        assert len(scored.collect()) == events.count()
+        assert "skew=true" in plan_of(scored)
+
+
 def test_blocked_running_sums_equal_plain_ones(spark):
     scan = Scan([], F.col("id"), F.floor(F.col("id") / 7), strict=True)
     summed = scan.sums(spark.range(-20, 30), {"before": F.col("id")}).orderBy("id")
