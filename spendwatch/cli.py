@@ -13,7 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch import settings
+from spendwatch.operators import ground_truth
 from spendwatch.operators.messages import encode
+from spendwatch.plans import defaults
 from spendwatch.plans.catalog import jobs
 from spendwatch.plans.inputs import archived_events
 from spendwatch.session import build_session
@@ -67,6 +69,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     open_topic(spark, args.topic).publish(encode(archived_events(spark, args.data_dir)))
 
 
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    folder, accounts = Folder(spark, args.data_dir), spark.range(args.users)
+    profiles = ground_truth.random_profiles(accounts, "id", args.seed).drop("id")
+    (folder / "user_profiles").write_rows(profiles)
+    traffic = ground_truth.labelled_traffic(
+        profiles, args.per_user, args.start, args.seed, args.spacing, args.outlier_spacing
+    )
+    (folder / "transactions").write_rows(traffic)
+
+
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in job.__kwdefaults__ or {}}
     result = job(spark, args.data_dir, **options)
@@ -95,6 +107,17 @@ def _add_publish(command: argparse.ArgumentParser) -> None:
     command.add_argument("topic", help=_TOPIC_HELP)
 
 
+def _add_generate(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(action=_generate)
+    command.add_argument("data_dir", help="the folder to write profiles and transactions to")
+    command.add_argument("--users", type=int, default=200)
+    command.add_argument("--per-user", type=int, default=1_500, help="transactions, on average")
+    command.add_argument("--start", type=datetime.fromisoformat, default=defaults.TRAFFIC_START)
+    command.add_argument("--spacing", type=duration, default=ground_truth.TRANSACTION_SPACING)
+    command.add_argument("--outlier-spacing", type=duration, default=ground_truth.OUTLIER_SPACING)
+    command.add_argument("--seed", type=int, default=defaults.SEED)
+
+
 def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Each keyword argument of the job becomes an option, parsed according to its type."""
     command.set_defaults(action=partial(_run_job, job))
@@ -122,6 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_process(command("process", "Keep window metrics and flag outliers on a live topic."))
     _add_publish(command("publish", "Send the archived transactions to a topic."))
+    _add_generate(command("generate", "Draw labelled traffic to try the detector on."))
     for name, job in jobs().items():
         _add_job(command(name, inspect.getdoc(job)), job)
     return parser

@@ -51,8 +51,8 @@ def common_slide(policies: Mapping[str, Policy]) -> timedelta:
     """The pane length from which all of the policies can be computed."""
     slide = min(policy.slide for policy in policies.values())
     for name, policy in policies.items():
-        fits = not policy.slide % slide if isinstance(policy, ClosedWindow) else policy.slide == slide
-        if not fits:
+        merges_panes = isinstance(policy, ClosedWindow) and not policy.slide % slide
+        if policy.slide != slide and not merges_panes:
             raise ValueError(f"policy {name} cannot be computed from panes of {slide}")
     return slide
 
@@ -97,9 +97,10 @@ def _with_previous_pane(
     """
     previous, own = F.col("_previous"), F.struct("pane", _own_baseline(tallies).alias("baseline"))
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("pane")
-    linked = panes.withColumns(
-        {"_own": own, "block": floor_div(F.col("pane"), BLOCK_PANES)}
-    ).withColumns({"_previous": F.lag("_own").over(in_block), "_next": F.lead("pane").over(in_block)})
+    blocked = panes.withColumns({"_own": own, "block": floor_div(F.col("pane"), BLOCK_PANES)})
+    linked = blocked.withColumns(
+        {"_previous": F.lag("_own").over(in_block), "_next": F.lead("pane").over(in_block)}
+    )
     first_in_block = (
         linked.where(previous.isNull() | F.col("_next").isNull())
         .withColumn("_across", F.lag("_own").over(Window.partitionBy("user_id").orderBy("pane")))

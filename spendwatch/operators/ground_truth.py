@@ -106,6 +106,20 @@ def plant_outliers(
     )
 
 
+def labelled_traffic(
+    profiles: DataFrame,
+    per_profile: int,
+    start: datetime,
+    seed: int,
+    spacing: timedelta = TRANSACTION_SPACING,
+    outlier_spacing: timedelta = OUTLIER_SPACING,
+) -> DataFrame:
+    """A transaction archive of normal traffic and planted outliers, all received without delay."""
+    normal = random_transactions(profiles, per_profile, start, seed, spacing)
+    planted = plant_outliers(normal, profiles, seed, outlier_spacing)
+    return planted.drop("original_amount").withColumn("received_at", F.col("event_time"))
+
+
 def _with_usual_amount(chosen: DataFrame, events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``usual``: the median that the user's profile declares, or else that of their events."""
     unknown = chosen.join(profiles, "user_id", "left_anti").select("user_id").distinct()

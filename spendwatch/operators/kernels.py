@@ -66,7 +66,7 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.
 def walk_panes(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, width: int, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Judge each pane against what was kept of the ``width`` panes before it, block by block.
+    """Score each pane against what was kept of the ``width`` panes before it, block by block.
 
     Takes bin summaries sorted by user, block and pane. A floor and ceiling that are given are used
     instead of the computed ones. Gives a verdict for each of a block's own panes, and for the

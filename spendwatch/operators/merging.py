@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from spendwatch.functions import moments
-from spendwatch.functions.clock import interval_of, interval_start, utc_date
+from spendwatch.functions.clock import DAY, interval_of, interval_start
 from spendwatch.operators.panes import window_summaries
 from spendwatch.schemas import (
     DATE_COLUMN,
@@ -36,31 +35,31 @@ def unmerged(metrics: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Backlog:
-    """Events that stored windows lack, a fingerprint of them, and the dates of their windows."""
+    """Events that stored windows lack, a fingerprint of them, and the days of their windows."""
 
     events: DataFrame
     windows: Windows
     fingerprint: str
-    dates: list[date]
+    days: list[int]
 
     @classmethod
     def of(cls, events: DataFrame, windows: Windows = Windows()) -> Backlog:
         """Describe the events in one pass. Their order and partitioning do not matter."""
         pane = interval_of("event_time", windows.slide)
         first, last = (
-            utc_date(interval_start(start, windows.slide))
+            interval_of(interval_start(start, windows.slide), DAY)
             for start in (pane - (windows.panes - 1), pane)
         )
-        count, digest, dates = events.agg(
+        count, digest, days = events.agg(
             F.count("*"),
             F.sum(F.xxhash64(*TRANSACTION_KEY).cast("decimal(28,0)")),
             F.array_distinct(F.flatten(F.collect_set(F.sequence(first, last)))),
         ).first()
-        return cls(events, windows, f"{count}-{int(digest or 0) % 2**64:016x}", dates)
+        return cls(events, windows, f"{count}-{int(digest or 0) % 2**64:016x}", days)
 
     def touched_dates_of(self, table: DataFrame) -> DataFrame:
         """The rows of a date-partitioned table that a merge has to rewrite."""
-        return table.where(F.col(DATE_COLUMN).isin(self.dates))
+        return table.where(F.unix_date(DATE_COLUMN).isin(self.days))
 
     def windows_of(self, table: DataFrame) -> DataFrame:
         """The windows that hold this backlog, with ``added_count`` and ``merge_action``."""
@@ -94,7 +93,7 @@ class Backlog:
             "merges": F.coalesce(F.map_concat("merges", entry), entry),
         }
         due = new.isNotNull() & self._record().isNull()
-        changed = {name: F.when(due, value).otherwise(F.col(name)) for name, value in updates.items()}
+        changed = {name: F.when(due, updates[name]).otherwise(F.col(name)) for name in updates}
         return paired.select(*WINDOW_KEY, *moments.named(changed))
 
     def _record(self) -> Column:

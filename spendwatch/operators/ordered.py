@@ -79,7 +79,7 @@ def _add(one: Column, other: Column) -> Column:
 
 
 def with_index(rows: DataFrame, unique: str) -> DataFrame:
-    """Number rows from 0 without gaps, as ``index``, in an order that depends only on ``unique``."""
+    """Number rows from 0 without gaps, as ``index``, in an order set by ``unique`` alone."""
     scan = Scan([], F.col(unique), F.pmod(F.xxhash64(unique), F.lit(_INDEX_BLOCKS)))
     counted = scan.sums(rows, {"index": F.lit(1)})
     return counted.select(*rows.columns, (F.col("index") - 1).alias("index"))

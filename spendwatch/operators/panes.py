@@ -43,7 +43,7 @@ def block_size(reach: int) -> int:
 def in_blocks(panes: DataFrame, reach: int, size: int) -> DataFrame:
     """Add each pane's ``block``, and lend a block's last ``reach`` panes to the next one.
 
-    The copies are marked ``borrowed``. With them, a block holds all that its own panes look back on.
+    The copies are marked ``borrowed``. With them, a block holds all that its panes look back on.
     """
     pane = F.col("pane")
     home = floor_div(pane, size)

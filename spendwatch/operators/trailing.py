@@ -3,13 +3,14 @@
 A range frame over raw events would cost the square of a busy user's rate, and would hold all of
 their recent events in one task. Here the stretch is cut into three pieces instead: the whole panes
 in the middle, the *head* of the event's own pane, and the *tail* of the pane one window length
-earlier. Heads and tails are running aggregates inside a single pane, so the work is linear and no
-group is larger than the distinct instants of two panes.
+earlier. For most panes the middle alone proves that they hold no outlier. For the rest, heads and
+tails are running aggregates inside the pane, so the work is linear and no group is larger than the
+distinct instants of two panes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwatch.functions import moments
@@ -18,6 +19,7 @@ from spendwatch.operators.baselines import ClosedWindow, with_baselines
 from spendwatch.operators.panes import PANE_KEY, pane_summaries, with_pane
 from spendwatch.operators.scoring import holding_outliers, outliers_among
 from spendwatch.settings import THRESHOLD, Windows
+from spendwatch.sources.folders import materialize
 
 _INSTANT_KEY = ["user_id", "event_time"]
 
@@ -30,42 +32,77 @@ def flag_trailing_outliers(
     Adds ``z_score``, ``window_mean``, ``window_stddev`` and ``baseline_count``. The slide only sets
     how finely the work is split; it does not change the result.
     """
-    instants = _with_trailing_baseline(_pieces(events, windows))
+    if windows.panes < 2:
+        raise ValueError("the slide must be shorter than the window")
+    doubtful = materialize(_doubtful_panes(events, windows, threshold))
+    instants = _with_trailing_baseline(_pieces(events, doubtful, windows))
     counted = instants.withColumn("baseline_count", F.col("baseline.n"))
     suspects = holding_outliers(counted, [*_INSTANT_KEY, "baseline_count"], threshold)
     return outliers_among(events, suspects, _INSTANT_KEY, threshold)
 
 
-def _pieces(events: DataFrame, windows: Windows) -> DataFrame:
+def _doubtful_panes(events: DataFrame, windows: Windows, threshold: float) -> DataFrame:
+    """The panes that may hold an outlier, with the summary of their ``middle``."""
+    policies = {
+        "middle": ClosedWindow(windows.length - windows.slide, windows.slide),
+        "with_tail": ClosedWindow(windows.length, windows.slide),
+    }
+    n, with_tail = (F.coalesce(F.col(name)["n"], F.lit(0)) for name in policies)
+    mean = F.col("middle.mean")
+    m2 = F.coalesce(F.col("middle.stddev") ** 2 * (n - 1), F.lit(0.0))
+    panes = with_baselines(pane_summaries(events, windows.slide), policies).select(
+        *PANE_KEY,
+        F.when(n > 0, F.struct(*moments.named({"n": n, "mean": mean, "m2": m2}))).alias("middle"),
+        (with_tail > n).alias("has_tail"),
+        (with_tail + F.col("n") - 1).alias("most"),
+        F.greatest(F.col("high") - mean, mean - F.col("low")).alias("distance"),
+    )
+    cleared = (F.col("most") < 2) | (_score_bound() < threshold)
+    return panes.where(~cleared.eqNullSafe(True)).drop("most", "distance")
+
+
+def _score_bound() -> Column:
+    """No amount within ``distance`` of the middle's mean can score more. Null for a flat middle.
+
+    Say that k more amounts join the middle's n. To move the mean by d, they must add at least
+    d^2 * n * (n + k) / k to m2. Whatever d is, the Cauchy-Schwarz inequality then gives
+    z^2 <= (n + k - 1) * distance^2 / m2 + k / n, which is greatest when n + k is ``most``.
+    """
+    most, n, m2 = F.col("most"), F.col("middle.n"), F.col("middle.m2")
+    return F.sqrt(F.try_divide((most - 1) * F.col("distance") ** 2, m2) + (most - n) / n)
+
+
+def _pieces(events: DataFrame, doubtful: DataFrame, windows: Windows) -> DataFrame:
     """All that each pane's baselines are made of, placed at an ``offset`` into that pane.
 
-    An instant appears twice: as a ``head`` in its own pane, and as a ``tail`` one window later. The
-    middle panes come as one head that precedes all instants.
+    An instant is a ``head`` in its own pane, and a ``tail`` one window later. The middle panes come
+    as one head that precedes all instants.
     """
-    instants = with_pane(
-        events.groupBy(*_INSTANT_KEY).agg(*moments.summarize("amount")), windows.slide
+    pane, shift = F.col("pane"), F.col("shift")
+    shifts = F.when(F.col("has_tail"), F.lit([0, windows.panes])).otherwise(F.lit([0]))
+    sources = doubtful.withColumn("shift", F.explode(shifts)).select(
+        "user_id", (pane - shift).alias("pane"), shift
     )
-    summary, is_own = F.struct("n", "mean", "m2"), F.col("shift") == 0
-    pieces = instants.withColumn("shift", F.explode(F.lit([0, windows.panes]))).select(
-        "user_id",
-        (F.col("pane") + F.col("shift")).alias("pane"),
-        F.pmod(F.unix_micros("event_time"), F.lit(micros(windows.slide))).alias("offset"),
-        F.when(is_own, summary).alias("head"),
-        F.when(~is_own, summary).alias("tail"),
-        F.when(is_own, F.col("event_time")).alias("event_time"),
-        "low",
-        "high",
+    summary, is_own = F.struct("n", "mean", "m2"), shift == 0
+    instants = (
+        with_pane(events.select(*_INSTANT_KEY, "amount"), windows.slide)
+        .join(sources, PANE_KEY)
+        .groupBy(*_INSTANT_KEY, (pane + shift).alias("pane"), shift)
+        .agg(*moments.summarize("amount"))
+        .select(
+            *PANE_KEY,
+            F.pmod(F.unix_micros("event_time"), F.lit(micros(windows.slide))).alias("offset"),
+            F.when(is_own, summary).alias("head"),
+            F.when(~is_own, summary).alias("tail"),
+            F.when(is_own, F.col("event_time")).alias("event_time"),
+            "low",
+            "high",
+        )
     )
-    if windows.panes == 1:
-        return pieces
-    middle, policy = F.col("middle"), ClosedWindow(windows.length - windows.slide, windows.slide)
-    m2 = F.coalesce(middle["stddev"] ** 2 * (middle["n"] - 1), F.lit(0.0))
-    middles = with_baselines(pane_summaries(events, windows.slide), {"middle": policy}).select(
-        *PANE_KEY,
-        F.lit(-1).cast("long").alias("offset"),
-        F.struct(middle["n"].alias("n"), middle["mean"].alias("mean"), m2.alias("m2")).alias("head"),
+    middles = doubtful.select(
+        *PANE_KEY, F.lit(-1).cast("long").alias("offset"), F.col("middle").alias("head")
     )
-    return pieces.unionByName(middles, allowMissingColumns=True)
+    return instants.unionByName(middles, allowMissingColumns=True)
 
 
 def _with_trailing_baseline(pieces: DataFrame) -> DataFrame:
@@ -84,9 +121,9 @@ def _with_trailing_baseline(pieces: DataFrame) -> DataFrame:
             .select(*pieces.columns)
         )
     summary = F.col("summary")
-    baseline = {"n": summary["n"], "mean": summary["mean"], "stddev": moments.sample_stddev(summary)}
+    fields = {"n": summary["n"], "mean": summary["mean"], "stddev": moments.sample_stddev(summary)}
     return (
         pieces.where(F.col("event_time").isNotNull())
         .withColumn("summary", moments.combined(F.col("head"), F.col("tail")))
-        .withColumn("baseline", F.struct(*moments.named(baseline)))
+        .withColumn("baseline", F.struct(*moments.named(fields)))
     )

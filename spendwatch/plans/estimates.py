@@ -26,7 +26,7 @@ def approx_flagged_users(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's median and tail amounts: a picture of their spending that outliers hardly move."""
+    """Each user's median and tail amounts: a picture of spending that outliers hardly move."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     return sketches.amount_quantiles(archived_events(spark, data_dir), quantiles)
 

@@ -12,6 +12,10 @@ _QUALITY = f"""{_COUNTS},
     tp / nullif(tp + fp, 0) AS precision_score, tp / nullif(tp + fn, 0) AS recall_score"""
 
 _CLOSED = scored(sql.CLOSED_WINDOW)
+_EVERY_POLICY = scored_as(
+    newest=sql.NEWEST_WINDOW, closed=sql.CLOSED_WINDOW, tumbling=sql.TUMBLING_WINDOW
+)
+_THRESHOLDS = "[2, 2.5, 3, 4, 5, 7.5, 10, 20, 50]::DOUBLE[]"
 
 NEWEST_WINDOW_QUALITY = f"""
 SELECT {_QUALITY} FROM (SELECT *, {flagged()} AS flag FROM {scored(sql.NEWEST_WINDOW)})
@@ -20,15 +24,16 @@ SELECT {_QUALITY} FROM (SELECT *, {flagged()} AS flag FROM {scored(sql.NEWEST_WI
 QUALITY_BY_THRESHOLD = f"""
 SELECT threshold, {_QUALITY} FROM (
     SELECT *, {flagged(threshold="threshold")} AS flag
-    FROM (SELECT *, unnest([2, 2.5, 3, 4, 5, 7.5, 10, 20, 50]::DOUBLE[]) AS threshold FROM {_CLOSED})
+    FROM (SELECT *, unnest({_THRESHOLDS}) AS threshold FROM {_CLOSED})
 ) GROUP BY threshold
 """
 
 _VERDICTS = f"""(
     SELECT user_id, injected_anomaly,
         unnest(['newest_window', 'closed_window', 'tumbling_window', 'fixed_amount']) AS detector,
-        unnest([{flagged("newest")}, {flagged("closed")}, {flagged("tumbling")}, amount > 500]) AS flag
-    FROM {scored_as(newest=sql.NEWEST_WINDOW, closed=sql.CLOSED_WINDOW, tumbling=sql.TUMBLING_WINDOW)}
+        unnest([{flagged("newest")}, {flagged("closed")}, {flagged("tumbling")},
+                amount > 500]) AS flag
+    FROM {_EVERY_POLICY}
 )"""
 
 QUALITY_BY_DETECTOR = f"SELECT detector, {_QUALITY} FROM {_VERDICTS} GROUP BY detector"
@@ -62,7 +67,8 @@ SELECT size AS min_baseline_count, count(*) FILTER (enough) AS scored_count, {_Q
 CURVE = f"""
 WITH levels AS (
     SELECT round(coalesce(abs(z_score), 0), 3) AS score_level,
-        count(*) FILTER (injected_anomaly) AS outliers, count(*) FILTER (NOT injected_anomaly) AS normal
+        count(*) FILTER (injected_anomaly) AS outliers,
+        count(*) FILTER (NOT injected_anomaly) AS normal
     FROM {_CLOSED} WHERE injected_anomaly IS NOT NULL GROUP BY 1
 ),
 running AS (
@@ -99,6 +105,7 @@ results AS (
 SELECT 'default' AS setting, * FROM results WHERE threshold = 3
 UNION ALL
 SELECT 'tuned', * FROM results WHERE threshold = (
-    SELECT threshold FROM results WHERE data_split = 'train' ORDER BY f1_score DESC, threshold LIMIT 1
+    SELECT threshold FROM results WHERE data_split = 'train'
+    ORDER BY f1_score DESC, threshold LIMIT 1
 )
 """

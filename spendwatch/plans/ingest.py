@@ -9,9 +9,9 @@ from spendwatch import schemas
 from spendwatch.operators.messages import encode, payload_bytes, without_accepted_bytes
 from spendwatch.operators.validation import accepted, events_of, non_events, rejected
 from spendwatch.plans.inputs import decoded_topic
-from spendwatch.session import cached
+from spendwatch.session import on_all_cores
 from spendwatch.sources.datasets import Dataset
-from spendwatch.sources.folders import job_folder
+from spendwatch.sources.folders import job_folder, materialize, write_together
 from spendwatch.sources.tables import DatedTable, store_by_date
 from spendwatch.sources.topics import FolderTopic
 
@@ -37,9 +37,12 @@ def quarantine_bad_messages(
     folder = job_folder(spark, output, "quarantine")
     valid = DatedTable(folder / "transactions", schemas.TRANSACTIONS, "event_time")
     rejects = DatedTable(folder / "rejects", schemas.REJECTED_MESSAGES, "broker_time")
-    with cached(without_accepted_bytes(decoded_topic(spark, data_dir))) as decoded:
-        valid.write(accepted(decoded).withColumnRenamed("broker_time", "received_at"))
-        rejects.write(rejected(decoded))
+    decoded = materialize(without_accepted_bytes(decoded_topic(spark, data_dir)))
+    write_together(
+        spark,
+        lambda: valid.write(accepted(decoded).withColumnRenamed("broker_time", "received_at")),
+        lambda: rejects.write(rejected(decoded)),
+    )
     return rejects.read().select(
         *schemas.ADDRESS_COLUMNS, "reason", payload_bytes().alias("payload_bytes")
     )
@@ -54,8 +57,11 @@ def publish_transactions(
     """
     folder, archive = job_folder(spark, output, "publish"), Dataset(spark, data_dir).transactions()
     topic = FolderTopic(folder / "topic")
-    topic.publish(encode(events_of(archive)), label="archive")
-    store_by_date(non_events(archive), folder / "unpublished", "received_at")
+    write_together(
+        spark,
+        lambda: topic.publish(encode(on_all_cores(events_of(archive))), label="archive"),
+        lambda: store_by_date(non_events(archive), folder / "unpublished", "received_at"),
+    )
     text = F.col("msg_value").cast("string")
     payload = F.from_json(text, "timestamp string, amount double")
     return topic.read().select(

@@ -39,7 +39,8 @@ def deviation(value: str = "amount", over: str = "") -> str:
 
 
 def z_score(mean: str = "window_mean", stddev: str = "window_stddev") -> str:
-    return f"CASE WHEN {stddev} > 0 THEN (amount - {mean}) / {stddev} WHEN {mean} IS NOT NULL THEN 0 END"
+    return f"""CASE WHEN {stddev} > 0 THEN (amount - {mean}) / {stddev}
+                    WHEN {mean} IS NOT NULL THEN 0 END"""
 
 
 def flagged(score: str = "z_score", threshold: str = "3") -> str:
@@ -73,7 +74,8 @@ DECODED_MESSAGES = r"""(
     )
     SELECT *, try_cast(CASE
         WHEN NOT regexp_full_match(
-            timestamp_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?') THEN NULL
+            timestamp_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?'
+        ) THEN NULL
         WHEN regexp_matches(timestamp_text, 'T.*[Z+-]') THEN timestamp_text
         ELSE timestamp_text || 'Z' END AS TIMESTAMPTZ) AS event_time
     FROM fields

@@ -43,7 +43,8 @@ def learned_profile_anomalies(
 ) -> DataFrame:
     """Learn profiles before ``split``, without labels, and flag later events against them."""
     events, folder = archived_events(spark, data_dir), job_folder(spark, output, "profile-model")
-    model = store_snapshot(profiles.fit_scoring_model(events.where(_before(split))), folder / "fits")
+    fits = profiles.fit_scoring_model(events.where(_before(split)))
+    model = store_snapshot(fits, folder / "fits")
     return profiles.flag_against_model(events.where(~_before(split)), model, threshold).select(
         *TRANSACTION_KEY, "model_scope", "fitted_mu", "fitted_sigma", "z_score"
     )

@@ -58,7 +58,8 @@ UNION ALL BY NAME (
 """
 
 TREND = f"""
-SELECT window_start, count(DISTINCT user_id) AS user_count, sum(w.event_count)::BIGINT AS event_count,
+SELECT window_start, count(DISTINCT user_id) AS user_count,
+    sum(w.event_count)::BIGINT AS event_count,
     avg(w.mean_amount) AS mean_amount,
     sum(w.event_count * w.mean_amount) / nullif(sum(w.event_count), 0) AS weighted_mean_amount
 FROM {CURRENT_REVISIONS} w GROUP BY window_start ORDER BY window_start

@@ -103,10 +103,9 @@ def live_two_query_processor(
     replay = Replay.in_parts(data.messages(), "broker_time", batches, folder / "replay")
     settings = _settings(folder, trigger)
     with processor.start_side_by_side(replay.stream(), tables, settings) as running:
-        released = 0
-        while replay.release_next():
-            released += 1
-            running.wait_for_batches(released)
+        if replay.has_begun():
+            running.drain()
+        running.feed(replay.release_next)
     return tables.anomalies.read().select(*_FLAG_COLUMNS)
 
 

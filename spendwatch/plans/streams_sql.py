@@ -63,7 +63,8 @@ WHERE (pane - baseline_pane) * 10 <= 7 * 86400
 
 _ON_TIME = f"""(
     SELECT * FROM {_QUARTERS}
-    WHERE high_water IS NULL OR epoch_us(event_time) > epoch_us(high_water) // 1000 * 1000 - 60000000
+    WHERE high_water IS NULL
+        OR epoch_us(event_time) > epoch_us(high_water) // 1000 * 1000 - 60000000
 )"""
 
 ON_TIME_CLOSED_WINDOW_FLAGS = f"""

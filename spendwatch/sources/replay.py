@@ -59,6 +59,10 @@ class Replay:
         reader = self._inbox.spark.readStream.schema(self._schema)
         return reader.parquet(self._inbox.path, recursiveFileLookup=True)
 
+    def has_begun(self) -> bool:
+        """Whether any slice has been released, by this run or an earlier one."""
+        return bool(self._inbox.names())
+
     def release_next(self) -> bool:
         """Release the oldest slice that is still held. False if there is none."""
         numbers = [int(name.removeprefix(f"{_SLICE}=")) for name in self._held.names()]

@@ -30,7 +30,8 @@ class Retention:
 
     def expired_folders(self, table: PartitionedTable) -> list[Folder]:
         """The folders of the dates that lie wholly before the cutoff. No rows are read."""
-        return [folder for day, folder in table.date_folders().items() if day < self.cutoff.date()]
+        first_kept = self.cutoff.date().isoformat()
+        return [folder for day, folder in table.date_folders().items() if day < first_kept]
 
     def clean_up(self, table: PartitionedTable, owner: OwnFolder) -> None:
         """Remove the expired dates of a table that this run wrote inside ``owner``."""

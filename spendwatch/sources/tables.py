@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +80,11 @@ class PartitionedTable:
             return no_rows(self.folder.spark, schema)
         return self.folder.spark.read.schema(schema).parquet(self.folder.path).drop(BATCH_COLUMN)
 
-    def date_folders(self) -> dict[date, Folder]:
-        """The folder of each stored date."""
+    def date_folders(self) -> dict[str, Folder]:
+        """The folder of each stored date, by the date's ISO text."""
         prefix = f"{DATE_COLUMN}="
         return {
-            date.fromisoformat(name.removeprefix(prefix)): self.folder / name
+            name.removeprefix(prefix): self.folder / name
             for name in self.folder.names()
             if name.startswith(prefix) and name[len(prefix)].isdigit()
         }
@@ -140,6 +140,6 @@ class BatchLog(PartitionedTable):
 
 def store_by_date(rows: DataFrame, folder: Folder, time_column: str) -> DataFrame:
     """Write ``rows`` as a `DatedTable` and return what the table then holds."""
-    table = DatedTable(folder, rows.schema, time_column)
+    table = DatedTable(folder, rows.drop(DATE_COLUMN, BATCH_COLUMN).schema, time_column)
     table.write(rows)
     return table.read().drop(DATE_COLUMN)

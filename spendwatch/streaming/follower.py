@@ -1,0 +1,43 @@
+"""Baselines from a growing metrics log, without reading all of the log for every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from spendwatch.schemas import BASELINES
+from spendwatch.sources.folders import Folder, OwnFolder
+from spendwatch.sources.snapshots import Snapshots
+from spendwatch.sources.tables import conform
+
+
+class LogFollower:
+    """Keeps the rows that ``pick`` chooses from a log, and folds in the files that are new.
+
+    ``pick`` must never want back a row that it has passed over. If a file has gone from the log, or
+    the log is not made of files, it is read again in full, as it is after a restart.
+    """
+
+    def __init__(
+        self, scan: Callable[[], DataFrame], pick: Callable[[DataFrame], DataFrame], folder: Folder
+    ) -> None:
+        self._scan, self._pick = scan, pick
+        self._seen: set[str] = set()
+        scratch = OwnFolder(folder, "baselines")
+        scratch.create()
+        scratch.remove_at_exit()
+        self._picked = Snapshots(scratch, BASELINES)
+
+    def baselines(self) -> DataFrame:
+        """What ``pick`` gives for the log as it is now."""
+        log = self._scan()
+        files = set(log.inputFiles())
+        if not self._seen or self._seen - files:
+            self._picked.write(self._pick(conform(log, BASELINES)))
+        elif new := files - self._seen:
+            added = log.sparkSession.read.schema(BASELINES).parquet(*map(unquote, new))
+            self._picked.write(self._pick(added.unionByName(self._picked.read())))
+        self._seen = files
+        return self._picked.read()

@@ -27,12 +27,13 @@ LATENESS_REPORT = StructType(
 
 
 def _describe(progress: StreamingQueryProgress) -> dict[str, object]:
+    states = progress.stateOperators
     return {
         "batch_id": progress.batchId,
         "started_at": datetime.fromisoformat(progress.timestamp),
         "watermark": datetime.fromisoformat(progress.eventTime["watermark"]),
-        "dropped_updates": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-        "closed_windows": sum(state.numRowsRemoved for state in progress.stateOperators),
+        "dropped_updates": sum(state.numRowsDroppedByWatermark for state in states),
+        "closed_windows": sum(state.numRowsRemoved for state in states),
     }
 
 

@@ -22,6 +22,7 @@ from spendwatch.schemas import BASELINES
 from spendwatch.sources.folders import write_together
 from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import conform, stamped
+from spendwatch.streaming.follower import LogFollower
 from spendwatch.streaming.landing import start_quarantine
 from spendwatch.streaming.metrics import running_windows, start_metrics
 from spendwatch.streaming.results import ResultTables
@@ -68,7 +69,8 @@ def start_engine(
             lambda: snapshots.write(_updated(baselines, revisions), batch.number),
         )
 
-    return start_joint_query("engine", [windows, without_accepted_bytes(decoded)], process, settings)
+    streams = [windows, without_accepted_bytes(decoded)]
+    return start_joint_query("engine", streams, process, settings)
 
 
 def start_logging(messages: DataFrame, tables: ResultTables, settings: StreamSettings) -> Running:
@@ -88,17 +90,18 @@ def start_scoring(
     every_revision: bool = False,
     max_age: timedelta | None = None,
 ) -> StreamingQuery:
-    """Flag each batch against what ``stored_metrics`` returns at that moment.
+    """Flag each batch against the table that ``stored_metrics`` scans, as it is at that moment.
 
-    That may be the metrics log or, much cheaper, the table that `start_baseline_upsert` keeps. With
+    That may be the metrics log or the table that `start_baseline_upsert` keeps. With
     ``every_revision``, each stored row of a user's newest window counts as a baseline of its own,
     so one event can be flagged several times.
     """
-    pick_baselines = newest_window_rows if every_revision else current_baselines
+    pick = newest_window_rows if every_revision else current_baselines
+    follower = LogFollower(stored_metrics, pick, settings.checkpoints / "scoring")
 
     def process(batch: Batch, arrived: DataFrame) -> None:
         def store_flags() -> None:
-            events, baselines = decoded_events(arrived), pick_baselines(stored_metrics())
+            events, baselines = decoded_events(arrived), follower.baselines()
             flags = flag_against_stored(events, baselines, settings.threshold, max_age=max_age)
             tables.anomalies.append(stamped(flags), batch.label)
 

@@ -20,12 +20,12 @@ class ResultTables:
 
     @classmethod
     def in_folder(cls, folder: Folder) -> ResultTables:
-        """Date-partitioned Parquet tables, written exactly once."""
-        return cls(
-            BatchLog(folder / "window_metrics", schemas.STREAMED_METRICS, "window_start"),
-            BatchLog(folder / "anomalies", schemas.STREAMED_ANOMALIES, "event_time"),
-            reject_log(folder),
-        )
+        """Date-partitioned Parquet tables, created if missing and written exactly once."""
+        metrics = BatchLog(folder / "window_metrics", schemas.STREAMED_METRICS, "window_start")
+        anomalies = BatchLog(folder / "anomalies", schemas.STREAMED_ANOMALIES, "event_time")
+        metrics.create_if_missing()
+        anomalies.create_if_missing()
+        return cls(metrics, anomalies, reject_log(folder))
 
     @classmethod
     def in_database(cls, database: Database, folder: Folder) -> ResultTables:

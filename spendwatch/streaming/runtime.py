@@ -46,7 +46,7 @@ _BATCH_SETTINGS = {
 }
 
 _PART = "_part"
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -179,17 +179,23 @@ class Running:
                 return
             time.sleep(_POLL_SECONDS)
 
-    def wait_for_batches(self, count: int) -> None:
-        """Wait until each query has finished ``count`` batches.
+    def feed(self, release: Callable[[], bool]) -> None:
+        """Call ``release`` for as long as it adds input, and let each query take that in between.
 
-        Unlike `drain`, this does not sit out one more trigger to learn that nothing is left.
+        Unlike `drain`, this does not sit out another trigger to learn that nothing is left.
         """
 
-        def is_done(query: StreamingQuery) -> bool:
-            batches = [p.batchId for p in query.recentProgress if p.numInputRows]
-            return len(batches) >= count
+        def all_moved_on() -> bool:
+            return all(_last_batch(query) > last for query, last in zip(self.queries, before))
 
-        self.wait(lambda: all(map(is_done, self.queries)))
+        before = list(map(_last_batch, self.queries))
+        while release():
+            self.wait(all_moved_on)
+            before = list(map(_last_batch, self.queries))
+
+
+def _last_batch(query: StreamingQuery) -> int:
+    return max((batch.batchId for batch in query.recentProgress if batch.numInputRows), default=-1)
 
 
 def with_restarts(run: Callable[[], None], restarts: int) -> None:

@@ -9,6 +9,7 @@ from spendwatch.cli import build_parser, main, open_topic
 from spendwatch.plans.catalog import jobs
 from spendwatch.session import session_settings
 from spendwatch.sources.database import SETTINGS_PREFIX, open_database
+from spendwatch.sources.datasets import Dataset
 from spendwatch.sources.topics import KafkaTopic
 from tests.builders import at, frame, payment
 from tests.compare import rows_of, values_of
@@ -57,6 +58,17 @@ def test_a_kafka_address_names_servers_and_topic(spark):
     assert open_topic(spark, f"kafka://{servers}").name == "transactions"
 
 
+def test_a_high_threshold_finds_each_users_first_generated_outlier(spark, folder):
+    """A user's later outliers meet a baseline that the first one has widened."""
+    data_dir, saved = (folder / "data").path, (folder / "quality").path
+    main(["generate", data_dir, "--users", "20", "--per-user", "500", "--spacing", "0.02s"])
+    main(["threshold_sweep", data_dir, "--thresholds", "20", "--save", saved])
+    planted = Dataset(spark, data_dir).transactions().where("injected_anomaly")
+    firsts = len(set(values_of(planted, "user_id")))
+    counts = spark.read.parquet(saved).select("tp", "fp", "fn", "tn")
+    assert rows_of(counts) == [(firsts, 0, 6 - firsts, 9_994)]
+
+
 def test_what_the_processor_stores_can_be_served(spark, folder):
     output, saved = publish_and_process(folder), (folder / "summary").path
     main(["anomaly_summary", output, "--now", at(100).isoformat(), "--save", saved])

@@ -50,6 +50,16 @@ def test_a_score_of_exactly_three_is_not_flagged(spark, name):
     assert_same_rows(flags.select("amount", "z_score"), [(131.0, 3.1), (60.0, -4.0)])
 
 
+def test_trailing_flags_that_depend_on_the_ends_of_the_window_are_found(spark):
+    """A crowd at either end shrinks the spread that the panes in between would suggest."""
+    middle = [payment(100, 0.0, user) for user in "ab"] + [payment(110, 100.0, u) for u in "ab"]
+    crowds = [payment(second, 50.0, user) for second, user in [(6, "a"), (301, "b")]] * 200
+    events = middle + crowds + [payment(second, 70.0, u) for second in (305, 307) for u in "ab"]
+    flags = flag_trailing_outliers(frame(spark, events)).select(*FLAG)
+    assert_same_rows(flags, brute_force.flags(events, brute_force.trailing_window))
+    assert sorted(values_of(flags.where("amount = 70"), "user_id")) == ["a", "b", "b"]
+
+
 def test_the_newest_window_holds_one_pane_and_the_closed_one_five_minutes(spark):
     events = [payment(0, 10.0), payment(5, 20.0), payment(10, 30.0), payment(20, 100.0)]
     policies = {"newest": NewestWindow(), "closed": ClosedWindow()}

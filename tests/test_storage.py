@@ -20,7 +20,8 @@ from spendwatch.sources.folders import OwnFolder, materialize, write_together
 from spendwatch.sources.retention import Retention
 from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import BatchLog, DatedTable, stamped
-from tests.builders import DAY_SECONDS, at, flag, frame, payment
+from spendwatch.streaming.results import ResultTables
+from tests.builders import DAY_SECONDS, at, flag, frame, payload, payment, raw_message
 from tests.compare import assert_same_rows, rows_of, values_of
 
 
@@ -166,6 +167,21 @@ def test_the_repaired_table_equals_the_statistics_of_all_events(spark, odd_data,
     assert_same_rows(repaired, window_statistics(archived_events(spark, odd_data)))
 
 
+def test_a_sender_whose_clock_was_never_set_cannot_stop_a_merge(spark, folder):
+    unset = raw_message(payload(0, 1.0, timestamp="0001-01-01T00:00:00Z"))
+    (folder / "topic_messages").write_rows(frame(spark, [unset], schemas.MESSAGES))
+    (folder / "window_metrics").write_rows(frame(spark, [], schemas.WINDOW_METRICS))
+    for _ in range(2):
+        merged = maintenance.upsert_window_metrics(spark, folder.path, output=folder.path)
+        assert values_of(merged.select("event_count"), "event_count") == [1] * 30
+
+
+def test_a_stream_refuses_to_append_to_a_table_of_whole_dates(folder):
+    DatedTable(folder / "anomalies", schemas.ANOMALIES, "event_time").create_if_missing()
+    with pytest.raises(ValueError, match="another schema"):
+        ResultTables.in_folder(folder)
+
+
 def test_each_backlog_counts_once_in_whatever_order_they_are_repeated(spark):
     stored, one, other = ([payment(0, 10.0)], [payment(1, 20.0)], [payment(15, 60.0)])
     table = merging.unmerged(stamped(window_statistics(frame(spark, stored))))

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from spendwatch import schemas
 from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.messages import message_events
+from spendwatch.operators.revisions import newest_window_rows
 from spendwatch.plans.streams import live_two_query_processor
 from spendwatch.session import session_settings
 from spendwatch.sources.replay import Replay
@@ -22,6 +23,7 @@ from spendwatch.sources.tables import BatchLog
 from spendwatch.sources.topics import FolderTopic
 from spendwatch.streaming import counters, landing, metrics, processor, stateful
 from spendwatch.streaming.drill import CrashingSink
+from spendwatch.streaming.follower import LogFollower
 from spendwatch.streaming.lateness import LatenessReport
 from spendwatch.streaming.patient import PatientScorer
 from spendwatch.streaming.results import ResultTables
@@ -139,6 +141,25 @@ def test_each_scored_batch_sees_the_metrics_stored_by_then(spark, topic, tables,
     assert values_of(tables.anomalies.read(), "z_score") == [9.0]
 
 
+def test_the_follower_reads_only_new_files_until_one_is_replaced(spark, folder):
+    log, rows_read = BatchLog(folder / "a log", schemas.WINDOW_METRICS, "window_start"), []
+
+    def pick(rows):
+        rows_read.append(rows.count())
+        return newest_window_rows(rows)
+
+    def means_after(label, *rows):
+        log.append(frame(spark, rows, schemas.WINDOW_METRICS), label)
+        return sorted(values_of(follower.baselines(), "mean_amount"))
+
+    follower = LogFollower(log.read, pick, folder)
+    assert means_after("old", *(revision(start, 1, start) for start in range(0, 100, 10))) == [90]
+    assert means_after("empty") == [90]
+    assert means_after("tie", revision(90, 2, 7.0)) == [7, 90]
+    assert means_after("tie", revision(0, 2, 7.0)) == [90]
+    assert rows_read == [10, 2, 11]
+
+
 def test_side_by_side_queries_stop_together_when_one_fails(topic, tables, settings):
     fragile = replace(tables, metrics=CrashingSink(tables.metrics, nth=1))
     topic.publish(frame(topic.folder.spark, USUAL, schemas.MESSAGES))
