@@ -87,10 +87,11 @@ def answer_pages(requests: DataFrame, log: DataFrame) -> DataFrame:
     """
     asked = accepted(requests).withColumnRenamed("user_id", "scope").drop("endpoint")
     scoped = log.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(""), "user_id"))))
+    # Spark moves the semi-join ahead of the count if the requests are few enough to broadcast.
     counts = (
-        scoped.join(asked, "scope", "left_semi")
-        .groupBy("scope", "window_start", "inserted_at")
+        scoped.groupBy("scope", "window_start", "inserted_at")
         .agg(F.count("*").alias("rows"))
+        .join(asked, "scope", "left_semi")
     )
     newest_first = Window.partitionBy("request_id").orderBy(F.desc("window_start"))
     needed = (

@@ -70,7 +70,8 @@ def flag_with_clean_baselines(
             break
         settled.append(own.join(unsettled, "user_id", "left_anti"))
         limits = own.join(unsettled, "user_id", "left_semi").select(*PANE_KEY, "floor", "ceiling")
-        pending = paned.join(materialize(limits), PANE_KEY)
+        # Spark splits a skewed join only if nothing after it relies on the join's partitioning.
+        pending = materialize(pending.select(*PANE_KEY, "amount").join(limits, PANE_KEY))
 
     flagging = reduce(DataFrame.unionByName, settled).where("has_flags")
     outside = (F.col("amount") < F.col("floor")) | (F.col("amount") > F.col("ceiling"))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendwatch import schemas
 from spendwatch.functions.clock import DAY, floor_time
 from spendwatch.operators.baselines import NewestWindow
-from spendwatch.operators.messages import encode, message_events
+from spendwatch.operators.messages import encode
 from spendwatch.operators.revisions import current_revisions
 from spendwatch.operators.serving import summary
 from spendwatch.operators.validation import events_of
@@ -30,6 +30,7 @@ from spendwatch.sources.folders import Folder, job_folder
 from spendwatch.sources.replay import Replay
 from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import BatchLog
+from spendwatch.sources.topics import FolderTopic
 from spendwatch.streaming import counters, landing, metrics, processor, stateful
 from spendwatch.streaming.drill import CrashingSink
 from spendwatch.streaming.lateness import LatenessReport
@@ -288,11 +289,13 @@ def replay_end_to_end(
     folder = job_folder(spark, output, "end-to-end")
     tables, settings = ResultTables.in_folder(folder), _settings(folder)
     published = encode(archived_events(spark, data_dir))
+    decoded = FolderTopic(folder / "events", schemas.STREAMED_TRANSACTIONS)
     _play(
         Replay.in_parts(published, "broker_time", batches, folder / "topic"),
-        lambda messages: processor.start_logging(messages, tables, settings),
-        lambda messages: stateful.start_stateful_scoring(
-            message_events(messages), tables.anomalies, NewestWindow(), settings, flags_only=True
+        lambda messages: landing.start_decoding(messages, decoded, tables.rejects, settings),
+        lambda _: metrics.start_metrics(decoded.stream(), "received_at", tables.metrics, settings),
+        lambda _: stateful.start_stateful_scoring(
+            decoded.stream(), tables.anomalies, NewestWindow(), settings, flags_only=True
         ),
     )
     return summary(tables.anomalies.read(), now, minutes)

@@ -87,7 +87,8 @@ RESULT_TABLES = {
     "anomalies": (ANOMALIES, "event_time"),
 }
 
-# Streams also record what caused a row: the flagged message, or the newest arrival in a window.
+# Streams also record what caused a row: its message, or the newest arrival in a window.
+STREAMED_TRANSACTIONS = StructType(ADDRESS + TRANSACTIONS.fields)
 STREAMED_ANOMALIES = StructType(ADDRESS + ANOMALIES.fields)
 STREAMED_METRICS = StructType(WINDOW_METRICS.fields + optional(last_arrival=TIME))
 

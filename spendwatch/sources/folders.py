@@ -59,13 +59,15 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
-        """Create a small file at this path. Fails if there is one."""
-        system, path = self._resolve()
+        """Create a small file at this path, whole or not at all. Fails if there is one."""
+        draft = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        system, path = draft._resolve()
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
     def read_text(self) -> str:
         system, path = self._resolve()

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spendwatch.schemas import MESSAGES
 from spendwatch.sources.folders import Folder, OwnFolder
@@ -64,19 +65,23 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages. Each publication appears at once, as a new subfolder."""
+    """Parquet files of messages. Each publication appears at once, as a new subfolder.
+
+    With another ``schema`` it hands decoded rows from one query to the next.
+    """
 
     folder: Folder
+    schema: StructType = MESSAGES
 
     def stream(self) -> DataFrame:
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(MESSAGES)
+        reader = self.folder.spark.readStream.schema(self.schema)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All messages published so far."""
         self.folder.create()
-        reader = self.folder.spark.read.schema(MESSAGES)
+        reader = self.folder.spark.read.schema(self.schema)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
@@ -84,5 +89,5 @@ class FolderTopic:
         target = self.folder / (label or uuid.uuid4().hex)
         if not target.exists():
             draft = OwnFolder(self.folder, "_draft")
-            draft.write_rows(conform(messages, MESSAGES))
+            draft.write_rows(conform(messages, self.schema))
             draft.move_to(target)

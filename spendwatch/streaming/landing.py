@@ -1,4 +1,4 @@
-"""Land the topic as tables: its transactions, without resent copies, and its rejects."""
+"""Land the topic as tables: its rejects, and its transactions with or without resent copies."""
 
 from __future__ import annotations
 
@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions.clock import MILLISECOND, more_than_apart
-from spendwatch.operators.messages import decode, decoded_events
+from spendwatch.operators.messages import decode, decoded_events, without_accepted_bytes
 from spendwatch.operators.validation import reject_also, rejected
 from spendwatch.schemas import TRANSACTION_KEY
+from spendwatch.sources.folders import write_together
 from spendwatch.sources.tables import Sink
-from spendwatch.streaming.runtime import Batch, Running, StreamSettings, duration, start_query
+from spendwatch.sources.topics import FolderTopic
+from spendwatch.streaming.runtime import (
+    Batch,
+    Running,
+    StreamSettings,
+    duration,
+    start_joint_query,
+    start_query,
+)
 
 # A message that reaches the broker later than this after its event is set aside as too old.
 RESEND_HORIZON = timedelta(minutes=10)
@@ -59,6 +68,23 @@ def start_quarantine(decoded: DataFrame, rejects: Sink, settings: StreamSettings
     )
 
 
+def start_decoding(
+    messages: DataFrame, events: FolderTopic, rejects: Sink, settings: StreamSettings
+) -> StreamingQuery:
+    """Decode once for any number of queries: pass the events on, and set the rest aside."""
+
+    def split(batch: Batch, arrived: DataFrame) -> None:
+        valid = decoded_events(arrived).withColumnRenamed("broker_time", "received_at")
+        write_together(
+            arrived.sparkSession,
+            lambda: events.publish(valid, batch.label),
+            lambda: rejects.append(rejected(arrived), batch.label),
+        )
+
+    decoded = without_accepted_bytes(decode(messages))
+    return start_joint_query("decoding", [decoded], split, settings)
+
+
 def start_landing(
     messages: DataFrame,
     transactions: Sink,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions import moments
-from spendwatch.operators.messages import message_events
 from spendwatch.sources.tables import Sink, stamped
 from spendwatch.streaming.runtime import StreamSettings, duration, start_query
 
@@ -32,11 +31,13 @@ def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -
     )
 
 
-def start_metrics(messages: DataFrame, metrics: Sink, settings: StreamSettings) -> StreamingQuery:
-    """Append a revision of every window that a batch changes. Invalid messages change none."""
+def start_metrics(
+    events: DataFrame, arrival: str, metrics: Sink, settings: StreamSettings
+) -> StreamingQuery:
+    """Append a revision of every window that a batch changes."""
     return start_query(
         "metrics",
-        running_windows(message_events(messages), "broker_time", settings),
+        running_windows(events, arrival, settings),
         lambda batch: metrics.append(stamped(batch.rows), batch.label),
         settings,
     )

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions.scores import MERGE_MARGIN
-from spendwatch.operators.messages import decode, decoded_events, without_accepted_bytes
+from spendwatch.operators.messages import (
+    decode,
+    decoded_events,
+    message_events,
+    without_accepted_bytes,
+)
 from spendwatch.operators.revisions import current_baselines, newest_window_rows
 from spendwatch.operators.stored_scoring import flag_against_stored, score_against_stored
 from spendwatch.operators.validation import rejected
@@ -76,7 +81,7 @@ def start_engine(
 def start_logging(messages: DataFrame, tables: ResultTables, settings: StreamSettings) -> Running:
     """The metrics side alone: log the changed windows, and set invalid messages aside."""
     return Running(
-        lambda: start_metrics(messages, tables.metrics, settings),
+        lambda: start_metrics(message_events(messages), "broker_time", tables.metrics, settings),
         lambda: start_quarantine(decode(messages), tables.rejects, settings),
     )
 
@@ -127,7 +132,7 @@ def start_side_by_side(
     Whether a batch is scored before or after its own metrics are stored is left to chance.
     """
     return Running(
-        lambda: start_metrics(messages, tables.metrics, settings),
+        lambda: start_metrics(message_events(messages), "broker_time", tables.metrics, settings),
         lambda: start_scoring(
             messages, tables.metrics.read, tables, settings, every_revision=every_revision
         ),

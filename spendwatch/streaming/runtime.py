@@ -164,7 +164,7 @@ class Running:
             query.stop()
 
     def drain(self) -> None:
-        """Wait until every query has taken all that its source holds."""
+        """Wait until every query, in the order of starting, has taken all that its source holds."""
         for query in self.queries:
             query.processAllAvailable()
 

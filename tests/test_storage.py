@@ -50,9 +50,13 @@ def test_a_batch_that_is_written_twice_is_stored_once(spark, folder):
     assert not list(Path(folder.path).rglob("batch=empty"))
 
 
-def test_files_keep_a_user_together_newest_first_with_time_statistics(spark, folder):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_keep_a_user_together_newest_first_with_time_statistics(spark, folder, streamed):
     rows = flags(spark, 1, 3, user="b").union(flags(spark, 2, 4)).coalesce(1)
-    DatedTable(folder / "table", schemas.ANOMALIES, "event_time").write(rows)
+    if streamed:
+        BatchLog(folder / "table", schemas.ANOMALIES, "event_time").append(rows, "first")
+    else:
+        DatedTable(folder / "table", schemas.ANOMALIES, "event_time").write(rows)
     (file,) = map(pq.ParquetFile, Path(folder.path).rglob("*.parquet"))
     expected = [("a", at(4)), ("a", at(2)), ("b", at(3)), ("b", at(1))]
     assert rows_of(file.read(["user_id", "event_time"])) == expected

@@ -87,7 +87,10 @@ def state_of(settings, name):
 
 
 def test_a_late_event_updates_only_its_open_windows(topic, tables, settings, folder):
-    start = partial(metrics.start_metrics, metrics=tables.metrics, settings=settings)
+    def start(messages):
+        events = message_events(messages)
+        return metrics.start_metrics(events, "broker_time", tables.metrics, settings)
+
     report = LatenessReport(folder)
     for arrival, second in enumerate([600, 605, 400, 100]):
         report.update(feed(topic, start, [message(second, 1.0, arrived=arrival)]))
