@@ -7,7 +7,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +131,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
             f"--{name.replace('_', '-')}",
             type=readers.get(kind, kind),
             nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
-            default=default,
+            default=datetime.now(UTC) if default is defaults.NOW else default,
             help="default: %(default)s",
         )
 

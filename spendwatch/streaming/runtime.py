@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions.clock import MILLISECOND
-from spendwatch.session import cached, session_settings
+from spendwatch.session import SHUFFLE_PARTITIONS, cached, session_settings, shuffle_partitions
 from spendwatch.settings import LATENESS, THRESHOLD, TRIGGER_INTERVAL, Windows
 from spendwatch.sources.folders import PARQUET_SETTINGS, Folder
 
@@ -112,6 +112,7 @@ def start_query(
         **{key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()},
         **_ONE_WATERMARK,
         **PARQUET_SETTINGS,
+        SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }
     with session_settings(spark, query_settings):
