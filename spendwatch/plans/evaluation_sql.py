@@ -11,9 +11,15 @@ _COUNTS = """
 _QUALITY = f"""{_COUNTS},
     tp / nullif(tp + fp, 0) AS precision_score, tp / nullif(tp + fn, 0) AS recall_score"""
 
-_CLOSED = scored(sql.CLOSED_WINDOW)
-_EVERY_POLICY = scored_as(
-    newest=sql.NEWEST_WINDOW, closed=sql.CLOSED_WINDOW, tumbling=sql.TUMBLING_WINDOW
+
+def _never_empty(events: str) -> str:
+    """Add a blank row. It counts for nothing, but gives every candidate a row of results."""
+    return f"(FROM {events} UNION ALL BY NAME SELECT NULL::BOOLEAN AS injected_anomaly)"
+
+
+_CLOSED = _never_empty(scored(sql.CLOSED_WINDOW))
+_EVERY_POLICY = _never_empty(
+    scored_as(newest=sql.NEWEST_WINDOW, closed=sql.CLOSED_WINDOW, tumbling=sql.TUMBLING_WINDOW)
 )
 _THRESHOLDS = "[2, 2.5, 3, 4, 5, 7.5, 10, 20, 50]::DOUBLE[]"
 
@@ -43,7 +49,7 @@ SELECT detector,
     CASE WHEN mu IS NULL THEN 'unknown' WHEN exp(mu) < 20 THEN 'low'
          WHEN exp(mu) < 100 THEN 'middle' ELSE 'high' END AS spending_level, {_QUALITY}
 FROM {_VERDICTS} LEFT JOIN user_profiles USING (user_id)
-WHERE detector IN ('closed_window', 'fixed_amount') GROUP BY 1, 2
+WHERE user_id IS NOT NULL AND detector IN ('closed_window', 'fixed_amount') GROUP BY 1, 2
 """
 
 

@@ -267,7 +267,8 @@ def stream_anomaly_counters(
     spark: SparkSession, data_dir: str, *, batches: int = BATCH_COUNT, output: str | None = None
 ) -> DataFrame:
     """Follow the stored flags, and keep per-minute figures current. Returns the final ones."""
-    folder, flags = job_folder(spark, output, "counters"), Dataset(spark, data_dir).anomalies()
+    folder, data = job_folder(spark, output, "counters"), Dataset(spark, data_dir)
+    flags = data.anomalies().select("event_time", "user_id", "z_score", "inserted_at")
     changes = BatchLog(folder / "minute_counters", counters.COUNTERS, "minute_start")
     _play(
         Replay.in_parts(flags, "inserted_at", batches, folder / "replay"),

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendwatch.session import build_session
@@ -51,6 +52,14 @@ def odd_data(tmp_path_factory):
     return str(path)
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, odd_data):
+    path = tmp_path_factory.mktemp("empty")
+    for table in Path(odd_data).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), path / table.name)
+    return str(path)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

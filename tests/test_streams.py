@@ -14,8 +14,10 @@ from pyspark.errors import StreamingQueryException
 from spendwatch import schemas
 from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.messages import message_events
-from spendwatch.operators.revisions import newest_window_rows
-from spendwatch.plans.streams import live_two_query_processor
+from spendwatch.operators.panes import window_statistics
+from spendwatch.operators.revisions import current_revisions, newest_window_rows
+from spendwatch.plans.inputs import archived_events
+from spendwatch.plans.streams import live_two_query_processor, replay_end_to_end
 from spendwatch.session import session_settings
 from spendwatch.sources.replay import Replay
 from spendwatch.sources.snapshots import Snapshots
@@ -186,6 +188,16 @@ def test_whichever_query_wins_every_flag_rests_on_a_stored_revision(spark, tiny_
         assert score == (amount - mean) / stddev and abs(score) > 3
 
 
+def test_a_replay_logs_the_batch_statistics_and_a_second_one_adds_nothing(spark, tiny_data, folder):
+    first = rows_of(replay_end_to_end(spark, tiny_data, output=folder.path))
+    files = set(Path(folder.path).rglob("*.parquet"))
+    assert rows_of(replay_end_to_end(spark, tiny_data, output=folder.path)) == first
+    assert set(Path(folder.path).rglob("*.parquet")) == files
+    logged = current_revisions(ResultTables.in_folder(folder).metrics.read())
+    expected = window_statistics(archived_events(spark, tiny_data))
+    assert_same_rows(logged.select(*expected.columns), expected)
+
+
 def test_stateful_flags_do_not_depend_on_where_batches_are_cut(topic, tables, settings):
     events = random_payments(Random(5), 400, "abcdef", seconds=200)
     events.sort(key=lambda event: event["event_time"])
