@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,9 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Once a result is written, nothing reads the shuffles behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -137,17 +141,33 @@ def job_folder(spark: SparkSession, output: str | None, label: str) -> Folder:
     return folder
 
 
+def _save_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        folder.write_rows(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
-    result's real size, so that a later join broadcasts it only if it is small.
+    result's real size, so that a later join broadcasts it only if it is small. The table lasts
+    until the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    folder.write_rows(rows)
+    folder = new_folder(rows.sparkSession, "scratch")
+    saved = _save_in(folder, rows)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return saved
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose tables last only until the ``with`` block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _save_in(OwnFolder(folder, "table"), rows)
+    finally:
+        folder.remove()
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
