@@ -6,14 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 400
-_STEP_SIZE = 0.3
+_STEPS = 300
+_STEP_SIZE = 0.2
 
 # Before any evidence, an instance without features is positive about once in 20,000.
 _PRIOR_BIAS = -10.0
-_BIAS_PENALTY = 0.05
-# Each unit of weight must earn this much log-likelihood, so redundant features end at zero.
-_WEIGHT_PENALTY = 0.2
+# How strongly each parameter is held to its prior value: one over that prior's variance.
+_PRIOR_PRECISION = 0.2
 
 
 @dataclass(frozen=True)
@@ -27,10 +26,12 @@ class Bags:
     feature: np.ndarray
 
 
-def fit_noisy_or(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias under which a bag is positive if any instance is.
+def fit_noisy_or(bags: Bags, suspicion: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and a bias under which a bag is positive if any of its instances is.
 
-    The penalised likelihood is climbed by full-batch Adam, so the same bags give the same model.
+    ``suspicion`` is the prior probability that each feature makes an instance positive, or 0 for no
+    opinion. Without it, one feature that explains a bag would leave the bag's others unlearned.
+    The posterior is climbed by full-batch Adam, so the same bags give the same model.
     """
     firsts = np.cumsum(bags.sizes) - bags.sizes
     _, entry, instance = np.unique(
@@ -42,22 +43,24 @@ def fit_noisy_or(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
     featureless = bags.sizes - np.bincount(bags.bag[entry], minlength=n_bags)
     repeats = np.concatenate([np.ones(len(entry)), featureless])
 
+    suspected = np.flatnonzero(suspicion)
+    prior = np.append(np.zeros(len(suspicion)), _PRIOR_BIAS)
+    prior[suspected] = -np.log(1 / suspicion[suspected] - 1) - _PRIOR_BIAS
+
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         log_odds = bias + np.bincount(instance, weights[bags.feature], len(owner))
         hazards = np.logaddexp(0, log_odds)
         totals = np.bincount(owner, repeats * hazards, n_bags).clip(1e-300, 700)
         by_bag = np.where(bags.labels, -1 / np.expm1(totals), 1.0)
         by_instance = by_bag[owner] * repeats * np.exp(log_odds - hazards)
-        by_weight = np.bincount(bags.feature, by_instance[instance], n_features) + _WEIGHT_PENALTY
-        return np.append(by_weight, by_instance.sum() + _BIAS_PENALTY * (bias - _PRIOR_BIAS))
+        by_weight = np.bincount(bags.feature, by_instance[instance], len(weights))
+        return np.append(by_weight, by_instance.sum())
 
-    values = np.append(np.zeros(n_features), _PRIOR_BIAS)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    values, mean, square = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1])
+        slope = gradient(values[:-1], values[-1]) + _PRIOR_PRECISION * (values - prior)
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
         pace = _STEP_SIZE * (1 - step / _STEPS) / np.sqrt(1 - 0.9**step)
         values -= pace * mean / (np.sqrt(square) + 1e-9)
-        values[:-1] = values[:-1].clip(min=0)
     return values[:-1], float(values[-1])

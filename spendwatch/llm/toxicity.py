@@ -28,8 +28,8 @@ from spendwatch.sources.folders import scratch_tables
 
 _STEM_LENGTHS = range(3, 9)
 
-# The log-likelihood ratio at which a cue's link to the label is significant at about 0.1%.
-_MIN_EVIDENCE = 5.4
+# The log-likelihood ratio at which a cue's link to the label is significant at about 0.01%.
+_MIN_EVIDENCE = 7.0
 
 _SENTENCE_BREAK = re.compile(r"[.!?]\s+|[\n。！？]\s*")
 _NOT_WORD = re.compile(r"[^\w ]")
@@ -114,10 +114,9 @@ def fit_toxicity_model(
     """
     with scratch_tables(docs.sparkSession) as save:
         sample = _within(save(_labelled_sample(docs, labels, max_docs)), max_chars)
-        patterns = _telling_cues(sample, max_cues)
-        weights, bias = fit_noisy_or(_bags(sample, Cues(patterns)), len(patterns))
-    used = np.flatnonzero(weights)
-    return ToxicityModel(Cues([patterns[cue] for cue in used]), weights[used], bias)
+        suspicion = _suspicion(_telling_cues(sample, max_cues))
+        bags = _bags(sample, cues := Cues(list(suspicion)))
+    return ToxicityModel(cues, *fit_noisy_or(bags, np.array(list(suspicion.values()))))
 
 
 def score_toxicity(
@@ -152,8 +151,8 @@ def _within(sample: DataFrame, max_chars: int) -> DataFrame:
     return sample if beyond is None else sample.where(F.col("draw") < beyond)
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The cues whose documents are most clearly more often toxic than documents at large."""
+def _telling_cues(sample: DataFrame, max_cues: int) -> list[tuple[str, float, float]]:
+    """The cues that go most clearly with the label, their evidence, and their share of toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -171,9 +170,24 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
     counts = map_batches(sample.select("text", "toxic"), count, "cue string, docs int, toxic int")
     docs, toxic = F.sum("docs"), F.sum("toxic")
     evidence = surprise(toxic, docs * rate) + surprise(docs - toxic, docs * (1 - rate))
-    ranked = counts.groupBy("cue").agg(F.when(toxic > docs * rate, evidence).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue")
-    return [row.cue for row in best.take(max_cues)]
+    ranked = counts.groupBy("cue").agg(
+        F.when(toxic > docs * rate, evidence).alias("evidence"), (toxic + 1) / (docs + 2)
+    )
+    clear = ranked.where(F.col("evidence") >= _MIN_EVIDENCE)
+    return clear.orderBy(F.desc("evidence"), F.desc(F.length("cue")), "cue").take(max_cues)
+
+
+def _suspicion(telling: list[tuple[str, float, float]]) -> dict[str, float]:
+    """Of the cues that one word can match, the clearest starts out suspect and the rest refine it.
+
+    A suspect stem may be harmless as a word of its own, so that word becomes a cue as well.
+    """
+    suspects: dict[str, float] = {}
+    for cue, _, toxic_share in telling:
+        if not any(cue.startswith(other) or other.startswith(cue) for other in suspects):
+            suspects[cue] = toxic_share
+    refinements = [*(cue for cue, _, _ in telling), *(f"{stem.rstrip()} " for stem in suspects)]
+    return dict.fromkeys(refinements, 0.0) | suspects
 
 
 def _bags(sample: DataFrame, cues: Cues) -> Bags:
