@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from spendwatch.llm.frames import share, whole_text, with_row_results
 from spendwatch.llm.viterbi import PieceGraph, StreamingViterbi
 from spendwatch.llm.vocabulary import SPACE_MARK, PieceVocabulary
 
-# These bound what a worker remembers, at about 120 MB in all.
-_REMEMBERED_WORDS = 600_000
+# These bound what a worker remembers, at about 200 MB in all.
+_REMEMBERED_WORDS = 800_000
+_REMEMBERED_PARTS = 100_000
 _LONGEST_REMEMBERED = 32
 _REMEMBERED_STEPS = 1_000_000
 
@@ -29,19 +30,19 @@ _WORD_START = re.compile(f"{SPACE_MARK}(?<!{SPACE_MARK}{SPACE_MARK})")
 _UNKNOWN_TEXT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-class _WordMemory(dict):
-    """Packed ids by word. When full it keeps its older half, where the frequent words are."""
+class _Memory(dict):
+    """Packed ids by text. When full it keeps its older half, where the frequent texts are."""
 
-    def __init__(self, search: Callable[[str], bytes]) -> None:
-        self._search = search
+    def __init__(self, encode: Callable[[str], bytes], capacity: int) -> None:
+        self._encode, self._capacity = encode, capacity
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= self._capacity:
             for newer in list(islice(self, len(self) // 2, None)):
                 del self[newer]
-        packed = self._search(SPACE_MARK + word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = packed
+        packed = self._encode(text)
+        if len(text) <= _LONGEST_REMEMBERED:
+            self[text] = packed
         return packed
 
 
@@ -66,6 +67,15 @@ class PieceCodec:
         text = pc.binary_join(spelled, b"")[0].as_py().decode(errors="replace")
         return text.removeprefix(self._added_prefix)
 
+    def _encode_word(self, word: str) -> bytes:
+        """Paths also converge between characters that no piece joins, as in a word and its comma."""
+        joined = self._joined
+        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in joined]
+        if not cuts:
+            return self._search(SPACE_MARK + word)
+        rest = [self._parts[word[start:end]] for start, end in pairwise([*cuts, len(word)])]
+        return b"".join([self._words[word[: cuts[0]]], *rest])
+
     def _search(self, text: str) -> bytes:
         pieces, packed = StreamingViterbi(self._graph).feed(text, final=True), self._packed_ids
         return b"".join([packed.get(piece) or self._fall_back(piece) for piece in pieces])
@@ -80,8 +90,17 @@ class PieceCodec:
         return not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.vocabulary.ids)
 
     @cached_property
-    def _words(self) -> _WordMemory:
-        return _WordMemory(self._search)
+    def _words(self) -> _Memory:
+        return _Memory(self._encode_word, _REMEMBERED_WORDS)
+
+    @cached_property
+    def _parts(self) -> _Memory:
+        return _Memory(self._search, _REMEMBERED_PARTS)
+
+    @cached_property
+    def _joined(self) -> set[tuple[str, str]]:
+        """The pairs of characters that stand together in some piece."""
+        return {pair for piece in self.vocabulary.ids for pair in pairwise(piece)}
 
     @cached_property
     def _graph(self) -> PieceGraph:
@@ -126,7 +145,7 @@ def encode_pieces(
 
     def encode(text: str) -> tuple:
         ids = codec.value.encode(text)
-        return (ids, len(ids), codec.value.decode(ids.tolist()) == text) if verify else (ids, len(ids))
+        return (ids, len(ids), codec.value.decode(ids) == text) if verify else (ids, len(ids))
 
     schema = "token_ids array<int>, n_tokens long" + (", lossless boolean" if verify else "")
     return with_row_results(docs, encode, schema, whole_text())
