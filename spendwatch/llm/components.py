@@ -14,11 +14,12 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     ``links`` has two columns of nodes. In each pass a node adopts its least neighbour as parent,
     hands its other links to that parent and skips to its grandparent (Liu and Tarjan, "Simple
     Concurrent Connected Components Algorithms", 2022), so chains halve from pass to pass. Only
-    minima and joins are used: the members of a large component never meet in one task.
+    minima and joins are used, and the minima are saved first, because Spark splits a skewed join
+    only if both sides come straight from a shuffle. So no task gets all of a large component.
     """
     edges = save(_descending(links))
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = save(edges.groupBy("node").agg(F.min("root").alias("parent")))
         steps = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
         moved = save(

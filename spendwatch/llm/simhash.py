@@ -98,7 +98,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
         shards = _shards(distinct.select("fingerprint"), max_distance, shard_size, save)
         components = connected_components(_links(shards, max_distance), save)
         rooted = with_root(distinct, "fingerprint", components)
-        keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+        keepers = save(rooted.groupBy("root").agg(F.min("first").alias("keeper")))
         groups = materialize(rooted.join(keepers, "root").select("fingerprint", "keeper"))
     return rows.join(groups, "fingerprint")
 
