@@ -26,12 +26,16 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds leftmost, non-overlapping matches, and keeps those that ``accepts`` passes."""
+    """Finds leftmost, non-overlapping matches, and keeps those that ``accepts`` passes.
+
+    Every match has one of the characters ``needs``, so a text without any is not searched.
+    """
 
     kind: str
     role: str
     pattern: str
     accepts: Callable[[re.Match], bool] = bool
+    needs: str = ""
 
 
 def _looks_random(match: re.Match) -> bool:
@@ -52,6 +56,7 @@ STRONG = (
         SECRET,
         rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         lambda match: len(match[2]) >= 8,
+        needs=":=",
     ),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}"),
     Detector("hex", SECRET, r"[0-9a-f]{32,}"),
@@ -65,18 +70,21 @@ WEAK = (
         SECRET,
         rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}([^\s"',;]{{4,}})""",
         lambda match: match[1][0] not in "$<{%*",
+        needs=":=",
     ),
-    Detector("login", SECRET, r"(?<=://)[^\s:/@]+:[^\s/@]+(?=@)"),
+    Detector("login", SECRET, r"(?<=://)[^\s:/@]+:[^\s/@]+(?=@)", needs="@"),
     Detector(
         "account",
         IDENTIFIER,
         rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:user|client|key)_?id){_ASSIGNED}[\w.@-]{{3,}}",
+        needs=":=",
     ),
-    Detector("url", ENDPOINT, r"""\b[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>]+"""),
+    Detector("url", ENDPOINT, r"""\b[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>]+""", needs="/"),
     Detector(
         "host",
         ENDPOINT,
         rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]{{3,}}(?::\d+)?",
+        needs=":=",
     ),
     Detector("address", ENDPOINT, r"\d(?<![\w.]\d)\d{0,2}(?:\.\d{1,3}){3}(?::\d+)?\b"),
 )
@@ -123,10 +131,10 @@ def redactions(secrets: Column, marker: str = "[REDACTED]") -> Column:
 def find_secrets(text: str, reach: int) -> list[tuple[str, str, int, int, int | None]]:
     """The findings of `scan_secrets` in one text."""
     strong = _matches(text, STRONG, {SECRET, IDENTIFIER, ENDPOINT})
-    parts = strong + _weak_candidates(text, strong, SECRET)
-    if any(part.detector.role == SECRET for part in parts):
-        parts += _weak_candidates(text, strong, IDENTIFIER)
-        parts += _weak_candidates(text, strong, ENDPOINT)
+    parts = strong + _weak_candidates(text, strong, IDENTIFIER)
+    parts += _weak_candidates(text, strong, ENDPOINT)
+    if any(part.detector.role != SECRET for part in parts):
+        parts += _weak_candidates(text, strong, SECRET)
     credentials = _link(text, sorted(parts), reach) if len(parts) > 1 else {}
     return [
         (part.detector.kind, part.detector.role, part.start, part.end, credentials.get(part))
@@ -138,7 +146,7 @@ def _matches(text: str, detectors: tuple[Detector, ...], roles: set[str]) -> lis
     return [
         _Part(match.start(), (STRONG + WEAK).index(detector), match.end(), detector)
         for detector in detectors
-        if detector.role in roles
+        if detector.role in roles and any(map(text.__contains__, detector.needs or [""]))
         for match in re.finditer(detector.pattern, text, re.ASCII)
         if detector.accepts(match)
     ]
