@@ -54,8 +54,8 @@ def fit_language_model(
     docs: DataFrame,
     vocabulary_path: str | None = None,
     *,
-    docs_per_language: int = 2000,
-    iterations: int = 4,
+    docs_per_language: int = 1000,
+    iterations: int = 3,
 ) -> LanguageModel:
     """Learn piece probabilities from ``text`` and ``lang`` by expectation-maximisation.
 
