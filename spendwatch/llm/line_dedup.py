@@ -18,9 +18,12 @@ from spendwatch.llm.frames import IDENTITY, Save, attach, identity, words_of
 from spendwatch.operators.columns import with_evaluated
 from spendwatch.sources.folders import materialize, scratch_tables
 
-# Words are counted in this many hash buckets. A byte each makes the table of counts 2 MB, however
-# large the corpus. Collisions blur the order of words, and any one order keeps the join exact.
-_RARITY_BUCKETS = 1 << 21
+# Words are counted in buckets, by this many bits of their hash. That makes the table of counts 2 MB
+# however large the corpus. Collisions blur the order of words, and any one order keeps the join exact.
+_BUCKET_BITS = 18
+
+# Lines meet on these bits of a token. A collision is just one more meeting for the filters to clear.
+_MEETING_BITS = (1 << 40) - 1
 
 # From this many words on, 64 bits say too little about a line, and it gets a second bitmap.
 _WIDE_LINE = 64
@@ -75,38 +78,41 @@ def _without(text: Column, numbers: Column) -> Column:
 
 def _later_matches(docs: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
     """The places of the lines that are similar to an earlier one."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     keyed = docs.select(*identity(docs), "text")
-    sketches = save(_sketch(keyed.select(*IDENTITY, numbered), threshold))
-    # Lines with the same words enter the join once, under the place of the first of them.
-    sets = save(
-        sketches.groupBy("set_id", *_SKETCH).agg(
+    sets, later_copies = _distinct_sets(keyed, threshold, save)
+    plausible = save(_plausible_postings(sets, threshold))
+    postings = save(plausible.join(sets.select("set_no", "first"), "set_no"))
+    words = save(_words_at(postings.select("first.*"), keyed))
+    return later_copies.union(_verified(postings, words, threshold, save).select("first.*"))
+
+
+def _distinct_sets(docs: DataFrame, threshold: Fraction, save: Save) -> tuple[DataFrame, DataFrame]:
+    """Each set of words once, with the place of its ``first`` line, and the places of the others."""
+    lines = docs.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    with scratch_tables(docs.sparkSession) as briefly:
+        sketches = briefly(_sketch(lines, threshold))
+        distinct = sketches.groupBy("digest", *_SKETCH).agg(
             F.min(F.struct(*_PLACE)).alias("first"),
             F.first("prefix").alias("prefix"),
             F.count("*").alias("lines"),
         )
-    )
-    repeated = sets.where(F.col("lines") > 1).select("set_id", "bitmap", "first")
-    copies = sketches.join(repeated, ["set_id", "bitmap"])
-    later_copies = copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+        sets = save(distinct.withColumn("set_no", F.monotonically_increasing_id()))
+        repeated = sets.where(F.col("lines") > 1).select("digest", "bitmap", "first")
+        copies = sketches.join(repeated, ["digest", "bitmap"])
+        return sets, save(copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE))
 
-    places = sets.select("set_id", "bitmap", "first")
-    postings = save(_plausible_postings(sets, threshold, save).join(places, ["set_id", "bitmap"]))
-    words = save(_words_at(postings.select("first.*"), keyed))
-    return later_copies.union(_verified(postings, words, threshold, save).select("first.*"))
+
+def _bucket(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - _BUCKET_BITS)
 
 
 def _rarity_table(lines: DataFrame) -> Column:
-    """An array of longs with a byte for each bucket: the logarithm of its count in the corpus."""
+    """An array with a long for each bucket, whose top byte is the logarithm of the bucket's count."""
     words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
-    bucket = F.xxhash64("word").bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
-    counts = words.groupBy(bucket.alias("bucket")).count()
-    level = F.floor(2 * F.log2("count"))
-    byte = F.call_function("shiftleft", level, F.col("bucket") % 8 * 8)
-    filled = counts.select(F.shiftright("bucket", 3).alias("cell"), byte.alias("bytes"))
-    blank = lines.sparkSession.range(_RARITY_BUCKETS // 8).select("id", F.lit(0))
-    cells = filled.union(blank).groupBy("cell").agg(F.bit_or("bytes").alias("bytes"))
-    return cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bytes")))["bytes"]).scalar()
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("id")).count()
+    buckets = lines.sparkSession.range(1 << _BUCKET_BITS).join(counts, "id", "left")
+    level = F.shiftleft(F.floor(2 * F.log2("count")), 56).alias("level")
+    return buckets.agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"]).scalar()
 
 
 def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -116,10 +122,8 @@ def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """
 
     def token(hashed: Column) -> Column:
-        bucket = hashed.bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
-        cell = F.col("rarity")[F.shiftright(bucket, 3)]
-        level = F.call_function("shiftright", cell, F.shiftleft(bucket.bitwiseAND(7), 3))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        level = F.coalesce(F.col("rarity")[_bucket(hashed)], F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def parity(tokens: Column) -> Column:
         def flip(bits: Column, token: Column) -> Column:
@@ -128,8 +132,8 @@ def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
 
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
-    hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
-    ordered = F.sort_array(F.transform(hashes, token))
+    hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
+    ordered = F.sort_array(F.array_distinct(F.transform(hashes, token)))
     ranked = lines.withColumn("rarity", _rarity_table(lines)).select(*_PLACE, ordered.alias("tokens"))
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
     half = F.filter(tokens, lambda token: token.bitwiseAND(64) != 0)
@@ -139,7 +143,7 @@ def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
         .where(size > 0)
         .select(
             *_PLACE,
-            F.xxhash64(tokens).alias("set_id"),
+            F.xxhash64(tokens).alias("digest"),
             size.alias("size"),
             parity(tokens).alias("bitmap"),
             F.when(size >= _WIDE_LINE, parity(half)).alias("half_bitmap"),
@@ -171,34 +175,33 @@ def _may_match(threshold: Fraction) -> Column:
     return (F.col("x.token") == F.col("y.token")) & by_length & by_position & by_bitmap
 
 
-def _plausible_postings(sets: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
+def _plausible_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix tokens on which a line passes all filters with some other line.
 
-    Semi-joins stop at the first partner, so a large group of near copies yields no pairs. Lines are
-    filed by length as well as token: as the longer of a pair under their own length band, and as the
-    shorter under each band that a partner could have.
+    Semi-joins stop at the first partner, so a large group of near copies yields no pairs. A band of
+    lengths is added to each token, so that lines of very different lengths never meet: as the longer
+    of a pair a line takes its own band, and as the shorter each band that a partner could have.
     """
 
     def band(size: Column) -> Column:
-        return F.floor(F.log(size) / math.log(max(1 / threshold, 1.25))).cast("int")
+        return F.floor(F.log(size) / (2 * math.log(max(1 / threshold, 1.25))))
 
-    size, remaining = F.col("size"), F.col("remaining")
-    postings = sets.select("set_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
+    size, remaining, token = F.col("size"), F.col("remaining"), F.col("token").bitwiseAND(_MEETING_BITS)
+    postings = sets.select("set_no", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
     postings = postings.withColumn("remaining", size - F.col("position")).drop("position")
     reach = 1 + 1 / threshold
     longest = F.floor(remaining * reach.numerator / reach.denominator) - size
-    longer = postings.withColumn("band", band(size)).alias("x")
-    shorter = postings.where(longest >= size)
-    shorter = shorter.withColumn("band", F.explode(F.sequence(band(size), band(longest)))).alias("y")
+    bands = F.sequence(token + band(size), token + band(longest))
+    longer = postings.withColumn("token", token + band(size)).alias("x")
+    shorter = postings.where(longest >= size).withColumn("token", F.explode(bands)).alias("y")
     pair = (
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.size") >= F.col("y.size"))
+        (F.col("x.size") >= F.col("y.size"))
         & _may_match(threshold)
-        & (F.col("x.set_id") != F.col("y.set_id"))
+        & (F.col("x.set_no") != F.col("y.set_no"))
     )
-    as_longer = longer.join(shorter, pair, "left_semi")
-    as_shorter = shorter.join(as_longer, pair, "left_semi")
-    return save(as_longer.union(as_shorter).drop("band").distinct())
+    # The shuffle lets both uses of this join share one evaluation.
+    as_longer = longer.join(shorter, pair, "left_semi").repartition("set_no")
+    return as_longer.union(shorter.join(as_longer, pair, "left_semi")).distinct()
 
 
 def _words_at(places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -241,5 +244,5 @@ def _verified(postings: DataFrame, words: DataFrame, threshold: Fraction, save:
 def _earliest(postings: DataFrame, slots: int) -> DataFrame:
     """Deal each token's postings into ``slots`` by hash, and keep the earliest in each."""
     entry = F.struct("first", "remaining", *_SKETCH)
-    dealt = postings.groupBy("token", F.pmod("set_id", F.lit(slots)))
+    dealt = postings.groupBy("token", F.pmod(F.hash("set_no"), F.lit(slots)))
     return dealt.agg(F.min(entry).alias("entry")).select("token", "entry.*")
