@@ -101,18 +101,14 @@ def _with_previous_pane(
     linked = blocked.withColumns(
         {"_previous": F.lag("_own").over(in_block), "_next": F.lead("pane").over(in_block)}
     )
-    first_in_block = (
-        linked.where(previous.isNull() | F.col("_next").isNull())
-        .withColumn("_across", F.lag("_own").over(Window.partitionBy("user_id").orderBy("pane")))
-        .where(previous.isNull())
-        .withColumn("_previous", F.col("_across"))
-        .drop("_across")
-    )
+    # All panes take this second window, inner ones by block, so that the first is evaluated once.
+    inner_block = F.when(previous.isNotNull() & F.col("_next").isNotNull(), F.col("block"))
+    across = F.lag(own).over(Window.partitionBy("user_id", inner_block).orderBy("pane"))
+    every_pane = linked.withColumn("_previous", F.coalesce(previous, across))
     baseline = previous["baseline"]
     if policy.max_age is not None:
         recent = F.col("pane") - previous["pane"] <= policy.max_age // policy.slide
         baseline = F.when(recent, baseline)
-    every_pane = linked.where(previous.isNotNull()).unionByName(first_in_block)
     return every_pane.select(*panes.columns, baseline.alias(name))
 
 

@@ -10,12 +10,15 @@ Instead, every block of every user is walked in parallel, on two guesses that ar
 
 Users for whom a check fails are walked again, with bins that get finer towards the limits found
 last time, and with those limits applied to borrowed panes. Each walk gets at least the first wrong
-pane right, and in practice two or three settle everyone. The result is exact.
+pane right, and two or three settle most users. Where a verdict is handed down through block after
+block, a walk would settle only one of them, so each further walk that still finds such a dispute is
+followed by one with far longer blocks. The result is exact.
 """
 
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +33,14 @@ from spendwatch.operators.panes import BLOCK_KEY, PANE_KEY, block_size, in_block
 from spendwatch.operators.scoring import with_z_score
 from spendwatch.schemas import BOOLEAN, DOUBLE, LONG, optional
 from spendwatch.settings import THRESHOLD, Windows
-from spendwatch.sources.folders import materialize
+from spendwatch.sources.folders import materialize, scratch_tables
 
 _BIN_RESOLUTION = 32
 _WARM_UP_WINDOWS = 4
 
+# With ten-second panes, a block grows from three hours to a week, and then to over a year.
+_BLOCK_GROWTH = 64
+
 # Per pane: its baseline, the range of amounts that it keeps, and what that left.
 _VERDICT = optional(
     pane=LONG,
@@ -60,26 +66,29 @@ def flag_with_clean_baselines(
     paned = with_pane(events, windows.slide)
     unknown = F.lit(None).cast("double")
     pending = paned.withColumns({"floor": unknown, "ceiling": unknown})
-    settled = []
-    while True:
-        verdicts = materialize(_walk(pending, windows, threshold))
-        unsettled = materialize(_unsettled_users(verdicts))
-        own = verdicts.where(~F.col("borrowed"))
-        if unsettled.isEmpty():
-            settled.append(own)
-            break
-        settled.append(own.join(unsettled, "user_id", "left_anti"))
-        limits = own.join(unsettled, "user_id", "left_semi").select(*PANE_KEY, "floor", "ceiling")
-        # Spark splits a skewed join only if nothing after it relies on the join's partitioning.
-        pending = materialize(pending.select(*PANE_KEY, "amount").join(limits, PANE_KEY))
-
-    flagging = reduce(DataFrame.unionByName, settled).where("has_flags")
+    settled, stretch = [], 1
+    with scratch_tables(events.sparkSession) as save:
+        for walks in count(1):
+            verdicts = save(_walk(pending, windows, threshold, stretch))
+            unsettled = save(_unsettled_users(verdicts))
+            own = verdicts.where(~F.col("borrowed"))
+            (at_border,) = unsettled.agg(F.max("at_border")).first()
+            if at_border is None:
+                break
+            settled.append(own.join(unsettled, "user_id", "left_anti"))
+            limits = own.join(unsettled, "user_id", "left_semi").select(*PANE_KEY, "floor", "ceiling")
+            # Spark splits a skewed join only if nothing after it relies on the join's partitioning.
+            pending = save(pending.select(*PANE_KEY, "amount").join(limits, PANE_KEY))
+            if at_border and walks > 1:
+                stretch = min(stretch * _BLOCK_GROWTH, 1 << 32)
+        flagging = materialize(reduce(DataFrame.unionByName, settled, own).where("has_flags"))
+
     outside = (F.col("amount") < F.col("floor")) | (F.col("amount") > F.col("ceiling"))
     flags = paned.join(flagging, PANE_KEY).where(outside)
     return with_z_score(flags.select(*events.columns, "window_mean", "window_stddev"))
 
 
-def _walk(pending: DataFrame, windows: Windows, threshold: float) -> DataFrame:
+def _walk(pending: DataFrame, windows: Windows, threshold: float, stretch: int) -> DataFrame:
     """Bin each pane's amounts around its guessed ``floor`` and ``ceiling``, and walk all blocks."""
     amount, floor, ceiling = F.col("amount"), F.col("floor"), F.col("ceiling")
     nearer = F.when(amount - floor < ceiling - amount, floor).otherwise(ceiling)
@@ -98,7 +107,7 @@ def _walk(pending: DataFrame, windows: Windows, threshold: float) -> DataFrame:
         threshold=threshold * MERGE_MARGIN,
     )
     return (
-        in_blocks(bins, reach, block_size(reach))
+        in_blocks(bins, reach, stretch * block_size(reach))
         .select(*BLOCK_KEY, "pane", "borrowed", *moments.named(imposed), *moments.SUMMARY)
         .repartition(*BLOCK_KEY)
         .sortWithinPartitions(F.xxhash64(*BLOCK_KEY), *BLOCK_KEY, "pane", "low")
@@ -112,4 +121,5 @@ def _unsettled_users(verdicts: DataFrame) -> DataFrame:
     disputed = verdicts.where(borrowed).join(
         verdicts.where(~borrowed), [*PANE_KEY, "kept_count", "kept_low"], "left_anti"
     )
-    return verdicts.where("unsure").unionByName(disputed).select("user_id").distinct()
+    doubts = verdicts.where("unsure").unionByName(disputed)
+    return doubts.groupBy("user_id").agg(F.max(borrowed).alias("at_border"))

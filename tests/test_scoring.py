@@ -4,11 +4,13 @@ import math
 from datetime import timedelta
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendwatch import schemas
+from spendwatch.operators import self_cleaning
 from spendwatch.operators.baselines import ClosedWindow, NewestWindow
 from spendwatch.operators.revisions import current_baselines, newest_window_rows
 from spendwatch.operators.scoring import flag_outliers, score_events
@@ -96,14 +98,17 @@ def test_self_cleaning_job_equals_brute_force(spark, request, data):
     assert_same_rows(self_cleaning_anomalies(spark, data_dir).select(*FLAG), expected)
 
 
-def test_self_cleaning_remembers_a_verdict_through_many_blocks(spark):
+@pytest.mark.parametrize("hours", [7, 28])
+def test_self_cleaning_remembers_a_verdict_through_many_blocks(spark, hours):
     """Large amounts stay flagged only for a walk that has seen the small ones come first."""
-    seconds = range(0, 25_000, 50)
+    seconds = range(0, hours * 3_600, 50)
     events = [payment(second, 10 + second % 7 / 10) for second in seconds]
     events += [payment(second, 900 + second % 11) for second in seconds[10:]]
     expected = brute_force.flags(events, brute_force.closed_window, forget_flagged=True)
     assert len(expected) >= len(seconds[10:])
-    flags = flag_with_clean_baselines(frame(spark, events))
+    with patch.object(self_cleaning, "_walk", wraps=self_cleaning._walk) as walks:
+        flags = flag_with_clean_baselines(frame(spark, events))
+    assert walks.call_count <= 4
     assert_same_rows(flags.select("event_time", "z_score"), [row[1::2] for row in expected])
 
 
