@@ -21,6 +21,9 @@ _ISO_LOCAL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO_CANONICAL = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ISO_OFFSET}\z"
 
+# The basic format, which has no separators.
+_ISO_BASIC = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)"
+
 
 def micros(span: timedelta) -> int:
     """A duration in whole microseconds."""
@@ -78,11 +81,13 @@ def parse_iso(text: Column) -> Column:
 
     A plain cast is too forgiving: it takes a bare year for a time and applies the session's zone.
     """
-    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    separated = F.regexp_replace(text, _ISO_BASIC, "$1-$2-$3T$4:$5:")
+    extended = F.when(separated == text, text).otherwise(F.regexp_replace(separated, r":(?!\d)", ""))
+    with_seconds = F.regexp_replace(F.translate(extended, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
     canonical = (
         F.when(text.rlike(_ISO_CANONICAL), text)
-        .when(text.rlike(rf"{_ISO_LOCAL}\z"), F.concat(with_seconds, F.lit("Z")))
-        .when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), with_seconds)
+        .when(extended.rlike(rf"{_ISO_LOCAL}\z"), F.concat(with_seconds, F.lit("Z")))
+        .when(extended.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), with_seconds)
     )
     return canonical.try_cast("timestamp")
 
