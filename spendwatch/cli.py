@@ -21,9 +21,10 @@ from spendwatch.plans.inputs import archived_events
 from spendwatch.session import build_session
 from spendwatch.sources.database import Database
 from spendwatch.sources.folders import Folder
+from spendwatch.sources.retention import Retention
 from spendwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from spendwatch.streaming import processor
-from spendwatch.streaming.results import ResultTables
+from spendwatch.streaming.results import ResultTables, written_logs
 from spendwatch.streaming.runtime import Running, StreamSettings
 
 _KAFKA_SCHEME = "kafka://"
@@ -58,13 +59,20 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
         windows=settings.Windows(args.window, args.slide),
         lateness=args.lateness,
         threshold=args.threshold,
+        expected_users=args.users,
     )
-    start = processor.start_side_by_side if args.side_by_side else processor.start_engine
-    messages = open_topic(spark, args.topic).stream()
+    start, messages = processor.SCORINGS[args.scoring], open_topic(spark, args.topic).stream()
     with Running(partial(start, messages, tables, stream_settings)) as running:
         running.wait()
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    retention = Retention(args.now or datetime.now(UTC), args.keep)
+    for table in written_logs(Folder(spark, args.output)):
+        for folder in retention.expire(table):
+            print(folder.path)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     open_topic(spark, args.topic).publish(encode(archived_events(spark, args.data_dir)))
 
@@ -93,7 +101,10 @@ def _add_process(command: argparse.ArgumentParser) -> None:
     command.add_argument("topic", help=_TOPIC_HELP)
     command.add_argument("output", help="the folder for tables and checkpoints")
     command.add_argument("--once", action="store_true", help="take what is waiting, then end")
-    command.add_argument("--side-by-side", action="store_true", help="run as two queries")
+    command.add_argument("--scoring", choices=processor.SCORINGS, default="newest-window")
+    command.add_argument(
+        "--users", type=int, default=StreamSettings.expected_users, help="sizes stateful scoring"
+    )
     command.add_argument("--trigger", type=duration, default=settings.TRIGGER_INTERVAL)
     command.add_argument("--window", type=duration, default=settings.WINDOW_LENGTH)
     command.add_argument("--slide", type=duration, default=settings.WINDOW_SLIDE)
@@ -101,6 +112,13 @@ def _add_process(command: argparse.ArgumentParser) -> None:
     command.add_argument("--threshold", type=float, default=settings.THRESHOLD)
 
 
+def _add_expire(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(action=_expire)
+    command.add_argument("output", help="the folder that the processor writes to")
+    command.add_argument("--now", type=datetime.fromisoformat, help="default: the current time")
+    command.add_argument("--keep", type=duration, default=settings.RETENTION)
+
+
 def _add_publish(command: argparse.ArgumentParser) -> None:
     command.set_defaults(action=_publish)
     command.add_argument("data_dir", help="the folder that holds the transaction archive")
@@ -144,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, help=text.splitlines()[0], description=text)
 
     _add_process(command("process", "Keep window metrics and flag outliers on a live topic."))
+    _add_expire(command("expire", "Retire the processor's old dates, and list their folders."))
     _add_publish(command("publish", "Send the archived transactions to a topic."))
     _add_generate(command("generate", "Draw labelled traffic to try the detector on."))
     for name, job in jobs().items():

@@ -2,99 +2,77 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from spendwatch.functions import moments
-from spendwatch.functions.clock import DAY, interval_of, interval_start
-from spendwatch.operators.panes import window_summaries
-from spendwatch.schemas import (
-    DATE_COLUMN,
-    LONG,
-    TEXT,
-    TRANSACTION_KEY,
-    WINDOW_KEY,
-    WINDOW_METRICS,
-    optional,
-)
+from spendwatch.operators.panes import PANE_KEY, window_days, windows_of_panes, with_pane
+from spendwatch.schemas import DOUBLE, LONG, TEXT, WINDOW_KEY, WINDOW_METRICS, optional
 from spendwatch.settings import Windows
 
-# Each window lists the backlogs that it has taken in, by fingerprint. The list is written with the
-# statistics, so even a half-finished merge can be run again without counting an event twice.
-_MERGES = MapType(TEXT, StructType(optional(added_count=LONG, merge_action=TEXT)))
-MERGED_METRICS = StructType(WINDOW_METRICS.fields + optional(merges=_MERGES))
-
-
-def unmerged(metrics: DataFrame) -> DataFrame:
-    """Metrics with one row per window, as a table that has taken in no backlog yet."""
-    return metrics.select(*WINDOW_METRICS.names, F.lit(None).cast(_MERGES).alias("merges"))
-
-
-@dataclass(frozen=True)
-class Backlog:
-    """Events that stored windows lack, a fingerprint of them, and the days of their windows."""
-
-    events: DataFrame
-    windows: Windows
-    fingerprint: str
-    days: list[int]
-
-    @classmethod
-    def of(cls, events: DataFrame, windows: Windows = Windows()) -> Backlog:
-        """Describe the events in one pass. Their order and partitioning do not matter."""
-        pane = interval_of("event_time", windows.slide)
-        first, last = (
-            interval_of(interval_start(start, windows.slide), DAY)
-            for start in (pane - (windows.panes - 1), pane)
-        )
-        count, digest, days = events.agg(
-            F.count("*"),
-            F.sum(F.xxhash64(*TRANSACTION_KEY).cast("decimal(28,0)")),
-            F.array_distinct(F.flatten(F.collect_set(F.sequence(first, last)))),
-        ).first()
-        return cls(events, windows, f"{count}-{int(digest or 0) % 2**64:016x}", days)
-
-    def touched_dates_of(self, table: DataFrame) -> DataFrame:
-        """The rows of a date-partitioned table that a merge has to rewrite."""
-        return table.where(F.unix_date(DATE_COLUMN).isin(self.days))
-
-    def windows_of(self, table: DataFrame) -> DataFrame:
-        """The windows that hold this backlog, with ``added_count`` and ``merge_action``."""
-        merged = self.touched_dates_of(table).withColumn("merge", self._record())
-        return merged.where(F.col("merge").isNotNull()).select(*WINDOW_METRICS.names, "merge.*")
-
-    def folded_into(self, stored: DataFrame) -> DataFrame:
-        """All stored windows, updated by the events, plus the windows that the events open.
-
-        Windows that the events miss, or that already hold this backlog, pass through unchanged.
-        """
-        added = window_summaries(self.events, self.windows).select(
-            *WINDOW_KEY, F.struct(*moments.SUMMARY).alias("new")
-        )
-        old, new, both = F.col("old"), F.col("new"), F.col("both")
-        is_stored = F.col("event_count").isNotNull()
-        paired = (
-            stored.join(added, WINDOW_KEY, "full")
-            .withColumn("old", F.when(is_stored, F.struct(*moments.from_statistics())))
-            .withColumn("both", moments.combined(old, new))
-        )
-        action = F.when(is_stored, "update").otherwise("insert")
-        record = F.struct(new["n"].alias("added_count"), action.alias("merge_action"))
-        entry = F.create_map(F.lit(self.fingerprint), record)
-        updates = {
-            "event_count": both["n"],
-            "mean_amount": both["mean"],
-            "stddev_amount": moments.sample_stddev(both),
-            "max_amount": F.greatest(old["high"], new["high"]),
-            "inserted_at": F.current_timestamp(),
-            "merges": F.coalesce(F.map_concat("merges", entry), entry),
-        }
-        due = new.isNotNull() & self._record().isNull()
-        changed = {name: F.when(due, updates[name]).otherwise(F.col(name)) for name in updates}
-        return paired.select(*WINDOW_KEY, *moments.named(changed))
-
-    def _record(self) -> Column:
-        return F.try_element_at("merges", F.lit(self.fingerprint))
+# Both further columns are null for a window that the backlog does not touch.
+MERGED_METRICS = StructType(WINDOW_METRICS.fields + optional(added_count=LONG, merge_action=TEXT))
+
+# Summaries of topic events, each with the last offset of its partition that it holds.
+TOPIC_PANES = StructType(
+    optional(partition_id=LONG, last_offset=LONG, user_id=TEXT, pane=LONG)
+    + optional(n=LONG, mean=DOUBLE, m2=DOUBLE, low=DOUBLE, high=DOUBLE)
+)
+
+
+def unread(messages: DataFrame, taken: DataFrame) -> DataFrame:
+    """The messages that follow the last one of their partition in the `TOPIC_PANES` ``taken``."""
+    positions = taken.groupBy("partition_id").agg(F.max("last_offset").alias("last_offset"))
+    behind = (messages["partition_id"] == positions["partition_id"]) & (
+        messages["msg_offset"] <= positions["last_offset"]
+    )
+    return messages.join(positions, behind, "left_anti")
+
+
+def topic_panes(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Topic events as `TOPIC_PANES`."""
+    by_pane = with_pane(events, windows.slide).groupBy("partition_id", *PANE_KEY)
+    return by_pane.agg(F.max("msg_offset").alias("last_offset"), *moments.summarize("amount"))
+
+
+def by_window_day(paned: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Each row once for every ``day`` on which one of its pane's windows starts."""
+    return paned.withColumn("day", F.explode(window_days(windows)))
+
+
+def reaching(paned: DataFrame, days: Collection[int], windows: Windows = Windows()) -> DataFrame:
+    """The rows whose pane is in a window that starts on one of these days."""
+    reached = window_days(windows)
+    return paned.where(F.arrays_overlap(reached, F.lit(list(days)).cast("array<long>")))
+
+
+def folded(stored: DataFrame, panes: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """All ``stored`` windows, updated by pane summaries, plus the windows that those open."""
+    added = windows_of_panes(panes.withColumn("row_count", F.col("n")), windows).select(
+        *WINDOW_KEY, F.struct(*moments.SUMMARY).alias("new")
+    )
+    old, new, both = F.col("old"), F.col("new"), F.col("both")
+    is_stored = F.col("event_count").isNotNull()
+    paired = (
+        stored.join(added, WINDOW_KEY, "full")
+        .withColumn("old", F.when(is_stored, F.struct(*moments.from_statistics())))
+        .withColumn("both", moments.combined(old, new))
+    )
+    updates = {
+        "event_count": both["n"],
+        "mean_amount": both["mean"],
+        "stddev_amount": moments.sample_stddev(both),
+        "max_amount": F.greatest(old["high"], new["high"]),
+        "inserted_at": F.current_timestamp(),
+    }
+    touched = new.isNotNull()
+    changed = {name: F.when(touched, updates[name]).otherwise(F.col(name)) for name in updates}
+    return paired.select(
+        *WINDOW_KEY,
+        *moments.named(changed),
+        new["n"].alias("added_count"),
+        F.when(touched & is_stored, "update").when(touched, "insert").alias("merge_action"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.functions import moments
-from spendwatch.functions.clock import floor_div, interval_of, interval_start
+from spendwatch.functions.clock import DAY, floor_div, interval_of, interval_start
 from spendwatch.functions.scores import is_finite
 from spendwatch.schemas import WINDOW_KEY
 from spendwatch.settings import Windows
@@ -54,12 +54,23 @@ def in_blocks(panes: DataFrame, reach: int, size: int) -> DataFrame:
 
 
 def window_summaries(transactions: DataFrame, windows: Windows) -> DataFrame:
-    """One summary per user and non-empty window, with ``row_count`` counting null amounts too.
+    """One summary per user and non-empty window, with ``row_count`` counting null amounts too."""
+    panes = pane_summaries(transactions, windows.slide, F.count("*").alias("row_count"))
+    return windows_of_panes(panes, windows)
+
+
+def window_days(windows: Windows) -> Column:
+    """The dates, as days since 1970, on which the windows of the row's ``pane`` start."""
+    starts = (interval_start(F.col("pane") - back, windows.slide) for back in (windows.panes - 1, 0))
+    return F.sequence(*(interval_of(start, DAY) for start in starts))
+
+
+def windows_of_panes(summaries: DataFrame, windows: Windows) -> DataFrame:
+    """Merge pane summaries, and their ``row_count``, into those of all windows that hold them.
 
     Panes are shuffled into blocks *before* they are fanned out to their windows. The merge is
     grouped by block as well, so the fanned-out rows never cross the network.
     """
-    summaries = pane_summaries(transactions, windows.slide, F.count("*").alias("row_count"))
     if windows.panes > 1:
         reach = windows.panes - 1
         size, pane, block = block_size(reach), F.col("pane"), F.col("block")

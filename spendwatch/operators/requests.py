@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwatch import settings
-from spendwatch.functions.clock import HOUR, interval_of, more_than_apart
+from spendwatch.functions.clock import HOUR, MICROSECOND, interval_of, more_than_apart
 from spendwatch.functions.moments import named
 from spendwatch.operators.ordered import first_per_group
 from spendwatch.operators.serving import metrics_order, summary_figures
@@ -42,14 +44,24 @@ def summary_requests(requests: DataFrame) -> DataFrame:
     return filled.withColumn("reason", _outside("lookback_minutes", lookback))
 
 
+def _lookback_start() -> Column:
+    reach = F.col("lookback_minutes").cast("long") * _MICROS_PER_MINUTE
+    return F.timestamp_micros(F.unix_micros("requested_at") - reach)
+
+
+def earliest_start(requests: DataFrame) -> datetime | None:
+    """The time before which no accepted request sees anything, so that no older row need be read."""
+    (start,) = accepted(requests).agg(F.unix_micros(F.min(_lookback_start()))).first()
+    return None if start is None else datetime.fromtimestamp(0, UTC) + start * MICROSECOND
+
+
 def _seen_by(requests: DataFrame, rows: DataFrame, time: str, *keys: str) -> DataFrame:
     """Pair each request with the rows that were stored by then and lie within its lookback.
 
     The range condition is turned into an equi-join on hourly slots. A row has one slot, and a
     request lists the at most 27 in which it can see anything.
     """
-    reach = F.col("lookback_minutes").cast("long") * _MICROS_PER_MINUTE
-    start = F.timestamp_micros(F.unix_micros("requested_at") - reach)
+    start = _lookback_start()
     hours = F.sequence(interval_of(start, HOUR), interval_of("requested_at", HOUR) + 1)
     asking = requests.withColumn("_since", start).withColumn(
         "_slot", F.explode(F.array_append(hours, _FAR_AHEAD))

@@ -91,6 +91,13 @@ def outliers_against(
     return outliers_among(paned, suspects, PANE_KEY, threshold).drop("pane")
 
 
+def scores_against(events: DataFrame, panes: DataFrame, policy: Policy) -> DataFrame:
+    """Add each event's ``z_score`` from given pane summaries; null where it has no baseline."""
+    baselines = with_baselines(panes, {"baseline": policy}).select(*PANE_KEY, "baseline")
+    paired = with_pane(events, policy.slide).join(baselines, PANE_KEY, "left")
+    return paired.select(*events.columns, score_against("baseline").alias("z_score"))
+
+
 def flag_outliers(
     events: DataFrame, policy: Policy = NewestWindow(), threshold: float = THRESHOLD
 ) -> DataFrame:

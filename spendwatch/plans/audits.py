@@ -34,8 +34,8 @@ def result_table_health(
     """Whether each result table is still written to, and how many rows are overdue to expire."""
     data = Dataset(spark, data_dir)
     reports = []
-    for name, (schema, time_column) in RESULT_TABLES.items():
-        health = audits.table_health(data.table(name, schema), time_column, now, max_silence, keep)
+    for name, (_, time_column) in RESULT_TABLES.items():
+        health = audits.table_health(data.results(name), time_column, now, max_silence, keep)
         reports.append(health.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, reports)
 

@@ -5,6 +5,9 @@ from datetime import UTC, datetime
 # The moment at which the stored tables are read when a job is given no ``now``.
 NOW = datetime(2024, 3, 10, 23, 30, tzinfo=UTC)
 
+# The midnight after it, at which the processor is stopped for its tables to be expired.
+RESUMED_AT = datetime(2024, 3, 11, tzinfo=UTC)
+
 # The archive's last day is held out from training, and the archive ends with it.
 HOLDOUT_START = datetime(2024, 2, 29, tzinfo=UTC)
 ARCHIVE_END = datetime(2024, 3, 1, tzinfo=UTC)

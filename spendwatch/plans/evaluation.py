@@ -25,7 +25,8 @@ def detector_evaluation(
     """Store the live detector's flags, without labels, and then measure them against the labels."""
     events, folder = archived_events(spark, data_dir), job_folder(spark, output, "evaluation")
     flags = DatedTable(folder / "anomalies", ANOMALIES, "event_time")
-    flags.write(stamped(flag_outliers(events.drop(evaluation.LABEL), NewestWindow(), threshold)))
+    outliers = flag_outliers(events.drop(evaluation.LABEL), NewestWindow(), threshold)
+    flags.write(stamped(outliers), covering=events.select("event_time"))
     return evaluation.evaluate_flags(events, flags.read())
 
 

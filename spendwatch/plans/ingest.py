@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch import schemas
+from spendwatch.operators.differences import balance, gained
+from spendwatch.operators.drift import field_usage
 from spendwatch.operators.messages import encode, payload_bytes, without_accepted_bytes
 from spendwatch.operators.validation import accepted, events_of, non_events, rejected
 from spendwatch.plans.inputs import decoded_topic
@@ -30,6 +32,11 @@ def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that senders really use: what decoding ignores, converts or loses."""
+    return field_usage(on_all_cores(Dataset(spark, data_dir).messages()))
+
+
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -38,10 +45,11 @@ def quarantine_bad_messages(
     valid = DatedTable(folder / "transactions", schemas.TRANSACTIONS, "event_time")
     rejects = DatedTable(folder / "rejects", schemas.REJECTED_MESSAGES, "broker_time")
     decoded = materialize(without_accepted_bytes(decoded_topic(spark, data_dir)))
+    received = accepted(decoded).withColumnRenamed("broker_time", "received_at")
     write_together(
         spark,
-        lambda: valid.write(accepted(decoded).withColumnRenamed("broker_time", "received_at")),
-        lambda: rejects.write(rejected(decoded)),
+        lambda: valid.write(received, covering=decoded.select("event_time")),
+        lambda: rejects.write(rejected(decoded), covering=decoded.select("broker_time")),
     )
     return rejects.read().select(
         *schemas.ADDRESS_COLUMNS, "reason", payload_bytes().alias("payload_bytes")
@@ -53,14 +61,18 @@ def publish_transactions(
 ) -> DataFrame:
     """Publish the archive's events to a message folder, and set the other rows aside.
 
-    Returns the written messages as text, with the time and the amount that they decode to.
+    A later run publishes the events that the folder lacks, repeats included. Returns all written
+    messages as text, with the time and the amount that they decode to.
     """
     folder, archive = job_folder(spark, output, "publish"), Dataset(spark, data_dir).transactions()
     topic = FolderTopic(folder / "topic")
+    messages, arrivals = encode(on_all_cores(events_of(archive))), archive.select("received_at")
+    if topic.folder.names():
+        messages = gained(balance(messages, topic.read()))
     write_together(
         spark,
-        lambda: topic.publish(encode(on_all_cores(events_of(archive))), label="archive"),
-        lambda: store_by_date(non_events(archive), folder / "unpublished", "received_at"),
+        lambda: topic.publish(messages),
+        lambda: store_by_date(non_events(archive), folder / "unpublished", "received_at", arrivals),
     )
     text = F.col("msg_value").cast("string")
     payload = F.from_json(text, "timestamp string, amount double")

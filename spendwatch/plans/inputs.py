@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,9 @@ from spendwatch.operators.messages import decode, decoded_events
 from spendwatch.operators.scoring import score_events
 from spendwatch.operators.skew import heavy_users
 from spendwatch.operators.validation import events_of
+from spendwatch.schemas import RESULT_TABLES
 from spendwatch.session import on_all_cores
+from spendwatch.sources.database import DatabaseTable, open_database
 from spendwatch.sources.datasets import Dataset
 
 
@@ -35,6 +40,17 @@ def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_senders(spark: SparkSession, data_dir: str) -> list[str]:
-    """The topic's heavy users, going by message keys, which spares decoding it an extra time."""
-    keys = Dataset(spark, data_dir).messages().select(F.col("msg_key").cast("string"))
-    return heavy_users(keys.toDF("user_id"))
+    """The topic's heavy users. Picking one field out of each payload spares decoding it twice."""
+    user = F.get_json_object(F.col("msg_value").cast("string"), "$.user_id")
+    return heavy_users(Dataset(spark, data_dir).messages().select(user.alias("user_id")))
+
+
+@contextmanager
+def loaded_database(spark: SparkSession, data_dir: str) -> Iterator[list[DatabaseTable]]:
+    """The database's two result tables, with the folder's history appended as one batch."""
+    with open_database(spark) as database:
+        tables = [database.table(name, *layout) for name, layout in RESULT_TABLES.items()]
+        for table in tables:
+            table.create_if_missing()
+            table.append(Dataset(spark, data_dir).table(table.name, table.schema), "history")
+        yield tables

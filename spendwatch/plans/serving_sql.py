@@ -106,3 +106,12 @@ WHERE accepted GROUP BY request_id, accepted
 UNION ALL BY NAME
 SELECT request_id, accepted FROM calls WHERE NOT accepted
 """
+
+THREE_ANSWERS = f"""
+SELECT 'metrics' AS endpoint, window_start AS row_time, user_id, * EXCLUDE (window_start, user_id)
+FROM ({METRICS_PAGE})
+UNION ALL BY NAME
+SELECT 'anomalies' AS endpoint, * RENAME (event_time AS row_time) FROM ({ANOMALIES_PAGE})
+UNION ALL BY NAME
+SELECT 'summary' AS endpoint, * FROM ({SUMMARY})
+"""

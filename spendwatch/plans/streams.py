@@ -1,41 +1,43 @@
 """Jobs that play recorded traffic through the streaming queries, and return what those stored.
 
 The queries are the ones that run live; only the source differs. Tables, checkpoints and the
-recording's position all lie in ``output``, so a job that is given the same folder again resumes.
+recording's position all lie in ``output``, so a job that is given the same folder again resumes,
+and takes whatever the recording has gained meanwhile.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch import schemas
-from spendwatch.functions.clock import DAY, floor_time
+from spendwatch.functions.clock import DAY, floor_time, in_utc
 from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.messages import encode
-from spendwatch.operators.revisions import current_revisions
+from spendwatch.operators.revisions import current_baselines, current_revisions, newest_window_rows
 from spendwatch.operators.serving import summary
 from spendwatch.operators.validation import events_of
-from spendwatch.plans.defaults import ARCHIVE_END
+from spendwatch.plans.defaults import ARCHIVE_END, NOW, RESUMED_AT
 from spendwatch.plans.inputs import archived_events
 from spendwatch.settings import RETENTION, SUMMARY_LOOKBACK, TRIGGER_INTERVAL
 from spendwatch.sources.datasets import Dataset
-from spendwatch.sources.folders import Folder, job_folder
+from spendwatch.sources.folders import Folder, OwnFolder, job_folder
 from spendwatch.sources.replay import Replay
-from spendwatch.sources.snapshots import Snapshots
+from spendwatch.sources.retention import Retention
 from spendwatch.sources.tables import BatchLog
 from spendwatch.sources.topics import FolderTopic
-from spendwatch.streaming import counters, landing, metrics, processor, stateful
+from spendwatch.sources.upserts import UpsertTable
+from spendwatch.streaming import counters, landing, metrics, patient, processor, stateful
 from spendwatch.streaming.drill import CrashingSink
 from spendwatch.streaming.lateness import LatenessReport
-from spendwatch.streaming.patient import PatientScorer
-from spendwatch.streaming.results import ResultTables, reject_log
+from spendwatch.streaming.results import ResultTables, late_log, reject_log
 from spendwatch.streaming.runtime import Running, StreamSettings, with_restarts
 
 # Where the result depends on the batches, a batch is this much arrival time.
@@ -54,6 +56,10 @@ def _settings(folder: Folder, trigger: timedelta | None = NO_PAUSE) -> StreamSet
     return StreamSettings(folder / "checkpoints", trigger)
 
 
+def _sized_for(rows: DataFrame, settings: StreamSettings) -> StreamSettings:
+    return replace(settings, expected_users=rows.agg(F.approx_count_distinct("user_id")).first()[0])
+
+
 def _topic_by_period(data_dir: str, period: timedelta, folder: Folder) -> Replay:
     messages = Dataset(folder.spark, data_dir).messages()
     return Replay.by_period(messages, "broker_time", period, folder / "replay")
@@ -66,6 +72,30 @@ def _play(replay: Replay, *starters: Callable[[DataFrame], StreamingQuery | Runn
     return running
 
 
+def _play_with_restarts(
+    replay: Replay,
+    start: Callable[[DataFrame], StreamingQuery | Running],
+    last_slice: float = math.inf,
+) -> None:
+    """Start queries that end once they have caught up, anew for every slice of the recording."""
+
+    def catch_up() -> None:
+        with Running(partial(start, replay.stream())) as running:
+            running.wait()
+
+    if replay.has_begun():
+        catch_up()
+    while replay.release_next(last_slice):
+        catch_up()
+
+
+def _load_history(data: Dataset, name: str, log: BatchLog) -> None:
+    if not log.has("history"):
+        rows = data.table(name, schemas.RESULT_TABLES[name][0])
+        unknown = {column: F.lit(None) for column in log.schema.names if column not in rows.columns}
+        log.append(rows.withColumns(unknown), "history")
+
+
 def _with_batch_start(log: DataFrame, period: timedelta) -> DataFrame:
     """A changed window's latest arrival is in the batch that changed it, and so names the batch."""
     return log.withColumn("batch_start", floor_time("last_arrival", period))
@@ -100,7 +130,7 @@ def live_two_query_processor(
     """
     folder, data = job_folder(spark, output, "side-by-side"), Dataset(spark, data_dir)
     tables = ResultTables.in_folder(folder)
-    tables.metrics.append(data.metrics().withColumn("last_arrival", F.lit(None)), "history")
+    _load_history(data, "window_metrics", tables.metrics)
     replay = Replay.in_parts(data.messages(), "broker_time", batches, folder / "replay")
     settings = _settings(folder, trigger)
     with processor.start_side_by_side(replay.stream(), tables, settings) as running:
@@ -110,6 +140,69 @@ def live_two_query_processor(
     return tables.anomalies.read().select(*_FLAG_COLUMNS)
 
 
+def live_five_minute_processor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: timedelta = BATCH_PERIOD,
+    output: str | None = None,
+) -> DataFrame:
+    """The processor with five-minute baselines, restarted as the topic grows. Explains each message.
+
+    A message's ``outcome`` is ``invalid``, ``late``, ``waiting`` for a later run, ``no_baseline``,
+    ``flagged`` or ``normal``. It is read from what the processor has stored.
+    """
+    folder = job_folder(spark, output, "five-minute")
+    tables, settings = ResultTables.in_folder(folder), _settings(folder, trigger=None)
+    scores = BatchLog(folder / "scores", patient.SCORES, "event_time")
+    _play_with_restarts(
+        _topic_by_period(data_dir, period, folder),
+        lambda messages: processor.start_five_minute(messages, tables, settings, scores),
+    )
+    return patient.PatientScorer(tables, settings, scores).outcomes()
+
+
+def processor_retention_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = RESUMED_AT,
+    keep: timedelta = RETENTION,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the processor on its stored history, expire its tables at ``now``, and resume it.
+
+    Expired dates are deleted if the job made the folder itself, and are retired in a given
+    ``output``. Returns the rows and users that each table then has per date.
+    """
+    folder, data = job_folder(spark, output, "retention-cycle"), Dataset(spark, data_dir)
+    tables, settings = ResultTables.in_folder(folder), _settings(folder, trigger=None)
+    logs = {"window_metrics": tables.metrics, "anomalies": tables.anomalies}
+    for name, log in logs.items():
+        _load_history(data, name, log)
+    is_later = (F.col("broker_time") >= F.lit(in_utc(now))).cast("int")
+    replay, retention = Replay(data.messages(), is_later, folder / "replay"), Retention(now, keep)
+    start = partial(processor.start_engine, tables=tables, settings=settings)
+
+    _play_with_restarts(replay, start, last_slice=0)
+    for log in logs.values():
+        if isinstance(folder, OwnFolder):
+            retention.clean_up(log, folder)
+        else:
+            retention.expire(log)
+    _play_with_restarts(replay, start)
+
+    stored = (
+        log.read().select(F.lit(name).alias("table_name"), schemas.DATE_COLUMN, "user_id")
+        for name, log in logs.items()
+    )
+    return (
+        reduce(DataFrame.union, stored)
+        .groupBy("table_name", schemas.DATE_COLUMN)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+    )
+
+
 def stream_window_metrics(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -125,15 +218,26 @@ def stream_window_metrics(
 def stream_anomaly_scoring(
     spark: SparkSession, data_dir: str, *, batches: int = BATCH_COUNT, output: str | None = None
 ) -> DataFrame:
-    """Flag the topic against every stored revision of each user's newest window."""
+    """Flag the topic against every stored revision of each user's newest window.
+
+    A second query follows the metrics table, so that scoring reads only those revisions.
+    """
     folder, data = job_folder(spark, output, "scoring"), Dataset(spark, data_dir)
-    tables = ResultTables.in_folder(folder)
-    _play(
-        Replay.in_parts(data.messages(), "broker_time", batches, folder / "replay"),
-        lambda messages: processor.start_scoring(
-            messages, data.metrics, tables, _settings(folder), every_revision=True
-        ),
-    )
+    tables, settings = ResultTables.in_folder(folder), _settings(folder)
+    newest = UpsertTable(folder / "newest_revisions", schemas.BASELINES, newest_window_rows)
+    revisions = data.stream("window_metrics", schemas.WINDOW_METRICS)
+    with Running(lambda: processor.start_baseline_upsert(revisions, newest, settings)) as follower:
+
+        def stored_by_now() -> DataFrame:
+            follower.drain()
+            return newest.candidates()
+
+        _play(
+            Replay.in_parts(data.messages(), "broker_time", batches, folder / "replay"),
+            lambda messages: processor.start_scoring(
+                messages, stored_by_now, tables, settings, every_revision=True
+            ),
+        )
     return tables.anomalies.read().select(*_FLAG_COLUMNS)
 
 
@@ -148,13 +252,7 @@ def stream_late_data(
     folder = job_folder(spark, output, "late-data")
     replay, tables = _topic_by_period(data_dir, period, folder), ResultTables.in_folder(folder)
     report, settings = LatenessReport(folder), _settings(folder)
-
-    def drain() -> None:
-        running.drain()
-        report.update(running.queries[0])
-
-    with processor.start_logging(replay.stream(), tables, settings) as running:
-        replay.play(drain)
+    _play(replay, lambda messages: processor.start_audited_logging(messages, tables, report, settings))
     log = _with_batch_start(tables.metrics.read(), period)
     return log.select("batch_start", *schemas.METRIC_COLUMNS)
 
@@ -209,10 +307,12 @@ def stream_stateful_scores(
     folder, data = job_folder(spark, output, "stateful"), Dataset(spark, data_dir)
     scores = BatchLog(folder / "scores", stateful.SCORES, "event_time")
     archive = data.transactions().select(*schemas.TRANSACTION_KEY)
-    policy, settings = NewestWindow(max_age=max_age), _settings(folder)
+    policy, settings = NewestWindow(max_age=max_age), _sized_for(archive, _settings(folder))
     _play(
         Replay.in_parts(archive, "event_time", batches, folder / "replay"),
-        lambda rows: stateful.start_stateful_scoring(events_of(rows), scores, policy, settings),
+        lambda rows: stateful.start_stateful_scoring(
+            events_of(rows), scores, late_log(folder), policy, settings
+        ),
     )
     return scores.read().select(*stateful.SCORES.names)
 
@@ -227,7 +327,7 @@ def stream_closed_window_anomalies(
     """Flag the out-of-order topic against whole five-minute windows, waiting for stragglers."""
     folder = job_folder(spark, output, "closed-window")
     tables = ResultTables.in_folder(folder)
-    scorer = PatientScorer(tables, _settings(folder))
+    scorer = patient.PatientScorer(tables, _settings(folder))
     finished = _play(_topic_by_period(data_dir, period, folder), scorer.start)
     scorer.flush(*finished.queries)
     return tables.anomalies.read().select(*_FLAG_COLUMNS)
@@ -254,7 +354,7 @@ def stream_baseline_upsert(
 ) -> DataFrame:
     """Follow the metrics log, and keep a small table of one current baseline per user."""
     folder = job_folder(spark, output, "baselines")
-    table = Snapshots(folder / "baselines", schemas.BASELINES)
+    table = UpsertTable(folder / "baselines", schemas.BASELINES, current_baselines)
     log = Dataset(spark, data_dir).metrics().select(*schemas.BASELINES.names)
     _play(
         Replay.in_parts(log, "inserted_at", batches, folder / "replay"),
@@ -288,15 +388,15 @@ def replay_end_to_end(
 ) -> DataFrame:
     """The whole chain: publish the archive, stream it into both tables, and serve the summary."""
     folder = job_folder(spark, output, "end-to-end")
-    tables, settings = ResultTables.in_folder(folder), _settings(folder)
-    published = encode(archived_events(spark, data_dir))
+    events = archived_events(spark, data_dir)
+    tables, settings = ResultTables.in_folder(folder), _sized_for(events, _settings(folder))
     decoded = FolderTopic(folder / "events", schemas.STREAMED_TRANSACTIONS)
     _play(
-        Replay.in_parts(published, "broker_time", batches, folder / "topic"),
+        Replay.in_parts(encode(events), "broker_time", batches, folder / "topic"),
         lambda messages: landing.start_decoding(messages, decoded, tables.rejects, settings),
         lambda _: metrics.start_metrics(decoded.stream(), "received_at", tables.metrics, settings),
         lambda _: stateful.start_stateful_scoring(
-            decoded.stream(), tables.anomalies, NewestWindow(), settings, flags_only=True
+            decoded.stream(), tables.anomalies, tables.late, NewestWindow(), settings, flags_only=True
         ),
     )
     return summary(tables.anomalies.read(), now, minutes)

@@ -90,3 +90,59 @@ FROM anomalies GROUP BY 1
 LAST_DAY_SUMMARY = f"""
 SELECT {sql.SUMMARY_FIGURES} FROM ({NEWEST_WINDOW_FLAGS}) WHERE event_time >= {sql.HOLDOUT_START}
 """
+
+MESSAGE_OUTCOMES = f"""
+WITH last AS (SELECT epoch_us(max(event_time)) // 1000 * 1000 - 60000000 AS mark FROM {TOPIC_EVENTS}),
+judged AS (
+    SELECT partition_id, msg_offset, z_score, CASE
+        WHEN pane * {sql.PANE_MICROS} > (FROM last) THEN 'waiting'
+        WHEN z_score IS NULL THEN 'no_baseline'
+        WHEN {sql.flagged()} THEN 'flagged' ELSE 'normal' END AS verdict
+    FROM {sql.scored(sql.CLOSED_WINDOW, _ON_TIME)}
+)
+SELECT partition_id, msg_offset,
+    coalesce(verdict, CASE WHEN pane IS NULL THEN 'invalid' ELSE 'late' END) AS outcome,
+    CASE WHEN verdict <> 'waiting' THEN z_score END AS z_score
+FROM topic_messages LEFT JOIN {TOPIC_EVENTS} USING (partition_id, msg_offset)
+LEFT JOIN judged USING (partition_id, msg_offset)
+"""
+
+
+def _flags_against(log: str, events: str) -> str:
+    return f"""
+    SELECT event_time, user_id FROM {events} JOIN (
+        SELECT * FROM {log} m
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {sql.BASELINE_ORDER}) = 1
+    ) USING (user_id) WHERE {sql.flagged(sql.z_score("mean_amount", "stddev_amount"))}"""
+
+
+_MIDNIGHT, _FIRST_KEPT = "TIMESTAMPTZ '2024-03-11 00:00:00+00'", "TIMESTAMPTZ '2024-03-04 00:00:00+00'"
+
+ROWS_AFTER_EXPIRY_AND_RESUMING = f"""
+WITH events AS MATERIALIZED (SELECT *, broker_time >= {_MIDNIGHT} AS later FROM {TOPIC_EVENTS}),
+first_events AS (FROM events WHERE NOT later),
+kept AS (
+    FROM (
+        FROM window_metrics UNION ALL BY NAME
+        SELECT window_start, window_end, user_id, {STATISTICS}, 'infinity'::TIMESTAMPTZ AS inserted_at
+        FROM {in_windows("first_events")} GROUP BY 1, 2, 3
+    ) WHERE window_start >= {_FIRST_KEPT}
+),
+metrics AS (
+    SELECT window_start, user_id FROM kept UNION ALL
+    SELECT DISTINCT window_start, user_id FROM {in_windows("events")} WHERE later AND
+        coalesce(window_end > (SELECT max(event_time) FROM first_events) - INTERVAL 1 MINUTE, true)
+),
+flags AS (
+    FROM (
+        SELECT event_time, user_id FROM anomalies
+        UNION ALL {_flags_against("window_metrics", "first_events")}
+    ) WHERE event_time >= {_FIRST_KEPT}
+    UNION ALL {_flags_against("kept", "(FROM events WHERE later)")}
+)
+SELECT table_name, {sql.utc_date("moment")} AS utc_date,
+    count(*) AS row_count, count(DISTINCT user_id) AS user_count
+FROM (
+    SELECT 'window_metrics', * FROM metrics UNION ALL SELECT 'anomalies', * FROM flags
+) stored (table_name, moment, user_id) GROUP BY 1, 2
+"""

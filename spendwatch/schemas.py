@@ -92,6 +92,8 @@ STREAMED_TRANSACTIONS = StructType(ADDRESS + TRANSACTIONS.fields)
 STREAMED_ANOMALIES = StructType(ADDRESS + ANOMALIES.fields)
 STREAMED_METRICS = StructType(WINDOW_METRICS.fields + optional(last_arrival=TIME))
 
+LATE_EVENTS = StructType(required(user_id=TEXT, event_time=TIME, amount=DOUBLE, reason=TEXT))
+
 BASELINES = StructType(
     required(user_id=TEXT, window_end=TIME, event_count=LONG, mean_amount=DOUBLE)
     + optional(stddev_amount=DOUBLE)

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendwatch.functions.clock import in_utc
 from spendwatch.functions.scores import is_finite
-from spendwatch.schemas import DOUBLE, TEXT, optional
+from spendwatch.schemas import DOUBLE, TEXT, optional, required
 from spendwatch.session import is_single_process
-from spendwatch.sources.tables import conform, no_rows
+from spendwatch.sources.tables import conform, no_rows, since
 
 # Session settings with this prefix are JDBC options: url, user, password, numPartitions and so on.
 SETTINGS_PREFIX = "spark.spendwatch.jdbc."
@@ -24,6 +26,10 @@ SETTINGS_PREFIX = "spark.spendwatch.jdbc."
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
 _NON_FINITE = "non_finite"
+_BATCH = "batch"
+
+# Outside PostgreSQL, Spark stores text in a type that cannot be indexed or compared.
+_INDEXABLE_TYPES = f"user_id VARCHAR(4000), {_BATCH} VARCHAR(200)"
 
 
 @dataclass(frozen=True)
@@ -36,21 +42,31 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database that the session's settings name, if they name one."""
+        if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+            return None
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, options) if "url" in options else None
+        return cls(spark, options)
 
     @property
-    def stores_non_finite(self) -> bool:
-        """Whether a floating-point column can hold NaN and the infinities."""
+    def is_postgres(self) -> bool:
+        """PostgreSQL can store NaN and the infinities, and index text of undeclared length."""
         return self.options["url"].startswith("jdbc:postgresql:")
 
     def table(self, name: str, schema: StructType, time_column: str) -> DatabaseTable:
         return DatabaseTable(self, name, schema, time_column)
 
+    def connect(self) -> closing:
+        """A JDBC connection for the statements that Spark's source cannot send."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        return closing(java.sql.DriverManager.getConnection(self.options["url"], properties))
+
 
 @contextmanager
 def open_database(spark: SparkSession) -> Iterator[Database]:
@@ -74,7 +90,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An append-only table. A batch that is run again is appended again: writes are at least once.
+    """A table of labelled batches. A batch that is run again takes the place of its first attempt.
 
     Where the database has no NaN or infinity, such a value is stored as 0, noted in an extra column
     and restored on reading.
@@ -86,13 +102,33 @@ class DatabaseTable:
     time_column: str
 
     def create_if_missing(self) -> None:
-        """Create the table, with NOT NULL on the required columns, unless it exists."""
+        """Create the table and its indexes, unless they exist. Required columns are NOT NULL."""
         note = optional(**{_NON_FINITE: TEXT}) if self._escaped else []
-        empty = no_rows(self.database.spark, StructType(self.schema.fields + note))
-        self._writer(empty).save(mode="ignore")
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        rows = conform(rows, self.schema)
+        columns = StructType(self.schema.fields + required(**{_BATCH: TEXT}) + note)
+        types = {} if self.database.is_postgres else {"createTableColumnTypes": _INDEXABLE_TYPES}
+        self._writer(no_rows(self.database.spark, columns)).save(mode="ignore", **types)
+        newest_first = f'"{self.time_column}" DESC'
+        wanted = {
+            f"{self.name}_by_user": f'"user_id", {newest_first}',
+            f"{self.name}_by_time": newest_first,
+            f"{self.name}_by_batch": f'"{_BATCH}"',
+        }
+        for index in sorted(wanted.keys() - self.indexes()):
+            self._execute(f"CREATE INDEX {index} ON {self.name} ({wanted[index]})")
+
+    def indexes(self) -> set[str]:
+        """The names of the table's indexes, in lower case."""
+        with self.database.connect() as connection:
+            catalog, names = connection.getMetaData(), set()
+            table = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            found = catalog.getIndexInfo(None, None, table, False, True)
+            while found.next():
+                names.add(found.getString("INDEX_NAME"))
+        return {name.lower() for name in names if name}
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        self._execute(f'DELETE FROM {self.name} WHERE "{_BATCH}" = ?', batch)
+        rows = conform(rows, self.schema).withColumn(_BATCH, F.lit(batch))
         if self._escaped:
             odd = {name: ~is_finite(F.col(name)) for name in self._escaped}
             note = F.struct(*(F.when(odd[name], F.col(name)).alias(name) for name in odd))
@@ -104,26 +140,43 @@ class DatabaseTable:
             )
         self._writer(rows).save(mode="append")
 
-    def read(self) -> DataFrame:
-        """Scan the table in parallel slices of its time column. Filters run in the database."""
+    def read(self, start: datetime | None = None) -> DataFrame:
+        """Scan the rows from ``start`` on, in parallel slices of time. Filters run in the database."""
+        rows = self._scan(start)
+        return self._restored(rows if start is None else since(rows, self.time_column, start))
+
+    def read_except(self, batch: str) -> DataFrame:
+        return self._restored(self._scan(None).where(F.col(_BATCH) != batch))
+
+    def kept_from(self) -> None:
+        """Expiring rows is left to the database."""
+
+    def _scan(self, start: datetime | None) -> DataFrame:
         time = f'"{self.time_column}"'
         span = f"(SELECT MIN({time}) AS earliest, MAX({time}) AS latest FROM {self.name}) span"
         ends = self._reader().option("dbtable", span).load()
-        first, last = ends.select(*(F.col(end).cast("string") for end in ends.columns)).first()
-        reader = self._reader()
-        if first is not None:
-            reader = reader.options(
-                partitionColumn=self.time_column, lowerBound=first, upperBound=last
-            )
-        rows = reader.load()
+        bounds = (F.greatest(end, F.lit(start and in_utc(start))) for end in ends.columns)
+        first, last = ends.select(*(bound.cast("string") for bound in bounds)).first()
+        if first == last:
+            return self._reader().load()
+        return self._reader().load(partitionColumn=self.time_column, lowerBound=first, upperBound=last)
+
+    def _execute(self, statement: str, *texts: str) -> None:
+        with self.database.connect() as connection:
+            prepared = connection.prepareStatement(statement)
+            for position, text in enumerate(texts, 1):
+                prepared.setString(position, text)
+            prepared.executeUpdate()
+
+    def _restored(self, rows: DataFrame) -> DataFrame:
         if self._escaped:
             note = F.from_json(_NON_FINITE, StructType([self.schema[n] for n in self._escaped]))
             rows = rows.withColumns({name: F.coalesce(note[name], name) for name in self._escaped})
-        return conform(rows, self.schema)
+        return rows.select(*self.schema.names)
 
     @property
     def _escaped(self) -> list[str]:
-        if self.database.stores_non_finite:
+        if self.database.is_postgres:
             return []
         return [column.name for column in self.schema if column.dataType == DOUBLE]
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendwatch import schemas
+from spendwatch.sources.database import Database
 from spendwatch.sources.folders import Folder
+from spendwatch.sources.tables import PartitionedTable, since
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,26 @@ class Dataset:
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Any table of the folder. Without ``schema``, the files' own is used."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return self._scan(name, schema) if schema else self.spark.read.parquet(self.path(name))
+
+    def results(self, name: str, start: datetime | None = None) -> DataFrame:
+        """One of the two result tables, from where the processor stores it under these settings.
+
+        That is the configured database, or else this folder. Rows before ``start`` are not read.
+        """
+        schema, time_column = schemas.RESULT_TABLES[name]
+        if database := Database.from_settings(self.spark):
+            return database.table(name, schema, time_column).read(start)
+        return self._scan(name, schema, time_column, start)
+
+    def _scan(
+        self, name: str, schema: StructType, time_column: str = "", start: datetime | None = None
+    ) -> DataFrame:
+        written = PartitionedTable(Folder(self.spark, self.folder) / name, schema, time_column)
+        if written.has_dates():
+            return written.read(start)
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows if start is None else since(rows, time_column, start)
 
     def stream(self, name: str, schema: StructType) -> DataFrame:
         """A table as a stream whose first batch is everything that is there at the start."""

@@ -57,6 +57,11 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if target.exists() or not system.rename(path, target._resolve()[1]):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.functions.clock import interval_of
-from spendwatch.sources.folders import Folder, OwnFolder
+from spendwatch.operators.differences import balance, gained, has_losses
+from spendwatch.sources.folders import Folder, OwnFolder, scratch_tables
 
 _SLICE = "slice"
 _FILES_PER_CORE = 8
@@ -28,17 +30,33 @@ class Replay:
     All slices are written in one parallel job, each as many files. Releasing one renames its folder
     into the stream's inbox, so the stream sees all of it or none. What has been released is visible
     in the folders, so a new `Replay` on the same folder goes on where the last one stopped.
+
+    If the recording has grown since then, its new rows are sliced too and follow the others. If rows
+    have changed or gone, what the streams have stored cannot be continued, and an error says so.
     """
 
     def __init__(self, rows: DataFrame, slice_number: Column, folder: Folder) -> None:
         self._schema = rows.schema
         self._held, self._inbox = folder / "held", folder / "inbox"
-        if not self._held.exists():
-            draft = OwnFolder(folder, "_draft")
-            sliced = rows.withColumn(_SLICE, slice_number)
-            draft.write_rows(sliced, _SLICE, maxRecordsPerFile=_rows_per_file(rows))
-            draft.move_to(self._held)
         self._inbox.create()
+        if not self._held.names():
+            self._hold(rows, slice_number)
+            return
+        reader = folder.spark.read.schema(self._schema)
+        sliced = reader.parquet(self._held.path, self._inbox.path, recursiveFileLookup=True)
+        with scratch_tables(folder.spark) as save:
+            changes = save(balance(rows, sliced))
+            if has_losses(changes):
+                raise ValueError(f"rows replayed in {folder.path} have changed: use a new output")
+            if not changes.isEmpty():
+                self._hold(gained(changes), slice_number)
+
+    def _hold(self, rows: DataFrame, slice_number: Column) -> None:
+        """Slice ``rows`` as the next instalment of the recording."""
+        draft = OwnFolder(self._held, "_draft")
+        sliced = rows.withColumn(_SLICE, slice_number)
+        draft.write_rows(sliced, _SLICE, maxRecordsPerFile=_rows_per_file(rows))
+        draft.move_to(self._held / f"{len(self._held.names()):06d}")
 
     @classmethod
     def by_period(cls, rows: DataFrame, time: str, period: timedelta, folder: Folder) -> Replay:
@@ -63,13 +81,15 @@ class Replay:
         """Whether any slice has been released, by this run or an earlier one."""
         return bool(self._inbox.names())
 
-    def release_next(self) -> bool:
-        """Release the oldest slice that is still held. False if there is none."""
-        numbers = [int(name.removeprefix(f"{_SLICE}=")) for name in self._held.names()]
-        if numbers:
-            oldest = min(numbers)
-            (self._held / f"{_SLICE}={oldest}").move_to(self._inbox / f"{_SLICE}{oldest}")
-        return bool(numbers)
+    def release_next(self, last_slice: float = math.inf) -> bool:
+        """Release the oldest held slice with a number up to ``last_slice``. False if there is none."""
+        for instalment in self._held.names():
+            held = self._held / instalment
+            numbers = [int(name.removeprefix(f"{_SLICE}=")) for name in held.names()]
+            if numbers and (oldest := min(numbers)) <= last_slice:
+                (held / f"{_SLICE}={oldest}").move_to(self._inbox / f"{instalment}-{oldest}")
+                return True
+        return False
 
     def play(self, drain: Callable[[], None]) -> None:
         """Release all slices. ``drain`` must wait until the readers have taken what is there."""

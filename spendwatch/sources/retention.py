@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from spendwatch.functions.clock import in_utc
 from spendwatch.settings import RETENTION
 from spendwatch.sources.folders import Folder, OwnFolder
-from spendwatch.sources.tables import PartitionedTable, since
+from spendwatch.sources.tables import PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,17 @@ class Retention:
 
     def visible(self, table: PartitionedTable) -> DataFrame:
         """The rows that readers may see."""
-        return since(table.read(), table.time_column, self.cutoff)
+        return table.read(self.cutoff)
 
-    def expired_folders(self, table: PartitionedTable) -> list[Folder]:
-        """The folders of the dates that lie wholly before the cutoff. No rows are read."""
-        first_kept = self.cutoff.date().isoformat()
-        return [folder for day, folder in table.date_folders().items() if day < first_kept]
+    def expire(self, table: PartitionedTable) -> list[Folder]:
+        """Retire the dates that lie wholly before the cutoff, without reading a row.
+
+        Returns the folders that nothing reads any more.
+        """
+        table.expire_before(self.cutoff.date().isoformat())
+        return table.retired_folders()
 
     def clean_up(self, table: PartitionedTable, owner: OwnFolder) -> None:
-        """Remove the expired dates of a table that this run wrote inside ``owner``."""
-        for folder in self.expired_folders(table):
+        """Expire a table that this run wrote inside ``owner``, and remove the expired dates."""
+        for folder in self.expire(table):
             owner.remove(folder)

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from spendwatch.functions.clock import in_utc, utc_date
+from spendwatch.functions.clock import DAY, in_utc, interval_of, utc_date
 from spendwatch.schemas import DATE_COLUMN
 from spendwatch.session import session_settings
-from spendwatch.sources.folders import PARQUET_SETTINGS, Folder
+from spendwatch.sources.folders import PARQUET_SETTINGS, Folder, OwnFolder
 
-BATCH_COLUMN = "batch"
+DECLARATION = "_schema.json"
+
+_DATE_PREFIX, _SLOT_PREFIX = f"{DATE_COLUMN}=", "slot="
+_LOG_COLUMNS = ["slot", "batch"]
+_SLOT = timedelta(minutes=5)
+_RECEIPTS = "_batches"
+
+# A date's folder with an entry of this name holds nothing that readers may see.
+_RETIRED = "_retired"
 
 
 class Sink(Protocol):
@@ -24,8 +35,14 @@ class Sink(Protocol):
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows of the batch with this label."""
 
-    def read(self) -> DataFrame:
-        """The rows stored so far."""
+    def read(self, start: datetime | None = None) -> DataFrame:
+        """The rows stored so far, or only those whose time is at or after ``start``."""
+
+    def read_except(self, batch: str) -> DataFrame:
+        """The stored rows, without those of an earlier attempt at this batch."""
+
+    def kept_from(self) -> str | None:
+        """The ISO date before which rows have expired, if any have."""
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -53,6 +70,28 @@ def since(rows: DataFrame, time_column: str, start: datetime) -> DataFrame:
     return rows.where(F.col(time_column) >= F.lit(start))
 
 
+def on_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The stored rows of some dates, given as days since 1970. No other date is opened."""
+    return rows.where(F.unix_date(DATE_COLUMN).isin(list(days)))
+
+
+def days_of(times: DataFrame) -> list[int]:
+    """The distinct UTC dates of a table's first column, as days since 1970."""
+    return [day for (day,) in times.select(interval_of(times[0], DAY)).distinct().collect()]
+
+
+def day_number(iso_date: str) -> int:
+    """Days since 1970. Senders' clocks reach beyond the years that Python's dates have."""
+    return int(np.datetime64(iso_date, "D").astype(int))
+
+
+def digests(rows: DataFrame, by: str) -> dict[str, str]:
+    """For each value of a column, a checksum of its rows that ignores their order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))
+    checksums = rows.groupBy(F.col(by).cast("string")).agg(F.hex(F.xxhash64(F.count("*"), total)))
+    return dict(checksums.collect())
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A time series with one folder per UTC date of ``time_column``.
@@ -67,27 +106,65 @@ class PartitionedTable:
 
     def create_if_missing(self) -> None:
         """Create the empty table. An existing one is left alone, but must have the same schema."""
-        declaration = self.folder / "_schema.json"
+        declaration = self.folder / DECLARATION
         if not declaration.exists():
             declaration.write_text(self.schema.json())
         elif declaration.read_text() != self.schema.json():
             raise ValueError(f"{self.folder.path} holds a table with another schema")
 
-    def read(self) -> DataFrame:
-        """The stored rows and their date. A table that was never written is empty."""
+    def read(self, start: datetime | None = None) -> DataFrame:
+        """The stored rows from ``start`` on, with their date. A table never written is empty.
+
+        Only the folders that can hold such rows are listed, so a lookback costs the same however
+        long the table has been written to.
+        """
+        spark, dates = self.folder.spark, self.date_folders()
+        if start is None:
+            folders = list(dates.values())
+        else:
+            start = in_utc(start)
+            first = day_number(start.date().isoformat())
+            folders = [folder for day, folder in dates.items() if day > first]
+            folders += _parts_from(dates[first], start) if first in dates else []
         schema = StructType([*self.schema.fields, StructField(DATE_COLUMN, DateType())])
-        if not self.folder.exists():
-            return no_rows(self.folder.spark, schema)
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path).drop(BATCH_COLUMN)
-
-    def date_folders(self) -> dict[str, Folder]:
-        """The folder of each stored date, by the date's ISO text."""
-        prefix = f"{DATE_COLUMN}="
-        return {
-            name.removeprefix(prefix): self.folder / name
-            for name in self.folder.names()
-            if name.startswith(prefix) and name[len(prefix)].isdigit()
-        }
+        if not folders:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*(folder.path for folder in folders)).drop(*_LOG_COLUMNS)
+        return rows if start is None else since(rows, self.time_column, start)
+
+    def has_dates(self) -> bool:
+        """Whether the folder is laid out by date."""
+        return bool(self._dates())
+
+    def date_folders(self) -> dict[int, Folder]:
+        """The folder of each date that readers see, by its days since 1970."""
+        return {day: at for day, at in self._dates().items() if not (at / _RETIRED).exists()}
+
+    def retired_folders(self) -> list[Folder]:
+        """The folders of the dates that no reader sees any more. Their owner may delete them."""
+        return [folder for folder in self._dates().values() if (folder / _RETIRED).exists()]
+
+    def retire(self, days: Iterable[int]) -> None:
+        """Withdraw the rows of these dates from all readers. No file is removed."""
+        stored = self.date_folders()
+        for day in stored.keys() & days:
+            (stored[day] / _RETIRED).create()
+
+    def expire_before(self, iso_date: str) -> None:
+        """Retire all earlier dates, and leave a record for those who derived something from them."""
+        if expired := [day for day in self._dates() if day < day_number(iso_date)]:
+            self.retire(expired)
+            (self.folder / "_kept_from" / iso_date).create()
+
+    def kept_from(self) -> str | None:
+        return max((self.folder / "_kept_from").names(), default=None)
+
+    def _dates(self) -> dict[int, Folder]:
+        names = [name for name in self.folder.names() if name.startswith(_DATE_PREFIX)]
+        dated = {name.removeprefix(_DATE_PREFIX): self.folder / name for name in names}
+        # Spark files rows without a time under a name that is no date. They count as the oldest.
+        return {day_number("NaT" if date[0] == "_" else date): at for date, at in dated.items()}
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn(DATE_COLUMN, utc_date(self.time_column))
@@ -96,50 +173,116 @@ class PartitionedTable:
         by_user = ["user_id"] if "user_id" in self.schema.names else []
         return [*by_user, F.desc(self.time_column)]
 
-    def _write(self, rows: DataFrame, *partitions: str) -> None:
-        with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-            (
-                rows.sortWithinPartitions(*partitions, *self._row_order())
-                .write.partitionBy(*partitions)
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(self.folder.path, mode="overwrite")
-            )
+
+def _parts_from(date: Folder, start: datetime) -> list[Folder]:
+    """The parts of the folder of ``start``'s date that can hold rows from then on."""
+    slots = [name for name in date.names() if name.startswith(_SLOT_PREFIX)]
+    first = timedelta(hours=start.hour, minutes=start.minute) // _SLOT
+    recent = [date / name for name in slots if int(name.removeprefix(_SLOT_PREFIX)) >= first]
+    return recent if slots else [date]
 
 
 class DatedTable(PartitionedTable):
     """A table that batch jobs write a whole date at a time."""
 
-    def write(self, rows: DataFrame, *, cluster: bool = False) -> None:
-        """Make ``rows`` the content of the dates that they fall on. Other dates stay as they are.
+    def write(
+        self, rows: DataFrame, *, covering: DataFrame | Collection[int] = (), cluster: bool = False
+    ) -> None:
+        """Make ``rows`` the content of the dates that they fall on, and of those ``covering`` names.
+
+        That is a list of days since 1970, or the times that the run looked at as a table of one
+        column. A covered date that gets no rows is retired. Other dates stay as they are.
 
         With ``cluster``, rows are first spread over tasks by ranges of date, user and time. Each
         file then covers a narrow run of users, and a busy date, user or instant is split over many
         files. Results that come straight out of a shuffle are already spread and can skip that.
         """
-        dated = self._dated(rows)
+        dated, stored = self._dated(rows), self.date_folders()
+        files_before = {day: folder.names() for day, folder in stored.items()}
         if cluster:
             dated = (
                 dated.withColumn("_task", F.spark_partition_id())
                 .repartitionByRange(DATE_COLUMN, *self._row_order(), "_task")
                 .drop("_task")
             )
-        self._write(dated, DATE_COLUMN)
+        with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+            (
+                dated.sortWithinPartitions(DATE_COLUMN, *self._row_order())
+                .write.partitionBy(DATE_COLUMN)
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.folder.path, mode="overwrite")
+            )
+        if unwritten := {day for day in stored if stored[day].names() == files_before[day]}:
+            covered = days_of(covering) if isinstance(covering, DataFrame) else covering
+            self.retire(unwritten.intersection(covered))
+
+    def refresh(self, sources: DataFrame, build: Callable[[list[int]], DataFrame]) -> None:
+        """Rewrite just the dates whose ``sources`` have changed since the last refresh.
+
+        ``sources`` has the rows that the table is derived from, each with a ``day`` that it affects.
+        ``build`` is given days, and must return at least their rows. The sources' checksums are
+        recorded last, so a refresh that fails is simply done again.
+        """
+        records = self.folder / "_sources"
+        earlier = [name for name in records.names() if name.isdigit()]
+        known = json.loads((records / earlier[-1]).read_text()) if earlier else {}
+        current = digests(sources, "day")
+        if days := sorted({int(day) for day, _ in known.items() ^ current.items()}):
+            self.write(on_days(self._dated(build(days)), days), covering=days)
+            (records / f"{len(earlier):09d}").write_text(json.dumps(current))
 
 
 class BatchLog(PartitionedTable):
     """A table that a stream appends to, exactly once.
 
-    Each batch has its own folder under each date. A batch that is run again after a failure takes
-    the place of its first attempt, and a batch without rows leaves no files.
+    A batch is written aside and then moved into place, a folder for each date that it has rows of.
+    What stays behind is its receipt, so a batch that is run again only finishes those moves. Within
+    a date, batches are filed under the five-minute slot of their newest row, and a lookback skips
+    all earlier slots. A batch without rows leaves no data files.
     """
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        labelled = self._dated(rows).withColumn(BATCH_COLUMN, F.lit(batch))
-        self._write(labelled, DATE_COLUMN, BATCH_COLUMN)
-
-
-def store_by_date(rows: DataFrame, folder: Folder, time_column: str) -> DataFrame:
+        receipts = self.folder / _RECEIPTS
+        staged = receipts / batch
+        if staged.exists():
+            # The state of a query advances only if each of its batches is computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            ordered = self._dated(rows).sortWithinPartitions(DATE_COLUMN, *self._row_order())
+            draft = OwnFolder(receipts, "_draft")
+            draft.write_rows(ordered, DATE_COLUMN)
+            draft.move_to(staged)
+        for date, slot in self._last_slots(staged).items():
+            place = self.folder / f"{_DATE_PREFIX}{date}" / f"{_SLOT_PREFIX}{slot}"
+            place.create()
+            (staged / f"{_DATE_PREFIX}{date}").move_to(place / f"batch={batch}")
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch is wholly in place, even if it had no rows."""
+        receipt = self.folder / _RECEIPTS / batch
+        return receipt.exists() and not receipt.names()
+
+    def batches(self) -> list[str]:
+        return list(filter(self.has, (self.folder / _RECEIPTS).names()))
+
+    def read_except(self, batch: str) -> DataFrame:
+        return self.read().where(~F.input_file_name().contains(f"/batch={batch}/"))
+
+    def _last_slots(self, staged: Folder) -> dict[str, int]:
+        """For each date that is still staged, the slot of its newest row."""
+        if not staged.names():
+            return {}
+        columns = f"{self.time_column} timestamp, {DATE_COLUMN} string"
+        times = staged.spark.read.schema(columns).parquet(staged.path)
+        slot = F.pmod(interval_of(F.max(self.time_column), _SLOT), F.lit(DAY // _SLOT))
+        found = times.groupBy(DATE_COLUMN).agg(slot).collect()
+        return {date or "__HIVE_DEFAULT_PARTITION__": slot or 0 for date, slot in found}
+
+
+def store_by_date(
+    rows: DataFrame, folder: Folder, time_column: str, covering: DataFrame | Collection[int] = ()
+) -> DataFrame:
     """Write ``rows`` as a `DatedTable` and return what the table then holds."""
-    table = DatedTable(folder, rows.drop(DATE_COLUMN, BATCH_COLUMN).schema, time_column)
-    table.write(rows)
+    table = DatedTable(folder, rows.drop(DATE_COLUMN).schema, time_column)
+    table.write(rows, covering=covering)
     return table.read().drop(DATE_COLUMN)

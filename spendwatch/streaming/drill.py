@@ -27,5 +27,5 @@ class CrashingSink:
         if self._writes_left == 0:
             raise RehearsedCrash(f"failing on purpose after writing batch {batch}")
 
-    def read(self) -> DataFrame:
-        return self._sink.read()
+    def __getattr__(self, name: str):
+        return getattr(self._sink, name)

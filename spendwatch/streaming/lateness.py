@@ -2,63 +2,61 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendwatch.schemas import LONG, TIME, optional
+from spendwatch.functions.clock import MILLISECOND, floor_time, interval_of
+from spendwatch.schemas import LONG, TEXT, TIME, optional
+from spendwatch.session import cached
 from spendwatch.sources.folders import Folder
-from spendwatch.sources.tables import BatchLog
-
-log = logging.getLogger(__name__)
+from spendwatch.sources.tables import BatchLog, stamped
+from spendwatch.streaming.runtime import Batch, StreamSettings, shifted
 
-# ``dropped_updates`` counts the partial window aggregates that came after their window had closed.
+# A late event missed at least one of its windows, and a lost one all of them. ``dropped_updates``
+# counts the missed windows. ``next_watermark`` is the one that the following batch meets.
 LATENESS_REPORT = StructType(
-    optional(
-        batch_id=LONG, started_at=TIME, watermark=TIME, dropped_updates=LONG, closed_windows=LONG
-    )
+    optional(query_id=TEXT, batch_id=LONG, watermark=TIME, next_watermark=TIME)
+    + optional(events=LONG, late_events=LONG, lost_events=LONG, dropped_updates=LONG)
+    + optional(inserted_at=TIME)
 )
 
 
-def _describe(progress: StreamingQueryProgress) -> dict[str, object]:
-    states = progress.stateOperators
-    return {
-        "batch_id": progress.batchId,
-        "started_at": datetime.fromisoformat(progress.timestamp),
-        "watermark": datetime.fromisoformat(progress.eventTime["watermark"]),
-        "dropped_updates": sum(state.numRowsDroppedByWatermark for state in states),
-        "closed_windows": sum(state.numRowsRemoved for state in states),
-    }
-
-
 class LatenessReport:
-    """A table with one row per batch of a watermarked query."""
+    """A table with one row per batch of a windowed query, counted from the batch's own events."""
 
     def __init__(self, folder: Folder) -> None:
-        self._table = BatchLog(folder / "lateness", LATENESS_REPORT, "started_at")
-        self._last_batch = -1
-
-    def update(self, query: StreamingQuery) -> None:
-        """Store the batches since the last call. Spark remembers only the last hundred."""
-        rows = [
-            _describe(progress)
-            for progress in query.recentProgress
-            if progress.numInputRows and progress.batchId > self._last_batch
-        ]
-        if not rows:
-            return
-        for row in rows:
-            log.info("batch %(batch_id)d dropped %(dropped_updates)d late window updates", row)
-        self._last_batch = rows[-1]["batch_id"]
-        report = pa.Table.from_pylist(rows, to_arrow_schema(LATENESS_REPORT))
-        label = f"{query.id}-{self._last_batch:09d}"
-        self._table.append(self._table.folder.spark.createDataFrame(report), label)
+        self._table = BatchLog(folder / "lateness", LATENESS_REPORT, "inserted_at")
+        self._upcoming: dict[tuple[str, int], int | None] = {}
+
+    def record(self, batch: Batch, events: DataFrame, settings: StreamSettings) -> None:
+        """Store a batch's row. Call it within the batch, so that no failure can lose the row."""
+        slide, panes = settings.windows.slide, settings.windows.panes
+        watermark = F.timestamp_micros(F.lit(self._watermark(batch)).cast("long"))
+        behind = interval_of(watermark, slide) - interval_of("event_time", slide)
+        missed = F.least(F.greatest(behind, F.lit(0)), F.lit(panes))
+        reached = shifted(floor_time(F.max("event_time"), MILLISECOND), -settings.lateness)
+        figures = events.agg(
+            F.lit(batch.query_id).alias("query_id"),
+            F.lit(batch.number).alias("batch_id"),
+            watermark.alias("watermark"),
+            F.greatest(watermark, reached).alias("next_watermark"),
+            F.count("*").alias("events"),
+            F.count_if(missed > 0).alias("late_events"),
+            F.count_if(missed == panes).alias("lost_events"),
+            F.coalesce(F.sum(missed), F.lit(0)).alias("dropped_updates"),
+        )
+        with cached(figures) as row:
+            self._table.append(stamped(row), batch.label)
+            (upcoming,) = row.select(F.unix_micros("next_watermark")).first()
+        self._upcoming = {(batch.query_id, batch.number + 1): upcoming}
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _watermark(self, batch: Batch) -> int | None:
+        """The batch's watermark in epoch microseconds. After a restart, the table tells."""
+        if (batch.query_id, batch.number) in self._upcoming:
+            return self._upcoming[batch.query_id, batch.number]
+        earlier = (F.col("query_id") == batch.query_id) & (F.col("batch_id") < batch.number)
+        return self.read().where(earlier).agg(F.unix_micros(F.max("next_watermark"))).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions import moments
 from spendwatch.sources.tables import Sink, stamped
-from spendwatch.streaming.runtime import StreamSettings, duration, start_query
+from spendwatch.streaming.runtime import StreamSettings, duration, head_start, shifted, start_query
 
 
 def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -> DataFrame:
@@ -20,12 +20,14 @@ def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -
     more than any other.
     """
     length, slide = duration(settings.windows.length), duration(settings.windows.slide)
+    ahead = head_start(settings.windows.slide)
     summaries = (
-        events.withWatermark("event_time", duration(settings.lateness))
+        events.withColumn("event_time", shifted("event_time", ahead))
+        .withWatermark("event_time", duration(settings.lateness))
         .groupBy("user_id", F.window("event_time", length, slide).alias("span"))
         .agg(*moments.summarize("amount"), F.max(arrival).alias("last_arrival"))
     )
-    bounds = {f"window_{edge}": F.col("span")[edge] for edge in ("start", "end")}
+    bounds = {f"window_{edge}": shifted(F.col("span")[edge], -ahead) for edge in ("start", "end")}
     return summaries.select(
         *moments.named(bounds), "user_id", *moments.to_statistics(), "last_arrival"
     )

@@ -20,11 +20,15 @@ from spendwatch.operators.kernels import pool
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTIALS = "user_id string, pane long, n long, mean double, m2 double"
-BASELINES = "user_id string, pane long, window_mean double, window_stddev double"
+BASELINES = "user_id string, pane long, has_baseline boolean, window_mean double, window_stddev double"
 
 # The state of a bucket of users is a table of `PARTIALS`, in Arrow's stream format.
 STATE = "panes binary"
 
+# The times that the watermark can follow. Spark starts it at 0, and would call earlier rows late.
+# Pandas has no dates after 2262.
+CLOCK_RANGE_MS = 1, pd.Timestamp("2262").value // 1_000_000
+
 _COLUMNS = ["user_id", "pane", "n", "mean", "m2"]
 _ROWS_PER_SUMMARY = 1_000_000
 
@@ -70,33 +74,42 @@ def _merge(parts: pd.DataFrame) -> pd.DataFrame:
 def _baselines(panes: pd.DataFrame, max_gap: int | None) -> pd.DataFrame:
     """The statistics of the user's pane before, for each pane in which something has arrived."""
     before = panes[["owner", "pane", "n", "mean", "m2"]].shift()
-    linked = panes["arrived"] & (panes["owner"] == before["owner"])
+    linked = panes["owner"] == before["owner"]
     if max_gap is not None:
         linked &= panes["pane"] - before["pane"] <= max_gap
     stddev = np.sqrt(before["m2"] / (before["n"] - 1))
-    found = panes[["user_id", "pane"]].assign(window_mean=before["mean"], window_stddev=stddev)
-    return found[linked]
+    found = panes.assign(has_baseline=linked, window_mean=before["mean"], window_stddev=stddev)
+    return found.loc[panes["arrived"], ["user_id", "pane", *found.columns[-3:]]]
 
 
-def pane_linker(slide_ms: int, remembered: int, max_gap: int | None) -> Callable:
+def pane_linker(slide_ms: int, lateness_ms: int, max_gap: int | None) -> Callable:
     """A state function that gives each pane of a batch the statistics of its user's pane before.
 
-    It keeps each user's ``remembered`` newest panes, and forgets them after ``max_gap`` idle panes.
+    It keeps the panes that start after the watermark and each user's last one before it, which is
+    all that a pane can need unless it is late. Users are forgotten after ``max_gap`` idle panes.
     """
 
     def link(_: tuple, partials: Iterable[pd.DataFrame], state: GroupState):
-        parts = [frame[_COLUMNS].assign(arrived=True) for frame in partials if len(frame)]
+        watermark = state.getCurrentWatermarkMs() or -np.inf
+        on_time = (frame.loc[frame["pane"] * slide_ms > watermark, _COLUMNS] for frame in partials)
+        parts = [frame.assign(arrived=True) for frame in on_time if len(frame)]
         if state.exists:
             parts.append(pa.ipc.deserialize_pandas(state.get[0]).assign(arrived=False))
+        if not parts:
+            return
         panes = _merge(pd.concat(parts, ignore_index=True))
 
-        kept = panes.groupby("owner").tail(remembered)
+        starts = panes["pane"] * slide_ms
+        upcoming = min(starts.max(), CLOCK_RANGE_MS[1]) - lateness_ms
+        closed = starts <= (max(watermark, upcoming) if upcoming > 0 else watermark)
+        superseded = closed.shift(-1, fill_value=False) & panes["owner"].duplicated(keep="last")
+        kept = panes[~superseded]
         if max_gap is not None:
             expiry = (kept.groupby("owner")["pane"].transform("max") + max_gap + 1) * slide_ms
-            alive = expiry > state.getCurrentWatermarkMs()
+            alive = expiry > watermark
             kept = kept[alive]
             if len(kept):
-                state.setTimeoutTimestamp(int(expiry[alive].min()))
+                state.setTimeoutTimestamp(max(int(expiry[alive].min()), CLOCK_RANGE_MS[0]))
         if len(kept):
             stored = pa.ipc.serialize_pandas(kept[_COLUMNS], nthreads=1, preserve_index=False)
             state.update((stored.to_pybytes(),))

@@ -15,20 +15,24 @@ from pyspark.sql.types import StructType
 
 from spendwatch.functions import moments
 from spendwatch.functions.clock import MILLISECOND, floor_time, micros
+from spendwatch.functions.scores import clearly_exceeds
 from spendwatch.operators.baselines import ClosedWindow
 from spendwatch.operators.messages import decode
 from spendwatch.operators.panes import PANE_KEY, pane_summaries
-from spendwatch.operators.scoring import outliers_against
+from spendwatch.operators.scoring import outliers_against, scores_against
 from spendwatch.operators.validation import accepted, reject_also, rejected
-from spendwatch.schemas import ADDRESS, DOUBLE, LONG, TEXT, TIME, optional
+from spendwatch.schemas import ADDRESS, ADDRESS_COLUMNS, DOUBLE, LONG, TEXT, TIME, optional
 from spendwatch.sources.folders import write_together
 from spendwatch.sources.snapshots import Snapshots
-from spendwatch.sources.tables import conform, stamped
+from spendwatch.sources.tables import Sink, conform, stamped
 from spendwatch.streaming.results import ResultTables
 from spendwatch.streaming.runtime import Batch, StreamSettings, start_joint_query
 
 _NAME = "patient_scoring"
 
+# The score is null if the event's baseline is empty.
+SCORES = StructType(ADDRESS + optional(event_time=TIME, user_id=TEXT, z_score=DOUBLE))
+
 _WAITING = StructType(
     ADDRESS + optional(event_time=TIME, user_id=TEXT, amount=DOUBLE, location=TEXT, device_id=TEXT)
 )
@@ -39,10 +43,15 @@ _PANES = StructType(
 
 
 class PatientScorer:
-    """Flags outliers against complete closed windows, and sets late messages aside."""
+    """Flags outliers against complete closed windows, and sets late messages aside.
+
+    If ``scores`` is given, every judged event is appended to it, in the shape of `SCORES`.
+    """
 
-    def __init__(self, tables: ResultTables, settings: StreamSettings) -> None:
-        self._tables, self._settings = tables, settings
+    def __init__(
+        self, tables: ResultTables, settings: StreamSettings, scores: Sink | None = None
+    ) -> None:
+        self._tables, self._settings, self._scores = tables, settings, scores
         self._policy = ClosedWindow(settings.windows.length, settings.windows.slide)
         # Batch n writes version 2n. A flush after it writes version 2n + 1.
         self.waiting = Snapshots(settings.checkpoints / _NAME / "waiting", _WAITING)
@@ -60,9 +69,26 @@ class PatientScorer:
         version = self.panes.version()
         if version is not None:
             waiting = self.waiting.read(before=version + 1)
-            self._store_flags(waiting, self.panes.read(), f"{query.id}-flush-{version:09d}")
+            for store in (self._store_flags, self._store_scores):
+                store(waiting, self.panes.read(), f"{query.id}-flush-{version:09d}")
             self.waiting.write(waiting.limit(0), version + 1)
 
+    def outcomes(self) -> DataFrame:
+        """What has become of each message so far. This needs the ``scores`` table."""
+        score = F.col("z_score")
+        set_aside = F.when(F.col("reason") == "late", "late").otherwise("invalid")
+        verdict = (
+            F.when(score.isNull(), "no_baseline")
+            .when(clearly_exceeds(score, self._settings.threshold), "flagged")
+            .otherwise("normal")
+        )
+        return (
+            self._scores.read()
+            .select(*ADDRESS_COLUMNS, verdict.alias("outcome"), score)
+            .union(self._tables.rejects.read().select(*ADDRESS_COLUMNS, set_aside, F.lit(None)))
+            .union(self.waiting.read().select(*ADDRESS_COLUMNS, F.lit("waiting"), F.lit(None)))
+        )
+
     def _process(self, batch: Batch, messages: DataFrame) -> None:
         version = 2 * batch.number
         history = self.panes.read(before=version)
@@ -92,6 +118,7 @@ class PatientScorer:
             messages.sparkSession,
             store_rejects,
             lambda: self._store_flags(events.where(~must_wait), panes, batch.label),
+            lambda: self._store_scores(events.where(~must_wait), panes, batch.label),
             lambda: self.waiting.write(events.where(must_wait), version),
             lambda: self.panes.write(panes.where(still_needed), version),
         )
@@ -109,3 +136,7 @@ class PatientScorer:
     def _store_flags(self, events: DataFrame, panes: DataFrame, label: str) -> None:
         flags = outliers_against(events, panes, self._policy, self._settings.threshold)
         self._tables.anomalies.append(stamped(flags), label)
+
+    def _store_scores(self, events: DataFrame, panes: DataFrame, label: str) -> None:
+        if self._scores is not None:
+            self._scores.append(scores_against(events, panes, self._policy), label)

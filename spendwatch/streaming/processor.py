@@ -1,19 +1,21 @@
 """The live processor: window metrics and flags from one topic.
 
-There are two arrangements. `start_engine` does both in one query and is deterministic.
+`SCORINGS` names the arrangements. `start_engine` does both in one query and is deterministic.
 `start_side_by_side` runs two queries that are linked only by the stored metrics, so that either
-can be stopped, scaled or replaced alone, at the price of a race between them.
+can be stopped, scaled or replaced alone, at the price of a race between them. `start_five_minute`
+and `start_stateful` take their baselines from the events, and never read stored metrics.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions.scores import MERGE_MARGIN
+from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.messages import (
     decode,
     decoded_events,
@@ -24,46 +26,55 @@ from spendwatch.operators.revisions import current_baselines, newest_window_rows
 from spendwatch.operators.stored_scoring import flag_against_stored, score_against_stored
 from spendwatch.operators.validation import rejected
 from spendwatch.schemas import BASELINES
+from spendwatch.settings import RETENTION
 from spendwatch.sources.folders import write_together
-from spendwatch.sources.snapshots import Snapshots
-from spendwatch.sources.tables import conform, stamped
-from spendwatch.streaming.follower import LogFollower
+from spendwatch.sources.tables import Sink, conform, stamped
+from spendwatch.sources.upserts import UpsertTable
+from spendwatch.streaming.current_baselines import CurrentBaselines
 from spendwatch.streaming.landing import start_quarantine
+from spendwatch.streaming.lateness import LatenessReport
 from spendwatch.streaming.metrics import running_windows, start_metrics
+from spendwatch.streaming.patient import PatientScorer
 from spendwatch.streaming.results import ResultTables
 from spendwatch.streaming.runtime import (
     Batch,
     Running,
     StreamSettings,
+    computed_once,
     start_joint_query,
     start_query,
 )
+from spendwatch.streaming.stateful import start_stateful_scoring
 
 
-def _updated(baselines: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The baselines after some more revisions. Seeing a revision twice changes nothing."""
-    return current_baselines(conform(revisions, BASELINES).unionByName(baselines))
+def _of_users_in(candidates: DataFrame, events: DataFrame) -> DataFrame:
+    """Drop the users that a batch does not mention, before anything is sorted or shuffled for them."""
+    return conform(candidates, BASELINES).join(events.select("user_id").distinct(), "user_id", "semi")
+
+
+def _windows_and_arrivals(messages: DataFrame, settings: StreamSettings) -> list[DataFrame]:
+    """Two branches of one query, for which each message is read and decoded once."""
+    decoded = computed_once(without_accepted_bytes(decode(messages)))
+    return [running_windows(decoded_events(decoded), "broker_time", settings), decoded]
 
 
 def start_engine(
     messages: DataFrame, tables: ResultTables, settings: StreamSettings
 ) -> StreamingQuery:
-    """Score each batch against the newest windows of the batches before, then update the windows.
+    """Score each batch against the newest windows stored before it, then update the windows.
 
-    The newest window of each user is kept as a snapshot per batch, beside the checkpoint. A batch
-    therefore costs the same however long the metrics log has grown, and a batch that is run again
-    meets the same baselines as the first time.
+    A batch writes baselines only for its own users, and does not read the metrics log. If it is run
+    again, it meets the same baselines as the first time.
     """
-    decoded = decode(messages)
-    windows = running_windows(decoded_events(decoded), "broker_time", settings)
-    snapshots = Snapshots(settings.checkpoints / "engine" / "baselines", BASELINES)
+    baselines = CurrentBaselines(tables.metrics, settings.checkpoints / "engine" / "baselines")
 
     def process(batch: Batch, changed: DataFrame, arrived: DataFrame) -> None:
-        baselines, revisions = snapshots.read(before=batch.number), stamped(changed)
+        candidates, revisions = baselines.before(batch), stamped(changed)
 
         def store_flags() -> None:
             events, threshold = decoded_events(arrived), settings.threshold * MERGE_MARGIN
-            flags = score_against_stored(events, baselines, threshold).where("flagged")
+            known = current_baselines(_of_users_in(candidates, events))
+            flags = score_against_stored(events, known, threshold).where("flagged")
             tables.anomalies.append(stamped(flags), batch.label)
 
         write_together(
@@ -71,11 +82,31 @@ def start_engine(
             store_flags,
             lambda: tables.metrics.append(revisions, batch.label),
             lambda: tables.rejects.append(rejected(arrived), batch.label),
-            lambda: snapshots.write(_updated(baselines, revisions), batch.number),
+            lambda: baselines.update(revisions, batch),
         )
 
-    streams = [windows, without_accepted_bytes(decoded)]
-    return start_joint_query("engine", streams, process, settings)
+    return start_joint_query("engine", _windows_and_arrivals(messages, settings), process, settings)
+
+
+def start_five_minute(
+    messages: DataFrame, tables: ResultTables, settings: StreamSettings, scores: Sink | None = None
+) -> Running:
+    """Log the changed windows, and flag events against their user's last whole window."""
+    return Running(
+        lambda: start_metrics(message_events(messages), "broker_time", tables.metrics, settings),
+        lambda: PatientScorer(tables, settings, scores).start(messages),
+    )
+
+
+def start_stateful(messages: DataFrame, tables: ResultTables, settings: StreamSettings) -> Running:
+    """Log the changed windows, and flag events against their user's pane before, held in state."""
+    policy = NewestWindow(settings.windows.slide, max_age=RETENTION)
+    return Running(
+        lambda: start_logging(messages, tables, settings),
+        lambda: start_stateful_scoring(
+            message_events(messages), tables.anomalies, tables.late, policy, settings, flags_only=True
+        ),
+    )
 
 
 def start_logging(messages: DataFrame, tables: ResultTables, settings: StreamSettings) -> Running:
@@ -86,6 +117,22 @@ def start_logging(messages: DataFrame, tables: ResultTables, settings: StreamSet
     )
 
 
+def start_audited_logging(
+    messages: DataFrame, tables: ResultTables, report: LatenessReport, settings: StreamSettings
+) -> StreamingQuery:
+    """`start_logging` as one query, which also records what each batch dropped as late."""
+
+    def process(batch: Batch, changed: DataFrame, arrived: DataFrame) -> None:
+        write_together(
+            arrived.sparkSession,
+            lambda: tables.metrics.append(stamped(changed), batch.label),
+            lambda: tables.rejects.append(rejected(arrived), batch.label),
+            lambda: report.record(batch, decoded_events(arrived), settings),
+        )
+
+    return start_joint_query("audited", _windows_and_arrivals(messages, settings), process, settings)
+
+
 def start_scoring(
     messages: DataFrame,
     stored_metrics: Callable[[], DataFrame],
@@ -95,18 +142,18 @@ def start_scoring(
     every_revision: bool = False,
     max_age: timedelta | None = None,
 ) -> StreamingQuery:
-    """Flag each batch against the table that ``stored_metrics`` scans, as it is at that moment.
+    """Flag each batch against the rows that ``stored_metrics`` scans, as they are at that moment.
 
-    That may be the metrics log or the table that `start_baseline_upsert` keeps. With
+    For a long log, pass the candidates of the table that `start_baseline_upsert` keeps. With
     ``every_revision``, each stored row of a user's newest window counts as a baseline of its own,
     so one event can be flagged several times.
     """
     pick = newest_window_rows if every_revision else current_baselines
-    follower = LogFollower(stored_metrics, pick, settings.checkpoints / "scoring")
 
     def process(batch: Batch, arrived: DataFrame) -> None:
         def store_flags() -> None:
-            events, baselines = decoded_events(arrived), follower.baselines()
+            events = decoded_events(arrived)
+            baselines = pick(_of_users_in(stored_metrics(), events))
             flags = flag_against_stored(events, baselines, settings.threshold, max_age=max_age)
             tables.anomalies.append(stamped(flags), batch.label)
 
@@ -129,23 +176,40 @@ def start_side_by_side(
 ) -> Running:
     """A metrics query and a scoring query on the same topic, each with its own checkpoint.
 
+    The metrics query stores each user's newest window along with the log, and scoring reads that.
     Whether a batch is scored before or after its own metrics are stored is left to chance.
     """
+    pick = newest_window_rows if every_revision else current_baselines
+    baselines = CurrentBaselines(tables.metrics, settings.checkpoints / "metrics" / "baselines", pick)
+
+    def store(batch: Batch, changed: DataFrame) -> None:
+        revisions = stamped(changed, datetime.now(UTC))
+        tables.metrics.append(revisions, batch.label)
+        baselines.update(revisions, batch)
+
+    windows = running_windows(message_events(messages), "broker_time", settings)
     return Running(
-        lambda: start_metrics(message_events(messages), "broker_time", tables.metrics, settings),
-        lambda: start_scoring(
-            messages, tables.metrics.read, tables, settings, every_revision=every_revision
-        ),
+        lambda: start_joint_query("metrics", [windows], store, settings),
+        lambda: start_scoring(messages, baselines.now, tables, settings, every_revision=every_revision),
     )
 
 
 def start_baseline_upsert(
-    revisions: DataFrame, baselines: Snapshots, settings: StreamSettings
+    revisions: DataFrame, baselines: UpsertTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep a table of one current baseline per user from a stream of metric revisions."""
+    """Keep a table of each user's baselines from a stream of metric revisions."""
     return start_query(
         "baseline_upsert",
         conform(revisions, BASELINES),
-        lambda batch: baselines.write(_updated(baselines.read(), batch.rows)),
+        lambda batch: baselines.upsert(batch.rows, batch.number),
         settings,
     )
+
+
+# The ways to run the whole processor, by the name of their scoring.
+SCORINGS = {
+    "newest-window": start_engine,
+    "five-minute": start_five_minute,
+    "stateful": start_stateful,
+    "side-by-side": start_side_by_side,
+}

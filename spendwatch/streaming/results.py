@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from spendwatch import schemas
 from spendwatch.sources.database import Database
 from spendwatch.sources.folders import Folder
-from spendwatch.sources.tables import BatchLog, Sink
+from spendwatch.sources.tables import DECLARATION, BatchLog, Sink
 
 
 @dataclass(frozen=True)
 class ResultTables:
-    """Window statistics, flags, and the messages that were set aside."""
+    """Window statistics, flags, messages that were set aside, and events too late to be scored."""
 
     metrics: Sink
     anomalies: Sink
     rejects: Sink
+    late: Sink
 
     @classmethod
     def in_folder(cls, folder: Folder) -> ResultTables:
@@ -25,18 +26,30 @@ class ResultTables:
         anomalies = BatchLog(folder / "anomalies", schemas.STREAMED_ANOMALIES, "event_time")
         metrics.create_if_missing()
         anomalies.create_if_missing()
-        return cls(metrics, anomalies, reject_log(folder))
+        return cls(metrics, anomalies, reject_log(folder), late_log(folder))
 
     @classmethod
     def in_database(cls, database: Database, folder: Folder) -> ResultTables:
-        """Database tables, created if missing and written at least once. Rejects go to a folder."""
+        """Database tables, created and indexed if missing. Rejects go to a folder."""
         metrics = database.table("window_metrics", schemas.WINDOW_METRICS, "window_start")
         anomalies = database.table("anomalies", schemas.ANOMALIES, "event_time")
         metrics.create_if_missing()
         anomalies.create_if_missing()
-        return cls(metrics, anomalies, reject_log(folder))
+        return cls(metrics, anomalies, reject_log(folder), late_log(folder))
+
+
+def written_logs(folder: Folder) -> list[BatchLog]:
+    """The tables that a processor keeps in a folder. Any other folder is refused."""
+    if not all((folder / name / DECLARATION).exists() for name in schemas.RESULT_TABLES):
+        raise ValueError(f"{folder.path} does not hold a processor's tables")
+    return list(vars(ResultTables.in_folder(folder)).values())
 
 
 def reject_log(folder: Folder) -> BatchLog:
     """Messages that were set aside, with their original bytes and the reason."""
     return BatchLog(folder / "rejects", schemas.REJECTED_MESSAGES, "broker_time")
+
+
+def late_log(folder: Folder) -> BatchLog:
+    """Events whose baseline the stateful scorer no longer had, with the reason."""
+    return BatchLog(folder / "late_events", schemas.LATE_EVENTS, "event_time")

@@ -11,11 +11,11 @@ from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendwatch.functions.clock import MILLISECOND
+from spendwatch.functions.clock import MILLISECOND, micros
 from spendwatch.session import SHUFFLE_PARTITIONS, cached, session_settings, shuffle_partitions
 from spendwatch.settings import LATENESS, THRESHOLD, TRIGGER_INTERVAL, Windows
 from spendwatch.sources.folders import PARQUET_SETTINGS, Folder
@@ -45,6 +45,10 @@ _BATCH_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# Spark's watermark starts at 1970, and would call all earlier times late. So streams watch event
+# time on a clock that is two thousand calendar years ahead.
+_HEAD_START = timedelta(days=730_485)
+
 _PART = "_part"
 _POLL_SECONDS = 0.1
 
@@ -53,7 +57,8 @@ _POLL_SECONDS = 0.1
 class StreamSettings:
     """How the streams run. Each query keeps its checkpoint in its own folder of ``checkpoints``.
 
-    With a ``trigger`` of ``None``, a query takes what is waiting and then ends.
+    With a ``trigger`` of ``None``, a query takes what is waiting and then ends. ``expected_users``
+    sizes the state of the stateful scorer on its first start; guessing too high does little harm.
     """
 
     checkpoints: Folder
@@ -61,6 +66,7 @@ class StreamSettings:
     windows: Windows = Windows()
     lateness: timedelta = LATENESS
     threshold: float = THRESHOLD
+    expected_users: int = 1_000_000
 
 
 def duration(span: timedelta) -> str:
@@ -68,6 +74,25 @@ def duration(span: timedelta) -> str:
     return f"{span // MILLISECOND} milliseconds"
 
 
+def head_start(slide: timedelta) -> timedelta:
+    """How far watermarks run ahead of event time: whole slides, so that windows stay aligned."""
+    return _HEAD_START // slide * slide
+
+
+def shifted(time: Column | str, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+
+
+def computed_once(stream: DataFrame) -> DataFrame:
+    """A stream that several branches of one query can read without each computing it.
+
+    Spark shares a shuffle between branches if all is the same below it. Packing the columns into the
+    shuffle's key, and unpacking them by a generator, keeps each branch's filters and pruning above.
+    """
+    packed = stream.select(F.struct("*").alias("_row")).repartition("_row")
+    return packed.select(F.inline(F.array("_row")))
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch of a query."""

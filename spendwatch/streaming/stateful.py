@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from spendwatch.functions.clock import MILLISECOND, interval_start
+from spendwatch.functions.clock import MILLISECOND
 from spendwatch.functions.scores import clearly_exceeds
 from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.panes import PANE_KEY, with_pane
 from spendwatch.operators.scoring import with_z_score
 from spendwatch.schemas import BOOLEAN, DOUBLE, TEXT, TIME, optional, required
 from spendwatch.session import shuffle_partitions
+from spendwatch.sources.folders import write_together
 from spendwatch.sources.tables import Sink, stamped
 from spendwatch.streaming import pane_state
 from spendwatch.streaming.runtime import Batch, StreamSettings, duration, start_joint_query
@@ -27,38 +28,43 @@ SCORES = StructType(
 
 _NAME = "stateful_scoring"
 _BUCKETS_PER_PARTITION = 16
+_USERS_PER_BUCKET = 32
 
 
 def _bucket_count(settings: StreamSettings) -> int:
     """How many buckets the users are in. Like the partitions, it is fixed by the first start."""
     record = settings.checkpoints / _NAME / "buckets"
     if not record.exists():
-        record.write_text(str(_BUCKETS_PER_PARTITION * shuffle_partitions(record.spark)))
+        fewest = _BUCKETS_PER_PARTITION * shuffle_partitions(record.spark)
+        record.write_text(str(max(fewest, settings.expected_users // _USERS_PER_BUCKET)))
     return int(record.read_text())
 
 
 def pane_baselines(events: DataFrame, policy: NewestWindow, settings: StreamSettings) -> DataFrame:
-    """A stream with the baseline of every user and pane that a batch touches.
+    """A stream with the baseline of every user and pane that a batch touches, unless it is late.
 
     Events do not go through the state function: each task first reduces its own to pane summaries,
     so a busy user adds few rows. The state is each user's panes within the allowed lateness, plus
     the one before, and it expires when the user has been idle for the policy's ``max_age``.
 
-    A call of the state function costs milliseconds, so it gets a hash bucket of users at a time.
+    A call of the state function costs milliseconds, so it gets a hash bucket of a few dozen users
+    at a time. A batch reads and writes only the buckets of its own users.
     """
     lateness = settings.lateness + policy.slide
     max_gap = None if policy.max_age is None else policy.max_age // policy.slide
     link = pane_state.pane_linker(
         slide_ms=policy.slide // MILLISECOND,
-        remembered=lateness // policy.slide + 2,
+        lateness_ms=lateness // MILLISECOND,
         max_gap=max_gap,
     )
     timeout = GroupStateTimeout.NoTimeout if max_gap is None else GroupStateTimeout.EventTimeTimeout
+    start = F.col("pane") * (policy.slide // MILLISECOND)
+    first, last = map(F.lit, pane_state.CLOCK_RANGE_MS)
     return (
         with_pane(events, policy.slide)
         .select(*PANE_KEY, "amount")
         .mapInArrow(pane_state.summarize_panes, pane_state.PARTIALS)
-        .withColumn("pane_start", interval_start(F.col("pane"), policy.slide))
+        .withColumn("pane_start", F.timestamp_millis(F.least(F.greatest(start, first), last)))
         .withWatermark("pane_start", duration(lateness))
         .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(_bucket_count(settings))))
         .groupBy("bucket")
@@ -69,6 +75,7 @@ def pane_baselines(events: DataFrame, policy: NewestWindow, settings: StreamSett
 def start_stateful_scoring(
     events: DataFrame,
     scores: Sink,
+    late: Sink,
     policy: NewestWindow,
     settings: StreamSettings,
     *,
@@ -77,15 +84,22 @@ def start_stateful_scoring(
     """Append a score for every event that has a baseline, or with ``flags_only`` for the outliers.
 
     On input in event-time order this equals the batch detector, wherever the batches are cut.
-    Events that come more than ``settings.lateness`` out of order may get no score.
+    An event whose pane ended ``settings.lateness`` or more before the newest pane of the earlier
+    batches began goes to ``late`` instead, because its baseline may have been forgotten.
     """
 
     def store(batch: Batch, baselines: DataFrame, arrived: DataFrame) -> None:
-        paired = with_pane(arrived, policy.slide).join(baselines, PANE_KEY)
-        scored = with_z_score(paired).withColumn(
+        paned = with_pane(arrived, policy.slide)
+        scored = with_z_score(paned.join(baselines.where("has_baseline"), PANE_KEY)).withColumn(
             "flagged", clearly_exceeds(F.col("z_score"), settings.threshold)
         )
-        scores.append(stamped(scored.where("flagged") if flags_only else scored), batch.label)
+        wanted = scored.where("flagged") if flags_only else scored
+        unanswered = paned.join(baselines, PANE_KEY, "left_anti")
+        write_together(
+            arrived.sparkSession,
+            lambda: scores.append(stamped(wanted), batch.label),
+            lambda: late.append(unanswered.withColumn("reason", F.lit("late")), batch.label),
+        )
 
     streams = [pane_baselines(events, policy, settings), events]
     return start_joint_query(_NAME, streams, store, settings)

@@ -7,6 +7,7 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendwatch import schemas
@@ -86,3 +87,27 @@ def random_payments(random, count, users, seconds, outlier_share=0.05):
         second = random.uniform(0, seconds)
         rows.append(payment(second, round(amount, 2), user, injected_anomaly=is_outlier))
     return rows
+
+
+def profile(user, mu=3.0, device="usual", home="home"):
+    return {"user_id": user, "mu": mu, "sigma": 0.5, "device_id": device, "home_location": home}
+
+
+def numbered(messages):
+    """Messages with consecutive offsets."""
+    return [message | {"msg_offset": offset} for offset, message in enumerate(messages)]
+
+
+def write_tables(path, **tables):
+    """Write a data folder, or replace some of its tables. Returns its path."""
+    layouts = {
+        "transactions": schemas.TRANSACTIONS,
+        "topic_messages": schemas.MESSAGES,
+        "window_metrics": schemas.WINDOW_METRICS,
+        "anomalies": schemas.ANOMALIES,
+        "user_profiles": schemas.USER_PROFILES,
+        "read_requests": schemas.READ_REQUESTS,
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, layouts[name]), path / f"{name}.parquet")
+    return str(path)

@@ -1,12 +1,16 @@
 """Compare results as multisets of rows, allowing only for floating-point noise."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spendwatch.session import session_settings
+
 RELATIVE_NOISE = 1e-9
 ABSOLUTE_NOISE = 1e-9
 
@@ -35,6 +39,14 @@ def values_of(result: DataFrame, column: str) -> list:
     return result.toArrow()[column].to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with its pushed filters in full."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with redirect_stdout(io.StringIO()) as text:
+            rows.explain()
+    return text.getvalue()
+
+
 def _close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

@@ -11,19 +11,20 @@ from spendwatch.session import session_settings
 from spendwatch.sources.database import SETTINGS_PREFIX, open_database
 from spendwatch.sources.datasets import Dataset
 from spendwatch.sources.topics import KafkaTopic
-from tests.builders import at, frame, payment
+from tests.builders import DAY_SECONDS, at, frame, payment
 from tests.compare import rows_of, values_of
 
+# Three usual payments and, in a later run, an outlier with a score of 8.
+USUAL_THEN_OUTLIER = [[payment(1, 10.0), payment(2, 20.0), payment(3, 30.0)], [payment(60, 100.0)]]
 
-def publish_and_process(folder):
-    """Three usual payments and, in a later run, an outlier with a score of 8."""
-    batches = [[payment(1, 10.0), payment(2, 20.0), payment(3, 30.0)], [payment(60, 100.0)]]
+
+def publish_and_process(folder, batches=USUAL_THEN_OUTLIER, options=()):
     topic, output = (folder / "topic").path, (folder / "output").path
     for number, batch in enumerate(batches):
         archive = folder / f"archive{number}"
         (archive / "transactions").write_rows(frame(folder.spark, batch).coalesce(1))
         main(["publish", archive.path, topic])
-        main(["process", topic, output, "--once"])
+        main(["process", topic, output, "--once", *options])
     return output
 
 
@@ -75,9 +76,36 @@ def test_what_the_processor_stores_can_be_served(spark, folder):
     assert rows_of(spark.read.parquet(saved)) == [(1, 1, 8.0, 8.0)]
 
 
-def test_the_processor_writes_to_a_configured_database(spark, folder):
+@pytest.mark.parametrize(
+    "scoring, scores", [("five-minute", [8.0]), ("stateful", []), ("newest-window", [])]
+)
+def test_only_five_minutes_of_history_expose_a_slow_spender(spark, folder, scoring, scores):
+    slowly = [payment(60 * step, 10.0 * step) for step in (1, 2, 3)]
+    batches = [slowly, [payment(240, 100.0), payment(400, 1.0, "other")]]
+    results = Dataset(spark, publish_and_process(folder, batches, ["--scoring", scoring]))
+    assert values_of(results.anomalies(), "z_score") == scores
+    assert not results.metrics().isEmpty()
+
+
+def test_the_processor_resumes_after_its_tables_have_expired(spark, folder, capsys):
+    output, later = publish_and_process(folder), 9 * DAY_SECONDS
+    main(["expire", output, "--now", at(later).isoformat()])
+    assert f"{output}/anomalies/utc_date=2024-01-01" in capsys.readouterr().out.split()
+    (folder / "later" / "transactions").write_rows(frame(spark, [payment(later, 9_000.0)]))
+    main(["publish", (folder / "later").path, (folder / "topic").path])
+    main(["process", (folder / "topic").path, output, "--once"])
+    results = Dataset(spark, output)
+    assert (results.metrics().count(), results.anomalies().count()) == (30, 0)
+    with pytest.raises(ValueError, match="does not hold"):
+        main(["expire", folder.path])
+
+
+def test_the_processor_writes_to_a_configured_database_and_readers_ask_it(spark, folder):
+    saved = (folder / "summary").path
     with open_database(spark) as database:
         with session_settings(spark, {f"{SETTINGS_PREFIX}url": database.options["url"]}):
-            publish_and_process(folder)
+            output = publish_and_process(folder)
+            main(["anomaly_summary", output, "--now", at(100).isoformat(), "--save", saved])
+        assert rows_of(spark.read.parquet(saved)) == [(1, 1, 8.0, 8.0)]
         anomalies = database.table("anomalies", *schemas.RESULT_TABLES["anomalies"])
         assert values_of(anomalies.read(), "z_score") == [8.0]

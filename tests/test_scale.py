@@ -1,9 +1,7 @@
 """What keeps jobs fast on large data: pushdown, pruning, balance and no Python in the hot path."""
 
-import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
 from itertools import accumulate
 
 import pytest
@@ -15,18 +13,11 @@ from spendwatch.operators.scoring import score_events
 from spendwatch.operators.skew import heavy_users, join_by_user
 from spendwatch.plans import baselines, detection, evaluation, maintenance, serving, statistics
 from spendwatch.session import session_settings
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, plan_of, rows_of, values_of
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
-def plan_of(rows):
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        with redirect_stdout(io.StringIO()) as text:
-            rows.explain()
-    return text.getvalue()
-
-
 @pytest.fixture
 def skewed(spark):
     """Rows of which one user has a third."""
@@ -48,6 +39,19 @@ def test_lookbacks_on_loaded_tables_prune_dates(spark, tiny_data, folder):
     assert rows_of(page) == rows_of(serving.live_anomalies(spark, tiny_data))
 
 
+@pytest.mark.parametrize(
+    "job, time",
+    [(serving.answer_metrics_requests, "window_start"), (serving.answer_summary_requests, "event_time")],
+)
+def test_logged_requests_read_nothing_before_their_earliest_lookback(spark, tiny_data, job, time):
+    assert f"GreaterThanOrEqual({time}" in plan_of(job(spark, tiny_data))
+
+
+def test_the_newest_window_detector_summarises_its_panes_once(spark, tiny_data):
+    plan = plan_of(detection.anomalies_newest_window(spark, tiny_data))
+    assert plan.count("FileScan") == 2
+
+
 def test_sliding_windows_are_fanned_out_after_the_last_shuffle(spark, tiny_data):
     plan = plan_of(statistics.sliding_window_stats(spark, tiny_data))
     assert plan.index("Generate") < plan.index("Exchange") and plan.count("Exchange") == 2

@@ -9,20 +9,23 @@ from py4j.protocol import Py4JJavaError
 
 from spendwatch import schemas
 from spendwatch.operators import merging
-from spendwatch.operators.panes import window_statistics
+from spendwatch.operators.panes import pane_summaries, window_statistics
+from spendwatch.operators.serving import of_user
 from spendwatch.operators.validation import check_required
 from spendwatch.plans import maintenance
 from spendwatch.plans.inputs import archived_events
 from spendwatch.session import session_settings
+from spendwatch.settings import WINDOW_SLIDE
 from spendwatch.sources.database import SETTINGS_PREFIX, Database, open_database
 from spendwatch.sources.datasets import Dataset
-from spendwatch.sources.folders import OwnFolder, materialize, write_together
+from spendwatch.sources.folders import Folder, OwnFolder, materialize, write_together
 from spendwatch.sources.retention import Retention
 from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import BatchLog, DatedTable, stamped
+from spendwatch.sources.upserts import UpsertTable
 from spendwatch.streaming.results import ResultTables
 from tests.builders import DAY_SECONDS, at, flag, frame, payload, payment, raw_message
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, plan_of, rows_of, values_of
 
 
 def flags(spark, *seconds, user="a"):
@@ -132,11 +135,27 @@ def test_values_survive_the_database(spark):
     with open_database(spark) as database:
         table = database.table("anomalies", schemas.ANOMALIES, "event_time")
         table.create_if_missing()
-        table.append(written)
+        table.append(written, "first")
         table.create_if_missing()
         assert_same_rows(table.read(), written)
         with pytest.raises(Py4JJavaError, match="NULL"):
-            table.append(flags(spark, 0, user=None))
+            table.append(flags(spark, None), "second")
+        with pytest.raises(Py4JJavaError):
+            table.append(flags(spark, 0, user=None), "third")
+
+
+def test_database_tables_are_indexed_and_take_a_retried_batch_once(spark):
+    with open_database(spark) as database:
+        table = database.table("anomalies", schemas.ANOMALIES, "event_time")
+        for label, user in [("first", "a"), ("second", "a "), ("second", "a ")]:
+            table.create_if_missing()
+            table.append(flags(spark, 0, 60, user=user), label)
+        assert table.indexes() == {f"anomalies_by_{key}" for key in ("user", "time", "batch")}
+        assert (table.read().count(), table.read_except("second").count()) == (4, 2)
+        lookup = of_user(table.read(at(60)), "a")
+        assert rows_of(lookup.select("user_id", "event_time")) == [("a", at(60))]
+        assert "*GreaterThanOrEqual(event_time" in plan_of(lookup)
+        assert "*EqualTo(user_id,a)" in plan_of(lookup)
 
 
 def test_the_database_is_named_by_session_settings(spark):
@@ -186,10 +205,48 @@ def test_a_stream_refuses_to_append_to_a_table_of_whole_dates(folder):
         ResultTables.in_folder(folder)
 
 
-def test_each_backlog_counts_once_in_whatever_order_they_are_repeated(spark):
-    stored, one, other = ([payment(0, 10.0)], [payment(1, 20.0)], [payment(15, 60.0)])
-    table = merging.unmerged(stamped(window_statistics(frame(spark, stored))))
-    for events in (one, other, one):
-        table = materialize(merging.Backlog.of(frame(spark, events)).folded_into(table))
-    expected = window_statistics(frame(spark, stored + one + other))
+def test_folding_in_panes_gives_the_statistics_of_all_events(spark):
+    stored, backlog = [payment(0, 10.0)], [payment(1, 20.0), payment(15, 60.0)]
+    panes = pane_summaries(frame(spark, backlog), WINDOW_SLIDE)
+    table = merging.folded(stamped(window_statistics(frame(spark, stored))), panes)
+    expected = window_statistics(frame(spark, stored + backlog))
     assert_same_rows(table.select(*schemas.METRIC_COLUMNS), expected)
+
+
+def test_a_lookback_opens_only_the_batches_that_reach_into_it(spark, folder):
+    log = BatchLog(folder / "anomalies", schemas.ANOMALIES, "event_time")
+    for label, seconds in {"old": (-1, 299), "edge": (0, 300), "ahead": (DAY_SECONDS,)}.items():
+        log.append(flags(spark, *seconds).coalesce(1), label)
+    recent = Dataset(spark, folder.path).results("anomalies", at(300))
+    assert sorted(values_of(recent, "event_time")) == [at(300), at(DAY_SECONDS)]
+    assert {Path(file).parent.name for file in recent.inputFiles()} == {"batch=edge", "batch=ahead"}
+
+
+def test_a_batch_that_failed_between_two_dates_is_completed(spark, folder, monkeypatch):
+    def fail_on_second_date(source, target, move=Folder.move_to):
+        if "2024-01-02" in target.path:
+            raise OSError("made-up failure")
+        move(source, target)
+
+    log, rows = BatchLog(folder, schemas.ANOMALIES, "event_time"), flags(spark, 0, DAY_SECONDS, None)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "move_to", fail_on_second_date)
+        log.append(rows, "only")
+    assert log.batches() == []
+    log.append(rows, "only")
+    assert (log.batches(), log.read().count()) == (["only"], 3)
+
+
+def test_small_updates_are_merged_without_rewriting_a_large_layer(spark, folder):
+    def rows(users, value):
+        return spark.range(users, numPartitions=1).selectExpr("id AS user_id", f"{value} AS value")
+
+    table = UpsertTable(folder, rows(0, 0).schema, lambda updates: updates.coalesce(1))
+    table.upsert(rows(50_000, 0), 0)
+    (large,) = folder.names()
+    for version in [*range(1, 20), 19]:
+        table.upsert(rows(1, version), version)
+    assert sorted(values_of(table.read().where("user_id = 0"), "value")) == list(range(20))
+    assert len(table.read().inputFiles()) <= 7 and len(folder.names()) < 15
+    assert any(large in file for file in table.read().inputFiles())
+    assert table.candidates(before=19).count() == 50_018

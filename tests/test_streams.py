@@ -15,17 +15,16 @@ from spendwatch import schemas
 from spendwatch.operators.baselines import NewestWindow
 from spendwatch.operators.messages import message_events
 from spendwatch.operators.panes import window_statistics
-from spendwatch.operators.revisions import current_revisions, newest_window_rows
+from spendwatch.operators.revisions import current_baselines, current_revisions
 from spendwatch.plans.inputs import archived_events
 from spendwatch.plans.streams import live_two_query_processor, replay_end_to_end
 from spendwatch.session import session_settings
 from spendwatch.sources.replay import Replay
-from spendwatch.sources.snapshots import Snapshots
 from spendwatch.sources.tables import BatchLog
 from spendwatch.sources.topics import FolderTopic
+from spendwatch.sources.upserts import UpsertTable
 from spendwatch.streaming import counters, landing, metrics, processor, stateful
 from spendwatch.streaming.drill import CrashingSink
-from spendwatch.streaming.follower import LogFollower
 from spendwatch.streaming.lateness import LatenessReport
 from spendwatch.streaming.patient import PatientScorer
 from spendwatch.streaming.results import ResultTables
@@ -88,21 +87,44 @@ def state_of(settings, name):
     return checkpoint.spark.read.format("statestore").load(checkpoint.path)
 
 
-def test_a_late_event_updates_only_its_open_windows(topic, tables, settings, folder):
-    def start(messages):
-        events = message_events(messages)
-        return metrics.start_metrics(events, "broker_time", tables.metrics, settings)
+def audited(tables, folder, settings):
+    return lambda messages: processor.start_audited_logging(
+        messages, tables, LatenessReport(folder), settings
+    )
+
 
-    report = LatenessReport(folder)
+def test_a_late_event_updates_only_its_open_windows(topic, tables, settings, folder):
     for arrival, second in enumerate([600, 605, 400, 100]):
-        report.update(feed(topic, start, [message(second, 1.0, arrived=arrival)]))
+        feed(topic, audited(tables, folder, settings), [message(second, 1.0, arrived=arrival)])
     assert Counter(rows_of(tables.metrics.read().select("last_arrival", "event_count"))) == {
         (at(0), 1): 30,
         (at(1), 2): 30,
         (at(2), 1): 6,
         (at(2), 3): 10,
     }
-    assert values_of(report.read().orderBy("batch_id"), "dropped_updates") == [0, 0, 14, 30]
+    report = LatenessReport(folder).read().orderBy("batch_id")
+    assert values_of(report, "dropped_updates") == [0, 0, 14, 30]
+    assert rows_of(report.select("late_events", "lost_events")) == [(0, 0), (0, 0), (1, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_every_late_event_is_counted(spark, topic, tables, settings, folder, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        feed(topic, audited(tables, folder, settings), [message(600, 1.0)], [message(0, 1.0)] * 100)
+    report = LatenessReport(folder).read().where("batch_id = 1")
+    assert rows_of(report.select("watermark", "lost_events", "dropped_updates")) == [
+        (at(540), 100, 3_000)
+    ]
+
+
+def test_times_before_1970_are_not_late_at_the_start(topic, tables, settings):
+    long_ago = -55 * 365 * DAY_SECONDS
+    sent = [message(long_ago + second, 10.0 * second) for second in (1, 2, 3, 10)]
+    feed(topic, partial(processor.start_stateful, tables=tables, settings=settings), sent)
+    assert sum(values_of(tables.metrics.read(), "event_count")) == 30 * len(sent)
+    assert rows_of(tables.anomalies.read().select("event_time", "z_score")) == [
+        (at(long_ago + 10), 8.0)
+    ]
 
 
 def test_final_windows_are_written_once_and_then_forgotten(topic, tables, settings):
@@ -146,23 +168,16 @@ def test_each_scored_batch_sees_the_metrics_stored_by_then(spark, topic, tables,
     assert values_of(tables.anomalies.read(), "z_score") == [9.0]
 
 
-def test_the_follower_reads_only_new_files_until_one_is_replaced(spark, folder):
-    log, rows_read = BatchLog(folder / "a log", schemas.WINDOW_METRICS, "window_start"), []
-
-    def pick(rows):
-        rows_read.append(rows.count())
-        return newest_window_rows(rows)
-
-    def means_after(label, *rows):
-        log.append(frame(spark, rows, schemas.WINDOW_METRICS), label)
-        return sorted(values_of(follower.baselines(), "mean_amount"))
-
-    follower = LogFollower(log.read, pick, folder)
-    assert means_after("old", *(revision(start, 1, start) for start in range(0, 100, 10))) == [90]
-    assert means_after("empty") == [90]
-    assert means_after("tie", revision(90, 2, 7.0)) == [7, 90]
-    assert means_after("tie", revision(0, 2, 7.0)) == [90]
-    assert rows_read == [10, 2, 11]
+def test_the_engine_reads_each_message_once_and_writes_only_its_users(spark, topic, tables, settings):
+    history = [revision(0, 3, 20.0, 10.0, f"user {number}") for number in range(500)]
+    tables.metrics.append(frame(spark, history, schemas.STREAMED_METRICS), "history")
+    start = partial(processor.start_engine, tables=tables, settings=settings)
+    for user in ("user 1", "user 2", "user 3"):
+        query = feed(topic, start, [message(600, 100.0, user)])
+        assert sum(batch.numInputRows for batch in query.recentProgress) == 1
+    assert values_of(tables.anomalies.read(), "z_score") == [8.0] * 3
+    baselines = (settings.checkpoints / "engine" / "baselines").path
+    assert spark.read.parquet(baselines, recursiveFileLookup=True).count() == len(history) + 3
 
 
 def test_side_by_side_queries_stop_together_when_one_fails(topic, tables, settings):
@@ -204,8 +219,9 @@ def test_stateful_flags_do_not_depend_on_where_batches_are_cut(topic, tables, se
     sent = [message(seconds_of(e["event_time"]), e["amount"], e["user_id"]) for e in events]
 
     def start(messages):
+        events, policy = message_events(messages), NewestWindow()
         return stateful.start_stateful_scoring(
-            message_events(messages), tables.anomalies, NewestWindow(), settings, flags_only=True
+            events, tables.anomalies, tables.late, policy, settings, flags_only=True
         )
 
     feed(topic, start, sent[:133], sent[133:136])
@@ -215,12 +231,25 @@ def test_stateful_flags_do_not_depend_on_where_batches_are_cut(topic, tables, se
     assert_same_rows(flags, brute_force.flags(events, brute_force.newest_window))
 
 
-def test_the_state_of_idle_users_expires(topic, settings, folder):
+def test_the_stateful_scorer_sets_aside_what_it_cannot_score(topic, tables, settings):
+    def start(messages):
+        events, policy = message_events(messages), NewestWindow()
+        return stateful.start_stateful_scoring(
+            events, tables.anomalies, tables.late, policy, settings, flags_only=True
+        )
+
+    busy = [message(second, 1.0) for second in range(950, 1_010, 10)]
+    feed(topic, start, [*USUAL, *busy], [message(939, 70.0), message(940, 100.0), message(0, 5.0, "b")])
+    assert values_of(tables.anomalies.read(), "z_score") == [8.0]
+    assert_same_rows(tables.late.read().select("amount", "reason"), [(70.0, "late"), (5.0, "late")])
+
+
+def test_the_state_of_idle_users_expires(topic, tables, settings, folder):
     scores, week = BatchLog(folder / "scores", stateful.SCORES, "event_time"), 7 * DAY_SECONDS
 
     def start(messages):
-        policy = NewestWindow(max_age=timedelta(seconds=week))
-        return stateful.start_stateful_scoring(message_events(messages), scores, policy, settings)
+        events, policy = message_events(messages), NewestWindow(max_age=timedelta(seconds=week))
+        return stateful.start_stateful_scoring(events, scores, tables.late, policy, settings)
 
     first = [message(0, 1.0, user) for user in ("in time", "too late", "gone")]
     second = [message(week, 1.0, "in time"), message(week + 600, 1.0, "too late")]
@@ -290,9 +319,9 @@ def test_the_baseline_table_keeps_absent_users_and_ignores_older_rows(spark, set
     replay = Replay.by_period(log, "inserted_at", timedelta(days=1), folder / "replay")
 
     def start(revisions):
-        table = Snapshots(folder / "baselines", schemas.BASELINES)
+        table = UpsertTable(folder / "baselines", schemas.BASELINES, current_baselines)
         return processor.start_baseline_upsert(revisions, table, settings)
 
     replay.play(lambda: run(start, replay.stream()))
-    stored = Snapshots(folder / "baselines", schemas.BASELINES).read()
+    stored = UpsertTable(folder / "baselines", schemas.BASELINES, current_baselines).read()
     assert_same_rows(stored.select("user_id", "mean_amount"), [("a", 1.0), ("b", 4.0), ("c", 3.0)])
