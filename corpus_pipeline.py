@@ -1,13 +1,14 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns that they were given, extra ones
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. All but the last return the columns that they were given, extra ones
 included. Every stage turns an empty table into an empty one, and accepts nulls in any column.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendwatch.llm.decontamination import drop_contaminated
 from spendwatch.llm.language import fit_language_model, keep_identified
@@ -30,13 +31,17 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that nearly repeat an earlier one, and the documents that had no others.
 
-    Rows that agree in id and text are one document here, and all stay for the next stage.
+    Rows that agree in id and text are one document here, and all stay for the next stage. If there
+    is an ``n_chars``, it follows the text.
     """
-    return drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the least id. Blank texts are a group."""
+    """Keep the row with the least id of each group of near copies. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
