@@ -35,6 +35,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once per row, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def identity(docs: DataFrame) -> list[Column]:
     """The columns `IDENTITY`, which tell documents apart and put them in order. Neither is null.
 

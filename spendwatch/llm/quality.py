@@ -11,9 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.llm.frames import whole_text, words_of
+from spendwatch.llm.frames import let, whole_text, with_fields, words_of
 from spendwatch.llm.label_model import LabelModel, fit_label_model
-from spendwatch.operators.columns import with_evaluated
 from spendwatch.sources.folders import materialize
 
 MIN_WORDS = 10
@@ -63,18 +62,9 @@ def cast_votes(docs: DataFrame, rules: Mapping[str, Column] | None = None) -> Da
     - ``n_lines`` with a word, and ``n_dup_lines`` of them that equal an earlier one;
     - ``n_repeat_words``, the words in five-word windows that occur more than once.
     """
-    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    rows = with_evaluated(rows, "words", words_of(F.col("text")))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = _with_repeat_starts(with_evaluated(rows, "lines", lines))
-    measures = _measures()
-    kept = [name for name in docs.columns if name.lower() not in {*measures, "votes"}]
-    measured = rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(measure.cast("long").alias(name) for name, measure in measures.items()),
-    )
+    measures = let(whole_text(), lambda text: let(words_of(text), lambda w: _measures(text, w)))
     votes = [cast.alias(name) for name, cast in (rules or default_rules()).items()]
-    return measured.withColumn("votes", F.struct(*votes))
+    return with_fields(docs, measures).withColumn("votes", F.struct(*votes))
 
 
 def judge_quality(voted: DataFrame, model: LabelModel, *, min_quality: float = 0.5) -> DataFrame:
@@ -102,49 +92,62 @@ def quality_report(
     return judge_quality(voted, fit_label_model(voted), min_quality=min_quality)
 
 
-def _with_repeat_starts(rows: DataFrame) -> DataFrame:
-    """Add ``starts``: in order, the positions of the word windows that occur more than once."""
-    words, windows = F.col("words"), F.col("windows")
+def _measures(text: Column, words: Column) -> Column:
+    def matches(pattern: str) -> Column:
+        return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
+
+    def characters(kind: str) -> Column:
+        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{kind}+"), 0), ""))
+
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": characters("[#*$%&|<>]"),
+        "n_dup_lines": let(lines, _surplus),
+        "n_repeat_words": _repeat_words(words),
+        "n_lines": F.size(lines),
+        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_non_letters": characters(r"[^\p{L}\p{M}\s]"),
+        "n_capitals": characters(r"\p{Lu}"),
+        "n_letterless_words": matches(r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)"),
+        "n_punctuation_runs": matches(r"[!?#*$%&|<>=_~]{2,}"),
+        "n_odd_words": matches(r"[^a-z ](?:(?<=[\p{N}\p{S}#*%&@_])|(?<=\p{Lu})\p{Lu})\S*"),
+    }
+    return F.struct(*(measure.cast("long").alias(name) for name, measure in measures.items()))
+
+
+def _surplus(values: Column) -> Column:
+    """How many elements equal an earlier one."""
+    return F.size(values) - F.size(F.array_distinct(values))
 
+
+def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.concat_ws(" ", *(words[start + offset] for offset in range(_REPEAT_WINDOW)))
 
-    def equals_neighbour(entry: Column, at: Column) -> Column:
-        return entry["window"].isin(F.get(windows, at - 1)["window"], F.get(windows, at + 1)["window"])
+    def covered(starts: Column) -> Column:
+        def newly(start: Column, at: Column) -> Column:
+            return F.least(F.lit(_REPEAT_WINDOW), start - F.get(starts, at - 1))
+
+        return F.aggregate(F.transform(starts, newly), F.lit(0), lambda total, more: total + more)
+
+    def count(windows: Column) -> Column:
+        return F.when(_surplus(windows) > 0, let(_places_of_repeats(windows), covered)).otherwise(0)
 
     last = F.size(words) - _REPEAT_WINDOW
-    every = F.when(last > 0, F.transform(F.sequence(F.lit(0), last), window)).otherwise(F.array())
-    rows = with_evaluated(rows, "windows", every)
-    # Sorting brings equal windows together. Most texts have none, and need no sort.
-    numbered = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    ordered = F.when(has_repeats, F.sort_array(numbered)).otherwise(F.array())
-    rows = with_evaluated(rows, "windows", ordered)
-    return with_evaluated(rows, "starts", F.sort_array(F.filter(windows, equals_neighbour)["at"]))
+    every_window = F.transform(F.sequence(F.lit(0), last), window)
+    return F.when(last > 0, let(every_window, count)).otherwise(0)
 
 
-def _measures() -> dict[str, Column]:
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+def _places_of_repeats(values: Column) -> Column:
+    """In order, the positions of the elements that occur more than once. Sorting pairs them up."""
 
-    def characters(kind: str) -> Column:
-        return F.length(F.array_join(F.regexp_extract_all("text", F.lit(f"{kind}+"), 0), ""))
+    def places(ordered: Column) -> Column:
+        def equals_neighbour(entry: Column, at: Column) -> Column:
+            return entry["value"].isin(*(F.get(ordered, at + step)["value"] for step in (-1, 1)))
 
-    def newly_covered(start: Column, at: Column) -> Column:
-        return F.least(F.lit(_REPEAT_WINDOW), start - F.get("starts", at - 1))
+        return F.sort_array(F.filter(ordered, equals_neighbour)["at"])
 
-    covered = F.transform("starts", newly_covered)
-    return {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": characters("[#*$%&|<>]"),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.aggregate(covered, F.lit(0), lambda total, more: total + more),
-        "n_lines": F.size("lines"),
-        "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_non_letters": characters(r"[^\p{L}\p{M}\s]"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_letterless_words": matches(r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)"),
-        "n_punctuation_runs": matches(r"[!?#*$%&|<>=_~]{2,}"),
-        "n_odd_words": matches(r"(?:[\p{N}\p{S}#*%&@_]|\p{Lu}\p{Lu})\S*"),
-    }
+    numbered = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
+    return let(F.sort_array(numbered), places)
