@@ -28,12 +28,16 @@ CASES = {
     "zulu": (payload(0, 1, timestamp="2024-01-01T00:00:05Z"), {"event_time": at(5)}),
     "no offset": (payload(0, 1, timestamp="2024-01-01T00:00:05"), {"event_time": at(5)}),
     "no seconds": (payload(0, 1, timestamp="2024-01-01T00:01"), {"event_time": at(60)}),
+    "basic format": (payload(0, 1, timestamp="20240101T000005Z"), {"event_time": at(5)}),
+    "basic, no seconds": (payload(0, 1, timestamp="20240101T0531+0530"), {"event_time": at(60)}),
+    "basic, no offset": (payload(0, 1, timestamp="20240101T000005,5"), {"event_time": at(5.5)}),
     "no such day": (payload(0, 1, timestamp="2023-02-29T00:00:00Z"), {"reason": "bad_time"}),
     "bare year": (payload(0, 1, timestamp="2024"), {"reason": "bad_time"}),
     "quoted amount": (payload(5, "12.5"), {"user_id": "a", "amount": None, "reason": "bad_amount"}),
     "quoted infinity": (payload(5, "Infinity"), {"amount": None, "reason": "bad_amount"}),
     "bare infinity": (payload(5, -math.inf), {"amount": -math.inf, "reason": "bad_amount"}),
     "bare nan": (payload(5, math.nan), {"user_id": "a", "reason": "bad_amount"}),
+    "quoted beside bare nan": (payload(5, "NaN", extra=math.nan), {"user_id": "a", "amount": None}),
     "miscased field": (VALID.replace(b"user_id", b"User_ID"), {"reason": "no_user"}),
     "empty object": (b"{}", {"reason": "no_user"}),
     "null": (None, {"reason": "empty"}),
