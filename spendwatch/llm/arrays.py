@@ -38,7 +38,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair in place. ``roots[i]`` is the least member of the set of ``i``."""
+    """Merge each pair's sets in place. ``roots[i]`` is the least member of the set of ``i``."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

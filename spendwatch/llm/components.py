@@ -41,6 +41,6 @@ def _descending(links: DataFrame) -> DataFrame:
 
 
 def with_root(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's node, which is the node itself if nothing smaller is linked."""
+    """Add the ``root`` of each row's node: the node itself, if nothing smaller is linked."""
     labelled = rows.join(components.toDF(node, "root"), node, "left")
     return labelled.withColumn("root", F.coalesce("root", node))

@@ -113,7 +113,9 @@ def scan_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     their kinds are listed. A null or empty text has none. Each row is scanned on its own, whole,
     so ids may be null or repeated and nothing is shuffled.
     """
-    return with_row_results(docs, lambda text: (find_secrets(text, reach),), _FINDINGS, whole_text())
+    return with_row_results(
+        docs, lambda text: (find_secrets(text, reach),), _FINDINGS, whole_text()
+    )
 
 
 def redactions(secrets: Column, marker: str = "[REDACTED]") -> Column:

@@ -60,7 +60,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds nothing."""
-    searched = find_leaks(docs.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, rule)
+    searched = find_leaks(
+        docs.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, rule
+    )
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 

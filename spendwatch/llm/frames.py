@@ -66,7 +66,7 @@ def join_by_identity(docs: DataFrame, results: DataFrame, how: str) -> DataFrame
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of a saved table with at most one row per document; null where it has none."""
+    """Add the columns of a saved table with one row per document; null where it has none."""
     added = [name for name in results.columns if name not in IDENTITY]
     joined = join_by_identity(docs, results, "left")
     return joined.select(*other_columns(docs, added), *(results[name] for name in added))
@@ -135,7 +135,7 @@ def share[T](rows: DataFrame, model: T) -> Broadcast[T]:
 
 
 def _limit_batches(rows: DataFrame) -> None:
-    """Work on text takes many times the text's size, so keep batches small unless the session says."""
+    """Text work takes many times the text's size, so bound batches, unless the session does."""
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
         settings.set(_BATCH_BYTES, "8m")

@@ -1,8 +1,8 @@
 """Weak supervision: how far to trust each of several rules, learned from their agreement alone.
 
-A rule votes 1 (good) or -1 (bad), or abstains with 0. Given the unseen truth, the votes are taken to
-be independent, and each rule to be right with its own probability (Dawid and Skene, 1979; Ratner et
-al., "Data Programming", 2016).
+A rule votes 1 (good) or -1 (bad), or abstains with 0. Given the unseen truth, the votes are taken
+to be independent, and each rule to be right with its own probability (Dawid and Skene, 1979; Ratner
+et al., "Data Programming", 2016).
 """
 
 from __future__ import annotations
@@ -55,7 +55,9 @@ class LabelModel:
         return sum((vote * weight for vote, weight in zip(votes, weights)), _logit(self.prior))
 
 
-def fit_label_model(voted: DataFrame, *, max_steps: int = 200, tolerance: float = 1e-7) -> LabelModel:
+def fit_label_model(
+    voted: DataFrame, *, max_steps: int = 200, tolerance: float = 1e-7
+) -> LabelModel:
     """Estimate accuracies from the struct ``votes`` of every row, without labels.
 
     Rows with the same votes are interchangeable, so one aggregation reduces any number of them to

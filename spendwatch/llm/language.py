@@ -64,7 +64,9 @@ def fit_language_model(
     a language or without a letter are ignored, and if none is left the model knows no language.
     """
     trie = PieceTrie(PieceVocabulary.load(vocabulary_path))
-    labelled = docs.select(F.col("lang").cast("string"), _text_with_letters().alias("text")).dropna()
+    labelled = docs.select(
+        F.col("lang").cast("string"), _text_with_letters().alias("text")
+    ).dropna()
     counted = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(counted.orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -102,7 +104,7 @@ def keep_identified(
     min_score: float = 0.65,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that are surely enough in one of ``languages`` (default: any learned)."""
+    """The rows, unchanged, that are clearly in one of ``languages`` (default: any learned)."""
     predicted = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     wanted = F.col("lang_pred").isin(model.languages if languages is None else languages)
     return predicted.where(wanted & (F.col("score") >= min_score)).select("row.*")

@@ -65,7 +65,7 @@ class Lattice:
         self._first = self._last - lengths
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """Each string's log-probability over all its segmentations, for each row of piece weights."""
+        """Each string's log-probability over all its segmentations, by row of ``log_probs``."""
         return self._forward(log_probs)[:, self._last]
 
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -109,7 +109,8 @@ class WordLattices:
         lengths = pc.binary_length(words).to_numpy().astype(np.int64)
         parts = -(-lengths // _PART_BYTES)
         self._trie, self._n_texts, self._n_words = trie, len(texts), len(words)
-        self._text, self._word = pc.list_parent_indices(split).to_numpy(), encoded.indices.to_numpy()
+        self._text = pc.list_parent_indices(split).to_numpy()
+        self._word = encoded.indices.to_numpy()
         self._data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
         self._part_word = np.repeat(np.arange(len(words)), parts)
         remaining = lengths[self._part_word] - ranges(0, parts) * _PART_BYTES
@@ -120,7 +121,9 @@ class WordLattices:
         by_word = np.zeros((self._n_words, len(log_probs)))
         for words, lattice in self._lattices(len(log_probs)):
             np.add.at(by_word, words, lattice.log_likelihoods(log_probs).T)
-        return np.stack([np.bincount(self._text, of[self._word], self._n_texts) for of in by_word.T])
+        return np.stack(
+            [np.bincount(self._text, of[self._word], self._n_texts) for of in by_word.T]
+        )
 
     def expected_counts(self, log_probs: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the texts, under one language's probabilities."""

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -52,8 +51,8 @@ def dedup_paragraphs(
     twice in the corpus, wherever it begins and ends. Case and white space are ignored.
 
     ``repeats`` is added, with the ``(start, end, source_id, removed)`` of each of the document's
-    paragraphs that is in a cluster. Offsets count code points of the original text, and may overlap.
-    ``source_id`` is the document with the cluster's first paragraph.
+    paragraphs that is in a cluster. Offsets count code points of the original text, and may
+    overlap. ``source_id`` is the document with the cluster's first paragraph.
 
     Null and empty texts stay as they are. Documents without an id come last. Different texts under
     one id are ordered by a hash, and rows that agree in id and text are one document, so each gets
@@ -65,7 +64,9 @@ def dedup_paragraphs(
     with scratch_tables(docs.sparkSession) as save:
         with scratch_tables(docs.sparkSession) as briefly:
             passages = save(repeated_passages(keyed, min_words, briefly))
-        paragraphs = save(_paragraphs(keyed.join(passages, IDENTITY, "left"), similarity, min_words))
+        paragraphs = save(
+            _paragraphs(keyed.join(passages, IDENTITY, "left"), similarity, min_words)
+        )
         clusters = _clusters(paragraphs, similarity, block_size, save)
         repeats = materialize(_repeats(paragraphs, clusters))
     text = F.make_valid_utf8("text")
@@ -99,7 +100,8 @@ def _paragraphs(docs: DataFrame, similarity: Similarity, min_words: int) -> Data
         found = (part for batch in batches for row in rows_in(batch) for part in split(*row))
         return (list(zip(*some)) for some in batched(found, _ROWS_AT_ONCE))
 
-    schema = "doc long, version long, start int, end int, content binary, keys array<long>, text string"
+    place = "doc long, version long, start int, end int"
+    schema = f"{place}, content binary, keys array<long>, text string"
     return map_batches(docs.select(*IDENTITY, "text", "passages"), split_all, schema)
 
 
@@ -148,7 +150,7 @@ def _across_blocks(crowded: DataFrame, size: int) -> DataFrame:
 
 
 def _verify(meetings: DataFrame, paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the similar contents of each ``meeting`` in a bucket: one each, at most."""
+    """Links that connect the similar contents of each ``meeting``: at most one per content."""
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple[bytes, bytes]]:
         for _, group in groupby(rows, itemgetter(0)):
@@ -163,7 +165,9 @@ def _verify(meetings: DataFrame, paragraphs: DataFrame, similarity: Similarity)
     # Close paragraphs meet in most bands, and need to be compared in only one.
     present = F.sort_array(F.collect_list("content")).alias("present")
     groups = meetings.groupBy("key", "meeting").agg(present).select("present").distinct()
-    seats = groups.select(F.xxhash64("present").alias("group"), F.explode("present").alias("content"))
+    seats = groups.select(
+        F.xxhash64("present").alias("group"), F.explode("present").alias("content")
+    )
     needed = paragraphs.select("content", "text").join(meetings, "content", "left_semi")
     seated = seats.join(needed.dropDuplicates(["content"]), "content")
     together = seated.select("group", "content", "text").repartition("group")

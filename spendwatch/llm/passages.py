@@ -23,6 +23,7 @@ from spendwatch.llm.shingles import word_hashes
 _WINDOWS_AT_ONCE = 1 << 16
 
 _SPAN = [*IDENTITY, "first_word", "end_word"]
+_SPAN_TYPES = "doc long, version long, first_word int, end_word int"
 _SOURCE_SPAN = [f"source_{name}" for name in _SPAN]
 
 
@@ -48,7 +49,7 @@ def repeated_passages(docs: DataFrame, min_words: int, save: Save) -> DataFrame:
 
     def widened(doc: str, version: str, first: str, end: str) -> Column:
         fields = doc, version, F.col(first) - F.col("before"), F.col(end) + F.col("after")
-        return F.struct(*fields).cast("struct<doc long, version long, first_word int, end_word int>")
+        return F.struct(*fields).cast(f"struct<{_SPAN_TYPES}>")
 
     both = grown.select(F.inline(F.array(widened(*_SPAN), widened(*_SOURCE_SPAN))))
     return _by_document(both.where(F.col("end_word") - F.col("first_word") >= min_words))
@@ -86,7 +87,7 @@ def _anchors(docs: DataFrame, shingle_words: int, window_words: int) -> DataFram
 
 
 def _runs(anchors: DataFrame, shingle_words: int, max_step: int) -> DataFrame:
-    """Spans of consecutive anchors whose first occurrences are consecutive too, with those spans."""
+    """Each span of consecutive anchors whose first occurrences are a span too, with that span."""
     place = F.struct(*IDENTITY, "word")
     # Counting is cheaper than finding a minimum, and nearly all keys occur once.
     recurring = anchors.groupBy("key").count().where(F.col("count") > 1)
@@ -129,8 +130,7 @@ def _surroundings(docs: DataFrame, spans: DataFrame, margin: int) -> DataFrame:
             yield list(zip(*(found for row in rows_in(batch) for found in around(*row))))
 
     wanted = docs.join(_by_document(spans), IDENTITY).select(*IDENTITY, "text", "passages")
-    span = "doc long, version long, first_word int, end_word int"
-    return map_batches(wanted, look, f"{span}, before array<int>, after array<int>")
+    return map_batches(wanted, look, f"{_SPAN_TYPES}, before array<int>, after array<int>")
 
 
 def _agreeing(one: str, other: str) -> Column:

@@ -56,7 +56,7 @@ class PieceCodec:
         if self._graph.size > _REMEMBERED_STEPS:
             del self._graph
         normalized = self.vocabulary.processor.normalize(text)
-        head, *words = _WORD_START.split(normalized) if self._words_are_independent else [normalized]
+        head, *words = _WORD_START.split(normalized) if self._words_stay_apart else [normalized]
         packed = b"".join([self._search(head), *map(self._words.__getitem__, words)])
         return np.frombuffer(packed, np.intc)
 
@@ -68,7 +68,7 @@ class PieceCodec:
         return text.removeprefix(self._added_prefix)
 
     def _encode_word(self, word: str) -> bytes:
-        """Paths also converge between characters that no piece joins, as in a word and its comma."""
+        """Paths also converge between characters that no piece joins, such as before a comma."""
         joined = self._joined
         cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in joined]
         if not cuts:
@@ -85,7 +85,7 @@ class PieceCodec:
         return array("i", ids if self.vocabulary.has_byte_fallback else ids[:1]).tobytes()
 
     @cached_property
-    def _words_are_independent(self) -> bool:
+    def _words_stay_apart(self) -> bool:
         """Whether no piece joins two words. Then all paths converge wherever a word begins."""
         return not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.vocabulary.ids)
 

@@ -1,9 +1,9 @@
 """Approximate search for many short strings: a q-gram filter, then banded alignment.
 
 An edit spoils at most ``q`` of a string's q-grams. So a string of length ``m`` that occurs within
-``k`` edits shares at least ``m + 1 - q * (k + 1)`` of them with the text, on diagonals at most ``k``
-apart (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006). Bands of diagonals with fewer
-hits cannot hold an occurrence, and only the others are aligned.
+``k`` edits shares at least ``m + 1 - q * (k + 1)`` of them with the text, on diagonals at most
+``k`` apart (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006). Bands of diagonals with
+fewer hits cannot hold an occurrence, and only the others are aligned.
 """
 
 from __future__ import annotations
@@ -54,13 +54,15 @@ class MatchRule:
         return length + 1 - self.q * (self.budget(length) + 1)
 
     def windows(self, length: int) -> list[slice]:
+        if length < self.min_chars:
+            return []
         last = max(length - self.window, 0)
-        starts = [*range(0, last, max(self.window // 2, 1)), last] if length >= self.min_chars else []
+        starts = [*range(0, last, max(self.window // 2, 1)), last]
         return [slice(start, start + self.window) for start in starts]
 
 
 def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points with each run of white space as one space, and where each came from."""
+    """Lower-case code points with each run of white space as one space, and their offsets."""
     codes = np.maximum(np.frombuffer(fold_case(text).encode("utf-32-le"), np.uint32), _SPACE)
     kept = codes != _SPACE
     kept[1:] |= kept[:-1].copy()
@@ -105,12 +107,15 @@ class WindowIndex:
         for window, start, end, edits in self._occurrences(stream, 0, len(stream)):
             number = np.searchsorted(begins, (start + end) // 2, "right") - 1
             origins = normalized[number][1]
-            first, last = origins.take([start - begins[number], end - 1 - begins[number]], mode="clip")
+            first, last = origins.take(
+                [start - begins[number], end - 1 - begins[number]], mode="clip"
+            )
             found[number][self._items[window]].append((int(first), int(last) + 1, edits))
         return [_stretches(by_item) for by_item in found]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
-        return (window_hashes(codes, self._rule.q) >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        hashes = window_hashes(codes, self._rule.q)
+        return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
     def _occurrences(self, stream: np.ndarray, low: int, high: int) -> Iterator[tuple]:
         """The window, start, end and edits of the occurrences within ``stream[low:high]``."""
@@ -147,7 +152,9 @@ class WindowIndex:
         windows, lowest = np.divmod(cells[in_band >= self._min_hits[cells // bins]], bins)
         return windows, lowest * width - shift
 
-    def _align(self, stream: np.ndarray, windows: np.ndarray, lowest: np.ndarray) -> Iterator[tuple]:
+    def _align(
+        self, stream: np.ndarray, windows: np.ndarray, lowest: np.ndarray
+    ) -> Iterator[tuple]:
         """Align whole windows with any part of their bands, all bands a row at a time.
 
         A cell holds its edits times the band's width, plus the diagonal on which its path began.

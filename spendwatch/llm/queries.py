@@ -122,7 +122,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens as it is, and once its secrets are blanked out."""
     counted = count_tokens(scan_secrets(_documents(spark, data_dir)))
-    edited = apply_edits(counted.withColumn("before", F.col("n_tokens")), redactions(F.col("secrets")))
+    edited = apply_edits(
+        counted.withColumn("before", F.col("n_tokens")), redactions(F.col("secrets"))
+    )
     return edited.select(
         "doc_id",
         F.col("before").alias("n_tokens"),

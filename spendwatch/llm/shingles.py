@@ -77,7 +77,9 @@ class Similarity:
         sets = [np.unique(window_hashes(word_hashes(text), self.shingle_words)) for text in texts]
         sizes = np.array([len(shingles) for shingles in sets])
         owner = np.repeat(np.arange(len(sets)), sizes)
-        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        _, shingle, holders = np.unique(
+            np.concatenate(sets), return_inverse=True, return_counts=True
+        )
         # All intersections are one matrix product, over the shingles that two texts or more have.
         common = holders[shingle] > 1
         owner, column = owner[common], (np.cumsum(holders > 1) - 1)[shingle[common]]

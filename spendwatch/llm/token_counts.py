@@ -81,7 +81,9 @@ def _disjoint(wanted: list[dict | None], length: int) -> list[Edit]:
     return edits
 
 
-def _broadcast_counter(rows: DataFrame, path: str | None, leaf_chars: int) -> Broadcast[LeafCounter]:
+def _broadcast_counter(
+    rows: DataFrame, path: str | None, leaf_chars: int
+) -> Broadcast[LeafCounter]:
     if leaf_chars < 1:
         raise ValueError("a leaf needs at least one character")
     counter = LeafCounter(read_tokenizer_file(path, BYTE_RANKS_FILE), leaf_chars)

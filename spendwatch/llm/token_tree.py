@@ -40,7 +40,9 @@ class LeafCounter:
     def _encoding(self) -> tiktoken.Encoding:
         entries = map(bytes.split, self.ranks_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @cached_property
     def _leaf(self) -> regex.Pattern:
@@ -64,7 +66,7 @@ def _sums(leaves: list[int]) -> list[int]:
 
 @dataclass
 class TokenTree:
-    """The characters and the tokens under each node. Node 1 is the root, and leaves may be empty."""
+    """The characters and the tokens under each node. Node 1 is the root. Leaves may be empty."""
 
     chars: list[int]
     tokens: list[int]
@@ -112,7 +114,7 @@ class TokenTree:
         return regions
 
     def _leaf_at(self, offset: int) -> tuple[int, int]:
-        """The leaf with the character at ``offset``, or with the nearest one, and where it starts."""
+        """The leaf with the character at or nearest to ``offset``, and where that leaf starts."""
         offset = min(max(offset, 0), self.chars[1] - 1)
         node, start = 1, 0
         while 2 * node < len(self.chars):
@@ -122,7 +124,7 @@ class TokenTree:
         return node, start
 
     def _refill(self, nodes: range, chars: list[int], tokens: list[int]) -> None:
-        """Put new leaves in place of old ones, and correct the sums above. The last takes the rest."""
+        """Replace some leaves, and correct the sums above them. The last takes any surplus."""
         for number, node in enumerate(nodes):
             taken = slice(number, None if node == nodes[-1] else number + 1)
             more_chars = sum(chars[taken]) - self.chars[node]

@@ -63,7 +63,7 @@ class Cues:
         return automaton
 
     def find(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """The borders of a text's sentences, and the distinct pairs of a sentence and a cue in it."""
+        """The borders of a text's sentences, and each pair of a sentence and a cue in it."""
         breaks = (match.end() for match in _SENTENCE_BREAK.finditer(text))
         borders = sorted({0, *breaks, len(text)})
         hits = list(self._automaton.iter(_spaced(text))) if self.patterns else []
@@ -103,7 +103,7 @@ def fit_toxicity_model(
     max_chars: int = 150_000_000,
     max_cues: int = 2000,
 ) -> ToxicityModel:
-    """Learn sentence scores from ``labels``, which marks each ``doc_id`` as ``toxic`` (1) or not (0).
+    """Learn sentence scores from ``labels``, which has a ``doc_id`` and ``toxic``, 1 or 0.
 
     The model is fitted on at most ``max_docs`` labelled documents of ``max_chars`` characters in
     all, picked by a hash. Executors choose the ``max_cues`` words and stems that go best with the
@@ -122,7 +122,7 @@ def fit_toxicity_model(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, min_sentence_score: float = 0.5
 ) -> DataFrame:
-    """Add each whole text's ``score``, and the ``(start, end, score)`` of its ``offending`` sentences.
+    """Add each text's ``score``, and its ``offending`` sentences as ``(start, end, score)``.
 
     Offsets count code points, and ends are exclusive. A null or empty text has no sentence and
     scores 0. Only the text is read, so ids may be null or repeated, and nothing is shuffled.
@@ -152,7 +152,7 @@ def _within(sample: DataFrame, max_chars: int) -> DataFrame:
 
 
 def _telling_cues(sample: DataFrame, max_cues: int) -> list[tuple[str, float, float]]:
-    """The cues that go most clearly with the label, their evidence, and their share of toxic texts."""
+    """The cues that go most clearly with the label, each with its evidence and toxic share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:

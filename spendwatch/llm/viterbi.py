@@ -1,7 +1,7 @@
 """A streaming Viterbi search for the segmentation that a SentencePiece model prescribes.
 
-Under a unigram model that is the path of greatest probability. A BPE model has no probabilities, but
-its output is the only path on which the merges would leave every two neighbouring pieces apart
+Under a unigram model that is the path of greatest probability. A BPE model has no probabilities,
+but its output is the only path on which the merges would leave every two neighbouring pieces apart
 (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). The same search finds it, by
 allowing no other step from one piece to the next.
 """
@@ -36,8 +36,9 @@ class LazyTable(dict):
 class Window(LazyTable):
     """The last characters read, as far back as a piece can reach. A character leads to the next.
 
-    ``endings`` has the length, text, score and admissible predecessors of each piece that ends here,
-    longest first. ``open_lengths`` says how far back the pieces begin that may yet be completed.
+    ``endings`` has the length, text, score and admissible predecessors of each piece that ends
+    here, longest first. ``open_lengths`` says how far back the pieces begin that may yet be
+    completed.
     """
 
     __slots__ = ["endings", "open_lengths"]
@@ -63,7 +64,8 @@ class PieceGraph:
     def _window(self, text: str) -> Window:
         suffixes = [text[start:] for start in range(len(text))]
         window = Window(partial(self._advance, text))
-        window.endings = [self._endings[end] for end in suffixes if end in self._scores or not end[1:]]
+        pieces = (suffix for suffix in suffixes if suffix in self._scores or len(suffix) == 1)
+        window.endings = [self._endings[piece] for piece in pieces]
         window.open_lengths = [len(stem) for stem in reversed(suffixes) if stem in self._stems]
         return window
 

@@ -20,7 +20,8 @@ def kinds(text, reach=200):
 
 
 def strong_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
@@ -30,7 +31,9 @@ def strong_spans(text):
 
 def test_strong_findings_equal_a_plain_scan(spark, small_data, folder):
     random = Random(4)
-    bits = ["PassWord", "toKen", "api_key", "=", '": "', " ", "\U0001f511", "AKIA", "A1B2C3", "0f" * 8]
+    bits = [
+        "PassWord", "toKen", "api_key", "=", '": "', " ", "\U0001f511", "AKIA", "A1B2C3", "0f" * 8
+    ]
     texts = [*ODD_TEXTS, *("".join(random.choices(bits, k=30)) for _ in range(400))]
     texts += [row["text"] for row in stored(small_data, "documents")]
     (folder / "documents").write_rows(documents(spark, texts))
@@ -58,7 +61,10 @@ def test_strong_findings_equal_a_plain_scan(spark, small_data, folder):
         ("host=db.invalid pwd=${FROM_VAULT}", []),
         ("192.0.2.1:5432 password=madeup123", [("address", 0), ("assign", 0)]),
         ("postgres://someone:madeup@db.invalid/x", [("url", 0), ("login", 0)]),
-        (f"{URL} {RANDOM}\n\n{URL} {RANDOM}", [("url", 0), ("random", 0), ("url", 1), ("random", 1)]),
+        (
+            f"{URL} {RANDOM}\n\n{URL} {RANDOM}",
+            [("url", 0), ("random", 0), ("url", 1), ("random", 1)],
+        ),
     ],
 )
 def test_weak_candidates_need_a_complement_in_their_scope(text, expected):

@@ -8,7 +8,7 @@ from spendwatch.llm import qgrams
 from spendwatch.llm.decontamination import drop_contaminated, find_leaks
 from spendwatch.llm.qgrams import MatchRule, WindowIndex
 from spendwatch.llm.queries import benchmark_leaks
-from tests.llm.corpus import ODD_TEXTS, column, documents, prose, records, stored
+from tests.llm.corpus import ODD_TEXTS, column, documents, prose, stored
 
 
 def closest(pattern, text):
@@ -44,7 +44,9 @@ def test_exactly_the_matches_within_the_budget_are_found(monkeypatch, rule, limi
 
     items = [letters(50) + "abcabcab" for _ in range(6)]
     texts = [
-        letters(random.choice([0, 250])) + corrupted(random, item, edits) + letters(random.choice([0, 9]))
+        letters(random.choice([0, 250]))
+        + corrupted(random, item, edits)
+        + letters(random.choice([0, 9]))
         for item in items
         for edits in range(8)
     ]

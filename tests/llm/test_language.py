@@ -45,7 +45,10 @@ def test_the_forward_sum_covers_every_segmentation_of_the_whole_text(monkeypatch
     monkeypatch.setattr(lattice, "_LATTICE_CELLS", cells)
     log_probs = np.log(np.random.default_rng(1).dirichlet(np.ones(TRIE.size), size=2))
     expected = [
-        [np.logaddexp.reduce([row[path].sum() for path in segmentations(spelled(t))]) for t in TEXTS]
+        [
+            np.logaddexp.reduce([row[path].sum() for path in segmentations(spelled(t))])
+            for t in TEXTS
+        ]
         for row in log_probs
     ]
     found = WordLattices(TRIE, pa.array(TEXTS)).log_likelihoods(log_probs)
@@ -96,7 +99,9 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language():
-    model = LanguageModel(TRIE, ["a", "b"], np.zeros(2), np.full((2, TRIE.size), -math.log(TRIE.size)))
+    model = LanguageModel(
+        TRIE, ["a", "b"], np.zeros(2), np.full((2, TRIE.size), -math.log(TRIE.size))
+    )
     assert [values.tolist() for values in model.predict(pa.array(["word"]))] == [["a"], [0.5]]
 
 

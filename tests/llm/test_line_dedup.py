@@ -43,13 +43,17 @@ def test_exactly_the_later_matches_are_removed(spark, monkeypatch, threshold, wi
     random.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5))]
     rows = records(dedup_lines(documents(spark, texts), threshold=threshold))
-    assert [(row["text"], row["removed_lines"]) for row in rows] == list(plain_dedup(texts, threshold))
+    assert [(row["text"], row["removed_lines"]) for row in rows] == list(
+        plain_dedup(texts, threshold)
+    )
 
 
 def test_chains_thresholds_and_emptied_documents(spark):
     texts = ["a b c d", "a b c d e\n\nb c d e\na b c", "d c b a\n", " ", None, "a b c d\nnew"]
     ids = [1, 2, 3, 4, 5, None]
-    assert [tuple(row.values()) for row in records(drop_repeated_lines(documents(spark, texts, ids)))] == [
+    assert [
+        tuple(row.values()) for row in records(drop_repeated_lines(documents(spark, texts, ids)))
+    ] == [
         (1, "a b c d"),
         (2, "\na b c"),
         (4, " "),

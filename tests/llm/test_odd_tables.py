@@ -24,7 +24,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, records
 
 # Names that the operators use along the way, and names of their results.
 WORKING_NAMES = ["doc", "version", "row", "words", "lines", "root", "count", "key", "odd.`name"]
-RESULT_NAMES = ["Score", "leaks", "secrets", "kept", "votes", "removed_lines", "repeats", "n_tokens"]
+RESULT_NAMES = [
+    "Score", "leaks", "secrets", "kept", "votes", "removed_lines", "repeats", "n_tokens"
+]
 
 
 def languages(docs):
@@ -81,7 +83,9 @@ def no_docs(odd_docs):
 def test_an_operator_gives_each_row_a_result(odd_docs, no_docs, operator):
     result = operator(odd_docs)
     rows = records(result)
-    assert Counter(row["doc_id"] for row in rows) == Counter(row["doc_id"] for row in records(odd_docs))
+    assert Counter(row["doc_id"] for row in rows) == Counter(
+        row["doc_id"] for row in records(odd_docs)
+    )
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     assert {row.get(name, "mine") for row in rows for name in WORKING_NAMES} == {"mine"}
     one, other = (row | {"lang": None} for row in rows if row["doc_id"] == 50)
@@ -91,8 +95,12 @@ def test_an_operator_gives_each_row_a_result(odd_docs, no_docs, operator):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_keeps_the_columns_that_it_is_given(spark, tiny_data, odd_docs, no_docs, name, stage):
+def test_a_stage_keeps_the_columns_that_it_is_given(
+    spark, tiny_data, odd_docs, no_docs, name, stage
+):
     result = stage(spark, odd_docs, tiny_data)
     assert result.dtypes == odd_docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
-    assert {row[name] for row in records(result) for name in [*WORKING_NAMES, "Score", "leaks"]} == {"mine"}
+    assert {
+        row[name] for row in records(result) for name in [*WORKING_NAMES, "Score", "leaks"]
+    } == {"mine"}
     assert not stage(spark, no_docs, tiny_data).collect()

@@ -42,7 +42,9 @@ def test_every_shared_window_gets_a_shared_key():
     random = Random(19)
     for _ in range(200):
         passage = prose(random, 50)
-        texts = [f"{prose(random, random.randrange(40))} {passage} {prose(random, 9)}" for _ in "ab"]
+        texts = [
+            f"{prose(random, random.randrange(40))} {passage} {prose(random, 9)}" for _ in "ab"
+        ]
         one, other = (set(winnow(word_hashes(text), 25, 50)[0]) for text in texts)
         assert one & other
 

@@ -20,7 +20,9 @@ MERGES = PieceVocabulary.load()
 UNIGRAM = PieceVocabulary(MERGES.model_file + AS_UNIGRAM)
 CODEC, GRAPH = PieceCodec(MERGES), PieceGraph(MERGES)
 
-FRAGMENTS = ["the", "ing", "a", "aa", " ", "   ", "=", "--", ".", "\r\n", "é", "▁", "漢", "\U0001f9a9"]
+FRAGMENTS = [
+    "the", "ing", "a", "aa", " ", "   ", "=", "--", ".", "\r\n", "é", "▁", "漢", "\U0001f9a9"
+]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
@@ -40,9 +42,13 @@ def test_a_unigram_model_gets_a_most_probable_path():
         ours, normalized, best = codec.encode(text).tolist(), model.normalize(text), [0.0]
         for end in range(1, len(normalized) + 1):
             known = (at for at in range(end) if normalized[at:end] in UNIGRAM.ids)
-            best.append(max(best[at] + model.get_score(UNIGRAM.ids[normalized[at:end]]) for at in known))
+            best.append(
+                max(best[at] + model.get_score(UNIGRAM.ids[normalized[at:end]]) for at in known)
+            )
         # The library adds scores in single precision, and so may fall just short of the best path.
-        assert sum(map(model.get_score, ours)) == best[-1] >= sum(map(model.get_score, model.encode(text)))
+        assert sum(map(model.get_score, ours)) == best[-1] >= sum(
+            map(model.get_score, model.encode(text))
+        )
         assert codec.decode(ours) == text
 
 
@@ -50,7 +56,9 @@ def test_a_unigram_model_gets_a_most_probable_path():
 @given(st.lists(TEXTS, max_size=6))
 def test_pieces_do_not_depend_on_how_the_stream_is_cut(parts):
     search = StreamingViterbi(GRAPH)
-    streamed = [piece for part in parts for piece in search.feed(part)] + search.feed("", final=True)
+    streamed = [
+        piece for part in parts for piece in search.feed(part)
+    ] + search.feed("", final=True)
     assert streamed == StreamingViterbi(GRAPH).feed("".join(parts), final=True)
 
 

@@ -18,7 +18,9 @@ from tests.llm.corpus import ODD_TEXTS, column, documents, prose, records, store
 def plain_measures(text):
     found = words(text)
     windows = [tuple(found[start : start + 5]) for start in range(len(found) - 4)]
-    repeated = {at + n for at, five in enumerate(windows) if windows.count(five) > 1 for n in range(5)}
+    repeated = {
+        at + n for at, five in enumerate(windows) if windows.count(five) > 1 for n in range(5)
+    }
     lines = [line for line in (text or "").split("\n") if words(line)]
     return {
         "n_words": len(found),
@@ -55,7 +57,11 @@ def test_accuracies_are_recovered_from_agreement_alone():
     truth, prior, abstains = {"a": 0.95, "b": 0.8, "c": 0.7, "coin": 0.5}, 0.7, 0.3
 
     def chance(votes, label):
-        each = (right if cast == label else 1 - right for cast, right in zip(votes, truth.values()) if cast)
+        each = (
+            right if cast == label else 1 - right
+            for cast, right in zip(votes, truth.values())
+            if cast
+        )
         return math.prod(each) * math.prod(1 - abstains if cast else abstains for cast in votes)
 
     patterns = {
@@ -65,7 +71,8 @@ def test_accuracies_are_recovered_from_agreement_alone():
     model = LabelModel(0.5, dict.fromkeys(truth, 0.8))
     for _ in range(500):
         model = model.refit(patterns)
-    assert (model.prior, model.accuracies) == (pytest.approx(prior, abs=0.01), pytest.approx(truth, abs=0.01))
+    assert model.prior == pytest.approx(prior, abs=0.01)
+    assert model.accuracies == pytest.approx(truth, abs=0.01)
 
 
 def test_an_unreliable_rule_is_outvoted(spark):

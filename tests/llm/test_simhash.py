@@ -35,7 +35,9 @@ def plain_groups(prints, distance=3):
     return least_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "A b", "a b c d", "ab " * 70_000], ids=lambda t: len(t or ""))
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "A b", "a b c d", "ab " * 70_000], ids=lambda t: len(t or "")
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode()) % 2**64 == plain_fingerprint(text)
 
@@ -72,12 +74,16 @@ def test_groups_are_exact_however_finely_crowded_shards_are_dealt(spark, shard_s
 
 def test_one_row_of_each_group_stays(spark):
     one, other = prose(Random(24), 50), prose(Random(25), 50)
-    docs = documents(spark, [one, one.upper(), one, other, other, None, ""], [7, 3, None, 5, 5, 9, 8])
+    docs = documents(
+        spark, [one, one.upper(), one, other, other, None, ""], [7, 3, None, 5, 5, 9, 8]
+    )
     assert column(drop_near_duplicates(docs), "doc_id") == [3, 5, 8]
 
 
 def test_the_job_equals_brute_force(spark, tiny_data):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored(tiny_data, "documents")}
+    prints = {
+        row["doc_id"]: plain_fingerprint(row["text"]) for row in stored(tiny_data, "documents")
+    }
     roots = plain_groups(prints)
     assert [tuple(row.values()) for row in records(near_duplicate_documents(spark, tiny_data))] == [
         (doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in sorted(prints)

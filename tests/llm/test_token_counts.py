@@ -19,7 +19,9 @@ WHOLE = Tokenizer.from_buffer(read_tokenizer_file(None, "byte_bpe_50k.json"))
 WHOLE.encode_special_tokens = True
 COUNTERS = [LeafCounter(read_tokenizer_file(None, BYTE_RANKS_FILE), size) for size in (1, 5, 128)]
 
-FRAGMENTS = ["it", "'", "s", "'ll", "re", " ", "  ", "\n", "\x1c", "\xa0", "1", "23", ".", "!?", "é", "漢"]
+FRAGMENTS = [
+    "it", "'", "s", "'ll", "re", " ", "  ", "\n", "\x1c", "\xa0", "1", "23", ".", "!?", "é", "漢"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -73,7 +75,9 @@ def test_odd_edits_and_stale_trees_have_a_defined_result(spark):
 
 
 def test_the_job_counts_before_and_after_redaction(spark, tiny_data, folder):
-    texts = ["use password=madeup123456 now", *(row["text"] for row in stored(tiny_data, "documents"))]
+    texts = [
+        "use password=madeup123456 now", *(row["text"] for row in stored(tiny_data, "documents"))
+    ]
     (folder / "documents").write_rows(documents(spark, texts))
     rows = records(token_counts_after_redaction(spark, folder.path))
     assert [row["n_tokens"] for row in rows] == list(map(tokens_in, texts))

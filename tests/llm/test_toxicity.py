@@ -70,7 +70,9 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, bound):
 def test_held_out_documents_are_told_apart(spark, small_data):
     truth = {row["doc_id"]: row["toxic"] for row in stored(small_data, "labels")}
     rows = records(document_toxicity(spark, small_data))
-    pairs = [(truth[r["doc_id"]], r["predicted"]) for r in rows if r["held_out"] and r["doc_id"] in truth]
+    pairs = [
+        (truth[r["doc_id"]], r["predicted"]) for r in rows if r["held_out"] and r["doc_id"] in truth
+    ]
     caught = pairs.count((1, 1))
     assert caught / (caught + pairs.count((1, 0))) >= 0.7
     assert caught / (caught + pairs.count((0, 1))) >= 0.9
