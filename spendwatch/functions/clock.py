@@ -82,7 +82,9 @@ def parse_iso(text: Column) -> Column:
     A plain cast is too forgiving: it takes a bare year for a time and applies the session's zone.
     """
     separated = F.regexp_replace(text, _ISO_BASIC, "$1-$2-$3T$4:$5:")
-    extended = F.when(separated == text, text).otherwise(F.regexp_replace(separated, r":(?!\d)", ""))
+    extended = F.when(separated == text, text).otherwise(
+        F.regexp_replace(separated, r":(?!\d)", "")
+    )
     with_seconds = F.regexp_replace(F.translate(extended, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
     canonical = (
         F.when(text.rlike(_ISO_CANONICAL), text)

@@ -43,7 +43,11 @@ def field_usage(messages: DataFrame) -> DataFrame:
     layouts = parsed.groupBy(
         F.concat(F.reverse(unmarked), F.lit(list(_DECLARED))).alias("names"),
         F.reverse(F.transform(F.map_values("fields"), _json_type)).alias("types"),
-    ).agg(F.count("*").alias("n"), F.min("broker_time").alias("low"), F.max("broker_time").alias("high"))
+    ).agg(
+        F.count("*").alias("n"),
+        F.min("broker_time").alias("low"),
+        F.max("broker_time").alias("high"),
+    )
 
     name = F.col("field_name")
     last_value = F.get("types", F.array_position("names", name).cast("int") - 1)

@@ -61,7 +61,9 @@ def window_summaries(transactions: DataFrame, windows: Windows) -> DataFrame:
 
 def window_days(windows: Windows) -> Column:
     """The dates, as days since 1970, on which the windows of the row's ``pane`` start."""
-    starts = (interval_start(F.col("pane") - back, windows.slide) for back in (windows.panes - 1, 0))
+    starts = (
+        interval_start(F.col("pane") - back, windows.slide) for back in (windows.panes - 1, 0)
+    )
     return F.sequence(*(interval_of(start, DAY) for start in starts))
 
 

@@ -50,7 +50,7 @@ def _lookback_start() -> Column:
 
 
 def earliest_start(requests: DataFrame) -> datetime | None:
-    """The time before which no accepted request sees anything, so that no older row need be read."""
+    """The time before which no accepted request sees anything. No older row need be read."""
     (start,) = accepted(requests).agg(F.unix_micros(F.min(_lookback_start()))).first()
     return None if start is None else datetime.fromtimestamp(0, UTC) + start * MICROSECOND
 

@@ -47,7 +47,9 @@ def shaken_panes(summaries: DataFrame, load: int, threshold: float) -> DataFrame
         return with_baselines(panes, {name: NewestWindow()}, tallies=["fresh"])
 
     def may_flag(baseline: str) -> Column:
-        low, high = (clearly_exceeds(score_against(baseline, end), threshold) for end in ("low", "high"))
+        low, high = (
+            clearly_exceeds(score_against(baseline, end), threshold) for end in ("low", "high")
+        )
         return low | high
 
     touched = as_of(load, "after").where((F.col("fresh") > 0) | (F.col("after.fresh") > 0))
@@ -56,7 +58,7 @@ def shaken_panes(summaries: DataFrame, load: int, threshold: float) -> DataFrame
 
 
 def restated(loaded: DataFrame, shaken: DataFrame, load: int, threshold: float) -> DataFrame:
-    """The events of `shaken_panes` that are or were flagged, with ``flagged`` and ``flag_change``."""
+    """The events of `shaken_panes` that are or were ``flagged``, with their ``flag_change``."""
     is_new = F.col("load") == load
     scored = (
         loaded.where(F.col("load") <= load)
@@ -87,4 +89,6 @@ def with_restated(flags: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored flags, with those of every restated pane replaced. Doing it twice changes nothing."""
     panes = changes.select(*PANE_KEY).distinct()
     untouched = with_pane(flags, WINDOW_SLIDE).join(panes, PANE_KEY, "left_anti")
-    return untouched.select(*ANOMALIES.names).union(changes.where("flagged").select(*ANOMALIES.names))
+    return untouched.select(*ANOMALIES.names).union(
+        changes.where("flagged").select(*ANOMALIES.names)
+    )

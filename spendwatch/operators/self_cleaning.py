@@ -76,7 +76,9 @@ def flag_with_clean_baselines(
             if at_border is None:
                 break
             settled.append(own.join(unsettled, "user_id", "left_anti"))
-            limits = own.join(unsettled, "user_id", "left_semi").select(*PANE_KEY, "floor", "ceiling")
+            limits = own.join(unsettled, "user_id", "left_semi").select(
+                *PANE_KEY, "floor", "ceiling"
+            )
             # Spark splits a skewed join only if nothing after it relies on the join's partitioning.
             pending = save(pending.select(*PANE_KEY, "amount").join(limits, PANE_KEY))
             if at_border and walks > 1:

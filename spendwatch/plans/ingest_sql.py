@@ -32,7 +32,8 @@ declared (field_name, wanted) AS (
 ),
 fields AS (
     SELECT broker_time, field_name, arg_max(kind, place) AS json_type FROM (
-        SELECT message, broker_time, field_name, 'missing' AS kind, -1 AS place FROM objects, declared
+        SELECT message, broker_time, field_name, 'missing' AS kind, -1 AS place
+        FROM objects, declared
         UNION ALL
         SELECT message, broker_time, key, CASE
             WHEN type = 'VARCHAR' THEN 'string'

@@ -94,13 +94,16 @@ FROM {in_windows(sql.EVENTS)} GROUP BY 1, 2, 3 HAVING late_count > 0
 
 FLAG_CHANGES_BY_LOAD = f"""
 WITH events AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS id, {sql.utc_date("received_at")} AS own_load FROM {sql.EVENTS}
+    SELECT *, row_number() OVER () AS id, {sql.utc_date("received_at")} AS own_load
+    FROM {sql.EVENTS}
 ),
 scores AS (
     SELECT *, lag(z_after) OVER (PARTITION BY id ORDER BY load_date) AS z_before FROM (
         SELECT *, bool_or(own_load = load_date) OVER baseline AS fresh,
-            {sql.z_score("avg(amount) OVER baseline", sql.deviation(over="OVER baseline"))} AS z_after
-        FROM events JOIN (SELECT DISTINCT own_load AS load_date FROM events) ON own_load <= load_date
+            {sql.z_score("avg(amount) OVER baseline", sql.deviation(over="OVER baseline"))}
+            AS z_after
+        FROM events JOIN (SELECT DISTINCT own_load AS load_date FROM events)
+        ON own_load <= load_date
         WINDOW baseline AS (PARTITION BY load_date, user_id {sql.NEWEST_WINDOW})
     )
 )
@@ -109,5 +112,6 @@ SELECT load_date, CASE WHEN own_load = load_date THEN 'new'
                        WHEN NOT {sql.flagged("z_after")} THEN 'withdrawn'
                        WHEN fresh THEN 'rescored' END AS flag_change,
     user_id, event_time, amount, z_before, z_after
-FROM scores WHERE ({sql.flagged("z_before")} OR {sql.flagged("z_after")}) AND flag_change IS NOT NULL
+FROM scores
+WHERE ({sql.flagged("z_before")} OR {sql.flagged("z_after")}) AND flag_change IS NOT NULL
 """

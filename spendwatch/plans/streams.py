@@ -24,7 +24,7 @@ from spendwatch.operators.messages import encode
 from spendwatch.operators.revisions import current_baselines, current_revisions, newest_window_rows
 from spendwatch.operators.serving import summary
 from spendwatch.operators.validation import events_of
-from spendwatch.plans.defaults import ARCHIVE_END, NOW, RESUMED_AT
+from spendwatch.plans.defaults import ARCHIVE_END, RESUMED_AT
 from spendwatch.plans.inputs import archived_events
 from spendwatch.settings import RETENTION, SUMMARY_LOOKBACK, TRIGGER_INTERVAL
 from spendwatch.sources.datasets import Dataset
@@ -147,7 +147,7 @@ def live_five_minute_processor(
     period: timedelta = BATCH_PERIOD,
     output: str | None = None,
 ) -> DataFrame:
-    """The processor with five-minute baselines, restarted as the topic grows. Explains each message.
+    """Run the five-minute processor anew as the topic grows, and account for each message.
 
     A message's ``outcome`` is ``invalid``, ``late``, ``waiting`` for a later run, ``no_baseline``,
     ``flagged`` or ``normal``. It is read from what the processor has stored.
@@ -252,7 +252,9 @@ def stream_late_data(
     folder = job_folder(spark, output, "late-data")
     replay, tables = _topic_by_period(data_dir, period, folder), ResultTables.in_folder(folder)
     report, settings = LatenessReport(folder), _settings(folder)
-    _play(replay, lambda messages: processor.start_audited_logging(messages, tables, report, settings))
+    _play(
+        replay, lambda messages: processor.start_audited_logging(messages, tables, report, settings)
+    )
     log = _with_batch_start(tables.metrics.read(), period)
     return log.select("batch_start", *schemas.METRIC_COLUMNS)
 
@@ -396,7 +398,12 @@ def replay_end_to_end(
         lambda messages: landing.start_decoding(messages, decoded, tables.rejects, settings),
         lambda _: metrics.start_metrics(decoded.stream(), "received_at", tables.metrics, settings),
         lambda _: stateful.start_stateful_scoring(
-            decoded.stream(), tables.anomalies, tables.late, NewestWindow(), settings, flags_only=True
+            decoded.stream(),
+            tables.anomalies,
+            tables.late,
+            NewestWindow(),
+            settings,
+            flags_only=True,
         ),
     )
     return summary(tables.anomalies.read(), now, minutes)

@@ -92,7 +92,9 @@ SELECT {sql.SUMMARY_FIGURES} FROM ({NEWEST_WINDOW_FLAGS}) WHERE event_time >= {s
 """
 
 MESSAGE_OUTCOMES = f"""
-WITH last AS (SELECT epoch_us(max(event_time)) // 1000 * 1000 - 60000000 AS mark FROM {TOPIC_EVENTS}),
+WITH last AS (
+    SELECT epoch_us(max(event_time)) // 1000 * 1000 - 60000000 AS mark FROM {TOPIC_EVENTS}
+),
 judged AS (
     SELECT partition_id, msg_offset, z_score, CASE
         WHEN pane * {sql.PANE_MICROS} > (FROM last) THEN 'waiting'
@@ -116,7 +118,8 @@ def _flags_against(log: str, events: str) -> str:
     ) USING (user_id) WHERE {sql.flagged(sql.z_score("mean_amount", "stddev_amount"))}"""
 
 
-_MIDNIGHT, _FIRST_KEPT = "TIMESTAMPTZ '2024-03-11 00:00:00+00'", "TIMESTAMPTZ '2024-03-04 00:00:00+00'"
+_MIDNIGHT = "TIMESTAMPTZ '2024-03-11 00:00:00+00'"
+_FIRST_KEPT = "TIMESTAMPTZ '2024-03-04 00:00:00+00'"
 
 ROWS_AFTER_EXPIRY_AND_RESUMING = f"""
 WITH events AS MATERIALIZED (SELECT *, broker_time >= {_MIDNIGHT} AS later FROM {TOPIC_EVENTS}),
@@ -124,7 +127,8 @@ first_events AS (FROM events WHERE NOT later),
 kept AS (
     FROM (
         FROM window_metrics UNION ALL BY NAME
-        SELECT window_start, window_end, user_id, {STATISTICS}, 'infinity'::TIMESTAMPTZ AS inserted_at
+        SELECT window_start, window_end, user_id, {STATISTICS},
+            'infinity'::TIMESTAMPTZ AS inserted_at
         FROM {in_windows("first_events")} GROUP BY 1, 2, 3
     ) WHERE window_start >= {_FIRST_KEPT}
 ),

@@ -141,7 +141,7 @@ class DatabaseTable:
         self._writer(rows).save(mode="append")
 
     def read(self, start: datetime | None = None) -> DataFrame:
-        """Scan the rows from ``start`` on, in parallel slices of time. Filters run in the database."""
+        """Scan from ``start`` on, in parallel slices of time. Filters run in the database."""
         rows = self._scan(start)
         return self._restored(rows if start is None else since(rows, self.time_column, start))
 
@@ -159,7 +159,9 @@ class DatabaseTable:
         first, last = ends.select(*(bound.cast("string") for bound in bounds)).first()
         if first == last:
             return self._reader().load()
-        return self._reader().load(partitionColumn=self.time_column, lowerBound=first, upperBound=last)
+        return self._reader().load(
+            partitionColumn=self.time_column, lowerBound=first, upperBound=last
+        )
 
     def _execute(self, statement: str, *texts: str) -> None:
         with self.database.connect() as connection:

@@ -31,8 +31,9 @@ class Replay:
     into the stream's inbox, so the stream sees all of it or none. What has been released is visible
     in the folders, so a new `Replay` on the same folder goes on where the last one stopped.
 
-    If the recording has grown since then, its new rows are sliced too and follow the others. If rows
-    have changed or gone, what the streams have stored cannot be continued, and an error says so.
+    If the recording has grown since then, its new rows are sliced too and follow the others. If
+    rows have changed or gone, what the streams have stored cannot be continued, and an error says
+    so.
     """
 
     def __init__(self, rows: DataFrame, slice_number: Column, folder: Folder) -> None:
@@ -82,7 +83,7 @@ class Replay:
         return bool(self._inbox.names())
 
     def release_next(self, last_slice: float = math.inf) -> bool:
-        """Release the oldest held slice with a number up to ``last_slice``. False if there is none."""
+        """Release the oldest held slice numbered up to ``last_slice``. False if there is none."""
         for instalment in self._held.names():
             held = self._held / instalment
             numbers = [int(name.removeprefix(f"{_SLICE}=")) for name in held.names()]

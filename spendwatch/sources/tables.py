@@ -152,7 +152,7 @@ class PartitionedTable:
             (stored[day] / _RETIRED).create()
 
     def expire_before(self, iso_date: str) -> None:
-        """Retire all earlier dates, and leave a record for those who derived something from them."""
+        """Retire all earlier dates, and leave a record for whatever was derived from them."""
         if expired := [day for day in self._dates() if day < day_number(iso_date)]:
             self.retire(expired)
             (self.folder / "_kept_from" / iso_date).create()
@@ -188,7 +188,7 @@ class DatedTable(PartitionedTable):
     def write(
         self, rows: DataFrame, *, covering: DataFrame | Collection[int] = (), cluster: bool = False
     ) -> None:
-        """Make ``rows`` the content of the dates that they fall on, and of those ``covering`` names.
+        """Make ``rows`` the content of their own dates, and of those that ``covering`` names.
 
         That is a list of days since 1970, or the times that the run looked at as a table of one
         column. A covered date that gets no rows is retired. Other dates stay as they are.
@@ -219,9 +219,9 @@ class DatedTable(PartitionedTable):
     def refresh(self, sources: DataFrame, build: Callable[[list[int]], DataFrame]) -> None:
         """Rewrite just the dates whose ``sources`` have changed since the last refresh.
 
-        ``sources`` has the rows that the table is derived from, each with a ``day`` that it affects.
-        ``build`` is given days, and must return at least their rows. The sources' checksums are
-        recorded last, so a refresh that fails is simply done again.
+        ``sources`` has the rows that the table is derived from, each with a ``day`` that it
+        affects. ``build`` is given days, and must return at least their rows. The sources'
+        checksums are recorded last, so a refresh that fails is simply done again.
         """
         records = self.folder / "_sources"
         earlier = [name for name in records.names() if name.isdigit()]

@@ -46,14 +46,14 @@ class UpsertTable:
         return bool(self._layers(before))
 
     def candidates(self, before: float = math.inf) -> DataFrame:
-        """Few enough rows of the updates below version ``before`` for ``pick`` to give the table."""
+        """The few rows from which ``pick`` gives the table as it was before a version."""
         return self._scan(self._layers(before))
 
     def read(self) -> DataFrame:
         return self._pick(self.candidates())
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Apply an update. One that is applied again under its version replaces the first attempt."""
+        """Apply an update. Applied again under its version, it replaces the first attempt."""
         layers, alike, total = self._layers(version), 0, 0
         if len(layers) >= _MERGE_FROM:
             for size in (layer.folder.size() for layer in layers):
@@ -69,7 +69,8 @@ class UpsertTable:
 
     def _remove_outdated(self, settled: int) -> None:
         for cover in [layer for layer in self._written if layer.first < layer.last <= settled]:
-            for layer in [layer for layer in self._written if cover.first <= layer.last < cover.last]:
+            covered = [layer for layer in self._written if cover.first <= layer.last < cover.last]
+            for layer in covered:
                 layer.folder.remove()
                 self._written.remove(layer)
 
@@ -85,4 +86,6 @@ class UpsertTable:
 
     def _scan(self, layers: list[_Layer]) -> DataFrame:
         spark, paths = self.folder.spark, [layer.folder.path for layer in layers]
-        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
+        if not paths:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*paths)

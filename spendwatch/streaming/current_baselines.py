@@ -1,4 +1,4 @@
-"""Each user's baseline, kept current beside the metrics log so that scoring need not read the log."""
+"""Each user's baseline, kept current beside the metrics log so that scoring need not read it."""
 
 from __future__ import annotations
 
@@ -47,6 +47,8 @@ class CurrentBaselines:
             if self._table is None or self._table.folder != folder:
                 table = UpsertTable(folder, BASELINES, self._pick)
                 if not table.exists():
-                    table.upsert(self._log.read_except(batch.label) if batch else self._log.read(), 0)
+                    table.upsert(
+                        self._log.read_except(batch.label) if batch else self._log.read(), 0
+                    )
                 self._table = table
             return self._table

@@ -20,7 +20,9 @@ from spendwatch.operators.kernels import pool
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTIALS = "user_id string, pane long, n long, mean double, m2 double"
-BASELINES = "user_id string, pane long, has_baseline boolean, window_mean double, window_stddev double"
+BASELINES = (
+    "user_id string, pane long, has_baseline boolean, window_mean double, window_stddev double"
+)
 
 # The state of a bucket of users is a table of `PARTIALS`, in Arrow's stream format.
 STATE = "panes binary"

@@ -48,8 +48,9 @@ from spendwatch.streaming.stateful import start_stateful_scoring
 
 
 def _of_users_in(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    """Drop the users that a batch does not mention, before anything is sorted or shuffled for them."""
-    return conform(candidates, BASELINES).join(events.select("user_id").distinct(), "user_id", "semi")
+    """Drop the users that a batch does not mention, before anything is sorted for them."""
+    users = events.select("user_id").distinct()
+    return conform(candidates, BASELINES).join(users, "user_id", "left_semi")
 
 
 def _windows_and_arrivals(messages: DataFrame, settings: StreamSettings) -> list[DataFrame]:
@@ -104,7 +105,12 @@ def start_stateful(messages: DataFrame, tables: ResultTables, settings: StreamSe
     return Running(
         lambda: start_logging(messages, tables, settings),
         lambda: start_stateful_scoring(
-            message_events(messages), tables.anomalies, tables.late, policy, settings, flags_only=True
+            message_events(messages),
+            tables.anomalies,
+            tables.late,
+            policy,
+            settings,
+            flags_only=True,
         ),
     )
 
@@ -130,7 +136,9 @@ def start_audited_logging(
             lambda: report.record(batch, decoded_events(arrived), settings),
         )
 
-    return start_joint_query("audited", _windows_and_arrivals(messages, settings), process, settings)
+    return start_joint_query(
+        "audited", _windows_and_arrivals(messages, settings), process, settings
+    )
 
 
 def start_scoring(
@@ -180,7 +188,9 @@ def start_side_by_side(
     Whether a batch is scored before or after its own metrics are stored is left to chance.
     """
     pick = newest_window_rows if every_revision else current_baselines
-    baselines = CurrentBaselines(tables.metrics, settings.checkpoints / "metrics" / "baselines", pick)
+    baselines = CurrentBaselines(
+        tables.metrics, settings.checkpoints / "metrics" / "baselines", pick
+    )
 
     def store(batch: Batch, changed: DataFrame) -> None:
         revisions = stamped(changed, datetime.now(UTC))
@@ -190,7 +200,9 @@ def start_side_by_side(
     windows = running_windows(message_events(messages), "broker_time", settings)
     return Running(
         lambda: start_joint_query("metrics", [windows], store, settings),
-        lambda: start_scoring(messages, baselines.now, tables, settings, every_revision=every_revision),
+        lambda: start_scoring(
+            messages, baselines.now, tables, settings, every_revision=every_revision
+        ),
     )
 
 

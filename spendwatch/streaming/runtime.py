@@ -86,8 +86,9 @@ def shifted(time: Column | str, by: timedelta) -> Column:
 def computed_once(stream: DataFrame) -> DataFrame:
     """A stream that several branches of one query can read without each computing it.
 
-    Spark shares a shuffle between branches if all is the same below it. Packing the columns into the
-    shuffle's key, and unpacking them by a generator, keeps each branch's filters and pruning above.
+    Spark shares a shuffle between branches if all is the same below it. Packing the columns into
+    the shuffle's key, and unpacking them by a generator, keeps each branch's filters and pruning
+    above.
     """
     packed = stream.select(F.struct("*").alias("_row")).repartition("_row")
     return packed.select(F.inline(F.array("_row")))

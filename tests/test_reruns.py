@@ -65,7 +65,9 @@ def test_publishing_again_sends_only_new_events_and_new_repeats(run):
 def test_an_upsert_counts_each_message_once_as_topic_and_log_change(run, tmp_path):
     def first_window(**tables):
         merged = run(maintenance.upsert_window_metrics, **tables)
-        return rows_of(merged.where(merged.window_start == at(0)).select("event_count", "mean_amount"))
+        return rows_of(
+            merged.where(merged.window_start == at(0)).select("event_count", "mean_amount")
+        )
 
     sent = numbered([message(0, amount) for amount in (10.0, 40.0, 70.0)])
     log = [revision(5 * DAY_SECONDS, 1, 5.0)]
@@ -121,7 +123,9 @@ def test_late_transactions_raise_withdraw_and_rescore_flags(spark, run, stored,
     assert values_of(run(job, transactions=first), "flag_change") == ["new"] * 2
     for _ in range(2):
         assert_same_rows(
-            run(job, transactions=first + second).select("user_id", "flag_change", "z_before", "z_after"),
+            run(job, transactions=first + second).select(
+                "user_id", "flag_change", "z_before", "z_after"
+            ),
             [
                 ("a", "new", None, 8.0),
                 ("b", "new", None, 8.0),
@@ -140,8 +144,16 @@ def test_expired_history_is_no_baseline_and_is_not_restored(run):
     now = 8 * DAY_SECONDS
     history = [revision(0, 3, 20.0, 10.0, user) for user in "ab"]
     history += [revision(DAY_SECONDS, 3, 20.0, 10.0, "c")]
-    sent = [message(now - 600, 100.0, "a"), message(now + 600, 100.0, "b"), message(now + 600, 100.0, "c")]
-    tables = {"window_metrics": history, "anomalies": [flag(0, "a", 4.0)], "topic_messages": numbered(sent)}
+    sent = [
+        message(now - 600, 100.0, "a"),
+        message(now + 600, 100.0, "b"),
+        message(now + 600, 100.0, "c"),
+    ]
+    tables = {
+        "window_metrics": history,
+        "anomalies": [flag(0, "a", 4.0)],
+        "topic_messages": numbered(sent),
+    }
     for _ in range(2):
         assert_same_rows(
             run(streams.processor_retention_cycle, {"now": at(now)}, **tables),

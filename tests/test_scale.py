@@ -41,7 +41,10 @@ def test_lookbacks_on_loaded_tables_prune_dates(spark, tiny_data, folder):
 
 @pytest.mark.parametrize(
     "job, time",
-    [(serving.answer_metrics_requests, "window_start"), (serving.answer_summary_requests, "event_time")],
+    [
+        (serving.answer_metrics_requests, "window_start"),
+        (serving.answer_summary_requests, "event_time"),
+    ],
 )
 def test_logged_requests_read_nothing_before_their_earliest_lookback(spark, tiny_data, job, time):
     assert f"GreaterThanOrEqual({time}" in plan_of(job(spark, tiny_data))

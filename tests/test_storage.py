@@ -228,7 +228,9 @@ def test_a_batch_that_failed_between_two_dates_is_completed(spark, folder, monke
             raise OSError("made-up failure")
         move(source, target)
 
-    log, rows = BatchLog(folder, schemas.ANOMALIES, "event_time"), flags(spark, 0, DAY_SECONDS, None)
+    log, rows = BatchLog(folder, schemas.ANOMALIES, "event_time"), flags(
+        spark, 0, DAY_SECONDS, None
+    )
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Folder, "move_to", fail_on_second_date)
         log.append(rows, "only")

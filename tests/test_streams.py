@@ -168,7 +168,9 @@ def test_each_scored_batch_sees_the_metrics_stored_by_then(spark, topic, tables,
     assert values_of(tables.anomalies.read(), "z_score") == [9.0]
 
 
-def test_the_engine_reads_each_message_once_and_writes_only_its_users(spark, topic, tables, settings):
+def test_the_engine_reads_each_message_once_and_writes_only_its_users(
+    spark, topic, tables, settings
+):
     history = [revision(0, 3, 20.0, 10.0, f"user {number}") for number in range(500)]
     tables.metrics.append(frame(spark, history, schemas.STREAMED_METRICS), "history")
     start = partial(processor.start_engine, tables=tables, settings=settings)
@@ -239,7 +241,12 @@ def test_the_stateful_scorer_sets_aside_what_it_cannot_score(topic, tables, sett
         )
 
     busy = [message(second, 1.0) for second in range(950, 1_010, 10)]
-    feed(topic, start, [*USUAL, *busy], [message(939, 70.0), message(940, 100.0), message(0, 5.0, "b")])
+    feed(
+        topic,
+        start,
+        [*USUAL, *busy],
+        [message(939, 70.0), message(940, 100.0), message(0, 5.0, "b")],
+    )
     assert values_of(tables.anomalies.read(), "z_score") == [8.0]
     assert_same_rows(tables.late.read().select("amount", "reason"), [(70.0, "late"), (5.0, "late")])
 

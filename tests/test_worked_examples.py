@@ -97,7 +97,9 @@ def test_a_table_is_stale_or_overdue_only_beyond_the_limit(run):
 
 
 def test_no_older_tumbling_window_stands_in_for_an_empty_one(run):
-    rows = [*usual(299), payment(599, 60.0), payment(300, 50.0), *usual(0, "b"), payment(600, 60.0, "b")]
+    rows = [
+        *usual(299), payment(599, 60.0), payment(300, 50.0), *usual(0, "b"), payment(600, 60.0, "b")
+    ]
     flags = run(detection.anomalies_tumbling_window, transactions=rows)
     assert_same_rows(flags.select("event_time", "z_score"), [(at(599), 4.0)])
 
@@ -141,7 +143,9 @@ def test_each_baseline_policy_sees_what_the_other_cannot(run):
 
 def test_a_stored_baseline_is_stale_only_after_a_whole_day(run):
     limit = 300 + DAY_SECONDS
-    sent = [message(limit, 50.0), message(limit + 1, 51.0), message(0, 9.0, "b"), message(0, 9.0, "c")]
+    sent = [
+        message(limit, 50.0), message(limit + 1, 51.0), message(0, 9.0, "b"), message(0, 9.0, "c")
+    ]
     log = [revision(0, 3, 20.0, 10.0), revision(0, 3, 20.0, 0.0, "b")]
     assert_same_rows(
         run(baselines.baseline_coverage, topic_messages=sent, window_metrics=log),
@@ -187,7 +191,9 @@ def test_a_summary_counts_flags_from_the_start_of_its_lookback(run):
 
 
 def test_a_flag_is_in_the_sixty_summaries_after_it(run):
-    summaries = run(triage.rolling_anomaly_summary, anomalies=[flag(0, "a", 4.0), flag(60, "a", -6.0)])
+    summaries = run(
+        triage.rolling_anomaly_summary, anomalies=[flag(0, "a", 4.0), flag(60, "a", -6.0)]
+    )
     both = [(at(60 * minute), 2, 1, -1.0, 4.0) for minute in range(2, 61)]
     assert_same_rows(summaries, [(at(60), 1, 1, 4.0, 4.0), *both, (at(3_660), 1, 1, -6.0, -6.0)])
 
@@ -220,11 +226,15 @@ def test_an_unknown_place_is_a_place_but_not_away_from_home(run):
 def test_the_first_written_flag_stays_and_the_larger_score_breaks_a_tie(run):
     flags = [flag(0, "a", 4.0), flag(0, "a", 5.0), flag(0, "a", -5.0), flag(0, "a", 9.0, written=1)]
     unique = run(maintenance.dedupe_anomalies, anomalies=[*flags, flag(0, "a", 4.0, amount=7.0)])
-    assert_same_rows(unique.select("amount", "z_score", "flag_count"), [(100.0, -5.0, 4), (7.0, 4.0, 1)])
+    assert_same_rows(
+        unique.select("amount", "z_score", "flag_count"), [(100.0, -5.0, 4), (7.0, 4.0, 1)]
+    )
 
 
 def test_an_hour_pools_the_current_revisions_of_the_windows_that_tile_it(run):
-    log = [revision(0, 2, 15.0, math.sqrt(50)), revision(0, 1, 99.0, written=9), revision(10, 5, 99.0)]
+    log = [
+        revision(0, 2, 15.0, math.sqrt(50)), revision(0, 1, 99.0, written=9), revision(10, 5, 99.0)
+    ]
     log += [revision(3_300, 1, 30.0), revision(3_600, 1, 7.0)]
     assert_same_rows(
         run(maintenance.hourly_metrics_rollup, window_metrics=log),
@@ -315,7 +325,9 @@ def test_only_a_later_smaller_count_is_a_reset(run):
 def test_gaps_are_runs_of_missing_offsets(run):
     keys = {5: b"a", 6: b"a", 9: b"A", 11: None}
     sent = [raw_message(b"xy", offset=offset, key=key) for offset, key in keys.items()]
-    audit = run(audits.topic_partition_audit, topic_messages=[*sent, raw_message(None, partition=1)])
+    audit = run(
+        audits.topic_partition_audit, topic_messages=[*sent, raw_message(None, partition=1)]
+    )
     assert_same_rows(audit, [(0, 4, 5, 11, 3, 2, 8, 2, 2), (1, 1, 0, 0, 0, 0, 0, 0, 0)])
 
 
