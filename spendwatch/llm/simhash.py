@@ -106,14 +106,17 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
 def _shards(distinct: DataFrame, max_distance: int, shard_size: int, save: Save) -> DataFrame:
     """Deal fingerprints into shards of bounded size, so that every close pair shares one.
 
-    Of ``max_distance + 1`` sets of bits, a close pair agrees on at least one. A shard holds the
-    fingerprints with the same values on such a set. One that is too large is dealt again in the
-    same way by its other bits, which must end, because its fingerprints are distinct.
+    Of ``max_distance + 1`` disjoint sets of bits, a close pair agrees on at least one. A shard
+    holds the fingerprints with the same values on such a set. The sets are just large enough to
+    make the average shard a fraction of ``shard_size``, and the search itself is left to the index.
+    A shard that is still too large is dealt again by all its other bits. That must end, because its
+    fingerprints are distinct.
     """
     shards, masks = [], [0]
+    width = max((8 * distinct.count() // shard_size).bit_length(), 2)
     pending = distinct.withColumn("fixed", _long(0))
     while masks:
-        finer = [F.array(*map(_long, _extended(mask, max_distance + 1))) for mask in masks]
+        finer = [F.array(*map(_long, _extended(mask, max_distance + 1, width))) for mask in masks]
         choices = F.map_from_arrays(F.array(*map(_long, masks)), F.array(*finer))
         dealt = pending.select("fingerprint", F.explode(choices[F.col("fixed")]).alias("fixed"))
         shard = F.xxhash64("fixed", F.col("fingerprint").bitwiseAND(F.col("fixed")))
@@ -123,14 +126,14 @@ def _shards(distinct: DataFrame, max_distance: int, shard_size: int, save: Save)
         crowded = save(sizes.where((F.col("count") > shard_size) & divisible))
         shards.append(dealt.join(crowded, "shard", "left_anti").select("shard", "fingerprint"))
         if masks := [row.fixed % 2**64 for row in crowded.select("fixed").distinct().collect()]:
-            pending = save(dealt.join(crowded, "shard", "left_semi"))
+            pending, width = save(dealt.join(crowded, "shard", "left_semi")), 64
     return reduce(DataFrame.union, shards)
 
 
-def _extended(mask: int, parts: int) -> list[int]:
-    """A mask with each of ``parts`` equal shares of its unset bits added."""
+def _extended(mask: int, parts: int, width: int) -> list[int]:
+    """A mask with each of ``parts`` disjoint sets of up to ``width`` unset bits added."""
     free = [1 << bit for bit in range(64) if not mask >> bit & 1]
-    return [mask | sum(free[part::parts]) for part in range(parts)]
+    return [mask | sum(free[part::parts][:width]) for part in range(parts)]
 
 
 def _long(bits: int) -> Column:
