@@ -20,7 +20,7 @@ from spendwatch.sources.datasets import Dataset
 TOXIC_FROM = 0.7
 
 
-def held_out() -> Column:
+def _held_out() -> Column:
     """Whether a row is in the third, by a checksum of its id, from which no model may learn."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
@@ -32,8 +32,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, by a model that has not seen the held-out third."""
     docs = _documents(spark, data_dir)
-    predicted = identify_language(docs, fit_language_model(docs.where(~held_out())))
-    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    predicted = identify_language(docs, fit_language_model(docs.where(~_held_out())))
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending sentences, learned without the held-out ``labels``."""
     docs, labels = _documents(spark, data_dir), Dataset(spark, data_dir).table("labels")
-    return score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out()))).select(
+    return score_toxicity(docs, fit_toxicity_model(docs, labels.where(~_held_out()))).select(
         "doc_id",
-        held_out().alias("held_out"),
+        _held_out().alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "offending",

@@ -1,10 +1,11 @@
-"""The whole corpus pipeline, on made-up documents that each stage must act on."""
+"""The corpus pipeline and the command line, on made-up documents."""
 
 from random import Random
 
 import corpus_pipeline
+from spendwatch.llm.__main__ import main
 from spendwatch.llm.pieces import decode_pieces
-from tests.llm.corpus import documents, prose, records
+from tests.llm.corpus import column, documents, prose, records
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
@@ -22,3 +23,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     (folder / "benchmark").write_rows(documents(spark, [item]).toDF("item_id", "text"))
     rows = records(decode_pieces(corpus_pipeline.run(spark, folder.path)))
     assert [(row["doc_id"], row["text"]) for row in rows] == [(0, texts[0]), (2, own)]
+
+
+def test_a_job_runs_from_the_command_line(spark, folder):
+    (folder / "documents").write_rows(documents(spark, ["two words", None]))
+    main(["document_quality", folder.path, (folder / "report").path])
+    assert column(spark.read.parquet((folder / "report").path), "n_words") == [2, 0]
