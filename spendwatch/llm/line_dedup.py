@@ -9,20 +9,23 @@ filters clear most meetings; the words themselves decide the rest.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.llm.frames import IDENTITY, Save, attach, identity, words_of
+from spendwatch.llm.frames import IDENTITY, Save, attach, identity, let, words_of
 from spendwatch.operators.columns import with_evaluated
 from spendwatch.sources.folders import materialize, scratch_tables
 
 # Words are counted in buckets, by this many bits of their hash. That makes the table of counts 2 MB
-# however large the corpus. Collisions blur the order of words, and any one order keeps the join exact.
+# however large the corpus. Collisions blur the order of words, and any one order keeps the join
+# exact.
 _BUCKET_BITS = 18
 
-# Lines meet on these bits of a token. A collision is just one more meeting for the filters to clear.
+# Lines meet on these bits of a token. A collision is just one more meeting for the filters to
+# clear.
 _MEETING_BITS = (1 << 40) - 1
 
 # From this many words on, 64 bits say too little about a line, and it gets a second bitmap.
@@ -72,22 +75,21 @@ def _without(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # As the argument of a lambda, the text is split once and not once for every line.
-    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+    return let(F.split(text, "\n"), rejoin)
 
 
 def _later_matches(docs: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
     """The places of the lines that are similar to an earlier one."""
     keyed = docs.select(*identity(docs), "text")
     sets, later_copies = _distinct_sets(keyed, threshold, save)
-    plausible = save(_plausible_postings(sets, threshold))
+    plausible = _plausible_postings(sets, threshold, save)
     postings = save(plausible.join(sets.select("set_no", "first"), "set_no"))
     words = save(_words_at(postings.select("first.*"), keyed))
     return later_copies.union(_verified(postings, words, threshold, save).select("first.*"))
 
 
 def _distinct_sets(docs: DataFrame, threshold: Fraction, save: Save) -> tuple[DataFrame, DataFrame]:
-    """Each set of words once, with the place of its ``first`` line, and the places of the others."""
+    """Each set of words once, with its ``first`` line's place, and the places of the others."""
     lines = docs.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with scratch_tables(docs.sparkSession) as briefly:
         sketches = briefly(_sketch(lines, threshold))
@@ -106,13 +108,30 @@ def _bucket(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - _BUCKET_BITS)
 
 
+def _lookup_table(values: DataFrame) -> Column:
+    """Rows of a bucket's ``id`` and a ``value`` as one array, which every task gets a copy of."""
+    buckets = values.sparkSession.range(1 << _BUCKET_BITS).join(values, "id", "left")
+    return buckets.agg(F.sort_array(F.collect_list(F.struct("id", "value")))["value"]).scalar()
+
+
 def _rarity_table(lines: DataFrame) -> Column:
-    """An array with a long for each bucket, whose top byte is the logarithm of the bucket's count."""
+    """A long for each bucket of words, whose top byte is the logarithm of the bucket's count."""
     words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("id")).count()
-    buckets = lines.sparkSession.range(1 << _BUCKET_BITS).join(counts, "id", "left")
-    level = F.shiftleft(F.floor(2 * F.log2("count")), 56).alias("level")
-    return buckets.agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"]).scalar()
+    level = F.shiftleft(F.floor(2 * F.log2(F.count("*"))), 56).alias("value")
+    return _lookup_table(words.groupBy(_bucket(F.xxhash64("word")).alias("id")).agg(level))
+
+
+def _probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin ``rows`` out before they are shuffled for a join with ``wanted``, keeping every match.
+
+    This is a Bloom filter of fixed size: the more keys are wanted, the more other rows get through.
+    """
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bits = _lookup_table(
+        wanted.groupBy(_bucket(hashed).alias("id")).agg(F.bit_or(bit).alias("value"))
+    )
+    return rows.where(bits[_bucket(hashed)].bitwiseAND(bit) != 0)
 
 
 def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -125,18 +144,21 @@ def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
         level = F.coalesce(F.col("rarity")[_bucket(hashed)], F.lit(0))
         return level.bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    def parity(tokens: Column) -> Column:
+    def parity(counts: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
             shift = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), shift))
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), shift))
 
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
     hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
     ordered = F.sort_array(F.array_distinct(F.transform(hashes, token)))
-    ranked = lines.withColumn("rarity", _rarity_table(lines)).select(*_PLACE, ordered.alias("tokens"))
+    ranked = lines.withColumn("rarity", _rarity_table(lines)).select(
+        *_PLACE, ordered.alias("tokens")
+    )
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
-    half = F.filter(tokens, lambda token: token.bitwiseAND(64) != 0)
+    whole = parity(lambda _: F.lit(1).cast("long"))
+    half = parity(lambda token: F.shiftright(token, 6).bitwiseAND(1))
     spare = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator)
     return (
         with_evaluated(ranked, "tokens", tokens)
@@ -145,8 +167,8 @@ def _sketch(lines: DataFrame, threshold: Fraction) -> DataFrame:
             *_PLACE,
             F.xxhash64(tokens).alias("digest"),
             size.alias("size"),
-            parity(tokens).alias("bitmap"),
-            F.when(size >= _WIDE_LINE, parity(half)).alias("half_bitmap"),
+            whole.alias("bitmap"),
+            F.when(size >= _WIDE_LINE, half).alias("half_bitmap"),
             F.slice(tokens, 1, spare.cast("int") + 1).alias("prefix"),
         )
     )
@@ -175,39 +197,42 @@ def _may_match(threshold: Fraction) -> Column:
     return (F.col("x.token") == F.col("y.token")) & by_length & by_position & by_bitmap
 
 
-def _plausible_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _plausible_postings(sets: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
     """The prefix tokens on which a line passes all filters with some other line.
 
     Semi-joins stop at the first partner, so a large group of near copies yields no pairs. A band of
-    lengths is added to each token, so that lines of very different lengths never meet: as the longer
-    of a pair a line takes its own band, and as the shorter each band that a partner could have.
+    lengths is added to each token, so that lines of very different lengths never meet: as the
+    longer of a pair a line takes its own band, and as the shorter each band that a partner could
+    have.
     """
 
     def band(size: Column) -> Column:
         return F.floor(F.log(size) / (2 * math.log(max(1 / threshold, 1.25))))
 
-    size, remaining, token = F.col("size"), F.col("remaining"), F.col("token").bitwiseAND(_MEETING_BITS)
+    size, remaining = F.col("size"), F.col("remaining")
+    token = F.col("token").bitwiseAND(_MEETING_BITS)
     postings = sets.select("set_no", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
     postings = postings.withColumn("remaining", size - F.col("position")).drop("position")
     reach = 1 + 1 / threshold
     longest = F.floor(remaining * reach.numerator / reach.denominator) - size
     bands = F.sequence(token + band(size), token + band(longest))
-    longer = postings.withColumn("token", token + band(size)).alias("x")
-    shorter = postings.where(longest >= size).withColumn("token", F.explode(bands)).alias("y")
+    longer = postings.withColumn("token", token + band(size))
+    shorter = postings.where(longest >= size).withColumn("token", F.explode(bands))
     pair = (
         (F.col("x.size") >= F.col("y.size"))
         & _may_match(threshold)
         & (F.col("x.set_no") != F.col("y.set_no"))
     )
-    # The shuffle lets both uses of this join share one evaluation.
-    as_longer = longer.join(shorter, pair, "left_semi").repartition("set_no")
-    return as_longer.union(shorter.join(as_longer, pair, "left_semi")).distinct()
+    as_longer = save(longer.alias("x").join(shorter.alias("y"), pair, "left_semi"))
+    met = _probably_in(shorter, as_longer, "token")
+    return as_longer.union(met.alias("y").join(as_longer.alias("x"), pair, "left_semi")).distinct()
 
 
 def _words_at(places: DataFrame, docs: DataFrame) -> DataFrame:
     """The distinct ``words`` of the line at each of these places."""
     wanted = places.groupBy(*IDENTITY).agg(F.collect_set("line_no").alias("numbers"))
-    texts = with_evaluated(docs.join(wanted, IDENTITY), "lines", F.split("text", "\n"))
+    texts = _probably_in(docs, places, "version").join(wanted, IDENTITY)
+    texts = with_evaluated(texts, "lines", F.split("text", "\n"))
     picked = F.transform(
         "numbers", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line"))
     )
