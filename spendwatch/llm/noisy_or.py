@@ -9,8 +9,10 @@ import numpy as np
 _STEPS = 300
 _STEP_SIZE = 0.2
 
-# Before any evidence, an instance without features is positive about once in 20,000.
-_PRIOR_BIAS = -10.0
+# Before any evidence, the log-odds that an instance without features is positive, and the logarithm
+# of the rate at which bags are labelled positive for no reason that their instances show.
+_PRIOR_BIAS = -12.0
+_PRIOR_LEAK = -4.0
 # How strongly each parameter is held to its prior value: one over that prior's variance.
 _PRIOR_PRECISION = 0.2
 
@@ -31,6 +33,9 @@ def fit_noisy_or(bags: Bags, suspicion: np.ndarray) -> tuple[np.ndarray, float]:
 
     ``suspicion`` is the prior probability that each feature makes an instance positive, or 0 for no
     opinion. Without it, one feature that explains a bag would leave the bag's others unlearned.
+    Labels that nothing explains are put down to a leak per bag, so that they do not raise the bias
+    and make every large bag look positive.
+
     The posterior is climbed by full-batch Adam, so the same bags give the same model.
     """
     firsts = np.cumsum(bags.sizes) - bags.sizes
@@ -44,23 +49,23 @@ def fit_noisy_or(bags: Bags, suspicion: np.ndarray) -> tuple[np.ndarray, float]:
     repeats = np.concatenate([np.ones(len(entry)), featureless])
 
     suspected = np.flatnonzero(suspicion)
-    prior = np.append(np.zeros(len(suspicion)), _PRIOR_BIAS)
+    prior = np.append(np.zeros(len(suspicion)), [_PRIOR_BIAS, _PRIOR_LEAK])
     prior[suspected] = -np.log(1 / suspicion[suspected] - 1) - _PRIOR_BIAS
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         log_odds = bias + np.bincount(instance, weights[bags.feature], len(owner))
         hazards = np.logaddexp(0, log_odds)
-        totals = np.bincount(owner, repeats * hazards, n_bags).clip(1e-300, 700)
+        totals = (np.bincount(owner, repeats * hazards, n_bags) + np.exp(leak)).clip(max=700)
         by_bag = np.where(bags.labels, -1 / np.expm1(totals), 1.0)
         by_instance = by_bag[owner] * repeats * np.exp(log_odds - hazards)
         by_weight = np.bincount(bags.feature, by_instance[instance], len(weights))
-        return np.append(by_weight, by_instance.sum())
+        return np.append(by_weight, [by_instance.sum(), by_bag.sum() * np.exp(leak)])
 
     values, mean, square = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1]) + _PRIOR_PRECISION * (values - prior)
+        slope = gradient(values[:-2], *values[-2:]) + _PRIOR_PRECISION * (values - prior)
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
         pace = _STEP_SIZE * (1 - step / _STEPS) / np.sqrt(1 - 0.9**step)
         values -= pace * mean / (np.sqrt(square) + 1e-9)
-    return values[:-1], float(values[-1])
+    return values[:-2], float(values[-2])

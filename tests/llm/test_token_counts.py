@@ -36,7 +36,7 @@ def edits(*entries):
 
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(TEXTS, st.integers(0, len(COUNTERS) - 1), st.data())
-def test_the_count_stays_exact_through_rounds_of_edits(text, choice, data):
+def test_the_count_stays_exact_through_successive_edits(text, choice, data):
     counter = COUNTERS[choice]
     tree = TokenTree.of(text, counter)
     for _ in range(4):

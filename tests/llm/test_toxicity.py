@@ -41,6 +41,13 @@ def test_instance_probabilities_are_recovered_from_bag_labels():
     assert 1 / (1 + np.exp(-bias - weights)) == pytest.approx(truth, abs=0.04)
 
 
+def test_unexplained_labels_do_not_make_a_long_text_suspect():
+    random, nothing = np.random.default_rng(30), np.zeros(0, np.int64)
+    bags = Bags(random.random(2_000) < 0.05, random.geometric(0.02, 2_000), *[nothing] * 3)
+    _, bias = fit_noisy_or(bags, suspicion=np.zeros(0))
+    assert 10_000 * math.exp(bias) < 0.2
+
+
 def test_document_labels_locate_the_offending_sentence(spark):
     random = Random(11)
     insults = ["zork", *(f"quux{ending}" for ending in "abcdefgh")]
