@@ -24,7 +24,7 @@ from spendwatch.sources.folders import Folder
 from spendwatch.sources.retention import Retention
 from spendwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from spendwatch.streaming import processor
-from spendwatch.streaming.results import ResultTables, written_logs
+from spendwatch.streaming.results import ResultTables
 from spendwatch.streaming.runtime import Running, StreamSettings
 
 _KAFKA_SCHEME = "kafka://"
@@ -68,9 +68,13 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     retention = Retention(args.now or datetime.now(UTC), args.keep)
-    for table in written_logs(Folder(spark, args.output)):
-        for folder in retention.expire(table):
-            print(folder.path)
+    folder = Folder(spark, args.output)
+    tables = ResultTables.found_in(folder)
+    retired = [date for table in vars(tables).values() for date in retention.expire(table)]
+    for unread in retired + processor.outdated_state(
+        tables, StreamSettings(folder / "checkpoints")
+    ):
+        print(unread.path)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, help=text.splitlines()[0], description=text)
 
     _add_process(command("process", "Keep window metrics and flag outliers on a live topic."))
-    _add_expire(command("expire", "Retire the processor's old dates, and list their folders."))
+    _add_expire(
+        command("expire", "Retire the processor's old dates, and list what may be deleted.")
+    )
     _add_publish(command("publish", "Send the archived transactions to a topic."))
     _add_generate(command("generate", "Draw labelled traffic to try the detector on."))
     for name, job in jobs().items():

@@ -43,6 +43,13 @@ class Snapshots:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(found.path)
 
+    def outdated(self) -> list[Folder]:
+        """The versions that earlier runs left behind and that nothing will read again."""
+        oldest_kept = math.inf
+        for _ in range(_VERSIONS_KEPT):
+            oldest_kept = self._newest(oldest_kept)[0] or 0
+        return [self.folder / name for name in self.folder.names() if name < f"{oldest_kept:012d}"]
+
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` under the given number, by default the next one."""
         if version is None:

@@ -67,6 +67,14 @@ class UpsertTable:
         self._written.append(_Layer(first, version, target))
         self._remove_outdated(version - _GRACE_VERSIONS)
 
+    def outdated(self) -> list[Folder]:
+        """The layers that earlier runs left behind and that nothing will read again."""
+        newest = max((layer.last for layer in self._layers(math.inf)), default=0)
+        settled = max(newest - _GRACE_VERSIONS, 0)
+        needed = [layer.folder for layer in self._layers(settled)]
+        old = (self.folder / name for name in self.folder.names() if name < f"{settled:012d}")
+        return [folder for folder in old if folder not in needed]
+
     def _remove_outdated(self, settled: int) -> None:
         for cover in [layer for layer in self._written if layer.first < layer.last <= settled]:
             covered = [layer for layer in self._written if cover.first <= layer.last < cover.last]

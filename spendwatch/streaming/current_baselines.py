@@ -40,9 +40,19 @@ class CurrentBaselines:
     def update(self, revisions: DataFrame, batch: Batch) -> None:
         self._opened(batch).upsert(revisions, batch.number + 1)
 
+    def outdated(self) -> list[Folder]:
+        """The tables from before the last expiry, and the outdated layers of the present one."""
+        present = self._present_folder()
+        earlier = [self._folder / name for name in self._folder.names()]
+        layers = UpsertTable(present, BASELINES, self._pick).outdated()
+        return [table for table in earlier if table != present and present.exists()] + layers
+
+    def _present_folder(self) -> Folder:
+        return self._folder / f"from-{self._log.kept_from() or 'start'}"
+
     def _opened(self, batch: Batch | None) -> UpsertTable:
         """The table for the log's present extent. Version 0 holds what the log had at its start."""
-        folder = self._folder / f"from-{self._log.kept_from() or 'start'}"
+        folder = self._present_folder()
         with self._lock:
             if self._table is None or self._table.folder != folder:
                 table = UpsertTable(folder, BASELINES, self._pick)

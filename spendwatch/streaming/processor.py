@@ -27,7 +27,7 @@ from spendwatch.operators.stored_scoring import flag_against_stored, score_again
 from spendwatch.operators.validation import rejected
 from spendwatch.schemas import BASELINES
 from spendwatch.settings import RETENTION
-from spendwatch.sources.folders import write_together
+from spendwatch.sources.folders import Folder, write_together
 from spendwatch.sources.tables import Sink, conform, stamped
 from spendwatch.sources.upserts import UpsertTable
 from spendwatch.streaming.current_baselines import CurrentBaselines
@@ -53,6 +53,15 @@ def _of_users_in(candidates: DataFrame, events: DataFrame) -> DataFrame:
     return conform(candidates, BASELINES).join(users, "user_id", "left_semi")
 
 
+def _baselines_of(
+    query: str,
+    tables: ResultTables,
+    settings: StreamSettings,
+    pick: Callable[[DataFrame], DataFrame] = current_baselines,
+) -> CurrentBaselines:
+    return CurrentBaselines(tables.metrics, settings.checkpoints / query / "baselines", pick)
+
+
 def _windows_and_arrivals(messages: DataFrame, settings: StreamSettings) -> list[DataFrame]:
     """Two branches of one query, for which each message is read and decoded once."""
     decoded = computed_once(without_accepted_bytes(decode(messages)))
@@ -67,7 +76,7 @@ def start_engine(
     A batch writes baselines only for its own users, and does not read the metrics log. If it is run
     again, it meets the same baselines as the first time.
     """
-    baselines = CurrentBaselines(tables.metrics, settings.checkpoints / "engine" / "baselines")
+    baselines = _baselines_of("engine", tables, settings)
 
     def process(batch: Batch, changed: DataFrame, arrived: DataFrame) -> None:
         candidates, revisions = baselines.before(batch), stamped(changed)
@@ -188,9 +197,7 @@ def start_side_by_side(
     Whether a batch is scored before or after its own metrics are stored is left to chance.
     """
     pick = newest_window_rows if every_revision else current_baselines
-    baselines = CurrentBaselines(
-        tables.metrics, settings.checkpoints / "metrics" / "baselines", pick
-    )
+    baselines = _baselines_of("metrics", tables, settings, pick)
 
     def store(batch: Batch, changed: DataFrame) -> None:
         revisions = stamped(changed, datetime.now(UTC))
@@ -218,6 +225,13 @@ def start_baseline_upsert(
     )
 
 
+def outdated_state(tables: ResultTables, settings: StreamSettings) -> list[Folder]:
+    """What earlier runs left beside the checkpoints and nothing will read again."""
+    scorer = PatientScorer(tables, settings)
+    baselines = [_baselines_of(query, tables, settings) for query in ("engine", "metrics")]
+    return [old for state in (scorer.waiting, scorer.panes, *baselines) for old in state.outdated()]
+
+
 # The ways to run the whole processor, by the name of their scoring.
 SCORINGS = {
     "newest-window": start_engine,

@@ -28,6 +28,13 @@ class ResultTables:
         anomalies.create_if_missing()
         return cls(metrics, anomalies, reject_log(folder), late_log(folder))
 
+    @classmethod
+    def found_in(cls, folder: Folder) -> ResultTables:
+        """The Parquet tables that a processor keeps in a folder. Any other folder is refused."""
+        if not all((folder / name / DECLARATION).exists() for name in schemas.RESULT_TABLES):
+            raise ValueError(f"{folder.path} does not hold a processor's tables")
+        return cls.in_folder(folder)
+
     @classmethod
     def in_database(cls, database: Database, folder: Folder) -> ResultTables:
         """Database tables, created and indexed if missing. Rejects go to a folder."""
@@ -38,13 +45,6 @@ class ResultTables:
         return cls(metrics, anomalies, reject_log(folder), late_log(folder))
 
 
-def written_logs(folder: Folder) -> list[BatchLog]:
-    """The tables that a processor keeps in a folder. Any other folder is refused."""
-    if not all((folder / name / DECLARATION).exists() for name in schemas.RESULT_TABLES):
-        raise ValueError(f"{folder.path} does not hold a processor's tables")
-    return list(vars(ResultTables.in_folder(folder)).values())
-
-
 def reject_log(folder: Folder) -> BatchLog:
     """Messages that were set aside, with their original bytes and the reason."""
     return BatchLog(folder / "rejects", schemas.REJECTED_MESSAGES, "broker_time")

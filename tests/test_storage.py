@@ -126,6 +126,13 @@ def test_snapshots_skip_unfinished_versions_and_keep_a_few_old_ones(spark, folde
     assert (table.read().count(), table.read(before=4).count()) == (5, 4)
 
 
+def test_snapshots_of_earlier_runs_are_listed_as_outdated(spark, folder):
+    for _ in range(5):
+        table = Snapshots(folder, spark.range(0).schema)
+        table.write(spark.range(1, numPartitions=1))
+    assert table.outdated() == [folder / name for name in folder.names()[:2]]
+
+
 def test_values_survive_the_database(spark):
     odd_text = {"device_id": "\U0001f4f1" * 40_000, "location": ""}
     rows = [flag(0.000001, " ü ", math.nan, -math.inf) | odd_text]
@@ -252,3 +259,14 @@ def test_small_updates_are_merged_without_rewriting_a_large_layer(spark, folder)
     assert len(table.read().inputFiles()) <= 7 and len(folder.names()) < 15
     assert any(large in file for file in table.read().inputFiles())
     assert table.candidates(before=19).count() == 50_018
+
+
+def test_layers_of_earlier_runs_are_outdated_once_they_are_merged(spark, folder):
+    row = spark.range(1, numPartitions=1).toDF("user_id")
+    for version in range(14):
+        table = UpsertTable(folder, row.schema, lambda updates: updates.coalesce(1))
+        table.upsert(row, version)
+    assert table.outdated() == [folder / name for name in folder.names()[:6]]
+    assert not any(
+        old.path in file for old in table.outdated() for file in table.read().inputFiles()
+    )
