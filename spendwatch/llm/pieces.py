@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Callable, Sequence
@@ -104,6 +105,8 @@ class PieceCodec:
 
     @cached_property
     def _graph(self) -> PieceGraph:
+        # An earlier graph's or codec's tables refer to each other, and would otherwise linger.
+        gc.collect()
         return PieceGraph(self.vocabulary)
 
     @cached_property
