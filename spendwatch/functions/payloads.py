@@ -11,6 +11,7 @@ from spendwatch.schemas import PAYLOAD
 
 # The non-standard number tokens that senders write for non-finite amounts.
 _BARE_NON_FINITE = "(?<!-)NaN|Infinity"
+_QUOTED_AMOUNT = r'"amount"\s*:\s*"[-+A-Za-z]*"'
 
 
 def _parse(text: Column, non_finite: bool) -> Column:
@@ -26,17 +27,14 @@ def parse_payload(payload: Column) -> Column:
     mark comes out as the second of two elements only if the payload was one whole value.
 
     Non-finite numbers are allowed only on a second try, which just the few failed payloads reach,
-    because that option also lets the quoted text "NaN" pass for a number. With zeros in their
-    place, a strict parse shows whether the amount was a bare one.
+    because that option also lets the quoted text "NaN" pass for a number. A quoted amount is
+    blanked out for that try.
     """
     mark, body = F.xxhash64(payload).cast("string"), F.try_validate_utf8(payload.cast("string"))
     text = F.concat(F.lit("["), body, F.lit(',{"user_id":"'), mark, F.lit('"}]'))
-    zeroed = _parse(F.regexp_replace(text, _BARE_NON_FINITE, "0 "), False)
-
-    def unless_quoted(strict: Column, lenient: Column) -> Column:
-        return lenient.withField("amount", F.when(strict["amount"].isNotNull(), lenient["amount"]))
-
-    parsed = F.coalesce(_parse(text, False), F.zip_with(zeroed, _parse(text, True), unless_quoted))
+    sound_otherwise = _parse(F.regexp_replace(text, _BARE_NON_FINITE, "0 "), False).isNotNull()
+    lenient = _parse(F.regexp_replace(text, _QUOTED_AMOUNT, '"amount":null'), True)
+    parsed = F.coalesce(_parse(text, False), F.when(sound_otherwise, lenient))
 
     def unwrap(pair: Column) -> Column:
         return F.when((F.size(pair) == 2) & (F.get(pair, 1)["user_id"] == mark), F.get(pair, 0))
