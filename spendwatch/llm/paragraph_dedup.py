@@ -2,6 +2,9 @@
 
 Paragraphs that collide in a band are compared exactly, similar ones form clusters by connected
 components, and each cluster keeps its first paragraph.
+
+An aggregate is saved before it is joined back to its rows, because Spark splits the join of a very
+common key only if both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -68,7 +71,7 @@ def dedup_paragraphs(
             _paragraphs(keyed.join(passages, IDENTITY, "left"), similarity, min_words)
         )
         clusters = _clusters(paragraphs, similarity, block_size, save)
-        repeats = materialize(_repeats(paragraphs, clusters))
+        repeats = materialize(_repeats(paragraphs, clusters, save))
     text = F.make_valid_utf8("text")
     marked = attach(docs, repeats).withColumn("repeats", F.coalesce("repeats", F.array()))
     return with_row_results(marked, _cut, "text string", text, F.col("repeats"))
@@ -115,7 +118,7 @@ def _clusters(paragraphs: DataFrame, similarity: Similarity, size: int, save: Sa
     distinct = paragraphs.select("content", "keys").dropDuplicates(["content"])
     filed = save(distinct.select("content", F.explode("keys").alias("key")))
     shared = filed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    colliding = save(filed.join(shared, "key"))
+    colliding = save(filed.join(save(shared), "key"))
     block = _block_of(F.col("members"), size)
     links = save(_verify(colliding.withColumn("meeting", F.array(block)), paragraphs, similarity))
     components = connected_components(links, save)
@@ -123,7 +126,7 @@ def _clusters(paragraphs: DataFrame, similarity: Similarity, size: int, save: Sa
     crowded = colliding.where(F.col("members") > size)
     if crowded.isEmpty():
         return components
-    meetings = _across_blocks(save(with_root(crowded, "content", components)), size)
+    meetings = _across_blocks(save(with_root(crowded, "content", components)), size, save)
     return connected_components(components.union(_verify(meetings, paragraphs, similarity)), save)
 
 
@@ -131,7 +134,7 @@ def _block_of(members: Column, size: int) -> Column:
     return F.pmod(F.xxhash64("key", "content"), F.ceil(members / size))
 
 
-def _across_blocks(crowded: DataFrame, size: int) -> DataFrame:
+def _across_blocks(crowded: DataFrame, size: int, save: Save) -> DataFrame:
     """Send each member of a crowded bucket to its block's meetings with the other blocks."""
     sizes = crowded.groupBy("key", "root").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "root")).alias("largest"))
@@ -140,7 +143,7 @@ def _across_blocks(crowded: DataFrame, size: int) -> DataFrame:
     loose_blocks, settled_blocks = F.ceil(loose / size), F.ceil(F.col("largest.count") / size)
     own = F.when(settled, loose_blocks + _block_of(F.col("largest.count"), size))
     partners = F.when(settled, loose_blocks).otherwise(loose_blocks + settled_blocks)
-    dealt = crowded.join(largest, "key").where(loose > 0).select(
+    dealt = crowded.join(save(largest), "key").where(loose > 0).select(
         "key",
         "content",
         own.otherwise(_block_of(loose, size)).alias("own"),
@@ -168,17 +171,16 @@ def _verify(meetings: DataFrame, paragraphs: DataFrame, similarity: Similarity)
     seats = groups.select(
         F.xxhash64("present").alias("group"), F.explode("present").alias("content")
     )
-    needed = paragraphs.select("content", "text").join(meetings, "content", "left_semi")
-    seated = seats.join(needed.dropDuplicates(["content"]), "content")
+    seated = seats.join(paragraphs.select("content", "text").dropDuplicates(["content"]), "content")
     together = seated.select("group", "content", "text").repartition("group")
     return map_batches(together.sortWithinPartitions("group"), link_all, "node binary, root binary")
 
 
-def _repeats(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
-    rooted = with_root(paragraphs.select(*_PLACE, "content"), "content", clusters)
+def _repeats(paragraphs: DataFrame, clusters: DataFrame, save: Save) -> DataFrame:
+    rooted = save(with_root(paragraphs.select(*_PLACE, "content"), "content", clusters))
     place = F.struct(*_PLACE)
     extremes = rooted.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    members = rooted.join(extremes.where(F.col("first") != F.col("last")), "root")
+    members = rooted.join(save(extremes.where(F.col("first") != F.col("last"))), "root")
     # A paragraph may be known under slightly different borders. All of them stay with the first.
     in_first = F.struct(*IDENTITY) == F.struct(*(F.col("first")[n].alias(n) for n in IDENTITY))
     stays = in_first & (F.col("start") + F.col("end") < 2 * F.col("first.end"))

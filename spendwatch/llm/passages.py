@@ -37,7 +37,7 @@ def repeated_passages(docs: DataFrame, min_words: int, save: Save) -> DataFrame:
     shingle_words = (min_words + 1) // 2
     margin = min_words - shingle_words
     anchors = save(_anchors(docs, shingle_words, min_words))
-    runs = save(_runs(anchors, shingle_words, margin + 1))
+    runs = save(_runs(anchors, shingle_words, margin + 1, save))
     spans = runs.select(*_SPAN).union(runs.select(*_SOURCE_SPAN))
     around = save(_surroundings(docs, spans, margin))
     source_around = around.toDF(*_SOURCE_SPAN, "source_before", "source_after")
@@ -86,13 +86,13 @@ def _anchors(docs: DataFrame, shingle_words: int, window_words: int) -> DataFram
     return map_batches(docs, anchor, "doc long, version long, key long, word int")
 
 
-def _runs(anchors: DataFrame, shingle_words: int, max_step: int) -> DataFrame:
+def _runs(anchors: DataFrame, shingle_words: int, max_step: int, save: Save) -> DataFrame:
     """Each span of consecutive anchors whose first occurrences are a span too, with that span."""
     place = F.struct(*IDENTITY, "word")
     # Counting is cheaper than finding a minimum, and nearly all keys occur once.
-    recurring = anchors.groupBy("key").count().where(F.col("count") > 1)
-    repeats = anchors.join(recurring, "key", "left_semi")
-    firsts = repeats.groupBy("key").agg(F.min(place).alias("source"))
+    recurring = save(anchors.groupBy("key").count().where(F.col("count") > 1))
+    repeats = save(anchors.join(recurring, "key", "left_semi"))
+    firsts = save(repeats.groupBy("key").agg(F.min(place).alias("source")))
     later = repeats.join(firsts, "key").where(place != F.col("source"))
     matches = later.select(
         *IDENTITY,
