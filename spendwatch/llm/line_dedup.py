@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ _BUCKET_BITS = 18
 _MEETING_BITS = (1 << 40) - 1
 
 # From this many words on, 64 bits say too little about a line, and it gets a second bitmap.
-_WIDE_LINE = 64
+_WIDE_LINE = 88
+
+# The postings outweigh the text, so they are shuffled in this many shares, one after the other.
+_WAVES = 2
 
 # How many times more earlier lines an undecided line meets in each pass than in the one before.
 _WIDENING = 64
@@ -211,20 +215,31 @@ def _plausible_postings(sets: DataFrame, threshold: Fraction, save: Save) -> Dat
 
     size, remaining = F.col("size"), F.col("remaining")
     token = F.col("token").bitwiseAND(_MEETING_BITS)
-    postings = sets.select("set_no", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
-    postings = postings.withColumn("remaining", size - F.col("position")).drop("position")
     reach = 1 + 1 / threshold
     longest = F.floor(remaining * reach.numerator / reach.denominator) - size
-    bands = F.sequence(token + band(size), token + band(longest))
-    longer = postings.withColumn("token", token + band(size))
-    shorter = postings.where(longest >= size).withColumn("token", F.explode(bands))
+
+    def longer(postings: DataFrame) -> DataFrame:
+        return postings.withColumn("token", token + F.col("band")).drop("band")
+
+    def shorter(postings: DataFrame) -> DataFrame:
+        bands = F.sequence(token + F.col("band"), token + band(longest))
+        return postings.where(longest >= size).withColumn("token", F.explode(bands)).drop("band")
+
+    every = (
+        sets.withColumn("band", band(size))
+        .select("set_no", *_SKETCH, "band", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("remaining", size - F.col("position"))
+        .drop("position")
+    )
     pair = (
         (F.col("x.size") >= F.col("y.size"))
         & _may_match(threshold)
         & (F.col("x.set_no") != F.col("y.set_no"))
     )
-    as_longer = save(longer.alias("x").join(shorter.alias("y"), pair, "left_semi"))
-    met = _probably_in(shorter, as_longer, "token")
+    waves = (every.where(token % _WAVES == wave) for wave in range(_WAVES))
+    found = (longer(w).alias("x").join(shorter(w).alias("y"), pair, "left_semi") for w in waves)
+    as_longer = reduce(DataFrame.union, map(save, found))
+    met = _probably_in(shorter(every), as_longer, "token")
     return as_longer.union(met.alias("y").join(as_longer.alias("x"), pair, "left_semi")).distinct()
 
 

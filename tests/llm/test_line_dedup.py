@@ -28,7 +28,7 @@ def plain_dedup(texts, threshold):
 def families_of_lines(random):
     """Variants of a few lines of all lengths, on both sides of any threshold."""
     vocabulary = invented_words(random, 400)
-    for size in (1, 2, 4, 5, 9, 10, 20, 55, 64, 70, 200):
+    for size in (1, 2, 4, 5, 9, 10, 20, 55, 88, 95, 200):
         base = random.sample(vocabulary[: 2 * size], size)
         for _ in range(40):
             kept = random.sample(base, size - random.randint(0, size // 3))
