@@ -4,8 +4,8 @@ A range frame over raw events would cost the square of a busy user's rate, and w
 their recent events in one task. Here the stretch is cut into three pieces instead: the whole panes
 in the middle, the *head* of the event's own pane, and the *tail* of the pane one window length
 earlier. For most panes the middle alone proves that they hold no outlier. For the rest, heads and
-tails are running aggregates inside the pane, so the work is linear and no group is larger than the
-distinct instants of two panes.
+tails are running aggregates inside narrow *strips* of the pane, so the work is linear and no group
+is larger than the distinct instants of two strips, however busy the user.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from spendwatch.sources.folders import materialize
 
 _INSTANT_KEY = ["user_id", "event_time"]
 
+# The width of a strip, and so the most instants that it can hold.
+_STRIP_MICROS = 100_000
+
 
 def flag_trailing_outliers(
     events: DataFrame, windows: Windows = Windows(), threshold: float = THRESHOLD
@@ -35,7 +38,7 @@ def flag_trailing_outliers(
     if windows.panes < 2:
         raise ValueError("the slide must be shorter than the window")
     doubtful = materialize(_doubtful_panes(events, windows, threshold))
-    instants = _with_trailing_baseline(_pieces(events, doubtful, windows))
+    instants = _with_trailing_baseline(materialize(_pieces(events, doubtful, windows)))
     counted = instants.withColumn("baseline_count", F.col("baseline.n"))
     suspects = holding_outliers(counted, [*_INSTANT_KEY, "baseline_count"], threshold)
     return outliers_among(events, suspects, _INSTANT_KEY, threshold)
@@ -106,24 +109,46 @@ def _pieces(events: DataFrame, doubtful: DataFrame, windows: Windows) -> DataFra
 
 
 def _with_trailing_baseline(pieces: DataFrame) -> DataFrame:
-    """Give each instant the heads before its offset and the tails from its offset on."""
-    in_pane = Window.partitionBy(*PANE_KEY)
+    """Give each instant the heads before its offset and the tails from its offset on.
+
+    Each strip of a pane is scanned on its own. What the other strips hold for it comes as one more
+    piece, without an offset, which both scans meet first.
+    """
+    strips = pieces.withColumn("strip", F.floor(F.col("offset") / _STRIP_MICROS))
+    totals = strips.groupBy(*PANE_KEY, "strip").agg(
+        *(_summary_of(moments.merge_terms(F.col(side))).alias(side) for side in ("head", "tail"))
+    )
+    carried = _scanned(totals, PANE_KEY, "strip", own_tail=False)
+    completed = strips.unionByName(carried, allowMissingColumns=True)
+    summary = F.col("summary")
+    fields = {"n": summary["n"], "mean": summary["mean"], "stddev": moments.sample_stddev(summary)}
+    return (
+        _scanned(completed, [*PANE_KEY, "strip"], "offset", own_tail=True)
+        .where(F.col("event_time").isNotNull())
+        .withColumn("summary", moments.combined(F.col("head"), F.col("tail")))
+        .withColumn("baseline", F.struct(*moments.named(fields)))
+    )
+
+
+def _scanned(pieces: DataFrame, group: list[str], order: str, own_tail: bool) -> DataFrame:
+    """Make ``head`` the merge of the group's earlier heads, and ``tail`` of its later tails."""
+    within, start = Window.partitionBy(*group), Window.unboundedPreceding
+    last_tail = Window.currentRow if own_tail else -1
     frames = {
-        "head": in_pane.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1),
-        "tail": in_pane.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0),
+        "head": within.orderBy(F.asc_nulls_first(order)).rangeBetween(start, -1),
+        "tail": within.orderBy(F.desc_nulls_first(order)).rangeBetween(start, last_tail),
     }
     for side, frame in frames.items():
         terms = moments.merge_terms(F.col(side))
-        running = moments.merged({term: F.col(f"_{term}") for term in terms})
         pieces = (
             pieces.withColumns({f"_{term}": column.over(frame) for term, column in terms.items()})
-            .withColumn(side, F.when(running["n"] > 0, F.struct(*moments.named(running))))
+            .withColumn(side, _summary_of({term: F.col(f"_{term}") for term in terms}))
             .select(*pieces.columns)
         )
-    summary = F.col("summary")
-    fields = {"n": summary["n"], "mean": summary["mean"], "stddev": moments.sample_stddev(summary)}
-    return (
-        pieces.where(F.col("event_time").isNotNull())
-        .withColumn("summary", moments.combined(F.col("head"), F.col("tail")))
-        .withColumn("baseline", F.struct(*moments.named(fields)))
-    )
+    return pieces
+
+
+def _summary_of(terms: moments.Columns) -> Column:
+    """The struct that `moments.merge_terms` add up to, or null if they met no amount."""
+    merged = moments.merged(terms)
+    return F.when(merged["n"] > 0, F.struct(*moments.named(merged)))

@@ -62,6 +62,18 @@ def test_trailing_flags_that_depend_on_the_ends_of_the_window_are_found(spark):
     assert sorted(values_of(flags.where("amount = 70"), "user_id")) == ["a", "b", "b"]
 
 
+def test_trailing_flags_equal_brute_force_where_instants_crowd_around_strip_edges(spark):
+    random = Random(21)
+    events = [
+        payment(start + random.randrange(40) / 100, round(random.lognormvariate(3, 0.8), 2))
+        for start in (0, 9.8, 150, 300, 309.8)
+        for _ in range(150)
+    ]
+    expected = brute_force.flags(events, brute_force.trailing_window)
+    assert len(expected) > 10
+    assert_same_rows(flag_trailing_outliers(frame(spark, events)).select(*FLAG), expected)
+
+
 def test_the_newest_window_holds_one_pane_and_the_closed_one_five_minutes(spark):
     events = [payment(0, 10.0), payment(5, 20.0), payment(10, 30.0), payment(20, 100.0)]
     policies = {"newest": NewestWindow(), "closed": ClosedWindow()}
