@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +37,12 @@ def minute_counters(anomalies: DataFrame, horizon: timedelta | None = None) -> D
     flags = anomalies.select(
         floor_time("event_time", MINUTE).alias("minute_start"), "user_id", "z_score"
     )
+    scores, users = flags.drop("user_id"), _thinned(flags.drop("z_score"))
     if horizon is not None:
-        flags = flags.withWatermark("minute_start", duration(horizon))
-    new_users = flags.drop("z_score").dropDuplicates()
+        scores = scores.withWatermark("minute_start", duration(horizon))
+        users = users.withWatermark("minute_start", duration(horizon))
     return (
-        flags.drop("user_id")
-        .unionByName(new_users, allowMissingColumns=True)
+        scores.unionByName(users.dropDuplicates(), allowMissingColumns=True)
         .groupBy("minute_start")
         .agg(
             F.count("z_score").alias("total_anomalies"),
@@ -51,6 +53,21 @@ def minute_counters(anomalies: DataFrame, horizon: timedelta | None = None) -> D
     )
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without state or a shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so it would send all flags of
+    a busy user's minute to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_counters(
     anomalies: DataFrame, changes: Sink, settings: StreamSettings, horizon: timedelta | None = None
 ) -> StreamingQuery:

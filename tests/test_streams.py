@@ -319,6 +319,18 @@ def test_counters_count_a_user_once_across_batches_and_a_crash(spark, settings,
     )
 
 
+@pytest.mark.parametrize("horizon", [None, timedelta(hours=1)])
+def test_a_busy_users_flags_are_thinned_before_the_state(spark, settings, folder, horizon):
+    flags = frame(spark, [flag(1, "a", 4.0)] * 5_000 + [flag(2, "b", 4.0)], schemas.ANOMALIES)
+    replay = Replay.by_period(flags, "inserted_at", timedelta(days=1), folder / "replay")
+    changes = BatchLog(folder / "changes", counters.COUNTERS, "minute_start")
+    start = partial(counters.start_counters, changes=changes, settings=settings, horizon=horizon)
+    replay.release_next()
+    operators = run(start, replay.stream()).recentProgress[0].stateOperators
+    assert max(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 50
+    assert_same_rows(counters.current_counters(changes.read()), [(at(0), 5_001, 2, 4.0, 4.0)])
+
+
 def test_the_baseline_table_keeps_absent_users_and_ignores_older_rows(spark, settings, folder):
     rows = [revision(10, 2, 1.0), revision(0, 1, 2.0, user="b"), revision(0, 1, 3.0, user="c")]
     rows += [revision(0, 9, 4.0, user=user, written=DAY_SECONDS) for user in "ab"]
