@@ -75,12 +75,17 @@ def plant_outliers(
     It gets a large multiple of its user's usual amount and one of the profiles' home locations.
     Every row keeps its old amount as ``original_amount``.
     """
-    # Events may be exact copies, so they get ids. Storing those keeps them fixed between reads.
-    kept = ["user_id", "event_time", "amount", "location", "device_id"]
-    rows = materialize(events.select(*kept, F.monotonically_increasing_id().alias("row_id")))
-    first = F.min(F.struct("event_time", "user_id", "amount", "device_id", "location", "row_id"))
+    events = events.select("user_id", "event_time", "amount", "location", "device_id")
+    interval = interval_of("event_time", spacing).alias("interval")
+    openings = materialize(events.groupBy(interval).agg(F.min("event_time").alias("event_time")))
+
+    # Only events at an interval's first instant can be chosen, and the rest are never stored. They
+    # may be exact copies, so they get ids. Storing those keeps them fixed between reads.
+    opening = events.join(openings, "event_time", "left_semi")
+    candidates = materialize(opening.withColumn("row_id", F.monotonically_increasing_id()))
+    first = F.min(F.struct("user_id", "amount", "device_id", "location", "row_id"))
     firsts = materialize(
-        rows.groupBy(interval_of("event_time", spacing).alias("interval")).agg(
+        candidates.groupBy(interval).agg(
             first["user_id"].alias("user_id"), first["row_id"].alias("row_id")
         )
     )
@@ -90,12 +95,14 @@ def plant_outliers(
     draws = Draws(seed, "interval")
     amount = _cents(_cents(F.col("usual")) * draws.uniform("factor", *OUTLIER_FACTORS))
     outliers = materialize(
-        _with_usual_amount(chosen, rows, profiles)
+        _with_usual_amount(chosen, events, profiles)
         .withColumn("index", draws.index("location", max(homes.count(), 1)))
         .join(with_index(homes, "home_location"), "index", "left")
         .select("row_id", amount.alias("new_amount"), "home_location")
     )
-    return rows.join(outliers, "row_id", "left").select(
+    planted = candidates.join(outliers, "row_id", "left")
+    others = events.join(openings, "event_time", "left_anti")
+    return planted.unionByName(others, allowMissingColumns=True).select(
         "user_id",
         "event_time",
         F.col("amount").alias("original_amount"),

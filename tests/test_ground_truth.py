@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 
+from spendwatch import schemas
 from spendwatch.operators import ground_truth
 from spendwatch.operators.evaluation import not_labelled_outlier
 from spendwatch.plans import ground_truth as jobs
@@ -15,7 +16,7 @@ from spendwatch.plans.defaults import SEED, TRAFFIC_START
 from spendwatch.plans.inputs import archived_events
 from spendwatch.sources.datasets import Dataset
 from tests import brute_force
-from tests.builders import seconds_of
+from tests.builders import at, frame, payment, profile, seconds_of
 from tests.compare import assert_same_rows, values_of
 
 
@@ -89,3 +90,13 @@ def test_the_first_event_of_each_interval_but_the_earliest_becomes_an_outlier(sp
     assert all(39.9 < row["amount"] / usual[row["user_id"]] < 120.1 for row in planted)
     assert {row["location"] for row in planted} <= set(values_of(profiles, "home_location"))
     assert_same_rows(ground_truth.plant_outliers(normal.repartition(5), profiles, SEED), result)
+
+
+def test_one_of_several_copies_of_a_first_event_becomes_the_outlier(spark):
+    events = frame(spark, [payment(0, 5.0), *[payment(30, 5.0)] * 3, payment(31, 5.0)])
+    profiles = frame(spark, [profile("a")], schemas.USER_PROFILES)
+    planted = ground_truth.plant_outliers(events.repartition(3), profiles, SEED)
+    assert_same_rows(
+        planted.select("event_time", "injected_anomaly"),
+        [(at(0), False), (at(30), True), (at(30), False), (at(30), False), (at(31), False)],
+    )
