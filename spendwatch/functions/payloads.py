@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from spendwatch.functions.clock import format_iso
 from spendwatch.schemas import PAYLOAD
@@ -19,6 +19,18 @@ def _parse(text: Column, non_finite: bool) -> Column:
     return F.from_json(text, ArrayType(PAYLOAD), options)
 
 
+def _as_written(fields: Column, name: str, body: Column) -> Column:
+    """A field's value. A bare decimal in a text field keeps its spelling: 1.50 is not user 1.5."""
+    value = fields[name]
+    if PAYLOAD[name].dataType != StringType():
+        return value
+    spellings = F.regexp_extract_all(body, F.lit(rf'"{name}"\s*:\s*(-?\d[-+.\deE]*)'))
+    same = F.filter(spellings, lambda number: number.try_cast("double") == value.try_cast("double"))
+    quoted = body.contains(F.concat(F.lit('"'), value, F.lit('"')))
+    respelled = value.contains(".") & ~value.contains(":") & ~quoted
+    return F.coalesce(F.when(respelled, F.get(same, 0)), value)
+
+
 def parse_payload(payload: Column) -> Column:
     """The `PAYLOAD` fields of some bytes, or null unless those are exactly one UTF-8 JSON object.
 
@@ -37,7 +49,9 @@ def parse_payload(payload: Column) -> Column:
     parsed = F.coalesce(_parse(text, False), F.when(sound_otherwise, lenient))
 
     def unwrap(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["user_id"] == mark), F.get(pair, 0))
+        fields, whole = F.get(pair, 0), (F.size(pair) == 2) & (F.get(pair, 1)["user_id"] == mark)
+        exact = (_as_written(fields, name, body).alias(name) for name in PAYLOAD.names)
+        return F.when(whole & fields.isNotNull(), F.struct(*exact))
 
     # As the argument of a lambda, the text is parsed once however often the result is used.
     return F.transform(F.array(parsed), unwrap)[0]

@@ -21,6 +21,9 @@ CASES = {
     "spread over lines": (b"\n " + VALID.replace(b",", b",\r\n") + b"\n", {"reason": None}),
     "extra field": (payload(5, 1, extra={"amount": 9}), {"amount": 1.0, "reason": None}),
     "number as user": (payload(5, 1.0, 7), {"user_id": "7", "reason": None}),
+    "decimal as user": (VALID.replace(b'"a"', b"1.50"), {"user_id": "1.50", "reason": None}),
+    "power as user": (VALID.replace(b'"a"', b"-1e3"), {"user_id": "-1e3"}),
+    "quoted decimal": (b'{"extra": {"location": 1.50}, "location": "1.5"}', {"location": "1.5"}),
     "empty user": (payload(5, 1.0, ""), {"user_id": "", "reason": None}),
     "negative amount": (payload(5, -3.0), {"amount": -3.0, "reason": None}),
     "quoted label": (payload(5, 1.0, injected_anomaly="true"), {"injected_anomaly": None}),
