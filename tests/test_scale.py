@@ -8,9 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendwatch.operators.baselines import ClosedWindow
+from spendwatch.operators.classifier import with_features
+from spendwatch.operators.evaluation import missed_outliers
 from spendwatch.operators.ordered import Scan, first_per_group
-from spendwatch.operators.scoring import score_events
+from spendwatch.operators.scoring import flag_outliers, score_events
+from spendwatch.operators.self_cleaning import flag_with_clean_baselines
 from spendwatch.operators.skew import heavy_users, join_by_user
+from spendwatch.operators.stored_scoring import rescore
+from spendwatch.operators.trailing import flag_trailing_outliers
 from spendwatch.plans import baselines, detection, evaluation, maintenance, serving, statistics
 from spendwatch.session import session_settings
 from tests.compare import assert_same_rows, plan_of, rows_of, values_of
@@ -95,9 +100,34 @@ def test_a_salted_join_spreads_a_heavy_user_over_tasks(spark, skewed):
     assert max(load.values()) < load.total() / 2
 
 
-def test_spark_splits_the_join_of_a_pane_that_holds_a_third_of_the_events(spark, skewed):
-    second = F.when(F.col("user_id") == "busy", 0).otherwise(F.col("id"))
-    events = skewed.withColumns({"event_time": F.timestamp_seconds(second), "amount": F.sin("id")})
+def rescored(events):
+    written = events.withColumn("inserted_at", F.col("event_time"))
+    statistics = dict.fromkeys(["event_count", "mean_amount", "stddev_amount"], F.col("amount"))
+    return rescore(written, written.withColumns({"window_end": F.col("event_time"), **statistics}))
+
+
+JOINS_BY_USER_AND_TIME = {
+    "scores": lambda events: score_events(events, {"z_score": ClosedWindow()}),
+    "flags": flag_outliers,
+    "trailing": flag_trailing_outliers,
+    "self-cleaning": flag_with_clean_baselines,
+    "missed": lambda events: missed_outliers(events, ClosedWindow(), 3.0),
+    "features": with_features,
+    "rescored": rescored,
+}
+
+
+@pytest.mark.parametrize("name", JOINS_BY_USER_AND_TIME)
+def test_spark_splits_the_join_of_an_instant_that_holds_a_third_of_the_events(spark, skewed, name):
+    in_burst = (F.col("user_id") == "busy") & (F.col("id") > 100)
+    events = skewed.withColumns(
+        {
+            "event_time": F.timestamp_seconds(F.when(in_burst, 110).otherwise(F.col("id"))),
+            "amount": 2 + F.sin("id") + F.when(in_burst, 50).otherwise(0),
+            "location": F.lit("home"),
+            "injected_anomaly": F.lit(True),
+        }
+    )
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -105,9 +135,13 @@ def test_spark_splits_the_join_of_a_pane_that_holds_a_third_of_the_events(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with session_settings(spark, small_limits):
-        scored = score_events(events, {"z_score": ClosedWindow()})
-        assert len(scored.collect()) == events.count()
-        assert "skew=true" in plan_of(scored)
+        joined = JOINS_BY_USER_AND_TIME[name](events)
+        rows = len(joined.collect())
+        assert "skew=true" in plan_of(joined)
+    burst, total = events.where(in_burst).count(), events.count()
+    # A trailing baseline also flags the busy user's third amount: 1.72 after 2.00 and 2.14.
+    flagged = {"flags": burst, "self-cleaning": burst, "trailing": burst + 1}
+    assert rows == {**flagged, "missed": total - burst}.get(name, total)
 
 
 def test_blocked_running_sums_equal_plain_ones(spark):
