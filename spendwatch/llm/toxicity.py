@@ -191,18 +191,22 @@ def _suspicion(telling: list[tuple[str, float, float]]) -> dict[str, float]:
 
 
 def _bags(sample: DataFrame, cues: Cues) -> Bags:
+    """Collect each finding as its cue's number, and one bit for whether it opens a new sentence."""
+
     def describe(text: str) -> tuple:
         borders, sentences, found = cues.find(text)
-        return len(borders) - 1, sentences, found
+        return len(borders) - 1, np.diff(sentences, prepend=-1) > 0, found
 
-    schema = "size long, sentences array<long>, cues array<long>"
+    number = "short" if len(cues.patterns) <= np.iinfo(np.int16).max else "int"
+    schema = f"size long, opens array<boolean>, cues array<{number}>"
     described = with_row_results(sample, describe, schema, F.col("text")).drop("text")
     table = described.toArrow().sort_by("draw")
     entries = pc.list_value_length(table["cues"]).to_numpy()
+    opened = np.append(0, pc.list_flatten(table["opens"]).to_numpy()).cumsum()
     return Bags(
         labels=table["toxic"].to_numpy(),
         sizes=table["size"].to_numpy(),
-        bag=np.repeat(np.arange(len(table)), entries),
-        instance=pc.list_flatten(table["sentences"]).to_numpy(),
-        feature=pc.list_flatten(table["cues"]).to_numpy(),
+        bag=np.repeat(np.arange(len(table), dtype=np.int32), entries),
+        instance=opened[1:] - np.repeat(opened[np.cumsum(entries) - entries] + 1, entries),
+        feature=pc.list_flatten(table["cues"]).to_numpy().astype(np.intp),
     )
