@@ -3,12 +3,14 @@
 A passage pasted into running text is a small part of its line, so comparing lines would miss it.
 Here every window of words is keyed by the least hash of its long shingles: a sliding MinHash, known
 as winnowing (Schleimer, Wilkerson and Aiken, 2003). Equal windows get equal keys, and neighbouring
-windows mostly share theirs, so few keys are shuffled and no repeated window is missed.
+windows mostly share theirs, so few keys are shuffled and no repeated window is missed. Only the
+windows around a key that recurs are then compared, each by a hash of all its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from spendwatch.llm.arrays import run_starts, window_hashes
 from spendwatch.llm.frames import IDENTITY, Save, map_batches, rows_in
 from spendwatch.llm.shingles import word_hashes
+from spendwatch.sources.folders import scratch_tables
 
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -31,28 +34,23 @@ def repeated_passages(docs: DataFrame, min_words: int, save: Save) -> DataFrame:
     """The ``passages`` of each document: runs of ``min_words`` words or more that occur twice.
 
     ``docs`` has the columns `IDENTITY` and a ``text`` that is not null. A passage is its
-    ``(first_word, end_word)``. Each repeat is matched only with the first place that has its key,
-    and is reported at both, so a passage in a million documents costs a million matches.
+    ``(first_word, end_word)``. Each window of ``min_words`` words is matched only with the first
+    place that has all of them, and is reported at both, so a passage in a million documents costs a
+    million matches.
     """
     shingle_words = (min_words + 1) // 2
-    margin = min_words - shingle_words
-    anchors = save(_anchors(docs, shingle_words, min_words))
-    runs = save(_runs(anchors, shingle_words, margin + 1, save))
-    spans = runs.select(*_SPAN).union(runs.select(*_SOURCE_SPAN))
-    around = save(_surroundings(docs, spans, margin))
-    source_around = around.toDF(*_SOURCE_SPAN, "source_before", "source_after")
-    grown = (
-        runs.join(around, _SPAN)
-        .join(source_around, _SOURCE_SPAN)
-        .withColumns({side: _agreeing(side, f"source_{side}") for side in ("before", "after")})
-    )
+    with scratch_tables(docs.sparkSession) as briefly:
+        anchors = briefly(_anchors(docs, shingle_words, min_words))
+        recurring = briefly(anchors.groupBy("key").count().where(F.col("count") > 1))
+        repeats = anchors.join(recurring, "key", "left_semi")
+        wanted = save(repeats.groupBy(*IDENTITY).agg(F.collect_list("word").alias("anchors")))
+    windows = save(_windows(docs.join(wanted, IDENTITY), shingle_words, min_words))
 
-    def widened(doc: str, version: str, first: str, end: str) -> Column:
-        fields = doc, version, F.col(first) - F.col("before"), F.col(end) + F.col("after")
-        return F.struct(*fields).cast(f"struct<{_SPAN_TYPES}>")
+    def side(names: list[str]) -> Column:
+        return F.struct(*names).cast(f"struct<{_SPAN_TYPES}>")
 
-    both = grown.select(F.inline(F.array(widened(*_SPAN), widened(*_SOURCE_SPAN))))
-    return _by_document(both.where(F.col("end_word") - F.col("first_word") >= min_words))
+    both = F.array(side(_SPAN), side(_SOURCE_SPAN))
+    return _by_document(_runs(windows, min_words, save).select(F.inline(both)))
 
 
 def winnow(words: np.ndarray, shingle_words: int, window_words: int) -> tuple[np.ndarray, ...]:
@@ -74,26 +72,45 @@ def winnow(words: np.ndarray, shingle_words: int, window_words: int) -> tuple[np
     return keys[fresh], positions[fresh]
 
 
-def _anchors(docs: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _places(docs: DataFrame, find: Callable[..., tuple]) -> DataFrame:
+    """Each ``key`` and ``word`` that ``find`` gives for a document's columns after `IDENTITY`."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            hashed = map(word_hashes, batch["text"].to_pylist())
-            keys, positions = zip(*(winnow(words, shingle_words, window_words) for words in hashed))
+            keys, words = zip(*starmap(find, rows_in(batch.drop_columns(IDENTITY))))
             row = np.repeat(np.arange(len(batch)), list(map(len, keys)))
             owners = [batch[name].take(row) for name in IDENTITY]
-            yield [*owners, np.concatenate(keys), np.concatenate(positions)]
+            yield [*owners, np.concatenate(keys), np.concatenate(words)]
+
+    return map_batches(docs, locate, "doc long, version long, key long, word int")
+
+
+def _anchors(docs: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
+    def anchor(text: str) -> tuple[np.ndarray, ...]:
+        return winnow(word_hashes(text), shingle_words, window_words)
+
+    return _places(docs.select(*IDENTITY, "text"), anchor)
+
+
+def _windows(docs: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
+    """The hash and place of every window that holds one of its document's ``anchors``."""
 
-    return map_batches(docs, anchor, "doc long, version long, key long, word int")
+    def around(text: str, anchors: list[int]) -> tuple[np.ndarray, ...]:
+        keys = window_hashes(word_hashes(text), window_words).view(np.int64)
+        wanted = np.zeros(len(keys), bool)
+        for word in anchors:
+            wanted[max(word + shingle_words - window_words, 0) : word + 1] = True
+        return keys[wanted], np.flatnonzero(wanted)
 
+    return _places(docs.select(*IDENTITY, "text", "anchors"), around)
 
-def _runs(anchors: DataFrame, shingle_words: int, max_step: int, save: Save) -> DataFrame:
-    """Each span of consecutive anchors whose first occurrences are a span too, with that span."""
+
+def _runs(windows: DataFrame, window_words: int, save: Save) -> DataFrame:
+    """Each span of adjoining windows whose first occurrences are a span too, with that span."""
     place = F.struct(*IDENTITY, "word")
-    # Counting is cheaper than finding a minimum, and nearly all keys occur once.
-    recurring = save(anchors.groupBy("key").count().where(F.col("count") > 1))
-    repeats = save(anchors.join(recurring, "key", "left_semi"))
-    firsts = save(repeats.groupBy("key").agg(F.min(place).alias("source")))
-    later = repeats.join(firsts, "key").where(place != F.col("source"))
+    holders = windows.groupBy("key").agg(F.min(place).alias("source"), F.count("*").alias("count"))
+    firsts = save(holders.where(F.col("count") > 1).drop("count"))
+    later = windows.join(firsts, "key").where(place != F.col("source"))
     matches = later.select(
         *IDENTITY,
         "word",
@@ -102,10 +119,10 @@ def _runs(anchors: DataFrame, shingle_words: int, max_step: int, save: Save) ->
     )
     diagonal = [*IDENTITY, "source_doc", "source_version", "shift"]
     along = Window.partitionBy(*diagonal).orderBy("word")
-    gaps = matches.withColumn("gap", F.col("word") - F.lag("word").over(along) > max_step)
+    gaps = matches.withColumn("gap", F.col("word") - F.lag("word").over(along) > window_words)
     numbered = gaps.withColumn("run", F.count_if("gap").over(along))
     spans = numbered.groupBy(*diagonal, "run").agg(
-        F.min("word").alias("first_word"), (F.max("word") + shingle_words).alias("end_word")
+        F.min("word").alias("first_word"), (F.max("word") + window_words).alias("end_word")
     )
     moved = {f"source_{name}": F.col(name) + F.col("shift") for name in ("first_word", "end_word")}
     return spans.withColumns(moved).select(*_SPAN, *_SOURCE_SPAN)
@@ -114,26 +131,3 @@ def _runs(anchors: DataFrame, shingle_words: int, max_step: int, save: Save) ->
 def _by_document(spans: DataFrame) -> DataFrame:
     passages = F.collect_set(F.struct("first_word", "end_word")).alias("passages")
     return spans.groupBy(*IDENTITY).agg(passages)
-
-
-def _surroundings(docs: DataFrame, spans: DataFrame, margin: int) -> DataFrame:
-    """The hashed words ``before`` and ``after`` each span, nearest first."""
-
-    def around(doc: int, version: int, text: str, passages: list[dict]) -> Iterator[tuple]:
-        words = word_hashes(text).astype(np.int32)
-        for first, end in map(dict.values, passages):
-            before = words[max(first - margin, 0) : first][::-1].copy()
-            yield doc, version, first, end, before, words[end : end + margin]
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            yield list(zip(*(found for row in rows_in(batch) for found in around(*row))))
-
-    wanted = docs.join(_by_document(spans), IDENTITY).select(*IDENTITY, "text", "passages")
-    return map_batches(wanted, look, f"{_SPAN_TYPES}, before array<int>, after array<int>")
-
-
-def _agreeing(one: str, other: str) -> Column:
-    """How many elements two arrays have in common before they first differ."""
-    same = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1

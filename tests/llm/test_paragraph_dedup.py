@@ -67,6 +67,18 @@ def test_passages_are_cut_at_their_exact_borders(spark):
     ]
 
 
+def test_an_earlier_fragment_does_not_hide_a_passage(spark):
+    random, texts, expected = Random(30), [], []
+    for offset in range(16):
+        passage = invented_words(random, 55)
+        fragment, whole = " ".join(passage[offset : offset + 40]), " ".join(passage)
+        for middle, left in [(fragment, fragment), (whole, whole), (whole, "")]:
+            before, after = prose(random, 60), prose(random, 60)
+            texts.append(f"{before} {middle} {after}")
+            expected.append(f"{before} {left} {after}")
+    assert [row["text"] for row in records(dedup_paragraphs(documents(spark, texts)))] == expected
+
+
 @pytest.mark.parametrize("block_size", [256, 2])
 def test_clusters_equal_those_of_all_pairs(spark, block_size):
     """The lines have as many words as a paragraph needs, so no part of one is a paragraph."""
