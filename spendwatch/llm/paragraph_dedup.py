@@ -51,7 +51,9 @@ def dedup_paragraphs(
     """Cut out of ``text`` every paragraph but the first of its cluster of similar paragraphs.
 
     A paragraph has ``min_words`` words or more. It is a line, or else a run of words that occurs
-    twice in the corpus, wherever it begins and ends. Case and white space are ignored.
+    twice in the corpus, wherever it begins and ends. Case and white space are ignored. A refrain,
+    in which a shorter phrase repeats back to back, is no repeat of itself: it stays whole where it
+    first occurs, and goes whole wherever it comes again.
 
     ``repeats`` is added, with the ``(start, end, source_id, removed)`` of each of the document's
     paragraphs that is in a cluster. Offsets count code points of the original text, and may
@@ -92,19 +94,21 @@ def _paragraphs(docs: DataFrame, similarity: Similarity, min_words: int) -> Data
         words = word_hashes(text)
         starts, ends, lines = word_places(text)
         spans = {*pairwise([*run_starts(lines).tolist(), len(words)])}
-        spans.update(tuple(passage.values()) for passage in passages or ())
+        marked = {tuple(passage.values()) for passage in passages or ()}
+        spans.update((first, end) for first, end, _ in marked)
         for first, end in sorted(spans):
             if end - first >= min_words:
                 own, start, stop = words[first:end], int(starts[first]), int(ends[end - 1])
                 content, keys = xxhash.xxh3_128_digest(own), similarity.band_keys(own)
-                yield doc, version, start, stop, content, keys, text[start:stop]
+                copied = (first, end, True) in marked
+                yield doc, version, start, stop, copied, content, keys, text[start:stop]
 
     def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         found = (part for batch in batches for row in rows_in(batch) for part in split(*row))
         return (list(zip(*some)) for some in batched(found, _ROWS_AT_ONCE))
 
     place = "doc long, version long, start int, end int"
-    schema = f"{place}, content binary, keys array<long>, text string"
+    schema = f"{place}, copied boolean, content binary, keys array<long>, text string"
     return map_batches(docs.select(*IDENTITY, "text", "passages"), split_all, schema)
 
 
@@ -177,13 +181,14 @@ def _verify(meetings: DataFrame, paragraphs: DataFrame, similarity: Similarity)
 
 
 def _repeats(paragraphs: DataFrame, clusters: DataFrame, save: Save) -> DataFrame:
-    rooted = save(with_root(paragraphs.select(*_PLACE, "content"), "content", clusters))
+    rooted = save(with_root(paragraphs.select(*_PLACE, "copied", "content"), "content", clusters))
     place = F.struct(*_PLACE)
     extremes = rooted.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     members = rooted.join(save(extremes.where(F.col("first") != F.col("last"))), "root")
-    # A paragraph may be known under slightly different borders. All of them stay with the first.
+    # A paragraph may be known under different borders, and cutting any of them would cut into the
+    # first. So those that overlap it stay, unless they are themselves copies of earlier words.
     in_first = F.struct(*IDENTITY) == F.struct(*(F.col("first")[n].alias(n) for n in IDENTITY))
-    stays = in_first & (F.col("start") + F.col("end") < 2 * F.col("first.end"))
+    stays = in_first & (F.col("start") < F.col("first.end")) & ~F.col("copied")
     source = F.nullif(F.col("first.doc"), F.lit(NO_ID))
     repeat = F.struct("start", "end", source.alias("source_id"), (~stays).alias("removed"))
     return members.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))

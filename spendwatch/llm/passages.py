@@ -34,30 +34,28 @@ def repeated_passages(docs: DataFrame, min_words: int, save: Save) -> DataFrame:
     """The ``passages`` of each document: runs of ``min_words`` words or more that occur twice.
 
     ``docs`` has the columns `IDENTITY` and a ``text`` that is not null. A passage is its
-    ``(first_word, end_word)``. Each window of ``min_words`` words is matched only with the first
-    place that has all of them, and is reported at both, so a passage in a million documents costs a
-    million matches.
+    ``(first_word, end_word, copied)``, where ``copied`` marks the later of the two. Each window of
+    ``min_words`` words is matched only with the first place that has all of them, and is reported
+    at both, so a passage in a million documents costs a million matches.
     """
     shingle_words = (min_words + 1) // 2
     with scratch_tables(docs.sparkSession) as briefly:
         anchors = briefly(_anchors(docs, shingle_words, min_words))
         recurring = briefly(anchors.groupBy("key").count().where(F.col("count") > 1))
         repeats = anchors.join(recurring, "key", "left_semi")
-        wanted = save(repeats.groupBy(*IDENTITY).agg(F.collect_list("word").alias("anchors")))
+        positions = F.flatten(F.collect_list(_turns())).alias("anchors")
+        wanted = save(repeats.groupBy(*IDENTITY).agg(positions))
     windows = save(_windows(docs.join(wanted, IDENTITY), shingle_words, min_words))
 
-    def side(names: list[str]) -> Column:
-        return F.struct(*names).cast(f"struct<{_SPAN_TYPES}>")
+    def side(names: list[str], copied: bool) -> Column:
+        return F.struct(*names, F.lit(copied)).cast(f"struct<{_SPAN_TYPES}, copied boolean>")
 
-    both = F.array(side(_SPAN), side(_SOURCE_SPAN))
+    both = F.array(side(_SPAN, copied=True), side(_SOURCE_SPAN, copied=False))
     return _by_document(_runs(windows, min_words, save).select(F.inline(both)))
 
 
 def winnow(words: np.ndarray, shingle_words: int, window_words: int) -> tuple[np.ndarray, ...]:
-    """The hash and position of each shingle that is the least in some window of hashed words.
-
-    Where a short phrase repeats back to back, only its first turn is keyed.
-    """
+    """The hash and position of each shingle that is the least in some window of hashed words."""
     shingles, span = window_hashes(words, shingle_words), window_words - shingle_words + 1
     least = [np.zeros(0, np.int64)]
     for start in range(0, len(shingles) - span + 1, _WINDOWS_AT_ONCE):
@@ -65,31 +63,43 @@ def winnow(words: np.ndarray, shingle_words: int, window_words: int) -> tuple[np
         least.append(start + np.arange(len(windows)) + windows.argmin(axis=1))
     positions = np.concatenate(least)
     positions = positions[run_starts(positions)]
-    positions = positions[np.argsort(shingles[positions], kind="stable")]
-    keys = shingles[positions].view(np.int64)
-    fresh = np.diff(positions, prepend=0) >= window_words
-    fresh[run_starts(keys)] = True
-    return keys[fresh], positions[fresh]
+    return shingles[positions].view(np.int64), positions
+
 
+def _places(docs: DataFrame, find: Callable[..., tuple], reach: int) -> DataFrame:
+    """Each ``key`` and ``word`` that ``find`` gives for a document's columns after `IDENTITY`.
 
-def _places(docs: DataFrame, find: Callable[..., tuple]) -> DataFrame:
-    """Each ``key`` and ``word`` that ``find`` gives for a document's columns after `IDENTITY`."""
+    In a refrain a key comes again in under ``reach`` words. All those turns are one place, which
+    lists the later ones as its ``echoes``.
+    """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             keys, words = zip(*starmap(find, rows_in(batch.drop_columns(IDENTITY))))
             row = np.repeat(np.arange(len(batch)), list(map(len, keys)))
-            owners = [batch[name].take(row) for name in IDENTITY]
-            yield [*owners, np.concatenate(keys), np.concatenate(words)]
+            keys, words = np.concatenate(keys), np.concatenate(words).astype(np.int32)
+            order = np.lexsort((keys, row))
+            keys, words = keys[order], words[order]
+            fresh = np.diff(words, prepend=0) >= reach
+            fresh[run_starts(keys)] = fresh[run_starts(row)] = True
+            borders = np.append(np.flatnonzero(fresh), len(fresh))
+            echoes = pa.ListArray.from_arrays(borders - np.arange(len(borders)), words[~fresh])
+            owners = [batch[name].take(row[fresh]) for name in IDENTITY]
+            yield [*owners, keys[fresh], words[fresh], echoes]
+
+    schema = "doc long, version long, key long, word int, echoes array<int>"
+    return map_batches(docs, locate, schema)
+
 
-    return map_batches(docs, locate, "doc long, version long, key long, word int")
+def _turns() -> Column:
+    return F.array_prepend("echoes", F.col("word"))
 
 
 def _anchors(docs: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
     def anchor(text: str) -> tuple[np.ndarray, ...]:
         return winnow(word_hashes(text), shingle_words, window_words)
 
-    return _places(docs.select(*IDENTITY, "text"), anchor)
+    return _places(docs.select(*IDENTITY, "text"), anchor, window_words)
 
 
 def _windows(docs: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
@@ -102,20 +112,24 @@ def _windows(docs: DataFrame, shingle_words: int, window_words: int) -> DataFram
             wanted[max(word + shingle_words - window_words, 0) : word + 1] = True
         return keys[wanted], np.flatnonzero(wanted)
 
-    return _places(docs.select(*IDENTITY, "text", "anchors"), around)
+    return _places(docs.select(*IDENTITY, "text", "anchors"), around, window_words)
 
 
 def _runs(windows: DataFrame, window_words: int, save: Save) -> DataFrame:
     """Each span of adjoining windows whose first occurrences are a span too, with that span."""
-    place = F.struct(*IDENTITY, "word")
+    place = F.struct(*IDENTITY, "word", "echoes")
     holders = windows.groupBy("key").agg(F.min(place).alias("source"), F.count("*").alias("count"))
     firsts = save(holders.where(F.col("count") > 1).drop("count"))
     later = windows.join(firsts, "key").where(place != F.col("source"))
-    matches = later.select(
+    turns = later.select(*IDENTITY, "source", F.posexplode(_turns()).alias("turn", "word"))
+    # Refrains are matched turn by turn. One that outlasts its source starts over in it.
+    turn = F.col("turn") % (F.size("source.echoes") + 1)
+    source_word = F.coalesce(F.get("source.echoes", turn - 1), "source.word")
+    matches = turns.select(
         *IDENTITY,
         "word",
         *(F.col("source")[name].alias(f"source_{name}") for name in IDENTITY),
-        (F.col("source.word") - F.col("word")).alias("shift"),
+        (source_word - F.col("word")).alias("shift"),
     )
     diagonal = [*IDENTITY, "source_doc", "source_version", "shift"]
     along = Window.partitionBy(*diagonal).orderBy("word")
@@ -129,5 +143,5 @@ def _runs(windows: DataFrame, window_words: int, save: Save) -> DataFrame:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    passages = F.collect_set(F.struct("first_word", "end_word")).alias("passages")
+    passages = F.collect_set(F.struct("first_word", "end_word", "copied")).alias("passages")
     return spans.groupBy(*IDENTITY).agg(passages)

@@ -79,6 +79,24 @@ def test_an_earlier_fragment_does_not_hide_a_passage(spark):
     assert [row["text"] for row in records(dedup_paragraphs(documents(spark, texts)))] == expected
 
 
+def test_a_refrain_stays_whole_at_first_and_goes_whole_later(spark):
+    random = Random(29)
+    line, phrase, verse = prose(random, 31), prose(random, 7), prose(random, 60)
+    song = "\n".join([line] * 5)
+    cases = [
+        (song, song),
+        (song, ""),
+        ("\n".join(["intro", " ".join(words(line)[10:]), *[line] * 9, "outro"]), "intro\n\noutro"),
+        (f"{phrase} " * 40, f"{phrase} " * 40),
+        (f"one {f'{phrase} ' * 9}two", "one  two"),
+        ("na " * 50, "na " * 50),
+        ("three " + "na\n" * 170 + "four", "three \nfour"),
+        (" ".join([verse] * 3), f"{verse} "),
+    ]
+    texts, expected = map(list, zip(*cases))
+    assert [row["text"] for row in records(dedup_paragraphs(documents(spark, texts)))] == expected
+
+
 @pytest.mark.parametrize("block_size", [256, 2])
 def test_clusters_equal_those_of_all_pairs(spark, block_size):
     """The lines have as many words as a paragraph needs, so no part of one is a paragraph."""
