@@ -2,8 +2,8 @@
 
 An edit spoils at most ``q`` of a string's q-grams. So a string of length ``m`` that occurs within
 ``k`` edits shares at least ``m + 1 - q * (k + 1)`` of them with the text, on diagonals at most
-``k`` apart (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006). Bands of diagonals with
-fewer hits cannot hold an occurrence, and only the others are aligned.
+``k`` apart (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006). A window slides along
+each band of diagonals of a whole item, and is aligned wherever it holds that many hits.
 """
 
 from __future__ import annotations
@@ -31,15 +31,17 @@ _BANDS_AT_ONCE = 1 << 11
 class MatchRule:
     """What counts as a leak: one of an item's windows, within ``error_rate`` edits per character.
 
-    Windows of ``window`` characters overlap by half and cover the item, so any stretch one and a
-    half times as long contains one. A shorter item is a single window. An item of fewer than
-    ``min_chars`` characters could occur by chance, and is no evidence.
+    Every ``excerpt`` consecutive characters of an item are a window, wherever they begin, and so
+    are every ``window`` of them. The former find short quotes, and the latter allow more edits in
+    one spot. ``excerpt`` is held between ``min_chars`` and ``window``. An item shorter than a
+    window is taken whole. One under ``min_chars`` could occur by chance, and is no evidence.
     """
 
     window: int = 100
     error_rate: float = 0.08
     q: int = 8
     min_chars: int = 24
+    excerpt: int = 55
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_chars <= self.window or self.error_rate < 0:
@@ -53,12 +55,15 @@ class MatchRule:
     def min_hits(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.budget(length) + 1)
 
+    @property
+    def sizes(self) -> list[int]:
+        return sorted({min(max(self.excerpt, self.min_chars), self.window), self.window})
+
     def windows(self, length: int) -> list[slice]:
         if length < self.min_chars:
             return []
-        last = max(length - self.window, 0)
-        starts = [*range(0, last, max(self.window // 2, 1)), last]
-        return [slice(start, start + self.window) for start in starts]
+        sizes = sorted({min(size, length) for size in self.sizes})
+        return [slice(at, at + size) for size in sizes for at in range(length - size + 1)]
 
 
 def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -71,24 +76,25 @@ def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WindowIndex:
-    """The windows of some benchmark items, with the places of all their q-grams."""
+    """Some benchmark items, laid end to end, with the places of all their q-grams."""
 
     def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule) -> None:
         normalized = ((item_id, normalize(text.strip())[0]) for item_id, text in items)
-        cut = [(id_, codes[part]) for id_, codes in normalized for part in rule.windows(len(codes))]
+        kept = [(item_id, codes) for item_id, codes in normalized if len(codes) >= rule.min_chars]
         self._rule, self._slack = rule, int(rule.budget(rule.window))
-        self._items = [item_id for item_id, _ in cut]
-        self._lengths = np.array([len(codes) for _, codes in cut], np.int64)
-        self._min_hits = rule.min_hits(self._lengths)
-        self._codes = np.zeros((len(cut), rule.window), np.uint32)
-        for row, (_, codes) in zip(self._codes, cut):
-            row[: len(codes)] = codes
+        self._items = [item_id for item_id, _ in kept]
+        lengths = np.array([len(codes) for _, codes in kept], np.int64)
+        self._ends = np.cumsum(lengths)
+        self._begins = self._ends - lengths
+        needed = rule.min_hits(np.minimum.outer(lengths, rule.sizes))
+        self._fewest_hits = int(needed.min(initial=rule.window))
+        padding = np.zeros(rule.window, np.uint32)
+        self._codes = np.concatenate([*(codes for _, codes in kept), padding])
         # Q-grams are filed by hash. A collision only adds hits, so it cannot hide an occurrence.
-        places = ranges(np.arange(len(cut)) * rule.window, self._lengths - rule.q + 1)
+        places = ranges(self._begins, lengths - rule.q + 1)
         self._slot_bits = min(len(places).bit_length() + 4, 23)
-        slots = self._slots(self._codes.ravel())[places]
-        filed = places[np.argsort(slots)].astype(np.int32)
-        self._window, self._offset = np.divmod(filed, rule.window)
+        slots = self._slots(self._codes)[places]
+        self._places = places[np.argsort(slots)].astype(np.int32)
         self._firsts = np.zeros((1 << self._slot_bits) + 1, np.int32)
         self._firsts[1:] = np.cumsum(np.bincount(slots, minlength=1 << self._slot_bits))
 
@@ -103,14 +109,16 @@ class WindowIndex:
         fence = np.full(self._slack + 1, _FENCE, np.uint32)
         stream = np.concatenate([part for codes, _ in normalized for part in (codes, fence)])
         begins = np.cumsum([0, *(len(codes) + len(fence) for codes, _ in normalized)])
-        found = [defaultdict(list) for _ in texts]
-        for window, start, end, edits in self._occurrences(stream, 0, len(stream)):
-            number = np.searchsorted(begins, (start + end) // 2, "right") - 1
-            origins = normalized[number][1]
-            first, last = origins.take(
-                [start - begins[number], end - 1 - begins[number]], mode="clip"
-            )
-            found[number][self._items[window]].append((int(first), int(last) + 1, edits))
+        found = [defaultdict(set) for _ in texts]
+        for items, starts, ends, edits in self._occurrences(stream, 0, len(stream)):
+            numbers = np.searchsorted(begins, (starts + ends) // 2, "right") - 1
+            for number in np.unique(numbers):
+                own, origins = numbers == number, normalized[number][1]
+                firsts = origins.take(starts[own] - begins[number], mode="clip")
+                lasts = origins.take(ends[own] - 1 - begins[number], mode="clip")
+                matches = np.stack([items[own], firsts, lasts + 1, edits[own]], axis=1)
+                for item, start, end, fewest in matches.tolist():
+                    found[number][self._items[item]].add((start, end, fewest))
         return [_stretches(by_item) for by_item in found]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -118,66 +126,122 @@ class WindowIndex:
         return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
     def _occurrences(self, stream: np.ndarray, low: int, high: int) -> Iterator[tuple]:
-        """The window, start, end and edits of the occurrences within ``stream[low:high]``."""
+        """The items, starts, ends and edits of the occurrences within ``stream[low:high]``."""
         longest = self._rule.window + self._slack
         if high - low <= _CHARS_AT_ONCE + 4 * longest:
             slots = self._slots(stream[low:high])
             firsts = self._firsts[slots]
             counts = self._firsts[1:][slots] - firsts
             if counts.sum() <= _HITS_AT_ONCE or high - low <= 4 * longest:
-                windows, diagonals = self._promising_bands(firsts, counts)
-                for at in range(0, len(windows), _BANDS_AT_ONCE):
-                    some = slice(at, at + _BANDS_AT_ONCE)
-                    yield from self._align(stream, windows[some], low + diagonals[some])
+                hits = self._crowded_hits(firsts, counts, low)
+                for size in self._rule.sizes:
+                    windows = self._promising_windows(*hits, size)
+                    for at in range(0, windows.shape[1], _BANDS_AT_ONCE):
+                        yield self._verify(stream, *windows[:, at : at + _BANDS_AT_ONCE])
                 return
         # The halves overlap by the length of an occurrence, so each occurrence lies in one of them.
         middle = (low + high) // 2
         yield from self._occurrences(stream, low, middle + longest)
         yield from self._occurrences(stream, middle, high)
 
-    def _promising_bands(self, firsts: np.ndarray, counts: np.ndarray) -> tuple:
-        """The window and lowest diagonal of each band that has enough hits.
+    def _crowded_hits(self, firsts: np.ndarray, counts: np.ndarray, low: int) -> tuple:
+        """The hits of the bands that have enough for some window, ordered along each band.
 
-        Diagonals are binned by the largest budget. A band is two neighbouring bins.
+        Diagonals are binned by the largest budget. A band is two neighbouring bins, so each hit is
+        in two. It gets a rank, in which bands are over a window apart, a place among the items, its
+        diagonal, and the lowest diagonal of its band.
         """
-        width, shift = self._slack + 1, self._rule.window
-        bins = (len(counts) + shift) // width + 2
+        width = self._slack + 1
         positions = np.flatnonzero(counts)
-        filed = ranges(firsts[positions], counts[positions])
-        diagonals = np.repeat(positions + shift, counts[positions]) - self._offset[filed]
-        hits = np.sort(self._window[filed].astype(np.int64) * bins + diagonals // width)
-        starts = run_starts(hits)
-        cells, in_band = hits[starts], np.diff(starts, append=len(hits))
-        in_band[:-1] += in_band[1:] * (np.diff(cells) == 1)
-        windows, lowest = np.divmod(cells[in_band >= self._min_hits[cells // bins]], bins)
-        return windows, lowest * width - shift
+        places = self._places[ranges(firsts[positions], counts[positions])]
+        bins, within = np.divmod(np.repeat(positions + low, counts[positions]) - places, width)
+        hits = (bins * len(self._codes) + places) * 2 * width + within
+        hits = np.sort(np.concatenate([hits, hits - len(self._codes) * 2 * width + width]))
+        ranks = hits // (2 * width)
+        ahead = ranks[self._fewest_hits - 1 :]
+        crowds = np.flatnonzero(ahead - ranks[: len(ahead)] <= self._rule.window - self._rule.q)
+        kept = _covered(crowds, crowds + self._fewest_hits)[1]
+        ranks, within = np.divmod(hits[kept], 2 * width)
+        bands, places = np.divmod(ranks, len(self._codes))
+        return ranks, places, bands * width + within, bands * width
+
+    def _promising_windows(
+        self,
+        ranks: np.ndarray,
+        places: np.ndarray,
+        diagonals: np.ndarray,
+        lowest: np.ndarray,
+        size: int,
+    ) -> np.ndarray:
+        """Each window of ``size`` that has enough hits in a band, once for that band.
+
+        The rows are its item, place and length, the diagonal of a hit, and the band's lowest.
+        """
+        items = np.searchsorted(self._ends, places, "right")
+        begins, ends = self._begins[items], self._ends[items]
+        lengths = np.minimum(ends - begins, size)
+        last = np.arange(len(ranks)) + self._rule.min_hits(lengths) - 1
+        spare = lengths - self._rule.q - (ranks.take(last, mode="clip") - ranks)
+        earliest, latest = np.maximum(places - spare, begins), np.minimum(places, ends - lengths)
+        hits = np.flatnonzero((last < len(ranks)) & (earliest <= latest))
+        shift = (ranks - places)[hits]
+        owners, starts = _covered(earliest[hits] + shift, latest[hits] + shift + 1)
+        hits, starts = hits[owners], starts - shift[owners]
+        return np.stack([items[hits], starts, lengths[hits], diagonals[hits], lowest[hits]])
+
+    def _verify(
+        self,
+        stream: np.ndarray,
+        items: np.ndarray,
+        places: np.ndarray,
+        lengths: np.ndarray,
+        diagonals: np.ndarray,
+        lowest: np.ndarray,
+    ) -> tuple:
+        """The windows that occur within their budget. A verbatim one needs no alignment."""
+        rows = np.arange(lengths.max())[:, None]
+        wanted, starts = self._codes[places + rows], places + diagonals
+        differing = (stream.take(starts + rows, mode="wrap") != wanted) & (rows < lengths)
+        results = np.stack([items, starts, starts + lengths, np.zeros_like(items)])
+        if (edited := differing.any(axis=0)).any():
+            some = wanted[:, edited], lengths[edited], (places + lowest)[edited]
+            results[1:, edited] = self._align(stream, *some)
+        return tuple(results[:, results[3] <= self._rule.budget(lengths)])
 
     def _align(
-        self, stream: np.ndarray, windows: np.ndarray, lowest: np.ndarray
-    ) -> Iterator[tuple]:
+        self, stream: np.ndarray, wanted: np.ndarray, lengths: np.ndarray, lowest: np.ndarray
+    ) -> tuple:
         """Align whole windows with any part of their bands, all bands a row at a time.
 
         A cell holds its edits times the band's width, plus the diagonal on which its path began.
         """
-        width, lowest = 3 * self._slack + 1, lowest - self._slack
-        lengths, wanted = self._lengths[windows], self._codes[windows].T
+        budget = int(self._rule.budget(lengths.max()))
+        width, lowest = self._slack + 2 * budget + 1, lowest - budget
         nearby = stream.take(lowest + np.arange(width + lengths.max())[:, None], mode="wrap")
         across = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(across, len(windows), axis=1)
+        cells = np.repeat(across, len(lengths), axis=1)
         final = np.empty_like(cells)
+        # Any run of insertions within the budget is a sum of these.
+        gaps = [1 << bit for bit in range(budget.bit_length())]
         for row in range(lengths.max()):
             skipped = cells[1:] + width
             cells += (nearby[row : row + width] != wanted[row]) * np.int32(width)
             np.minimum(cells[:-1], skipped, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - across * width) + across * width
-            np.copyto(final, cells, where=lengths == row + 1)
+            for gap in gaps:
+                np.minimum(cells[gap:], cells[:-gap] + gap * width, out=cells[gap:])
+            if (ending := lengths == row + 1).any():
+                np.copyto(final, cells, where=ending)
         edits, began = np.divmod(final.min(axis=0), width)
-        ends = lowest + final.argmin(axis=0) + lengths
-        results = np.stack([windows, lowest + began, ends, edits], axis=1)
-        return map(tuple, results[edits <= self._rule.budget(lengths)].tolist())
+        return lowest + began, lowest + final.argmin(axis=0) + lengths, edits
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each number in some ascending ranges, the first range that has it, and the number."""
+    starts = np.maximum(starts, np.concatenate([starts[:1], ends[:-1]]))
+    return np.repeat(np.arange(len(starts)), ends - starts), ranges(starts, ends - starts)
 
 
-def _stretches(matches: dict[int | None, list[tuple[int, int, int]]]) -> list[tuple]:
+def _stretches(matches: dict[int | None, set[tuple[int, int, int]]]) -> list[tuple]:
     """Merge each item's overlapping matches. A stretch keeps the edits of its closest window."""
     merged = []
     for item_id, spans in matches.items():

@@ -61,6 +61,23 @@ def test_exactly_the_matches_within_the_budget_are_found(monkeypatch, rule, limi
     assert len(items) <= matches < len(texts) * len(items) / 2
 
 
+@pytest.mark.parametrize("length", [55, 75, 130])
+def test_an_excerpt_is_found_at_every_offset(length):
+    random = Random(31)
+    item = prose(random, 60).replace(" ", "-")[:300]
+    excerpts = [item[at : at + length] for at in range(len(item) - length + 1)]
+    index = WindowIndex([(0, prose(random, 20)), (1, item), (2, prose(random, 20))], MatchRule())
+    assert index.search(excerpts) == [[(1, 0, length, 0)]] * len(excerpts)
+    edited = [f"{prose(random, 9)} {corrupted(random, text, 2)} the end" for text in excerpts]
+    assert [[leak[0] for leak in leaks] for leaks in index.search(edited)] == [[1]] * len(edited)
+
+
+def test_a_long_window_allows_all_its_edits_in_one_spot_at_every_offset():
+    item = prose(Random(32), 60).replace(" ", "-")[:300]
+    texts = [item[at : at + 46] + "#" * 8 + item[at + 54 : at + 100] for at in range(201)]
+    assert WindowIndex([(0, item)], MatchRule()).search(texts) == [[(0, 0, 100, 8)]] * len(texts)
+
+
 def test_offsets_are_those_of_the_original_text():
     item = prose(Random(6), 50)
     shown = item.upper().replace(" ", " \n\t")
