@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,19 @@ from spendwatch.llm.frames import (
     IDENTITY,
     identity,
     join_by_identity,
+    map_batches,
     other_columns,
+    rows_in,
     share,
     whole_text,
     with_batch_results,
 )
 from spendwatch.llm.qgrams import MatchRule, WindowIndex
-from spendwatch.sources.folders import materialize
+from spendwatch.sources.folders import materialize, scratch_tables
 
 BLOCK_CHARS = 2_000_000
 
+_BLOCKS_PER_TASK = 16
 _LEAKS = "leaks array<struct<item_id long, start int, end int, edits int>>"
 
 
@@ -38,21 +43,30 @@ def find_leaks(
     no match within the rule's budget is missed. Offsets count code points of the original text, and
     ``edits`` is the distance of the stretch's closest window. Leaks are sorted by item and start.
 
-    The benchmark is indexed and broadcast in blocks of ``block_chars`` characters, and each block
-    meets every whole text. With one block nothing is shuffled. Null and empty texts leak nothing
-    and match nothing, on either side. Ids may be null, and repeated rows get the same result.
+    Executors cut the benchmark into blocks of ``block_chars`` characters and index them. One block
+    at a time is broadcast and meets every whole text. With one block no document is shuffled. Null
+    and empty texts leak nothing and match nothing, on either side. Ids may be null, and repeated
+    rows get the same result.
     """
-    blocks = _blocks(benchmark, block_chars)
-    searched = _search(docs, WindowIndex(next(blocks), rule))
-    leaks = searched["leaks"]
-    keyed = docs.select(*identity(docs), "text")
-    if passes := [_search(keyed, WindowIndex(block, rule)) for block in blocks]:
-        found = reduce(DataFrame.union, passes).select(*IDENTITY, F.explode("leaks").alias("leak"))
-        more = materialize(found.groupBy(*IDENTITY).agg(F.collect_set("leak").alias("leaks")))
-        leaks = F.array_union(leaks, F.coalesce(more["leaks"], F.array()))
-        joined = join_by_identity(searched, more, "left")
-    else:
-        joined = searched
+    with scratch_tables(docs.sparkSession) as save:
+        blocks = save(_blocks(benchmark, block_chars))
+        numbers = [row["block"] for row in blocks.select("block").distinct().collect()]
+        found = []
+        for number in numbers[1:]:
+            index = _broadcast_index(blocks.where(F.col("block") == number), rule)
+            try:
+                passed = _search(docs.select(*identity(docs), "text"), index)
+                found.append(save(passed.select(*IDENTITY, F.explode("leaks").alias("leak"))))
+            finally:
+                index.destroy()
+        remaining = blocks.where(F.col("block").isin(numbers[:1]))
+        joined = searched = _search(docs, _broadcast_index(remaining, rule))
+        leaks = searched["leaks"]
+        if found:
+            by_document = reduce(DataFrame.union, found).groupBy(*IDENTITY)
+            more = materialize(by_document.agg(F.collect_set("leak").alias("leaks")))
+            leaks = F.array_union(leaks, F.coalesce(more["leaks"], F.array()))
+            joined = join_by_identity(searched, more, "left")
     return joined.select(*other_columns(searched, ["leaks"]), F.sort_array(leaks).alias("leaks"))
 
 
@@ -66,21 +80,41 @@ def drop_contaminated(
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """At least one block of items. Only a block of a single item can exceed ``block_chars``."""
-    block, size = [], 0
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
+def _blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """The items with their ``block``. Only a block of a single item can exceed ``block_chars``."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Each task leaves one block partly filled, and each block costs a pass over the documents.
+    dealt = items.repartition(chars // (block_chars * _BLOCKS_PER_TASK) + 1)
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        block, size = None, 0
+        for batch in batches:
+            numbers = []
+            for _, text, row in rows_in(batch):
+                if block is None or size + len(text) > block_chars:
+                    block, size = row, 0
+                numbers.append(block)
+                size += len(text)
+            yield [numbers, batch["item_id"], batch["text"]]
 
-def _search(docs: DataFrame, index: WindowIndex) -> DataFrame:
-    shared = share(docs, index)
+    rows = dealt.withColumn("row", F.monotonically_increasing_id())
+    return map_batches(rows, number, "block long, item_id long, text string")
+
+
+def _broadcast_index(block: DataFrame, rule: MatchRule) -> Broadcast[WindowIndex]:
+    """The index of one block, which a task builds and the driver only hands on."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        items = [item for batch in batches for item in rows_in(batch)]
+        yield [[cloudpickle.dumps(WindowIndex(items, rule))]]
+
+    items = block.select("item_id", "text").coalesce(1)
+    built = map_batches(items, build, "pickled binary").collect()
+    return share(block, cloudpickle.loads(built[0]["pickled"]) if built else WindowIndex([], rule))
+
+
+def _search(docs: DataFrame, index: Broadcast[WindowIndex]) -> DataFrame:
     return with_batch_results(
-        docs, lambda texts: [shared.value.search(texts.to_pylist())], _LEAKS, whole_text()
+        docs, lambda texts: [index.value.search(texts.to_pylist())], _LEAKS, whole_text()
     )

@@ -3,8 +3,9 @@
 from random import Random
 
 import pytest
+from pyspark import Broadcast
 
-from spendwatch.llm import qgrams
+from spendwatch.llm import decontamination, qgrams
 from spendwatch.llm.decontamination import drop_contaminated, find_leaks
 from spendwatch.llm.qgrams import MatchRule, WindowIndex
 from spendwatch.llm.queries import benchmark_leaks
@@ -107,6 +108,16 @@ def test_blocks_of_the_benchmark_give_the_same_leaks_as_all_of_it(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_only_one_block_is_broadcast_at_a_time(spark, monkeypatch):
+    share, destroy, events = decontamination.share, Broadcast.destroy, []
+    monkeypatch.setattr(decontamination, "share", lambda *args: events.append("+") or share(*args))
+    monkeypatch.setattr(Broadcast, "destroy", lambda index: events.append("-") or destroy(index))
+    items = [prose(Random(seed), 30) for seed in range(3)]
+    found = find_leaks(documents(spark, items), items_of(spark, items), block_chars=250)
+    assert column(found.select("doc_id", "leaks.item_id"), "item_id") == [[0], [1], [2]]
+    assert "".join(events) == "+-+-+"
+
+
 def test_the_job_flags_the_documents_that_quote_an_item(spark, small_data):
     items = [row["text"] for row in stored(small_data, "benchmark")]
     docs = stored(small_data, "documents")
