@@ -16,6 +16,7 @@ from spendwatch.functions import moments
 from spendwatch.functions.clock import DAY, floor_div, interval_of, interval_start
 from spendwatch.functions.scores import is_finite
 from spendwatch.schemas import WINDOW_KEY
+from spendwatch.session import tasks_for
 from spendwatch.settings import Windows
 
 PANE_KEY = ["user_id", "pane"]
@@ -71,7 +72,8 @@ def windows_of_panes(summaries: DataFrame, windows: Windows) -> DataFrame:
     """Merge pane summaries, and their ``row_count``, into those of all windows that hold them.
 
     Panes are shuffled into blocks *before* they are fanned out to their windows. The merge is
-    grouped by block as well, so the fanned-out rows never cross the network.
+    grouped by block as well, so the fanned-out rows never cross the network. Spark would size the
+    tasks by the few bytes that do, so their number is set from the size of the input instead.
     """
     if windows.panes > 1:
         reach = windows.panes - 1
@@ -81,7 +83,7 @@ def windows_of_panes(summaries: DataFrame, windows: Windows) -> DataFrame:
         )
         summaries = (
             in_blocks(summaries, reach, size)
-            .repartition(*BLOCK_KEY)
+            .repartition(tasks_for(summaries), *BLOCK_KEY)
             .withColumn("pane", F.explode(last_panes))
             .groupBy(*BLOCK_KEY, "pane")
             .agg(*moments.merge(), F.sum("row_count").alias("row_count"))
