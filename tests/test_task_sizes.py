@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendwatch.plans import maintenance
 from spendwatch.session import session_settings
-from tests.builders import payment, write_tables
+from tests.builders import at, payment, write_tables
 from tests.compare import values_of
 
 USERS = 2_000
@@ -36,3 +36,13 @@ def test_a_backfill_spreads_its_windows_by_the_size_of_the_archive(spark, archiv
     maintenance.backfill_result_tables(spark, archive, output=(folder / "out").path)
     written = rows_per_file(folder / "out" / "window_metrics")
     assert sum(written) == WINDOWS and max(written) < WINDOWS / 5
+
+
+def test_a_repair_spreads_its_merge_by_the_size_of_the_tables(spark, tmp_path, folder):
+    payments = [payment(600, 1.0 + user, f"user {user}") for user in range(USERS)]
+    late = payment(600, 3.0, "user 0", received_at=at(900))
+    data = write_tables(tmp_path, transactions=[*payments, late])
+    repaired = maintenance.repair_late_windows(spark, data, output=(folder / "out").path)
+    assert values_of(repaired, "mean_amount") == [2.0] * 30
+    written = rows_per_file(folder / "out" / "merged_metrics")
+    assert sum(written) == WINDOWS and max(written) < WINDOWS / 5
