@@ -1,11 +1,12 @@
 """More input must mean more tasks, not larger ones. All users and payments here are made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendwatch.plans import maintenance
+from spendwatch.plans import maintenance, statistics
 from spendwatch.session import session_settings
 from tests.builders import at, payment, write_tables
 from tests.compare import values_of
@@ -46,3 +47,16 @@ def test_a_repair_spreads_its_merge_by_the_size_of_the_tables(spark, tmp_path, f
     assert values_of(repaired, "mean_amount") == [2.0] * 30
     written = rows_per_file(folder / "out" / "merged_metrics")
     assert sum(written) == WINDOWS and max(written) < WINDOWS / 5
+
+
+def test_sliding_windows_get_more_tasks_as_the_archive_outgrows_them(spark, archive):
+    def largest_task(task_bytes):
+        with session_settings(spark, {"spark.spendwatch.taskBytes": str(task_bytes)}):
+            windows = statistics.sliding_window_stats(spark, archive)
+        load = Counter(values_of(windows.withColumn("task", F.spark_partition_id()), "task"))
+        assert load.total() == WINDOWS
+        return max(load.values())
+
+    size = Path(archive, "transactions.parquet").stat().st_size
+    per_core = size // spark.sparkContext.defaultParallelism
+    assert largest_task(per_core // 4) < largest_task(per_core) / 2
