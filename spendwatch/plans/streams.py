@@ -26,6 +26,7 @@ from spendwatch.operators.serving import summary
 from spendwatch.operators.validation import events_of
 from spendwatch.plans.defaults import ARCHIVE_END, RESUMED_AT
 from spendwatch.plans.inputs import archived_events
+from spendwatch.session import small_tasks
 from spendwatch.settings import RETENTION, SUMMARY_LOOKBACK, TRIGGER_INTERVAL
 from spendwatch.sources.datasets import Dataset
 from spendwatch.sources.folders import Folder, OwnFolder, job_folder
@@ -93,7 +94,8 @@ def _load_history(data: Dataset, name: str, log: BatchLog) -> None:
     if not log.has("history"):
         rows = data.table(name, schemas.RESULT_TABLES[name][0])
         unknown = {column: F.lit(None) for column in log.schema.names if column not in rows.columns}
-        log.append(rows.withColumns(unknown), "history")
+        with small_tasks(rows):
+            log.append(rows.withColumns(unknown), "history")
 
 
 def _with_batch_start(log: DataFrame, period: timedelta) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from spendwatch.operators.revisions import current_baselines
 from spendwatch.schemas import BASELINES
+from spendwatch.session import small_tasks
 from spendwatch.sources.folders import Folder
 from spendwatch.sources.tables import Sink
 from spendwatch.sources.upserts import UpsertTable
@@ -57,8 +58,8 @@ class CurrentBaselines:
             if self._table is None or self._table.folder != folder:
                 table = UpsertTable(folder, BASELINES, self._pick)
                 if not table.exists():
-                    table.upsert(
-                        self._log.read_except(batch.label) if batch else self._log.read(), 0
-                    )
+                    stored = self._log.read_except(batch.label) if batch else self._log.read()
+                    with small_tasks(stored):
+                        table.upsert(stored, 0)
                 self._table = table
             return self._table

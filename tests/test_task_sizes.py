@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spendwatch import schemas
+from spendwatch.operators.revisions import current_baselines
 from spendwatch.plans import maintenance, statistics
 from spendwatch.session import session_settings
-from tests.builders import at, payment, write_tables
+from spendwatch.sources.tables import BatchLog
+from spendwatch.streaming.current_baselines import CurrentBaselines
+from tests.builders import at, frame, payment, revision, write_tables
 from tests.compare import values_of
 
 USERS = 2_000
@@ -60,3 +64,18 @@ def test_sliding_windows_get_more_tasks_as_the_archive_outgrows_them(spark, arch
     size = Path(archive, "transactions.parquet").stat().st_size
     per_core = size // spark.sparkContext.defaultParallelism
     assert largest_task(per_core // 4) < largest_task(per_core) / 2
+
+
+def test_baselines_start_from_a_long_log_in_small_scans(spark, folder):
+    files = 4 * spark.sparkContext.defaultParallelism
+    history = [revision(0, 3, 20.0, 10.0, f"user {user}") for user in range(USERS)]
+    log = BatchLog(folder / "log", schemas.WINDOW_METRICS, "window_start")
+    log.append(frame(spark, history, schemas.WINDOW_METRICS).repartition(files), "history")
+    scans = []
+
+    def pick(rows):
+        scans.append(rows.rdd.getNumPartitions())
+        return current_baselines(rows)
+
+    assert CurrentBaselines(log, folder / "baselines", pick).now().count() == USERS
+    assert min(scans) >= files
