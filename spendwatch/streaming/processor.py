@@ -64,7 +64,7 @@ def _baselines_of(
 
 def _windows_and_arrivals(messages: DataFrame, settings: StreamSettings) -> list[DataFrame]:
     """Two branches of one query, for which each message is read and decoded once."""
-    decoded = computed_once(without_accepted_bytes(decode(messages)))
+    decoded = computed_once(without_accepted_bytes(decode(messages)), "user_id")
     return [running_windows(decoded_events(decoded), "broker_time", settings), decoded]
 
 

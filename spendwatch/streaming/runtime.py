@@ -83,15 +83,17 @@ def shifted(time: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
-def computed_once(stream: DataFrame) -> DataFrame:
+def computed_once(stream: DataFrame, key: str) -> DataFrame:
     """A stream that several branches of one query can read without each computing it.
 
     Spark shares a shuffle between branches if all is the same below it. Packing the columns into
-    the shuffle's key, and unpacking them by a generator, keeps each branch's filters and pruning
-    above.
+    one, and unpacking them by a generator, keeps each branch's filters and pruning above.
+
+    Rows of one input task that share a ``key`` stay together, so that an aggregate by that key can
+    still combine them. A very common key remains spread over as many tasks as it came from.
     """
-    packed = stream.select(F.struct("*").alias("_row")).repartition("_row")
-    return packed.select(F.inline(F.array("_row")))
+    packed = stream.select(F.struct("*").alias("_row"), F.spark_partition_id().alias("_task"))
+    return packed.repartition(F.col("_row")[key], "_task").select(F.inline(F.array("_row")))
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from spendwatch.operators.stored_scoring import rescore
 from spendwatch.operators.trailing import flag_trailing_outliers
 from spendwatch.plans import baselines, detection, evaluation, maintenance, serving, statistics
 from spendwatch.session import session_settings
+from spendwatch.streaming.runtime import computed_once
 from tests.compare import assert_same_rows, plan_of, rows_of, values_of
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -154,3 +155,13 @@ def test_each_group_is_cut_at_its_own_limit(skewed):
     limit = F.when(F.col("user_id") == "busy", 3).when(F.col("user_id") == "1", 1).otherwise(0)
     firsts = first_per_group(skewed, ["user_id"], [F.col("id")], limit)
     assert_same_rows(firsts, [(0, "busy", 1), (3, "busy", 2), (6, "busy", 3), (1, "1", 1)])
+
+
+def test_a_shared_shuffle_keeps_a_tasks_users_together_and_a_busy_one_spread(spark, skewed):
+    sources = skewed.withColumn("source", F.spark_partition_id())
+    with session_settings(spark, NO_SHORTCUTS):
+        shared = computed_once(sources, "user_id")
+        placed = rows_of(shared.select("user_id", "source", F.spark_partition_id()))
+    assert len(set(placed)) == len({(user, source) for user, source, _ in placed})
+    load = Counter(task for user, _, task in placed if user == "busy")
+    assert load.total() == 10_000 and max(load.values()) < load.total() / 2
