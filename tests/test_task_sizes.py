@@ -79,3 +79,13 @@ def test_baselines_start_from_a_long_log_in_small_scans(spark, folder):
 
     assert CurrentBaselines(log, folder / "baselines", pick).now().count() == USERS
     assert min(scans) >= files
+
+
+def test_a_restatement_spreads_its_panes_by_the_size_of_the_archive(spark, tmp_path, folder):
+    steps = [(1, 10.0), (2, 20.0), (3, 30.0), (10, 100.0)]
+    payments = [payment(*step, f"user {user}") for user in range(USERS) for step in steps]
+    data = write_tables(tmp_path, transactions=payments)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = maintenance.restate_flags_daily(spark, data, output=(folder / "out").path)
+    assert values_of(changes, "z_after") == [8.0] * USERS
+    assert max(rows_per_file(folder / "out" / "flag_changes")) < USERS / 5
