@@ -117,6 +117,20 @@ def test_every_late_event_is_counted(spark, topic, tables, settings, folder, par
     ]
 
 
+def test_a_users_messages_are_not_scattered_before_their_windows(spark, topic, tables, settings):
+    placed = []
+
+    class Placement:
+        def record(self, batch, events, settings):
+            placed.extend(rows_of(events.selectExpr("user_id", "spark_partition_id()")))
+
+    sent = [message(second, 1.0, user) for second in range(40) for user in "abc"]
+    topic.publish(frame(spark, sent, schemas.MESSAGES).coalesce(1))
+    start = partial(processor.start_audited_logging, tables=tables, settings=settings)
+    run(partial(start, report=Placement()), topic.stream())
+    assert sorted(Counter(placed).values()) == [40, 40, 40]
+
+
 def test_times_before_1970_are_not_late_at_the_start(topic, tables, settings):
     long_ago = -55 * 365 * DAY_SECONDS
     sent = [message(long_ago + second, 10.0 * second) for second in (1, 2, 3, 10)]
