@@ -9,6 +9,9 @@ import numpy as np
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+# On fewer values than this, the number of NumPy calls costs more than the arithmetic.
+_SHORT = 2048
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins."""
@@ -30,6 +33,8 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values. Its high bits are the best mixed."""
+    if width <= len(values) < _SHORT:
+        return np.convolve(values, np.full(width, _SPREAD).cumprod(), "valid")
     hashes = np.zeros(max(len(values) - width + 1, 0), np.uint64)
     for offset in range(width):
         hashes += values[offset : offset + len(hashes)]

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.llm.arrays import run_starts
+from spendwatch.llm.arrays import run_starts, slices_by_weight
 from spendwatch.llm.components import connected_components, with_root
 from spendwatch.llm.frames import (
     IDENTITY,
@@ -37,6 +38,7 @@ from spendwatch.llm.strings import merge_spans
 from spendwatch.sources.folders import materialize, scratch_tables
 
 _ROWS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1 << 15
 
 _PLACE = [*IDENTITY, "start", "end"]
 
@@ -92,6 +94,8 @@ def _paragraphs(docs: DataFrame, similarity: Similarity, min_words: int) -> Data
 
     def split(doc: int, version: int, text: str, passages: list[dict] | None) -> Iterator[tuple]:
         words = word_hashes(text)
+        if len(words) < min_words:
+            return
         starts, ends, lines = word_places(text)
         spans = {*pairwise([*run_starts(lines).tolist(), len(words)])}
         marked = {tuple(passage.values()) for passage in passages or ()}
@@ -99,13 +103,17 @@ def _paragraphs(docs: DataFrame, similarity: Similarity, min_words: int) -> Data
         for first, end in sorted(spans):
             if end - first >= min_words:
                 own, start, stop = words[first:end], int(starts[first]), int(ends[end - 1])
-                content, keys = xxhash.xxh3_128_digest(own), similarity.band_keys(own)
-                copied = (first, end, True) in marked
-                yield doc, version, start, stop, copied, content, keys, text[start:stop]
+                copied, content = (first, end, True) in marked, xxhash.xxh3_128_digest(own)
+                yield doc, version, start, stop, copied, content, own, text[start:stop]
 
     def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         found = (part for batch in batches for row in rows_in(batch) for part in split(*row))
-        return (list(zip(*some)) for some in batched(found, _ROWS_AT_ONCE))
+        for some in batched(found, _ROWS_AT_ONCE):
+            *columns, words, texts = zip(*some)
+            parts = slices_by_weight(np.array(list(map(len, words))), _WORDS_AT_ONCE)
+            keys = np.concatenate([similarity.band_keys(*words[part]) for part in parts])
+            borders = np.arange(len(keys) + 1) * keys.shape[1]
+            yield [*columns, pa.ListArray.from_arrays(borders, keys.ravel()), texts]
 
     place = "doc long, version long, start int, end int"
     schema = f"{place}, copied boolean, content binary, keys array<long>, text string"

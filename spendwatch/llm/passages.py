@@ -5,6 +5,10 @@ Here every window of words is keyed by the least hash of its long shingles: a sl
 as winnowing (Schleimer, Wilkerson and Aiken, 2003). Equal windows get equal keys, and neighbouring
 windows mostly share theirs, so few keys are shuffled and no repeated window is missed. Only the
 windows around a key that recurs are then compared, each by a hash of all its words.
+
+Such a key is an *anchor*. Most are *plain*: they are in few places, and in no refrain. All windows
+of a plain anchor meet in one task, a row per place. The others are matched a row per window, by an
+aggregate and a join, which Spark can spread however many places there are.
 """
 
 from __future__ import annotations
@@ -18,17 +22,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendwatch.llm.arrays import run_starts, window_hashes
+from spendwatch.llm.arrays import ranges, run_starts, window_hashes
 from spendwatch.llm.frames import IDENTITY, Save, map_batches, rows_in
 from spendwatch.llm.shingles import word_hashes
 from spendwatch.sources.folders import scratch_tables
 
-_WINDOWS_AT_ONCE = 1 << 16
+_MOST_PLAIN_PLACES = 256
 
 _SPAN = [*IDENTITY, "first_word", "end_word"]
 _SPAN_TYPES = "doc long, version long, first_word int, end_word int"
 _SOURCE_SPAN = [f"source_{name}" for name in _SPAN]
 
+# The windows from ``word`` to ``last`` first occur ``shift`` words further on in the source.
+_MATCH_TYPES = (
+    "doc long, version long, word int, last int, source_doc long, source_version long, shift int"
+)
+
 
 def repeated_passages(docs: DataFrame, min_words: int, save: Save) -> DataFrame:
     """The ``passages`` of each document: runs of ``min_words`` words or more that occur twice.
@@ -41,31 +50,46 @@ def repeated_passages(docs: DataFrame, min_words: int, save: Save) -> DataFrame:
     shingle_words = (min_words + 1) // 2
     with scratch_tables(docs.sparkSession) as briefly:
         anchors = briefly(_anchors(docs, shingle_words, min_words))
-        recurring = briefly(anchors.groupBy("key").count().where(F.col("count") > 1))
-        repeats = anchors.join(recurring, "key", "left_semi")
-        positions = F.flatten(F.collect_list(_turns())).alias("anchors")
-        wanted = save(repeats.groupBy(*IDENTITY).agg(positions))
+        places = F.count("*")
+        is_plain = (places <= _MOST_PLAIN_PLACES) & (F.max(F.size("echoes")) == 0)
+        counted = anchors.groupBy("key").agg(places.alias("places"), is_plain.alias("plain"))
+        recurring = briefly(counted.where(F.col("places") > 1).drop("places"))
+        positions = [
+            F.collect_list(F.when(F.col("plain"), F.col("word"))).alias("plain"),
+            F.flatten(F.collect_list(F.when(~F.col("plain"), _turns()))).alias("others"),
+        ]
+        wanted = save(anchors.join(recurring, "key").groupBy(*IDENTITY).agg(*positions))
     windows = save(_windows(docs.join(wanted, IDENTITY), shingle_words, min_words))
+    matches = _matches_by_anchor(windows.where(F.col("anchor").isNotNull())).unionByName(
+        _matches_by_window(windows.where(F.col("anchor").isNull()), min_words, save)
+    )
 
     def side(names: list[str], copied: bool) -> Column:
         return F.struct(*names, F.lit(copied)).cast(f"struct<{_SPAN_TYPES}, copied boolean>")
 
     both = F.array(side(_SPAN, copied=True), side(_SOURCE_SPAN, copied=False))
-    return _by_document(_runs(windows, min_words, save).select(F.inline(both)))
+    return _by_document(_runs(matches, min_words).select(F.inline(both)))
 
 
 def winnow(words: np.ndarray, shingle_words: int, window_words: int) -> tuple[np.ndarray, ...]:
     """The hash and position of each shingle that is the least in some window of hashed words."""
-    shingles, span = window_hashes(words, shingle_words), window_words - shingle_words + 1
-    least = [np.zeros(0, np.int64)]
-    for start in range(0, len(shingles) - span + 1, _WINDOWS_AT_ONCE):
-        windows = sliding_window_view(shingles[start : start + _WINDOWS_AT_ONCE + span - 1], span)
-        least.append(start + np.arange(len(windows)) + windows.argmin(axis=1))
-    positions = np.concatenate(least)
+    shingles = window_hashes(words, shingle_words)
+    positions = _least(shingles, window_words - shingle_words + 1)
     positions = positions[run_starts(positions)]
     return shingles[positions].view(np.int64), positions
 
 
+def _least(shingles: np.ndarray, span: int) -> np.ndarray:
+    """The position of the first least one in every ``span`` consecutive shingles."""
+    least, covered = np.arange(len(shingles)), 1
+    while covered < span:
+        step = min(covered, span - covered)
+        left, right = shingles[:-step], shingles[step:]
+        least = np.where(right < left, least[step:], least[:-step])
+        shingles, covered = np.minimum(left, right), covered + step
+    return least
+
+
 def _places(docs: DataFrame, find: Callable[..., tuple], reach: int) -> DataFrame:
     """Each ``key`` and ``word`` that ``find`` gives for a document's columns after `IDENTITY`.
 
@@ -103,20 +127,94 @@ def _anchors(docs: DataFrame, shingle_words: int, window_words: int) -> DataFram
 
 
 def _windows(docs: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
-    """The hash and place of every window that holds one of its document's ``anchors``."""
-
-    def around(text: str, anchors: list[int]) -> tuple[np.ndarray, ...]:
-        keys = window_hashes(word_hashes(text), window_words).view(np.int64)
-        wanted = np.zeros(len(keys), bool)
-        for word in anchors:
-            wanted[max(word + shingle_words - window_words, 0) : word + 1] = True
-        return keys[wanted], np.flatnonzero(wanted)
-
-    return _places(docs.select(*IDENTITY, "text", "anchors"), around, window_words)
+    """The ``keys`` and first ``words`` of the windows that may occur twice.
 
-
-def _runs(windows: DataFrame, window_words: int, save: Save) -> DataFrame:
-    """Each span of adjoining windows whose first occurrences are a span too, with that span."""
+    Each of a document's ``plain`` anchors gets a row with the windows in which it is the least.
+    The document's other windows share a row that has no ``anchor``.
+    """
+    span = window_words - shingle_words + 1
+
+    def around(text: str, plain: list[int], others: list[int]) -> tuple[np.ndarray, ...]:
+        words = word_hashes(text)
+        shingles = window_hashes(words, shingle_words)
+        least = _least(shingles, span)
+        is_plain, recurs = np.zeros((2, len(shingles)), bool)
+        is_plain[plain] = recurs[plain + others] = True
+        wanted, own = recurs[least], np.sort(shingles[least[run_starts(least)]])
+        # A refrain's anchor may have a single place, and still be the least in a repeated window.
+        if len(repeated := own[1:][own[1:] == own[:-1]]):
+            near = sliding_window_view(recurs, span).any(axis=1)
+            wanted |= near & np.isin(shingles[least], repeated)
+        keys, least = window_hashes(words, window_words)[wanted], least[wanted]
+        return keys, np.flatnonzero(wanted), shingles[least], np.where(is_plain[least], least, -1)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            found = list(zip(*starmap(around, rows_in(batch.drop_columns(IDENTITY)))))
+            row = np.repeat(np.arange(len(batch)), list(map(len, found[0])))
+            columns = [row, *map(np.concatenate, found)]
+            order = np.argsort(columns[-1] < 0, kind="stable")
+            row, keys, words, anchors, place = (column[order] for column in columns)
+            starts = np.union1d(run_starts(row), run_starts(place))
+            borders = np.append(starts, len(row))
+            yield [
+                *(batch[name].take(row[starts]) for name in IDENTITY),
+                pa.array(anchors[starts].view(np.int64), mask=place[starts] < 0),
+                pa.ListArray.from_arrays(borders, keys.view(np.int64)),
+                pa.ListArray.from_arrays(borders, words.astype(np.int32)),
+            ]
+
+    schema = "doc long, version long, anchor long, keys array<long>, words array<int>"
+    return map_batches(docs.select(*IDENTITY, "text", "plain", "others"), gather, schema)
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by ``anchor``, cut anew so that no anchor is in two of them."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        if cut := run_starts(rows["anchor"].to_numpy())[-1]:
+            yield rows.slice(0, cut)
+        held = [rows.slice(cut)]
+    yield from held
+
+
+def _matches_by_anchor(windows: DataFrame) -> DataFrame:
+    """Match the windows of plain anchors. Equal windows have the same anchor, at the same word."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in _whole_anchors(batches):
+            counts = rows["keys"].value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(rows)), counts)
+            words = ranges(rows["word"].to_numpy(), counts)
+            # Keys are numbered in the order of their first appearance.
+            numbers = rows["keys"].flatten().dictionary_encode().indices.to_numpy()
+            first = run_starts(np.maximum.accumulate(numbers))[numbers]
+            # A document may come in several equal rows, which are no copies of each other.
+            place = [*(rows[name].to_numpy()[row] for name in IDENTITY), words]
+            later = np.flatnonzero(np.any([part != part[first] for part in place], axis=0))
+            starts = run_starts(row[later] * len(rows) + row[first[later]])
+            own, source = later[starts], first[later[starts]]
+            yield [
+                *(rows[name].take(row[own]) for name in IDENTITY),
+                words[own],
+                np.maximum.reduceat(words[later], starts),
+                *(rows[name].take(row[source]) for name in IDENTITY),
+                words[source] - words[own],
+            ]
+
+    places = windows.select("anchor", *IDENTITY, F.col("words")[0].alias("word"), "keys")
+    together = places.repartition("anchor").sortWithinPartitions("anchor", *IDENTITY, "word")
+    return map_batches(together, match, _MATCH_TYPES)
+
+
+def _matches_by_window(listed: DataFrame, window_words: int, save: Save) -> DataFrame:
+    """Match any windows, listed in one row per document, each with its first occurrence."""
+
+    def unpack(keys: list[int], words: list[int]) -> tuple[np.ndarray, ...]:
+        return np.array(keys, np.int64), np.array(words, np.int32)
+
+    windows = save(_places(listed.select(*IDENTITY, "keys", "words"), unpack, window_words))
     place = F.struct(*IDENTITY, "word", "echoes")
     holders = windows.groupBy("key").agg(F.min(place).alias("source"), F.count("*").alias("count"))
     firsts = save(holders.where(F.col("count") > 1).drop("count"))
@@ -125,18 +223,23 @@ def _runs(windows: DataFrame, window_words: int, save: Save) -> DataFrame:
     # Refrains are matched turn by turn. One that outlasts its source starts over in it.
     turn = F.col("turn") % (F.size("source.echoes") + 1)
     source_word = F.coalesce(F.get("source.echoes", turn - 1), "source.word")
-    matches = turns.select(
+    return turns.select(
         *IDENTITY,
         "word",
+        F.col("word").alias("last"),
         *(F.col("source")[name].alias(f"source_{name}") for name in IDENTITY),
         (source_word - F.col("word")).alias("shift"),
     )
+
+
+def _runs(matches: DataFrame, window_words: int) -> DataFrame:
+    """Each span of adjoining windows whose first occurrences are a span too, with that span."""
     diagonal = [*IDENTITY, "source_doc", "source_version", "shift"]
     along = Window.partitionBy(*diagonal).orderBy("word")
-    gaps = matches.withColumn("gap", F.col("word") - F.lag("word").over(along) > window_words)
+    gaps = matches.withColumn("gap", F.col("word") - F.lag("last").over(along) > window_words)
     numbered = gaps.withColumn("run", F.count_if("gap").over(along))
     spans = numbered.groupBy(*diagonal, "run").agg(
-        F.min("word").alias("first_word"), (F.max("word") + window_words).alias("end_word")
+        F.min("word").alias("first_word"), (F.max("last") + window_words).alias("end_word")
     )
     moved = {f"source_{name}": F.col(name) + F.col("shift") for name in ("first_word", "end_word")}
     return spans.withColumns(moved).select(*_SPAN, *_SOURCE_SPAN)

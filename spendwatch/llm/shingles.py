@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import xxhash
 
-from spendwatch.llm.arrays import unite, window_hashes
+from spendwatch.llm.arrays import ranges, run_starts, unite, window_hashes
 from spendwatch.llm.strings import fold_case
 
 _SHINGLES_AT_ONCE = 1 << 12
@@ -17,15 +17,16 @@ _SHINGLES_AT_ONCE = 1 << 12
 
 def word_hashes(text: str) -> np.ndarray:
     """A hash of each lower-cased word. Words lie between ASCII white space."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, fold_case(text).encode().split()), np.uint64)
+    digests = b"".join(map(xxhash.xxh3_64_digest, fold_case(text).encode().split()))
+    return np.frombuffer(digests, ">u8").astype(np.uint64)
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, end and line number of each word, in code points."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
     in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    return starts, ends, np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    return starts, ends, np.flatnonzero(codes[1:] == ord("\n")).searchsorted(starts)
 
 
 @dataclass(frozen=True)
@@ -62,19 +63,24 @@ class Similarity:
         seeds = range(math.prod(self.banding))
         return np.array([[xxhash.xxh64_intdigest(b"", seed) | 1] for seed in seeds], np.uint64)
 
-    def band_keys(self, words: np.ndarray) -> np.ndarray:
-        """A key for each band of the MinHash signature of some hashed words."""
-        shingles = window_hashes(words, self.shingle_words)
+    def band_keys(self, *paragraphs: np.ndarray) -> np.ndarray:
+        """For each paragraph of hashed words, a row with a key per band of its MinHash signature.
+
+        Every paragraph must hold a shingle.
+        """
+        lengths = np.array([len(words) for words in paragraphs])
+        counts = lengths - (self.shingle_words - 1)
+        inside = ranges(lengths.cumsum() - lengths, counts)
+        shingles = window_hashes(np.concatenate(paragraphs), self.shingle_words)[inside]
         shingles ^= shingles >> np.uint64(32)
-        minima = [
-            (self._permutations * shingles[start : start + _SHINGLES_AT_ONCE]).min(axis=1)
-            for start in range(0, len(shingles), _SHINGLES_AT_ONCE)
-        ]
-        return np.min(minima, axis=0).reshape(self.banding).sum(axis=1).view(np.int64)
+        starts = counts.cumsum() - counts
+        minima = [np.minimum.reduceat(shingles * factor, starts) for factor in self._permutations]
+        return np.reshape(minima, (*self.banding, -1)).sum(axis=1).view(np.int64).T
 
     def cluster(self, texts: list[str]) -> np.ndarray:
         """For each text, the position of the first one that a chain of similar pairs leads to."""
-        sets = [np.unique(window_hashes(word_hashes(text), self.shingle_words)) for text in texts]
+        ordered = (np.sort(window_hashes(word_hashes(text), self.shingle_words)) for text in texts)
+        sets = [shingles[run_starts(shingles)] for shingles in ordered]
         sizes = np.array([len(shingles) for shingles in sets])
         owner = np.repeat(np.arange(len(sets)), sizes)
         _, shingle, holders = np.unique(

@@ -5,10 +5,13 @@ from random import Random
 import numpy as np
 import pytest
 
+from spendwatch.llm.frames import identity
 from spendwatch.llm.paragraph_dedup import dedup_paragraphs
-from spendwatch.llm.passages import winnow
+from spendwatch.llm.passages import repeated_passages, winnow
 from spendwatch.llm.queries import documents_without_repeated_passages
 from spendwatch.llm.shingles import Similarity, word_hashes
+from spendwatch.session import session_settings
+from spendwatch.sources.folders import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -97,6 +100,41 @@ def test_a_refrain_stays_whole_at_first_and_goes_whole_later(spark):
     assert [row["text"] for row in records(dedup_paragraphs(documents(spark, texts)))] == expected
 
 
+def test_copies_are_matched_without_a_row_for_every_window(spark):
+    docs, sizes = documents(spark, [prose(Random(31), 1_000)] * 3), []
+
+    def save(rows):
+        saved = materialize(rows)
+        sizes.append(saved.count())
+        return saved
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        passages = repeated_passages(docs.select(*identity(docs), "text"), 50, save)
+        found = records(passages.withColumnRenamed("doc", "doc_id"))
+    assert [row["passages"] for row in found] == [
+        [{"first_word": 0, "end_word": 1_000, "copied": copied}] for copied in (False, True, True)
+    ]
+    assert max(sizes) < 500
+
+
+def test_a_row_that_comes_twice_is_no_copy_of_itself(spark):
+    text = prose(Random(33), 120)
+    docs = documents(spark, [text, text])
+    rows = records(dedup_paragraphs(docs.union(docs)))
+    assert [row["text"] for row in rows] == [text, text, "", ""]
+
+
+def test_a_rare_passage_around_a_very_common_one_is_cut_whole(spark):
+    random = Random(32)
+    common = prose(random, 60)
+    rare = f"{prose(random, 40)} {common} {prose(random, 40)}"
+    middles = [rare, *[common] * 300, rare]
+    sides = [(f"{prose(random, 60)} a{n} ", f" z{n} {prose(random, 60)}") for n in range(302)]
+    texts = [before + middle + after for (before, after), middle in zip(sides, middles)]
+    expected = [texts[0], *(before + after for before, after in sides[1:])]
+    assert [row["text"] for row in records(dedup_paragraphs(documents(spark, texts)))] == expected
+
+
 @pytest.mark.parametrize("block_size", [256, 2])
 def test_clusters_equal_those_of_all_pairs(spark, block_size):
     """The lines have as many words as a paragraph needs, so no part of one is a paragraph."""
