@@ -1,8 +1,8 @@
 """Per-user summaries of slide-long intervals, and the window statistics merged from them.
 
-Events are reduced to panes with map-side combining, so however busy a user is, they have at most
-one row per pane afterwards. Work that needs neighbouring panes is then split into *blocks* of
-time, so that no task has to take a user's whole history either.
+The events of each input task are reduced to panes, so however busy a user is, that task yields at
+most one row per pane. Work that needs neighbouring panes is then split into *blocks* of time, so
+that no task has to take a user's whole history either.
 """
 
 from __future__ import annotations
@@ -56,10 +56,22 @@ def in_blocks(panes: DataFrame, reach: int, size: int) -> DataFrame:
 
 def window_summaries(transactions: DataFrame, windows: Windows) -> DataFrame:
     """One summary per user and non-empty window, with ``row_count`` counting null amounts too."""
-    panes = pane_summaries(transactions, windows.slide, F.count("*").alias("row_count"))
+    summarize = _pane_parts if windows.panes > 1 else pane_summaries
+    panes = summarize(transactions, windows.slide, F.count("*").alias("row_count"))
     return windows_of_panes(panes, windows)
 
 
+def _pane_parts(events: DataFrame, slide: timedelta, *extras: Column) -> DataFrame:
+    """Like `pane_summaries`, but with a row for each input task that has events of the pane.
+
+    A plain aggregate has as many tasks as the session says, which grow with the input. Here their
+    number does. An overfull pane remains spread over as many tasks as it came from.
+    """
+    paned = with_pane(events, slide).withColumn("_task", F.spark_partition_id())
+    parts = paned.repartition(tasks_for(events), *PANE_KEY, "_task").groupBy(*PANE_KEY, "_task")
+    return parts.agg(*moments.summarize("amount"), *extras).drop("_task")
+
+
 def window_days(windows: Windows) -> Column:
     """The dates, as days since 1970, on which the windows of the row's ``pane`` start."""
     starts = (

@@ -1,5 +1,6 @@
 """More input must mean more tasks, not larger ones. All users and payments here are made up."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from spendwatch.session import session_settings
 from spendwatch.sources.tables import BatchLog
 from spendwatch.streaming.current_baselines import CurrentBaselines
 from tests.builders import at, frame, payment, revision, write_tables
-from tests.compare import values_of
+from tests.compare import plan_of, values_of
 
 USERS = 2_000
 WINDOWS = 30 * USERS
@@ -66,6 +67,14 @@ def test_sliding_windows_get_more_tasks_as_the_archive_outgrows_them(spark, arch
     assert largest_task(per_core // 4) < largest_task(per_core) / 2
 
 
+def test_no_shuffle_of_sliding_windows_has_a_fixed_number_of_tasks(spark, archive):
+    size = Path(archive, "transactions.parquet").stat().st_size
+    plan = plan_of(statistics.sliding_window_stats(spark, archive))
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert len(tasks) == 2 and min(map(int, tasks)) >= size / 2048
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
 def test_baselines_start_from_a_long_log_in_small_scans(spark, folder):
     files = 4 * spark.sparkContext.defaultParallelism
     history = [revision(0, 3, 20.0, 10.0, f"user {user}") for user in range(USERS)]
