@@ -80,34 +80,41 @@ def window_days(windows: Windows) -> Column:
     return F.sequence(*(interval_of(start, DAY) for start in starts))
 
 
-def windows_of_panes(summaries: DataFrame, windows: Windows) -> DataFrame:
-    """Merge pane summaries, and their ``row_count``, into those of all windows that hold them.
+def merged_windows(summaries: DataFrame, windows: Windows, *extras: Column) -> DataFrame:
+    """One summary per user and window, plus any ``extras``. ``pane`` is the window's last one.
 
     Panes are shuffled into blocks *before* they are fanned out to their windows. The merge is
     grouped by block as well, so the fanned-out rows never cross the network. Spark would size the
     tasks by the few bytes that do, so their number is set from the size of the input instead.
     """
-    if windows.panes > 1:
-        reach = windows.panes - 1
-        size, pane, block = block_size(reach), F.col("pane"), F.col("block")
-        last_panes = F.sequence(
-            F.greatest(pane, block * size), F.least(pane + reach, block * size + (size - 1))
-        )
-        summaries = (
-            in_blocks(summaries, reach, size)
-            .repartition(tasks_for(summaries), *BLOCK_KEY)
-            .withColumn("pane", F.explode(last_panes))
-            .groupBy(*BLOCK_KEY, "pane")
-            .agg(*moments.merge(), F.sum("row_count").alias("row_count"))
-        )
+    reach = windows.panes - 1
+    size, pane, block = block_size(reach), F.col("pane"), F.col("block")
+    last_panes = F.sequence(
+        F.greatest(pane, block * size), F.least(pane + reach, block * size + (size - 1))
+    )
+    return (
+        in_blocks(summaries, reach, size)
+        .repartition(tasks_for(summaries), *BLOCK_KEY)
+        .withColumn("pane", F.explode(last_panes))
+        .groupBy(*BLOCK_KEY, "pane")
+        .agg(*moments.merge(), *extras)
+    )
+
+
+def window_bounds(windows: Windows) -> list[Column]:
+    """The start and end of the window whose last pane is the row's ``pane``."""
     end = F.col("pane") + 1
-    return summaries.select(
+    return [
         interval_start(end - windows.panes, windows.slide).alias("window_start"),
         interval_start(end, windows.slide).alias("window_end"),
-        "user_id",
-        "row_count",
-        *moments.SUMMARY,
-    )
+    ]
+
+
+def windows_of_panes(summaries: DataFrame, windows: Windows) -> DataFrame:
+    """Merge pane summaries, and their ``row_count``, into those of all windows that hold them."""
+    if windows.panes > 1:
+        summaries = merged_windows(summaries, windows, F.sum("row_count").alias("row_count"))
+    return summaries.select(*window_bounds(windows), "user_id", "row_count", *moments.SUMMARY)
 
 
 def window_statistics(transactions: DataFrame, windows: Windows = Windows()) -> DataFrame:

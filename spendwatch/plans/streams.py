@@ -1,8 +1,8 @@
 """Jobs that play recorded traffic through the streaming queries, and return what those stored.
 
-The queries are the ones that run live; only the source differs. Tables, checkpoints and the
-recording's position all lie in ``output``, so a job that is given the same folder again resumes,
-and takes whatever the recording has gained meanwhile.
+The queries are the ones that run live, on another source and set up for its long batches. Tables,
+checkpoints and the recording's position all lie in ``output``, so a job that is given the same
+folder again resumes, and takes whatever the recording has gained meanwhile.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ _FLAG_COLUMNS = [*schemas.ADDRESS_COLUMNS, *schemas.ANOMALY_COLUMNS]
 
 
 def _settings(folder: Folder, trigger: timedelta | None = NO_PAUSE) -> StreamSettings:
-    return StreamSettings(folder / "checkpoints", trigger)
+    return StreamSettings(folder / "checkpoints", trigger, long_batches=True)
 
 
 def _sized_for(rows: DataFrame, settings: StreamSettings) -> StreamSettings:

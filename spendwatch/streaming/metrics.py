@@ -1,14 +1,29 @@
-"""Per-user window statistics on a stream, kept in Spark's state store."""
+"""Per-user window statistics on a stream.
+
+Short batches update the few windows that they touch in Spark's state store. Long ones are merged
+from `OpenPanes` instead.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions import moments
 from spendwatch.sources.tables import Sink, stamped
-from spendwatch.streaming.runtime import StreamSettings, duration, head_start, shifted, start_query
+from spendwatch.streaming.open_panes import OpenPanes
+from spendwatch.streaming.runtime import (
+    Batch,
+    StreamSettings,
+    duration,
+    head_start,
+    shifted,
+    start_query,
+)
 
 
 def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -> DataFrame:
@@ -33,18 +48,41 @@ def running_windows(events: DataFrame, arrival: str, settings: StreamSettings) -
     )
 
 
-def start_metrics(
-    events: DataFrame, arrival: str, metrics: Sink, settings: StreamSettings
+def start_windows(
+    name: str,
+    events: DataFrame,
+    arrival: str,
+    handle: Callable[[Batch, DataFrame], None],
+    settings: StreamSettings,
+    *,
+    final: bool = False,
 ) -> StreamingQuery:
-    """Append a revision of every window that a batch changes."""
+    """Call ``handle`` with each batch and the windows that it changes, or if ``final`` closes."""
+    panes = OpenPanes(name, arrival, settings)
+    if panes.in_use():
+        return start_query(
+            name,
+            events.select(*dict.fromkeys(["user_id", "event_time", "amount", arrival])),
+            lambda batch: panes.advance(batch, batch.rows, partial(handle, batch), final=final),
+            settings,
+        )
     return start_query(
-        "metrics",
+        name,
         running_windows(events, arrival, settings),
-        lambda batch: metrics.append(stamped(batch.rows), batch.label),
+        lambda batch: handle(batch, batch.rows),
         settings,
+        output_mode="append" if final else "update",
+        idle_batches=final,
     )
 
 
+def start_metrics(
+    events: DataFrame, arrival: str, metrics: Sink, settings: StreamSettings
+) -> StreamingQuery:
+    """Append a revision of every window that a batch changes."""
+    return start_windows("metrics", events, arrival, partial(_append, metrics), settings)
+
+
 def start_final_metrics(
     events: DataFrame, arrival: str, metrics: Sink, settings: StreamSettings
 ) -> StreamingQuery:
@@ -57,3 +95,7 @@ def start_final_metrics(
         output_mode="append",
         idle_batches=True,
     )
+
+
+def _append(metrics: Sink, batch: Batch, windows: DataFrame) -> None:
+    metrics.append(stamped(windows), batch.label)

@@ -34,6 +34,9 @@ CLOCK_RANGE_MS = 1, pd.Timestamp("2262").value // 1_000_000
 _COLUMNS = ["user_id", "pane", "n", "mean", "m2"]
 _ROWS_PER_SUMMARY = 1_000_000
 
+# A bucket has so few rows that pandas would spend far longer on each call than on the rows.
+_Panes = dict[str, np.ndarray]
+
 
 def summarize_panes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's events to partial summaries per user and pane, in bounded memory."""
@@ -62,26 +65,54 @@ def _summarize(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return pa.table({"user_id": table["user_id"], "pane": table["pane"], **summary}).to_batches()
 
 
-def _merge(parts: pd.DataFrame) -> pd.DataFrame:
+def _pick(panes: _Panes, rows: np.ndarray) -> _Panes:
+    return {name: column[rows] for name, column in panes.items()}
+
+
+def _from_frame(frame: pd.DataFrame) -> _Panes:
+    columns = {name: frame[name].to_numpy() for name in _COLUMNS}
+    return {**columns, "arrived": np.ones(len(frame), bool)}
+
+
+def _from_state(stored: bytes) -> _Panes:
+    table = pa.ipc.open_stream(stored).read_all()
+    columns = {name: table[name].to_numpy() for name in _COLUMNS}
+    return {**columns, "arrived": np.zeros(len(table), bool)}
+
+
+def _to_state(panes: _Panes) -> bytes:
+    table, stored = pa.table({name: panes[name] for name in _COLUMNS}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(stored, table.schema) as writer:
+        writer.write_table(table)
+    return stored.getvalue().to_pybytes()
+
+
+def _differs_from_last(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
+def _merge(sources: list[_Panes]) -> _Panes:
     """One row per user and pane, in that order. ``owner`` numbers the users."""
-    owner = pa.array(parts["user_id"]).dictionary_encode().indices.to_numpy()
-    parts = parts.assign(owner=owner).sort_values(["owner", "pane"])
-    opens = ~parts.duplicated(["owner", "pane"]).to_numpy()
+    parts = {name: np.concatenate([source[name] for source in sources]) for name in sources[0]}
+    parts["owner"] = pa.array(parts["user_id"]).dictionary_encode().indices.to_numpy()
+    parts = _pick(parts, np.lexsort((parts["pane"], parts["owner"])))
+    opens = _differs_from_last(parts["owner"]) | _differs_from_last(parts["pane"])
     slot = opens.cumsum() - 1
-    n, mean, m2 = pool(slot, parts[["n", "mean", "m2"]].to_numpy().T, opens.sum())
+    n, mean, m2 = pool(slot, np.array([parts["n"], parts["mean"], parts["m2"]]), opens.sum())
     arrived = np.bincount(slot, parts["arrived"]) > 0
-    return parts[opens].assign(n=n.astype(np.int64), mean=mean, m2=m2, arrived=arrived)
+    return dict(_pick(parts, opens), n=n.astype(np.int64), mean=mean, m2=m2, arrived=arrived)
 
 
-def _baselines(panes: pd.DataFrame, max_gap: int | None) -> pd.DataFrame:
+def _baselines(panes: _Panes, max_gap: int | None) -> pd.DataFrame:
     """The statistics of the user's pane before, for each pane in which something has arrived."""
-    before = panes[["owner", "pane", "n", "mean", "m2"]].shift()
-    linked = panes["owner"] == before["owner"]
+    rows = np.flatnonzero(panes["arrived"])
+    own, before = _pick(panes, rows), _pick(panes, rows - 1)
+    linked = ~_differs_from_last(panes["owner"])[rows]
     if max_gap is not None:
-        linked &= panes["pane"] - before["pane"] <= max_gap
-    stddev = np.sqrt(before["m2"] / (before["n"] - 1))
-    found = panes.assign(has_baseline=linked, window_mean=before["mean"], window_stddev=stddev)
-    return found.loc[panes["arrived"], ["user_id", "pane", *found.columns[-3:]]]
+        linked &= own["pane"] - before["pane"] <= max_gap
+    stddev = np.sqrt(before["m2"] / np.where(before["n"] > 1, before["n"] - 1, np.nan))
+    found = {"has_baseline": linked, "window_mean": before["mean"], "window_stddev": stddev}
+    return pd.DataFrame({"user_id": own["user_id"], "pane": own["pane"], **found}, copy=False)
 
 
 def pane_linker(slide_ms: int, lateness_ms: int, max_gap: int | None) -> Callable:
@@ -93,28 +124,27 @@ def pane_linker(slide_ms: int, lateness_ms: int, max_gap: int | None) -> Callabl
 
     def link(_: tuple, partials: Iterable[pd.DataFrame], state: GroupState):
         watermark = state.getCurrentWatermarkMs() or -np.inf
-        on_time = (frame.loc[frame["pane"] * slide_ms > watermark, _COLUMNS] for frame in partials)
-        parts = [frame.assign(arrived=True) for frame in on_time if len(frame)]
+        sent = map(_from_frame, partials)
+        on_time = (_pick(part, part["pane"] * slide_ms > watermark) for part in sent)
+        parts = [part for part in on_time if len(part["pane"])]
         if state.exists:
-            parts.append(pa.ipc.deserialize_pandas(state.get[0]).assign(arrived=False))
+            parts.append(_from_state(state.get[0]))
         if not parts:
             return
-        panes = _merge(pd.concat(parts, ignore_index=True))
+        panes = _merge(parts)
 
         starts = panes["pane"] * slide_ms
         upcoming = min(starts.max(), CLOCK_RANGE_MS[1]) - lateness_ms
         closed = starts <= (max(watermark, upcoming) if upcoming > 0 else watermark)
-        superseded = closed.shift(-1, fill_value=False) & panes["owner"].duplicated(keep="last")
-        kept = panes[~superseded]
+        is_newest = np.roll(_differs_from_last(panes["owner"]), -1)
+        kept = is_newest | ~np.roll(closed, -1)
         if max_gap is not None:
-            expiry = (kept.groupby("owner")["pane"].transform("max") + max_gap + 1) * slide_ms
-            alive = expiry > watermark
-            kept = kept[alive]
-            if len(kept):
-                state.setTimeoutTimestamp(max(int(expiry[alive].min()), CLOCK_RANGE_MS[0]))
-        if len(kept):
-            stored = pa.ipc.serialize_pandas(kept[_COLUMNS], nthreads=1, preserve_index=False)
-            state.update((stored.to_pybytes(),))
+            expiry = (panes["pane"][is_newest][panes["owner"]] + max_gap + 1) * slide_ms
+            kept &= expiry > watermark
+            if kept.any():
+                state.setTimeoutTimestamp(max(int(expiry[kept].min()), CLOCK_RANGE_MS[0]))
+        if kept.any():
+            state.update((_to_state(_pick(panes, kept)),))
         else:
             state.remove()
         yield _baselines(panes, max_gap)

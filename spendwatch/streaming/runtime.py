@@ -59,6 +59,8 @@ class StreamSettings:
 
     With a ``trigger`` of ``None``, a query takes what is waiting and then ends. ``expected_users``
     sizes the state of the stateful scorer on its first start; guessing too high does little harm.
+    Set ``long_batches`` for a backlog or a recording, whose batches span many windows: a new query
+    then keeps panes rather than windows as its state. The results are the same.
     """
 
     checkpoints: Folder
@@ -67,6 +69,7 @@ class StreamSettings:
     lateness: timedelta = LATENESS
     threshold: float = THRESHOLD
     expected_users: int = 1_000_000
+    long_batches: bool = False
 
 
 def duration(span: timedelta) -> str:
