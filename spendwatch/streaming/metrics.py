@@ -87,14 +87,8 @@ def start_final_metrics(
     events: DataFrame, arrival: str, metrics: Sink, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each window once, when it closes. The table gets no revisions, but lags behind."""
-    return start_query(
-        "final_metrics",
-        running_windows(events, arrival, settings),
-        lambda batch: metrics.append(stamped(batch.rows), batch.label),
-        settings,
-        output_mode="append",
-        idle_batches=True,
-    )
+    append = partial(_append, metrics)
+    return start_windows("final_metrics", events, arrival, append, settings, final=True)
 
 
 def _append(metrics: Sink, batch: Batch, windows: DataFrame) -> None:

@@ -18,7 +18,7 @@ from spendwatch.streaming.drill import CrashingSink
 from spendwatch.streaming.open_panes import OpenPanes
 from spendwatch.streaming.results import ResultTables
 from spendwatch.streaming.runtime import Running, StreamSettings
-from tests.builders import frame, message, payment, write_tables
+from tests.builders import DAY_SECONDS, frame, message, payment, write_tables
 from tests.compare import assert_same_rows, rows_of, values_of
 
 
@@ -88,3 +88,22 @@ def test_a_replay_keeps_a_row_for_each_open_pane_and_none_for_windows(spark, tmp
     data = write_tables(tmp_path, transactions=payments)
     streams.replay_end_to_end(spark, data, batches=1, output=(folder / "out").path)
     assert open_panes(folder / "out", "metrics") == [("b", 2)]
+
+
+def test_final_windows_from_panes_equal_those_from_the_state_store(folder):
+    assert_agrees_with_the_state_store(folder, metrics.start_final_metrics)
+
+
+def test_a_pane_is_forgotten_when_its_last_window_is_written(spark, tmp_path, folder):
+    def finalized(*payments):
+        data = write_tables(tmp_path, transactions=payments)
+        written = streams.stream_finalized_windows(spark, data, output=(folder / "out").path)
+        return rows_of(written.select("user_id", "event_count", "mean_amount"))
+
+    long_ago = -55 * 365 * DAY_SECONDS
+    first = payment(long_ago, 10.0)
+    assert finalized(first) == []
+    assert open_panes(folder / "out", "final_metrics") == [("a", 1)]
+    later = payment(long_ago + 5, 20.0), payment(long_ago + 360, 1.0, "b")
+    assert finalized(first, *later) == [("a", 2, 15.0)] * 30
+    assert open_panes(folder / "out", "final_metrics") == [("b", 1)]
