@@ -26,6 +26,7 @@ from spendwatch.operators.revisions import current_baselines, newest_window_rows
 from spendwatch.operators.stored_scoring import flag_against_stored, score_against_stored
 from spendwatch.operators.validation import rejected
 from spendwatch.schemas import BASELINES
+from spendwatch.session import cached
 from spendwatch.settings import RETENTION
 from spendwatch.sources.folders import Folder, write_together
 from spendwatch.sources.tables import Sink, conform, stamped
@@ -33,7 +34,8 @@ from spendwatch.sources.upserts import UpsertTable
 from spendwatch.streaming.current_baselines import CurrentBaselines
 from spendwatch.streaming.landing import start_quarantine
 from spendwatch.streaming.lateness import LatenessReport
-from spendwatch.streaming.metrics import running_windows, start_metrics
+from spendwatch.streaming.metrics import running_windows, start_metrics, start_windows
+from spendwatch.streaming.open_panes import OpenPanes
 from spendwatch.streaming.patient import PatientScorer
 from spendwatch.streaming.results import ResultTables
 from spendwatch.streaming.runtime import (
@@ -62,10 +64,31 @@ def _baselines_of(
     return CurrentBaselines(tables.metrics, settings.checkpoints / query / "baselines", pick)
 
 
-def _windows_and_arrivals(messages: DataFrame, settings: StreamSettings) -> list[DataFrame]:
-    """Two branches of one query, for which each message is read and decoded once."""
-    decoded = computed_once(without_accepted_bytes(decode(messages)), "user_id")
-    return [running_windows(decoded_events(decoded), "broker_time", settings), decoded]
+def _start_with_windows(
+    name: str,
+    messages: DataFrame,
+    process: Callable[[Batch, DataFrame, DataFrame], None],
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Call ``process`` with each batch, its changed windows and its decoded messages, both cached.
+
+    Each message is read and decoded once.
+    """
+    decoded = without_accepted_bytes(decode(messages))
+    panes = OpenPanes(name, "broker_time", settings)
+    if not panes.in_use():
+        shared = computed_once(decoded, "user_id")
+        windows = running_windows(decoded_events(shared), "broker_time", settings)
+        return start_joint_query(name, [windows, shared], process, settings)
+
+    def add_to_panes(batch: Batch, arrived: DataFrame) -> None:
+        def store(windows: DataFrame) -> None:
+            with cached(windows) as changed:
+                process(batch, changed, arrived)
+
+        panes.advance(batch, decoded_events(arrived), store)
+
+    return start_joint_query(name, [decoded], add_to_panes, settings)
 
 
 def start_engine(
@@ -95,7 +118,7 @@ def start_engine(
             lambda: baselines.update(revisions, batch),
         )
 
-    return start_joint_query("engine", _windows_and_arrivals(messages, settings), process, settings)
+    return _start_with_windows("engine", messages, process, settings)
 
 
 def start_five_minute(
@@ -145,9 +168,7 @@ def start_audited_logging(
             lambda: report.record(batch, decoded_events(arrived), settings),
         )
 
-    return start_joint_query(
-        "audited", _windows_and_arrivals(messages, settings), process, settings
-    )
+    return _start_with_windows("audited", messages, process, settings)
 
 
 def start_scoring(
@@ -199,14 +220,15 @@ def start_side_by_side(
     pick = newest_window_rows if every_revision else current_baselines
     baselines = _baselines_of("metrics", tables, settings, pick)
 
-    def store(batch: Batch, changed: DataFrame) -> None:
-        revisions = stamped(changed, datetime.now(UTC))
-        baselines.update(revisions, batch)
-        tables.metrics.append(revisions, batch.label)
+    def store(batch: Batch, windows: DataFrame) -> None:
+        with cached(windows) as changed:
+            if changed.count():
+                revisions = stamped(changed, datetime.now(UTC))
+                baselines.update(revisions, batch)
+                tables.metrics.append(revisions, batch.label)
 
-    windows = running_windows(message_events(messages), "broker_time", settings)
     return Running(
-        lambda: start_joint_query("metrics", [windows], store, settings),
+        lambda: start_windows("metrics", message_events(messages), "broker_time", store, settings),
         lambda: start_scoring(
             messages, baselines.now, tables, settings, every_revision=every_revision
         ),
@@ -229,7 +251,10 @@ def outdated_state(tables: ResultTables, settings: StreamSettings) -> list[Folde
     """What earlier runs left beside the checkpoints and nothing will read again."""
     scorer = PatientScorer(tables, settings)
     baselines = [_baselines_of(query, tables, settings) for query in ("engine", "metrics")]
-    return [old for state in (scorer.waiting, scorer.panes, *baselines) for old in state.outdated()]
+    windowed = ("engine", "metrics", "audited", "final_metrics")
+    open_panes = [OpenPanes(query, "broker_time", settings).snapshots for query in windowed]
+    states = (scorer.waiting, scorer.panes, *baselines, *open_panes)
+    return [old for state in states for old in state.outdated()]
 
 
 # The ways to run the whole processor, by the name of their scoring.

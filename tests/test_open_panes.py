@@ -15,6 +15,7 @@ from spendwatch.session import session_settings
 from spendwatch.sources.topics import FolderTopic
 from spendwatch.streaming import metrics
 from spendwatch.streaming.drill import CrashingSink
+from spendwatch.streaming.lateness import LatenessReport
 from spendwatch.streaming.open_panes import OpenPanes
 from spendwatch.streaming.results import ResultTables
 from spendwatch.streaming.runtime import Running, StreamSettings
@@ -107,3 +108,13 @@ def test_a_pane_is_forgotten_when_its_last_window_is_written(spark, tmp_path, fo
     later = payment(long_ago + 5, 20.0), payment(long_ago + 360, 1.0, "b")
     assert finalized(first, *later) == [("a", 2, 15.0)] * 30
     assert open_panes(folder / "out", "final_metrics") == [("b", 1)]
+
+
+def test_a_late_pane_reaches_only_open_windows_and_a_lost_one_is_not_kept(spark, tmp_path, folder):
+    late = [message(400, 1.0, arrived=900), message(100, 1.0, "lost", arrived=900)]
+    data = write_tables(tmp_path, topic_messages=[message(600, 1.0), message(605, 1.0), *late])
+    log = streams.stream_late_data(spark, data, output=(folder / "out").path)
+    assert Counter(values_of(log, "event_count")) == {2: 30, 1: 6, 3: 10}
+    assert sorted(open_panes(folder / "out", "audited")) == [("a", 1), ("a", 2)]
+    report = LatenessReport(folder / "out").read().orderBy("batch_id")
+    assert values_of(report, "dropped_updates") == [0, 14 + 30]
