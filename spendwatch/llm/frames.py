@@ -29,10 +29,15 @@ def whole_text() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
+    return F.array_remove(split_at_spaces(text), "")
+
+
+def split_at_spaces(text: Column) -> Column:
+    """`words_of`, with an empty string wherever white space has no word beside it."""
     # Splitting at one plain character is three times as fast as matching a pattern.
     has_other_space = reduce(or_, (text.contains(space) for space in "\n\t\r\v\f"))
     spaced = F.when(has_other_space, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(text)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -8,7 +8,7 @@ from spendwatch.llm import line_dedup
 from spendwatch.llm.line_dedup import dedup_lines, drop_repeated_lines
 from spendwatch.llm.queries import documents_without_repeated_lines
 from spendwatch.llm.queries_sql import TEXTS_WITHOUT_REPEATED_LINES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, values_of
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, jaccard, records, words
 
 
@@ -62,6 +62,21 @@ def test_chains_thresholds_and_emptied_documents(spark):
     ]
 
 
+def test_the_words_of_a_line_are_stored_and_shuffled_as_one_string(spark, monkeypatch):
+    verified, stored = line_dedup._verified, []
+
+    def recording(postings, line_words, *rest):
+        stored.extend(values_of(line_words, "words"))
+        return verified(postings, line_words, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", recording)
+    texts = [" a  b\tc d a\r", "\t \na b c d é"]
+    rows = records(dedup_lines(documents(spark, texts)))
+    assert [row["removed_lines"] for row in rows] == [[], [1]]
+    assert sorted(stored) == ["a b c d", "a b c d é"]
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_the_job_matches_sql(spark, tiny_data):
     result = documents_without_repeated_lines(spark, tiny_data).drop("removed_lines")
     assert assert_matches_sql(result, TEXTS_WITHOUT_REPEATED_LINES, tiny_data) > 0
